@@ -5,7 +5,7 @@ rounded mean between two runs. Values are therefore rounded to 6 decimals and ad
 Whole units and millionths are kept in two 64-bit sums, which is several times faster than one
 decimal sum and has room for any number of rows that a cluster can hold.
 
-The functions take SQL expressions, usually just a column name.
+The functions take the name of a column of doubles.
 """
 
 from pyspark.sql import Column
@@ -24,7 +24,8 @@ def finite(value: str) -> Column:
 
 def millionths(value: str) -> Column:
     """The value as a whole number of millionths, halves away from zero, held in a double."""
-    return F.expr(f"rint({_away_from_ties(value)} * 1e6)")
+    quick, careful = f"rint({value} * 1e6)", f"double({_as_decimal(value)} * {MILLION})"
+    return F.expr(f"IF({_scales_safely(value)}, {quick}, coalesce({careful}, {quick}))")
 
 
 def exact_total(value: str) -> Column:
@@ -44,14 +45,19 @@ def rounded_mean(value: str, decimals: int = 2) -> Column:
     return F.expr(f"coalesce(({steps}) / 1e{decimals}, round(avg({value}), {decimals}))")
 
 
-def _away_from_ties(value: str) -> str:
-    """Decimal rounding is slow, so only values close to half a millionth go through it."""
-    scaled = f"({value}) * 1e6"
-    return f"IF(abs({scaled} - rint({scaled})) < 0.499d, {value}, round({value}, 6))"
-
-
 def _total(value: str) -> str:
     whole = f"try_cast({value} AS bigint)"
-    fraction = f"bigint(rint(({_away_from_ties(value)} - {whole}) * 1e6))"
+    quick = f"bigint(rint(({value} - {whole}) * 1e6))"
+    careful = f"bigint({_as_decimal(value)} % 1 * {MILLION})"
+    fraction = f"IF({_scales_safely(value)}, {quick}, {careful})"
     total = f"CAST(try_sum({whole}) AS decimal(20)) * {MILLION} + sum({fraction})"
     return f"IF(max(abs({value})) < {LARGEST_EXACT:e}, {total}, NULL)"
+
+
+def _scales_safely(value: str) -> str:
+    """Decimals are slow, so only large values and those near half a millionth go through one."""
+    return f"abs({value}) < 1e6 AND abs({value} * 1e6 - rint({value} * 1e6)) < 0.499d"
+
+
+def _as_decimal(value: str) -> str:
+    return f"try_cast({value} AS decimal(24, 6))"

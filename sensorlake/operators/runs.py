@@ -19,7 +19,8 @@ def equal_runs(
     in_slice = Window.partitionBy(*key, "slice").orderBy(order)
     at_an_end = F.lag(order).over(in_slice).isNull() | F.lead(order).over(in_slice).isNull()
     pieces = (
-        rows.select("*", at_an_end.alias("_outer"), _run_number(value, in_slice))
+        rows.withColumns({"_outer": at_an_end, "_starts": _differs(value, in_slice)})
+        .withColumn("_run", F.count_if("_starts").over(in_slice))
         .groupBy(*key, "slice", "_run", value)
         .agg(
             F.min(order).alias("first"),
@@ -29,11 +30,13 @@ def equal_runs(
         )
         .where(f"_outer OR length >= {min_length:d}")
         # An inner run is complete, so it forms a group of its own in the second step.
-        .selectExpr(*key, value, "first", "last", "length", "IF(_outer, NULL, first) AS _inner")
+        .withColumn("_inner", F.expr("IF(_outer, NULL, first)"))
     )
     across_slices = Window.partitionBy(*key, "_inner").orderBy("first")
+    starts = _differs(value, across_slices) | ~_differs("slice", across_slices)
     return (
-        pieces.select("*", _run_number(value, across_slices))
+        pieces.withColumn("_starts", starts)
+        .withColumn("_run", F.count_if("_starts").over(across_slices))
         .groupBy(*key, "_inner", "_run", value)
         .agg(
             F.min("first").alias("first"),
@@ -65,6 +68,5 @@ def merge_spells(spells: DataFrame, key: Sequence[str], longest_pause: Column) -
     )
 
 
-def _run_number(value: str, window: WindowSpec) -> Column:
-    changed = ~F.col(value).eqNullSafe(F.lag(value).over(window))
-    return F.count_if(changed).over(window.rowsBetween(Window.unboundedPreceding, 0)).alias("_run")
+def _differs(column: str, window: WindowSpec) -> Column:
+    return ~F.col(column).eqNullSafe(F.lag(column).over(window))

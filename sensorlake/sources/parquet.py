@@ -33,12 +33,12 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = f"{folder}/_journal"
-        names = files.list_names(spark, self._folder)
+        self.folder = f"{folder}/_journal"
+        names = files.list_names(spark, self.folder)
         self.length = int(names[-1].removesuffix(".json")) if names else 0
         self.last: dict[str, Any] = {}
         if names:
-            self.last = json.loads(files.read_text(spark, f"{self._folder}/{names[-1]}"))
+            self.last = json.loads(files.read_text(spark, f"{self.folder}/{names[-1]}"))
 
     def new_folder_name(self) -> str:
         """A name for the next entry's data that no failed attempt has used."""
@@ -46,7 +46,7 @@ class Journal:
 
     def add(self, entry: dict[str, Any]) -> None:
         """Put an entry in force; fails if someone else has added one since this was opened."""
-        path = f"{self._folder}/{self.length + 1:08d}.json"
+        path = f"{self.folder}/{self.length + 1:08d}.json"
         files.create_text(self._spark, path, json.dumps(entry, indent=1))
         self.length += 1
         self.last = entry

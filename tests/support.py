@@ -2,12 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from sensorlake.sources.parquet import Journal
 from sensorlake.sources.snapshot import SCHEMAS
 
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -67,6 +70,26 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+@contextmanager
+def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to die once a table's files are written but before they take effect.
+
+    The table's first ``after`` writes go through.
+    """
+    add, commits = Journal.add, []
+
+    def add_or_stop(journal: Journal, entry: dict) -> None:
+        if f"/{table}/" in journal.folder:
+            commits.append(entry)
+            if len(commits) > after:
+                raise RuntimeError("simulated stop")
+        add(journal, entry)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(Journal, "add", add_or_stop)
+        yield
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
