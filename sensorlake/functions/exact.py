@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 MILLION = 1_000_000
 
-# From here on a double has no decimals left to be exact about.
-LARGEST_EXACT = 1e15
+# Means below this fit a bigint with 4 decimals. Above it a double has none to be exact about.
+LARGEST_EXACT = 9.2e14
 
 
 def finite(value: str) -> Column:
@@ -40,15 +40,21 @@ def exact_mean(value: str) -> Column:
 
 def rounded_mean(value: str, decimals: int = 2) -> Column:
     """Aggregate: the exact mean rounded to at most 3 ``decimals``, halves away from zero."""
-    total, divisor = _total(value), f"count({value}) * {10 ** (6 - decimals)}"
-    steps = f"(2 * {total} + int(sign({total})) * {divisor}) DIV (2 * {divisor})"
-    return F.expr(f"coalesce(({steps}) / 1e{decimals}, round(avg({value}), {decimals}))")
+    exact = rounded_quotient(_total(value), f"count({value})", decimals)
+    return F.coalesce(exact, F.expr(f"round(avg({value}), {decimals})"))
+
+
+def rounded_quotient(total: str, count: str, decimals: int = 2) -> Column:
+    """An exact total over a count, rounded to at most 3 ``decimals``, halves away from zero."""
+    # The first digit that is rounded away decides alone, so the ones after it can be cut off.
+    digits = f"{total} DIV ({count} * {10 ** (5 - decimals)})"
+    return F.expr(f"round({digits}, -1) / 1e{decimals + 1}")
 
 
 def _total(value: str) -> str:
     whole = f"try_cast({value} AS bigint)"
     quick = f"bigint(rint(({value} - {whole}) * 1e6))"
-    careful = f"bigint({_as_decimal(value)} % 1 * {MILLION})"
+    careful = f"bigint(({_as_decimal(value)} - {whole}) * {MILLION})"
     fraction = f"IF({_scales_safely(value)}, {quick}, {careful})"
     total = f"CAST(try_sum({whole}) AS decimal(20)) * {MILLION} + sum({fraction})"
     return f"IF(max(abs({value})) < {LARGEST_EXACT:e}, {total}, NULL)"

@@ -4,56 +4,44 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorlake.model import FACT_COLUMNS, FACT_KEY, FACTS, STORED_TABLES, WRITE_ORDER
 from sensorlake.operators.constraints import accepted, check_rows, rejected
-from sensorlake.operators.ids import ids_needed, take_ids, unused_ids, with_ids
+from sensorlake.operators.ids import take_ids, unused_ids, with_ids
 from sensorlake.operators.merge import last_per_key, upsert
-from sensorlake.plans.loading import check_facts
+from sensorlake.plans.loading import check_facts, merge_facts
 from sensorlake.session import cached, together
-from sensorlake.sources.parquet import ParquetTable
+from sensorlake.sources.parquet import Notes, ParquetTable
 from sensorlake.sources.store import Store
 
-_STORED_IS_NEWER = (
-    "stored.feed = batch.feed AND (stored.seq, stored.position) > (batch.seq, batch.position)"
-)
-
 
 def check_against_store(rows: DataFrame, store: Store) -> DataFrame:
     """Rows meant for the store's facts, with the ``reasons`` to refuse them."""
     return check_facts(rows, store.read("locations"), store.read("pollutants"))
 
 
-def upsert_facts(
-    store: Store, batch: DataFrame, feed: str | None = None, **notes: Any
-) -> dict[str, int]:
-    """Insert or overwrite facts, unique by key, and tell how many went to each partition.
+def upsert_facts(store: Store, batch: DataFrame, streamed: bool = False, notes: Notes = None) -> int:
+    """Insert or overwrite facts, unique by key, and return how many there were.
 
-    Only those partitions are rewritten. Stored facts keep their id and new ones get an unused one.
-    A batch from a streamed ``feed`` carries ``seq`` and ``position``, and doesn't overwrite what a
-    later message of that feed wrote, so its messages may arrive in any order.
+    Only the partitions they belong in are rewritten. Stored facts keep their id and new ones get an
+    unused one. A ``streamed`` batch carries its write order and doesn't overwrite what a later
+    response wrote, so responses may arrive in any order.
     """
     table = store.table(FACTS.name)
-    with cached(batch):
-        touched = table.count_by_partition(batch)
-        ids, notes["unused_ids"] = _reserve_ids(table, sum(touched.values()))
-        rows = _as_stored(batch, feed)
-        merged = upsert(
-            table.read(touched), with_ids(rows, FACT_KEY, ids), FACT_KEY, rows.columns, _STORED_IS_NEWER
-        )
-        table.replace(touched, merged, **notes)
-    return touched
+    with cached(_as_stored(batch, streamed)) as rows:
+        touched, ids, id_notes = _prepare(table, rows)
+        merged = merge_facts(table.read(touched), with_ids(rows, FACT_KEY, ids))
+        table.replace(touched, merged, {**id_notes, **(notes or {})}, arranged=True)
+    return sum(touched.values())
 
 
 def insert_absent_facts(store: Store, batch: DataFrame) -> None:
     """Append those of the facts, unique by key, that the store lacks. Nothing is rewritten."""
     table = store.table(FACTS.name)
-    with cached(batch):
-        touched = table.count_by_partition(batch)
-        ids, unused = _reserve_ids(table, sum(touched.values()))
-        absent = _as_stored(batch, None).join(table.read(touched), FACT_KEY, "anti")
-        table.append(with_ids(absent, FACT_KEY, ids), unused_ids=unused)
+    with cached(_as_stored(batch, streamed=False)) as rows:
+        touched, ids, id_notes = _prepare(table, rows)
+        absent = rows.join(table.read(touched), FACT_KEY, "anti")
+        table.append(with_ids(absent, FACT_KEY, ids), id_notes)
 
 
 def upsert_dimension(
@@ -82,17 +70,19 @@ def upsert_dimensions(store: Store, rows: Mapping[str, DataFrame]) -> list[DataF
     return [*places, *pollutants, *in_turn("sensors")]
 
 
-def _as_stored(batch: DataFrame, feed: str | None) -> DataFrame:
-    order = WRITE_ORDER if feed else ["bigint(NULL) AS seq", "int(NULL) AS position"]
+def _as_stored(batch: DataFrame, streamed: bool) -> DataFrame:
     measured = ["false AS converted", "bigint(NULL) AS source_pollutant_id"]
-    return batch.withColumn("feed", F.lit(feed).cast("string")).selectExpr(
-        *FACT_COLUMNS, *measured, "feed", *order
-    )
+    order = WRITE_ORDER if streamed else ["bigint(NULL) AS seq", "int(NULL) AS position"]
+    return batch.selectExpr(*FACT_COLUMNS, *measured, *order)
 
 
-def _reserve_ids(table: ParquetTable, row_count: int) -> tuple[range, list[int]]:
-    """Ids for so many rows, and the note that spares the next load a scan of all stored ids."""
-    start, stop = table.notes.get("unused_ids", (0, 0))
-    unused = range(start, stop) if stop - start >= ids_needed(row_count) else unused_ids(table.read())
-    ids, left = take_ids(unused, row_count)
-    return ids, [left.start, left.stop]
+def _prepare(table: ParquetTable, rows: DataFrame) -> tuple[dict[str, int], range, dict[str, Any]]:
+    """The rows' partitions, ids for them, and a note that spares the next load a scan of all ids."""
+    noted = table.notes.get("unused_ids")
+    touched, unused = together(
+        table.spark,
+        lambda: table.count_by_partition(rows),
+        lambda: range(*noted) if noted else unused_ids(table.read()),
+    )
+    ids, left = take_ids(unused, sum(touched.values()))
+    return touched, ids, {"unused_ids": [left.start, left.stop]}

@@ -28,14 +28,12 @@ def unused_ids(rows: DataFrame) -> range:
     return max(map(range, starts, stops), key=lambda gap: gap.stop - gap.start)
 
 
-def ids_needed(row_count: int) -> int:
-    """How many ids to set aside for so many rows; large batches get slack for uneven buckets."""
-    return row_count if row_count <= ROWS_PER_BUCKET else ceil(row_count * 1.1)
-
-
 def take_ids(unused: range, row_count: int) -> tuple[range, range]:
-    """Split unused ids into those for ``row_count`` rows and those that stay unused."""
-    boundary = unused.start + ids_needed(row_count)
+    """Split unused ids into those for ``row_count`` rows and those that stay unused.
+
+    A large batch gets a tenth more, far beyond what its buckets differ by.
+    """
+    boundary = unused.start + (row_count if row_count <= ROWS_PER_BUCKET else ceil(row_count * 1.1))
     if boundary > unused.stop:
         raise OverflowError(f"no stretch of unused ids is long enough for {row_count} rows")
     return range(unused.start, boundary), range(boundary, unused.stop)

@@ -21,28 +21,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def upsert(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    update: Sequence[str] | None = None,
-    unless: str = "false",
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str] | None = None
 ) -> DataFrame:
     """``stored`` after merging in ``batch``, which holds each key once.
 
     A new key is inserted with all that the batch carries, and nulls elsewhere. For a stored key the
-    ``update`` columns, by default all that the batch carries, are overwritten, even by null. A
-    stored row stays as it is where ``unless``, a SQL condition on ``stored`` and ``batch``, holds.
+    ``update`` columns, by default all that the batch carries, are overwritten, even by null.
     """
     updated = batch.columns if update is None else update
-    is_new = "stored._present IS NULL"
-    is_written = f"batch._present AND ({unless}) IS NOT TRUE"
 
     def merged(column: str) -> str:
         if column in key:
             return column
         if column not in batch.columns:
             return f"stored.{column}"
-        from_batch = is_written if column in updated else is_new
+        from_batch = "batch._present" if column in updated else "stored._present IS NULL"
         return f"IF({from_batch}, batch.{column}, stored.{column}) AS {column}"
 
     left = stored.selectExpr("*", "true AS _present").alias("stored")

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 
 def first_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    name: str = "position",
 ) -> DataFrame:
-    """Each group's first ``limit`` rows, with their ``position``.
+    """Each group's first ``limit`` rows, numbered from 1 in the column ``name``.
 
     For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark cuts every group to
     the limit in each task before the shuffle.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+    return rows.withColumn(name, position).where(F.col(name) <= limit)
 
 
 def ranked(summary: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -17,15 +17,23 @@ def equal_runs(
     slice by slice; only the two at the ends of a slice are then compared with its neighbours'.
     """
     in_slice = Window.partitionBy(*key, "slice").orderBy(order)
-    at_an_end = F.lag(order).over(in_slice).isNull() | F.lead(order).over(in_slice).isNull()
+    marks = {
+        "_place": F.row_number().over(in_slice).cast("bigint"),
+        "_outer": F.lag(order).over(in_slice).isNull() | F.lead(order).over(in_slice).isNull(),
+        "_starts": _differs(value, in_slice),
+        "_ends": ~F.col(value).eqNullSafe(F.lead(value).over(in_slice)),
+    }
+    # A run is known by its end rows, and a lone row matters only if runs of one are wanted.
+    is_needed = "_outer OR _starts != _ends" if min_length > 1 else "_outer OR _starts OR _ends"
     pieces = (
-        rows.withColumns({"_outer": at_an_end, "_starts": _differs(value, in_slice)})
+        rows.withColumns(marks)
+        .where(is_needed)
         .withColumn("_run", F.count_if("_starts").over(in_slice))
         .groupBy(*key, "slice", "_run", value)
         .agg(
             F.min(order).alias("first"),
             F.max(order).alias("last"),
-            F.count("*").alias("length"),
+            F.expr("max(_place) - min(_place) + 1 AS length"),
             F.max("_outer").alias("_outer"),
         )
         .where(f"_outer OR length >= {min_length:d}")

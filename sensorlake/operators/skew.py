@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and cutting them up."""
+"""Keeping a hot key from landing in one task, in joins and in windows."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from sensorlake.session import checkpoint
 
 ROWS_PER_TASK = 200_000
+MOST_BROADCAST_ROWS = 500_000
 
 # A group that isn't among this many largest holds less than 0.01% of all rows.
 MOST_HEAVY_GROUPS = 10_000
 
 
+def lookup_table(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Prepare a narrow, computed table for a join with a large one whose keys may be hot.
+
+    Spark can't tell a computed table's size beforehand, so it would shuffle the large side, and it
+    doesn't split a hot key's partition when the other side comes straight from an aggregation.
+    The table is therefore counted, unless ``row_count`` is known, and broadcast if it is small;
+    otherwise it is checkpointed, which gives the join the shape that Spark can split.
+    """
+    if row_count is not None and row_count <= MOST_BROADCAST_ROWS:
+        return F.broadcast(rows)
+    rows = checkpoint(rows)
+    is_small = row_count is None and rows.count() <= MOST_BROADCAST_ROWS
+    return F.broadcast(rows) if is_small else rows
+
+
 def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
     """The largest groups above ``rows_per_task``, with their ``count``: few enough to broadcast."""
     sizes = rows.groupBy(*key).count().where(F.col("count") > rows_per_task)

@@ -62,7 +62,8 @@ def series(selected: DataFrame, labels: DataFrame, pollutant: str) -> DataFrame:
     measuring = lines.groupBy("country").agg(F.count("value").alias("points")).where("points > 0")
     label = labels.where(F.col("pollutant") == pollutant).select("label").scalar()
     severity = F.when(F.lit(pollutant == PM25_NAME), pm25_severity(F.col("value")))
-    return lines.join(measuring, "country", "semi").select(
+    # At most one row per selected country is broadcast.
+    return lines.join(F.broadcast(measuring), "country", "semi").select(
         *LINE_KEY, "value", label.alias("label"), severity.alias("severity")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.exact import rounded_mean
 from sensorlake.functions.geo import MICRODEGREES, degrees_within, microdegrees, number_text
 from sensorlake.model import PM25_ID
+from sensorlake.operators.skew import lookup_table
 from sensorlake.operators.spatial import chained_groups, nearest_points
 from sensorlake.plans.discovery import capital_boxes, stations_in_boxes
 from sensorlake.session import checkpoint
@@ -64,7 +65,7 @@ def capital_daily_pm25(capitals: DataFrame, locations: DataFrame, facts: DataFra
     nearby = stations_in_boxes(checkpoint(stored_places(locations)), capital_boxes(capitals))
     return (
         facts.where(f"pollutant_id = {PM25_ID} AND value >= 0")
-        .join(nearby, "location_id")
+        .join(lookup_table(nearby), "location_id")
         .groupBy("country", "capital", "datetime")
         .agg(F.count("*").alias("n_stations"), rounded_mean("value").alias("avg_pm25"))
     )
@@ -91,4 +92,4 @@ def sites(locations: DataFrame, reach: Decimal = SITE_REACH) -> DataFrame:
     described = grouped.groupBy("group").agg(
         F.min("location_id").alias("site_id"), F.count("*").alias("site_size")
     )
-    return grouped.join(described, "group").select("location_id", "site_id", "site_size")
+    return grouped.join(lookup_table(described), "group").select("location_id", "site_id", "site_size")

@@ -3,11 +3,11 @@
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import finite
-from sensorlake.model import FACT_KEY, FACTS, MEASURES, TableSpec
+from sensorlake.model import FACT_KEY, FACTS, MEASURES, WRITE_ORDER, TableSpec
 from sensorlake.operators.constraints import check_rows
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
 from sensorlake.plans.ingest import flatten_measurements
@@ -109,6 +109,27 @@ def station_summary(
     return tracked.join(per_station, "location_id", "left").fillna(0)
 
 
+def merge_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored facts after upserting a batch, unique by key, that has the same columns.
+
+    A key that is stored keeps its id. A batch row with a write order loses to a stored fact with a
+    later one; any other batch row wins. The one shuffle is by ranges of the key, which leaves each
+    task with an even share of rows from few dates, ready to be written.
+    """
+    pooled = stored.selectExpr("*", "id AS stored_id").unionByName(batch, allowMissingColumns=True)
+    unordered_batch_row = F.expr("stored_id IS NULL AND seq IS NULL")
+    rivals = Window.partitionBy(*FACT_KEY).orderBy(
+        unordered_batch_row.desc(), *map(F.desc, WRITE_ORDER), F.asc_nulls_first("stored_id")
+    )
+    kept_id = F.coalesce("stored_id", F.lead("stored_id").over(rivals), "id")
+    return (
+        pooled.repartitionByRange(*FACT_KEY)
+        .withColumns({"id": kept_id, "rank": F.row_number().over(rivals)})
+        .where("rank = 1")
+        .select(*stored.columns)
+    )
+
+
 def revision_outcomes(batch: DataFrame, facts: DataFrame, window: LoadWindow) -> DataFrame:
     """Add to a batch, unique by key, each row's ``outcome`` and the stored value around it."""
     old = facts.selectExpr(*FACT_KEY, *(f"{measure} AS old_{measure}" for measure in MEASURES))

@@ -10,11 +10,12 @@ from sensorlake.functions.times import days, moment
 from sensorlake.model import PM10_ID, PM25_ID, Tables
 from sensorlake.operators.kmeans import with_clusters
 from sensorlake.operators.regression import fit_linear, predict_linear
+from sensorlake.operators.skew import lookup_table
 from sensorlake.operators.trailing import trailing_mean
 from sensorlake.plans.dashboard import PM25_PLAUSIBLE_BELOW, plausible_pm25
 from sensorlake.plans.reports import with_country_id
 from sensorlake.plans.trends import hourly_means
-from sensorlake.session import checkpoint
+from sensorlake.session import checkpoint, together
 
 PM10_PLAUSIBLE_BELOW = 500
 
@@ -38,23 +39,22 @@ def adjusted_country_pm25(facts: DataFrame, locations: DataFrame, passes: int =
     """
     positive = facts.where(f"{_SOUND_PM25} AND value > 0").select(*_STATION_DAY, "value")
     observed = checkpoint(with_country_id(positive, locations))
-
-    def levels(with_offsets: DataFrame) -> DataFrame:
-        return with_offsets.groupBy(*_COUNTRY_DAY).agg(
-            F.count("*").alias("n_stations"),
-            F.avg("value").alias("raw_mean"),
-            F.expr("avg(value - offset) AS adjusted_mean"),
-        )
-
-    fitted = levels(observed.withColumn("offset", F.lit(0.0)))
+    n_levels, n_offsets = together(
+        observed.sparkSession,
+        observed.select(*_COUNTRY_DAY).distinct().count,
+        observed.select("location_id").distinct().count,
+    )
+    residual = F.expr("avg(value - effect) AS effect")
+    with_offsets = observed.withColumn("effect", F.lit(0.0))
     for _ in range(passes - 1):
-        offsets = (
-            observed.join(fitted, _COUNTRY_DAY)
-            .groupBy("location_id")
-            .agg(F.expr("avg(value - adjusted_mean) AS offset"))
-        )
-        fitted = levels(observed.join(offsets, "location_id"))
-    return fitted
+        levels = lookup_table(with_offsets.groupBy(*_COUNTRY_DAY).agg(residual), n_levels)
+        offsets = observed.join(levels, _COUNTRY_DAY).groupBy("location_id").agg(residual)
+        with_offsets = observed.join(lookup_table(offsets, n_offsets), "location_id")
+    return with_offsets.groupBy(*_COUNTRY_DAY).agg(
+        F.count("*").alias("n_stations"),
+        F.avg("value").alias("raw_mean"),
+        residual.alias("adjusted_mean"),
+    )
 
 
 def pm25_gdp_fit(tables: Tables) -> DataFrame:
@@ -95,7 +95,7 @@ def next_day_forecast(facts: DataFrame, locations: DataFrame, start: datetime) -
     )
     regional = history.groupBy(*_COUNTRY_DAY).agg(exact_mean("excess").alias("regional_excess"))
     day_before = (
-        history.join(regional, _COUNTRY_DAY, "left")
+        history.join(lookup_table(regional), _COUNTRY_DAY, "left")
         .withColumn("datetime", F.col("datetime") + days(1))
         .withColumnRenamed("value", "previous")
     )
@@ -132,7 +132,7 @@ def pm25_from_pm10(facts: DataFrame, locations: DataFrame, start: datetime) -> D
         learnt = pairs.groupBy(scope).agg(exact_mean("log_ratio").alias("own"), F.count("*").alias("n"))
         pull = F.expr(f"coalesce((own - log_ratio) * n / (n + {PRIOR_DAYS}), 0)")
         estimated = (
-            estimated.join(learnt, scope, "left")
+            estimated.join(lookup_table(learnt), scope, "left")
             .withColumn("log_ratio", F.col("log_ratio") + pull)
             .drop("own", "n")
         )

@@ -81,7 +81,7 @@ def backfill_display_name(
 def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch into the stored facts, and return every fact afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store()
+    store = snapshot.start_store(period=snapshot.period("aqi"))
     fact_loads.upsert_batch(store, snapshot.read("aqi_batch"), RUN)
     return store.facts().drop("id")
 
@@ -89,7 +89,7 @@ def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add only the batch's absent facts to the store, and return every fact afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store()
+    store = snapshot.start_store(period=snapshot.period("aqi"))
     fact_loads.insert_batch(store, snapshot.read("aqi_batch"), RUN)
     return store.facts().drop("id")
 
@@ -127,7 +127,8 @@ def readings_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move gas facts from ppm and ppb to µg/m³, and return every fact with where it came from."""
-    store = Snapshot(spark, data_dir).start_store()
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.start_store(period=snapshot.period("aqi"))
     fact_loads.convert_units(store)
     return store.read("aqi").selectExpr(
         *FACT_COLUMNS,

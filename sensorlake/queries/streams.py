@@ -3,6 +3,7 @@ resumes from its checkpoint, takes what is new and ends."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.plans.dashboard import MEAN_KEY
 from sensorlake.plans.rollup import DAILY_COLUMNS
 from sensorlake.session import checkpoint
 from sensorlake.sources.snapshot import Snapshot
@@ -13,7 +14,8 @@ from sensorlake.streaming.inbox import Inbox
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert measurement responses as they land, and return every fact afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    store, tracked = snapshot.start_store(), checkpoint(snapshot.tracked())
+    store = snapshot.start_store(period=snapshot.period("aqi"))
+    tracked = checkpoint(snapshot.tracked())
     for folder in snapshot.deliveries("measurement_payloads", "seq"):
         facts.load_responses(Inbox(folder), tracked, store)
     return store.facts().drop("id")
@@ -22,10 +24,10 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country means, kept current as new and revised facts stream in."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store()
+    stored, period = snapshot.tables(), snapshot.period("aqi_batch")
     for folder in snapshot.deliveries("aqi_batch", "seq"):
-        means = facts.keep_country_means(Inbox(folder), store)
-    return means
+        means = facts.keep_country_means(Inbox(folder), stored, snapshot.output(), period)
+    return means.select(*MEAN_KEY, "avg_value", "n_facts")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

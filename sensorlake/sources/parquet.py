@@ -15,18 +15,20 @@ retention policy what may go. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from bisect import bisect_right
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources import files
 
 PARTITION_COLUMN = "part"
 
+Notes = Mapping[str, Any] | None
+
 
 class Journal:
     """Numbered JSON entries inside a folder. The last one is in force."""
@@ -67,9 +69,10 @@ class _Contents:
 class ParquetTable:
     """A table as it stood when opened, plus the changes made through this object.
 
-    ``schema`` and ``partition_by``, a SQL expression that is never null, describe a table that
-    doesn't exist yet; an existing one remembers its own. Every write accepts ``notes``, small JSON
-    values that take effect together with the rows.
+    ``schema`` and ``partition_by`` describe a table that doesn't exist yet; an existing one
+    remembers its own. ``partition_by`` is a SQL expression for a date that is never null, and
+    partitions are named like "2025-03-31". Every write accepts ``notes``, small JSON values that
+    take effect together with the rows.
     """
 
     def __init__(
@@ -101,11 +104,6 @@ class ParquetTable:
         """The SQL expression that the table is partitioned by."""
         return self._contents.partition_by
 
-    @property
-    def partition(self) -> Column:
-        """The name of a row's partition."""
-        return F.expr(f"string({self._contents.partition_by})")
-
     @property
     def written_partitions(self) -> list[str]:
         """The partitions in the table's own folders, in ascending order."""
@@ -113,18 +111,19 @@ class ParquetTable:
 
     def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, each with its number of rows."""
-        return dict(rows.groupBy(self.partition).count().collect())
+        counts = rows.groupBy(F.expr(self.partition_by)).count().collect()
+        return {day.isoformat(): count for day, count in counts}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without touching the others' files."""
         if partitions is None:
-            return self._scan(self.written_partitions, None)
-        return self._scan(partitions, self._is_in(partitions) if self._contents.adopted else None)
+            return self._scan(self.written_partitions, "true")
+        return self._scan(partitions, self._is_in(partitions))
 
-    def read_from(self, first: str) -> DataFrame:
-        """The partition named ``first`` and all that sort after it."""
-        later = [name for name in self.written_partitions if name >= first]
-        return self._scan(later, self.partition >= first)
+    def read_from(self, day: str) -> DataFrame:
+        """At least the rows from ``day`` on, skipping the partitions that must end before it."""
+        names = self.written_partitions
+        return self._scan(names[max(bisect_right(names, day) - 1, 0) :], "true")
 
     def adopt(self, source: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
@@ -132,26 +131,35 @@ class ParquetTable:
             raise FileExistsError(f"{self.path} already holds a table")
         self._commit({}, adopted=source)
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+    def overwrite(self, rows: DataFrame, notes: Notes = None) -> None:
         """Make ``rows`` the whole table."""
-        folders = {name: [folder] for name, folder in self._write(rows).items()}
+        folders = {name: [folder] for name, folder in self._write(rows, False).items()}
         self._commit(
             notes, schema=rows.schema.toDDL(), folders=folders, adopted=None, replaced_in_adopted=[]
         )
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
-        """Empty the given partitions and add ``rows``, in one step."""
+    def replace(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        notes: Notes = None,
+        arranged: bool = False,
+    ) -> None:
+        """Empty the given partitions and add ``rows``, in one step.
+
+        Rows that are already ``arranged`` so that each task holds few partitions aren't shuffled.
+        """
         old = self._contents
         folders = {name: kept for name, kept in old.folders.items() if name not in partitions}
-        for name, folder in self._write(rows).items():
+        for name, folder in self._write(rows, arranged).items():
             folders[name] = [*folders.get(name, []), folder]
         replaced = sorted({*old.replaced_in_adopted, *partitions}) if old.adopted else []
         schema = old.schema or rows.schema.toDDL()
         self._commit(notes, schema=schema, folders=folders, replaced_in_adopted=replaced)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, notes: Notes = None) -> None:
         """Add ``rows`` without rewriting anything."""
-        self.replace((), rows, **notes)
+        self.replace((), rows, notes)
 
     def current_folders(self) -> list[str]:
         """The table's own folders that are in force, for tools that read Parquet directly."""
@@ -176,10 +184,11 @@ class ParquetTable:
         folders = self._contents.folders
         return [f"{self.path}/{folder}" for name in partitions for folder in folders.get(name, [])]
 
-    def _is_in(self, partitions: Collection[str]) -> Column:
-        return self.partition.isin(*partitions)
+    def _is_in(self, partitions: Collection[str]) -> str:
+        dates = ", ".join(f"DATE '{name}'" for name in partitions)
+        return f"{self.partition_by} IN ({dates})" if partitions else "false"
 
-    def _scan(self, partitions: Collection[str], adopted_rows: Column | None) -> DataFrame:
+    def _scan(self, partitions: Collection[str], adopted_rows: str) -> DataFrame:
         contents = self._contents
         if contents.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -188,31 +197,30 @@ class ParquetTable:
         if paths := self._paths(partitions):
             parts.append(reader.parquet(*paths))
         if contents.adopted:
-            adopted = reader.parquet(contents.adopted)
-            if contents.replaced_in_adopted:
-                adopted = adopted.where(~self._is_in(contents.replaced_in_adopted))
-            parts.append(adopted if adopted_rows is None else adopted.where(adopted_rows))
+            in_force = f"{adopted_rows} AND NOT {self._is_in(contents.replaced_in_adopted)}"
+            parts.append(reader.parquet(contents.adopted).where(in_force))
         if not parts:
-            return self.spark.createDataFrame([], contents.schema).limit(0)
+            return reader.parquet().limit(0)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, arranged: bool) -> dict[str, str]:
         """Write to a new folder, and tell where each partition's files went."""
         name = self._journal.new_folder_name()
         target = f"{self.path}/{name}"
         if self._contents.partition_by is None:
             rows.write.parquet(target)
             return {"": name}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.withColumn(PARTITION_COLUMN, F.expr(self._contents.partition_by))
-        balanced = placed.hint("rebalance", PARTITION_COLUMN)
-        balanced.write.partitionBy(PARTITION_COLUMN).parquet(target)
+        if not arranged:
+            # This gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", PARTITION_COLUMN)
+        placed.write.partitionBy(PARTITION_COLUMN).parquet(target)
         return {
-            unquote(child.partition("=")[2]): f"{name}/{child}"
+            child.partition("=")[2]: f"{name}/{child}"
             for child in files.list_names(self.spark, target)
         }
 
-    def _commit(self, notes: dict[str, Any], **changes: Any) -> None:
-        contents = replace(self._contents, notes={**self.notes, **notes}, **changes)
+    def _commit(self, notes: Notes, **changes: Any) -> None:
+        contents = replace(self._contents, notes={**self.notes, **(notes or {})}, **changes)
         self._journal.add(asdict(contents))
         self._contents = contents

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sensorlake.model import (
     CAPITALS_SCHEMA,
     FACT_BATCH_SCHEMA,
-    FACTS,
     READINGS_SCHEMA,
     STORED_TABLES,
     Tables,
@@ -34,8 +33,11 @@ SCHEMAS = {
     "readings": READINGS_SCHEMA,
 }
 
-# From this size on, a day of a table's history fills files of its own.
-DAY_PARTITIONS_FROM_BYTES = 4 * 1024**3
+# The size from which each period of a table's history is worth files of its own.
+PERIOD_FROM_BYTES = {"day": 1024**3, "month": 16 * 1024**2, "year": 0}
+
+BYTES_PER_SPLIT = 128 * 1024**2
+COMPRESSED_BYTES_PER_TASK = 256 * 1024
 
 
 class Snapshot:
@@ -55,16 +57,16 @@ class Snapshot:
 
     def responses(self, feed: Feed) -> DataFrame:
         """A feed's archived responses, parsed."""
-        return parse_responses(self.read(feed.table), feed)
+        return parse_responses(self._spread(feed.table), feed)
 
     def tracked(self) -> DataFrame:
         """The stations in the archived station lists."""
         return tracked_stations(split_entries(self.read("station_lists")))
 
     def period(self, name: str) -> str:
-        """The partitioning that suits the size of a table of daily rows."""
-        large = files.size_in_bytes(self.spark, self._dataset(name)) >= DAY_PARTITIONS_FROM_BYTES
-        return "day" if large else "month"
+        """The partitioning that suits a table's size, for jobs that touch its whole history."""
+        size = files.size_in_bytes(self.spark, self._dataset(name))
+        return next(period for period, least in PERIOD_FROM_BYTES.items() if size >= least)
 
     @cached_property
     def scratch(self) -> str:
@@ -75,20 +77,19 @@ class Snapshot:
         """A folder for a replayed job's reports."""
         return TableFolder(self.spark, f"{self.scratch}/output")
 
-    def start_store(self, path: str | None = None) -> Store:
+    def start_store(self, path: str | None = None, period: str = "day") -> Store:
         """A new store that starts from those stored tables that are archived, without a copy."""
         archived = files.list_names(self.spark, self.path)
-        names = [name for name in STORED_TABLES if f"{name}.parquet" in archived]
-        period = self.period(FACTS.name) if FACTS.name in names else "day"
         store = Store(self.spark, path or f"{self.scratch}/store", period)
-        for name in names:
-            store.table(name).adopt(self._dataset(name))
+        for name in STORED_TABLES:
+            if f"{name}.parquet" in archived:
+                store.table(name).adopt(self._dataset(name))
         return store
 
     def land(self, *names: str) -> list[str]:
         """Land archived inputs as the files they came in, and return the folder of each."""
         folders = {name: f"{self.scratch}/landed/{name}" for name in names}
-        writes = (partial(self._write_files, name, self.read(name), folders[name]) for name in names)
+        writes = (partial(self._write_files, name, self._spread(name), folders[name]) for name in names)
         together(self.spark, *writes)
         return list(folders.values())
 
@@ -108,6 +109,14 @@ class Snapshot:
     def _dataset(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
+    def _spread(self, name: str) -> DataFrame:
+        """Texts compress so well that a table of a few splits can hold work for every core."""
+        cores = self.spark.sparkContext.defaultParallelism
+        size = files.size_in_bytes(self.spark, self._dataset(name))
+        tasks = min(cores, size // COMPRESSED_BYTES_PER_TASK)
+        rows, has_few_splits = self.read(name), size < cores * BYTES_PER_SPLIT
+        return rows.repartition(tasks, rows.columns[0]) if has_few_splits and tasks > 1 else rows
+
     def _write_files(self, name: str, rows: DataFrame, folder: str) -> None:
         if name == "station_lists":
             tasks = self.spark.sparkContext.defaultParallelism

@@ -11,14 +11,16 @@ from sensorlake.model import FACT_COLUMNS, FACTS, STORED_TABLES, Tables
 from sensorlake.sources import files
 from sensorlake.sources.parquet import ParquetTable
 
-# How tables of daily rows can be partitioned. Months spare a small network many tiny files.
-PERIODS = {"day": "date(datetime)", "month": "trunc(date(datetime), 'month')"}
+# How tables of daily rows can be partitioned. Long periods spare a small network many tiny files.
+PERIODS = {
+    "day": "date(datetime)",
+    "month": "trunc(date(datetime), 'month')",
+    "year": "trunc(date(datetime), 'year')",
+}
 
 # Besides its public columns, a stored fact remembers the unit conversion that produced it and the
-# streamed message that wrote it.
-FACT_ORIGIN_FIELDS = (
-    "converted boolean, source_pollutant_id bigint, feed string, seq bigint, position int"
-)
+# streamed response that wrote it.
+FACT_ORIGIN_FIELDS = "converted boolean, source_pollutant_id bigint, seq bigint, position int"
 
 _RUN_PREFIX = "run-"
 
@@ -100,9 +102,8 @@ class Store(TableFolder):
         table = self.table(FACTS.name)
         if since is None:
             return table.read().select("id", *FACT_COLUMNS)
-        by_month = table.partition_by == PERIODS["month"]
-        recent = table.read_from((since.replace(day=1) if by_month else since).isoformat())
-        return recent.where(F.to_date("datetime") >= since).select("id", *FACT_COLUMNS)
+        recent = table.read_from(since.isoformat()).where(F.to_date("datetime") >= since)
+        return recent.select("id", *FACT_COLUMNS)
 
     def latest_date(self) -> date | None:
         """The date of the latest fact, found in the newest partition; None for an empty store."""

@@ -4,19 +4,18 @@ A revision or a repeat may come after any length of time, so no watermark could
 here. The written tables are the state instead, and a batch reads only the partitions it touches.
 """
 
-from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.jobs.writes import check_against_store, upsert_facts
-from sensorlake.model import FACT_BATCH_SCHEMA, FACT_KEY, FACTS, WRITE_ORDER
+from sensorlake.model import FACT_BATCH_SCHEMA, FACT_KEY, FACTS, WRITE_ORDER, Tables
 from sensorlake.operators.constraints import accepted, rejected
 from sensorlake.operators.merge import first_per_key, last_per_key
-from sensorlake.plans.dashboard import country_means
+from sensorlake.plans import running_means
 from sensorlake.plans.ingest import flatten_measurements
-from sensorlake.plans.loading import with_finite_measures
+from sensorlake.plans.loading import check_facts, with_finite_measures
 from sensorlake.session import cached, together
 from sensorlake.sources.responses import (
     JSON_OPTIONS,
@@ -27,6 +26,8 @@ from sensorlake.sources.responses import (
 from sensorlake.sources.store import PERIODS, Store, TableFolder
 from sensorlake.streaming.inbox import Inbox
 
+BEFORE_ANY_SEQ = -(2**63)
+
 
 def load_responses(inbox: Inbox, tracked: DataFrame, store: Store) -> None:
     """Upsert the tracked stations' measurement responses into the facts as they land.
@@ -38,33 +39,58 @@ def load_responses(inbox: Inbox, tracked: DataFrame, store: Store) -> None:
     def apply_batch(lines: DataFrame, number: int) -> None:
         with cached(parse_lines(lines, feed)) as responses:
             measurements = flatten_measurements(responses.join(tracked, "location_id", "semi"))
-            _merge(store, measurements, feed.table, number, unreadable_responses(responses, feed))
+            checked = check_against_store(measurements, store)
+            winners = last_per_key(accepted(checked), FACT_KEY, WRITE_ORDER)
+            refused = rejected(checked, FACTS.name), unreadable_responses(responses, feed)
+            together(
+                store.spark,
+                lambda: upsert_facts(store, winners, streamed=True),
+                lambda: store.quarantine(f"stream-load-{number}", *refused),
+            )
 
     lines = inbox.read(store.spark, feed.file_schema, "json", JSON_OPTIONS)
     inbox.follow(lines, store, feed.table, apply_batch)
 
 
-def keep_country_means(inbox: Inbox, store: Store) -> DataFrame:
-    """Upsert streamed rows into the facts, and keep the store's ``country_means`` in step.
+def keep_country_means(
+    inbox: Inbox, stored: Tables, output: TableFolder, period: str = "day"
+) -> DataFrame:
+    """Keep ``live_country_means`` of the stored facts and the streamed rows that add or revise them.
 
-    The means are partitioned like the facts, and a batch recomputes those of the partitions it has
-    changed, so that a replaced value stops counting. Returns the means as they then stand.
+    The first run enters the stored facts in the ledger ``counted_facts``. After that, a batch looks
+    up the entries its rows displace, and moves the running sums by the difference. Each key's
+    highest ``seq`` counts, whenever it arrives. Returns the table as it then stands.
     """
-    name = "country_means"
-    means = store.table(name, partition_by=store.table(FACTS.name).partition_by)
-
-    def update_means(touched: Collection[str]) -> None:
-        if not means.exists:
-            means.overwrite(country_means(store.tables()))
-        elif touched:
-            changed = replace(store.tables(), aqi=store.table(FACTS.name).read(touched))
-            means.replace(touched, country_means(changed))
+    name = "live_country_means"
+    means = output.table(name, partition_by=PERIODS[period])
+    ledger = output.table("counted_facts", partition_by=means.partition_by)
+    if not ledger.exists:
+        facts = stored.aqi.withColumn("seq", F.lit(BEFORE_ANY_SEQ))
+        ledger.append(running_means.entries(replace(stored, aqi=facts)).withColumn("batch", F.lit(-1)))
+    if not means.exists:
+        means = output.table(name, partition_by=ledger.partition_by)
+        means.append(running_means.with_means(running_means.sums(ledger.read().withColumn("weight", F.lit(1)))))
+
+    def move_sums(new: DataFrame, number: int) -> None:
+        touched = means.count_by_partition(new)
+        earlier = ledger.read(touched).where(F.col("batch") < number)
+        change = running_means.sums(running_means.corrections(new, sum(touched.values()), earlier))
+        moved = running_means.added(means.read(touched), change).where("n_facts > 0")
+        means.replace(touched, running_means.with_means(moved), {"batch": number})
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        update_means(_merge(store, rows.withColumn("position", F.lit(0)), "fact_rows", number))
+        checked = check_facts(rows, stored.locations, stored.pollutants)
+        winners = last_per_key(accepted(checked), FACT_KEY, ["seq"])
+        with cached(running_means.entries(replace(stored, aqi=winners))) as new:
+            # Entering a row twice does no harm; only the sums must not move twice.
+            together(
+                output.spark,
+                lambda: means.notes.get("batch") == number or move_sums(new, number),
+                lambda: ledger.append(new.withColumn("batch", F.lit(number))),
+                lambda: output.quarantine(f"{name}-{number}", rejected(checked, FACTS.name)),
+            )
 
-    inbox.follow(inbox.read(store.spark, FACT_BATCH_SCHEMA), store, name, apply_batch)
-    update_means([])
+    inbox.follow(inbox.read(output.spark, FACT_BATCH_SCHEMA), output, name, apply_batch)
     return means.read()
 
 
@@ -84,17 +110,3 @@ def pass_on_first_facts(inbox: Inbox, output: TableFolder, period: str = "day")
 
     inbox.follow(inbox.read(output.spark, FACT_BATCH_SCHEMA), output, name, apply_batch)
     return table.read()
-
-
-def _merge(
-    store: Store, rows: DataFrame, feed: str, number: int, *other_rejects: DataFrame
-) -> dict[str, int]:
-    checked = check_against_store(rows, store)
-    touched, _ = together(
-        store.spark,
-        lambda: upsert_facts(store, last_per_key(accepted(checked), FACT_KEY, WRITE_ORDER), feed),
-        lambda: store.quarantine(
-            f"{feed}-batch-{number}", rejected(checked, FACTS.name), *other_rejects
-        ),
-    )
-    return touched

@@ -42,7 +42,7 @@ def keep_daily_summaries(
             return
         with cached(daily_summaries(readings)) as summaries:
             touched = table.count_by_partition(summaries)
-            table.replace(touched, combine_summaries(table.read(touched), summaries), batch=number)
+            table.replace(touched, combine_summaries(table.read(touched), summaries), {"batch": number})
 
     inbox.follow(timely, output, name, apply_batch)
     return table.read()
@@ -95,7 +95,7 @@ def keep_sensor_spells(
                 within_reach = [day for day in spells.written_partitions if day >= reach.isoformat()]
                 pieces = spells.read(within_reach).unionByName(_short_spells(fresh, longest_pause))
                 merged = merge_spells(pieces, ["sensor_id"], interval(longest_pause))
-                spells.replace(within_reach, merged, batch=number)
+                spells.replace(within_reach, merged, {"batch": number})
             seen.append(fresh)
 
     times = inbox.read(output.spark, READINGS_SCHEMA).select(*key).dropna()

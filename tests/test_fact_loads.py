@@ -48,7 +48,7 @@ def test_the_last_usable_row_overwrites(spark, store):
     facts = facts_after_stop_and_replay(store, lambda: fact_loads.upsert_batch(store, batch, "b"))
     assert facts == [*STORED[:2], fact(9, "2025-03-31", 3.0), fact(facts[-1][0], "2025-04-01", 5.0)]
     assert rows_of(store.read_log("quarantine"), "seq", "reasons") == REFUSED
-    assert store.table("aqi").written_partitions == ["2025-03-01", "2025-04-01"]
+    assert store.table("aqi").written_partitions == ["2025-03-31", "2025-04-01"]
 
 
 def test_the_first_usable_row_is_inserted_only_where_absent(spark, store):

@@ -17,53 +17,54 @@ from tests.builders import FETCHED_AT, fact, frame, land, responses, table, tabl
 from tests.support import at, rows_of
 
 SCHEMA = "day string, n int"
+MON, TUE, WED, THU = (f"2025-03-0{day}" for day in range(3, 7))
 
 
 @pytest.fixture
 def days(spark, tmp_path):
     """Opens one partitioned table afresh."""
-    return lambda: ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, "day")
+    return lambda: ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, "date(day)")
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, days):
-    days().overwrite(frame(spark, SCHEMA, [("a", 1), ("b/2", 2), ("c", 3)]))
-    untouched = days().read(["a"]).inputFiles()
-    days().replace(["b/2", "c"], frame(spark, SCHEMA, [("b/2", 4), ("d", 5)]))
-    days().append(frame(spark, SCHEMA, [("d", 6)]))
-    assert rows_of(days().read()) == [("a", 1), ("b/2", 4), ("d", 5), ("d", 6)]
-    assert rows_of(days().read_from("c")) == [("d", 5), ("d", 6)]
-    assert days().read(["a"]).inputFiles() == untouched and len(untouched) == 1
-    assert [path.rpartition("=")[2] for path in days().superseded_folders()] == ["b%2F2", "c"]
+    days().overwrite(frame(spark, SCHEMA, [(MON, 1), (TUE, 2), (WED, 3)]))
+    untouched = days().read([MON]).inputFiles()
+    days().replace([TUE, WED], frame(spark, SCHEMA, [(TUE, 4), (THU, 5)]))
+    days().append(frame(spark, SCHEMA, [(THU, 6)]))
+    assert rows_of(days().read()) == [(MON, 1), (TUE, 4), (THU, 5), (THU, 6)]
+    assert rows_of(days().read_from(WED)) == [(THU, 5), (THU, 6)]
+    assert days().read([MON]).inputFiles() == untouched and len(untouched) == 1
+    assert [path.rpartition("=")[2] for path in days().superseded_folders()] == [TUE, WED]
 
 
 def test_an_open_reader_and_a_failed_write_leave_each_other_alone(spark, days):
-    days().overwrite(frame(spark, SCHEMA, [("a", 1)]))
+    days().overwrite(frame(spark, SCHEMA, [(MON, 1)]))
     opened = days().read()
     with pytest.raises(Exception, match="stopped"):
         days().overwrite(opened.selectExpr("day", "int(raise_error('stopped')) AS n"))
-    assert rows_of(days().read()) == [("a", 1)]
+    assert rows_of(days().read()) == [(MON, 1)]
     days().overwrite(opened.selectExpr("day", "n + 1 AS n"))
-    assert (rows_of(opened), rows_of(days().read())) == ([("a", 1)], [("a", 2)])
+    assert (rows_of(opened), rows_of(days().read())) == ([(MON, 1)], [(MON, 2)])
 
 
 def test_the_second_of_two_writers_is_refused(spark, days):
     first, second = days(), days()
-    first.append(frame(spark, SCHEMA, [("a", 1)]))
+    first.append(frame(spark, SCHEMA, [(MON, 1)]))
     with pytest.raises(FileExistsError):
-        second.append(frame(spark, SCHEMA, [("a", 2)]))
-    assert rows_of(days().read()) == [("a", 1)]
+        second.append(frame(spark, SCHEMA, [(MON, 2)]))
+    assert rows_of(days().read()) == [(MON, 1)]
 
 
 def test_adopted_data_is_hidden_where_replaced_but_never_changed(spark, days, tmp_path):
     source = str(tmp_path / "source")
-    frame(spark, SCHEMA, [("a", 1), ("b", 2)]).write.parquet(source)
+    frame(spark, SCHEMA, [(MON, 1), (TUE, 2)]).write.parquet(source)
     days().adopt(source)
-    days().replace(["b"], frame(spark, SCHEMA, [("b", 3)]))
-    days().append(frame(spark, SCHEMA, [("a", 4)]))
-    assert rows_of(days().read()) == [("a", 1), ("a", 4), ("b", 3)]
-    assert rows_of(days().read(["b"])) == [("b", 3)]
+    days().replace([TUE], frame(spark, SCHEMA, [(TUE, 3)]))
+    days().append(frame(spark, SCHEMA, [(MON, 4)]))
+    assert rows_of(days().read()) == [(MON, 1), (MON, 4), (TUE, 3)]
+    assert rows_of(days().read([TUE])) == [(TUE, 3)]
     assert rows_of(days().read([])) == []
-    assert rows_of(spark.read.parquet(source)) == [("a", 1), ("b", 2)]
+    assert rows_of(spark.read.parquet(source)) == [(MON, 1), (TUE, 2)]
     with pytest.raises(FileExistsError):
         days().adopt(source)
 
@@ -78,7 +79,7 @@ def test_a_log_keeps_the_last_attempt_of_each_run(spark, tmp_path):
         folder.read_log("events", "other")
 
 
-@pytest.mark.parametrize("period", ["day", "month"])
+@pytest.mark.parametrize("period", ["day", "month", "year"])
 def test_recent_facts_skip_older_partitions(spark, tmp_path, period):
     facts = [fact(1, "2025-02-10", 1.0), fact(2, "2025-03-10", 2.0), fact(3, "2025-03-20", 3.0)]
     Store(spark, str(tmp_path), period).table("aqi").append(table(spark, "aqi", facts))

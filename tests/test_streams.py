@@ -18,14 +18,15 @@ def load_responses(inbox, store, snapshot):
     return store.facts().drop("id")
 
 
-# For each query: its input, the table that its batches write last, and how to run the job.
+def keep_country_means(inbox, output, snapshot):
+    means = facts.keep_country_means(inbox, snapshot.tables(), output)
+    return means.select("datetime", "country", "pollutant", "avg_value", "n_facts")
+
+
+# For each query: its input, a table whose write is to fail, and how to run the job.
 STREAMS = {
     "stream_load": ("measurement_payloads", "aqi", load_responses),
-    "stream_country_means": (
-        "aqi_batch",
-        "country_means",
-        lambda inbox, store, _: facts.keep_country_means(inbox, store),
-    ),
+    "stream_country_means": ("aqi_batch", "counted_facts", keep_country_means),
     "stream_dedup": (
         "aqi_batch",
         "first_facts",
