@@ -28,36 +28,50 @@ def millionths(value: str) -> Column:
     return F.expr(f"IF({_scales_safely(value)}, {quick}, coalesce({careful}, {quick}))")
 
 
+def exact_parts(value: str) -> tuple[str, str]:
+    """SQL for the two bigints that a value is added as: its whole units, and its millionths."""
+    whole = f"try_cast({value} AS bigint)"
+    quick = f"bigint(rint(({value} - {whole}) * 1e6))"
+    careful = f"bigint(({_as_decimal(value)} - {whole}) * {MILLION})"
+    return whole, f"IF({_scales_safely(value)}, {quick}, {careful})"
+
+
 def exact_total(value: str) -> Column:
     """Aggregate: the sum in millionths as a decimal, or null if the values are too large for it."""
-    return F.expr(_total(value))
+    return F.expr(f"IF({_fits(value)}, {_joined(*_sums(value))}, NULL)")
 
 
 def exact_mean(value: str) -> Column:
     """Aggregate: the unrounded mean of the values rounded to 6 decimals."""
-    return F.expr(f"coalesce(double({_total(value)}) / (count({value}) * 1e6), avg({value}))")
+    return F.coalesce(exact_total(value) / F.expr(f"count({value}) * 1e6"), F.avg(value))
 
 
 def rounded_mean(value: str, decimals: int = 2) -> Column:
     """Aggregate: the exact mean rounded to at most 3 ``decimals``, halves away from zero."""
-    exact = rounded_quotient(_total(value), f"count({value})", decimals)
-    return F.coalesce(exact, F.expr(f"round(avg({value}), {decimals})"))
+    exact = rounded_quotient(*_sums(value), f"count({value})", decimals)
+    return F.expr(f"coalesce(IF({_fits(value)}, {exact}, NULL), round(avg({value}), {decimals}))")
 
 
-def rounded_quotient(total: str, count: str, decimals: int = 2) -> Column:
-    """An exact total over a count, rounded to at most 3 ``decimals``, halves away from zero."""
+def rounded_quotient(wholes: str, fractions: str, count: str, decimals: int = 2) -> str:
+    """SQL for summed exact parts over a count, rounded as in ``rounded_mean``."""
     # The first digit that is rounded away decides alone, so the ones after it can be cut off.
-    digits = f"{total} DIV ({count} * {10 ** (5 - decimals)})"
-    return F.expr(f"round({digits}, -1) / 1e{decimals + 1}")
+    divisor = f"({count} * {10 ** (5 - decimals)})"
+    quick = f"({wholes} * {MILLION} + {fractions}) DIV {divisor}"
+    careful = f"({_joined(wholes, fractions)}) DIV {divisor}"
+    return f"round(IF(abs({wholes}) < 1e12, {quick}, {careful}), -1) / 1e{decimals + 1}"
 
 
-def _total(value: str) -> str:
-    whole = f"try_cast({value} AS bigint)"
-    quick = f"bigint(rint(({value} - {whole}) * 1e6))"
-    careful = f"bigint(({_as_decimal(value)} - {whole}) * {MILLION})"
-    fraction = f"IF({_scales_safely(value)}, {quick}, {careful})"
-    total = f"CAST(try_sum({whole}) AS decimal(20)) * {MILLION} + sum({fraction})"
-    return f"IF(max(abs({value})) < {LARGEST_EXACT:e}, {total}, NULL)"
+def _sums(value: str) -> tuple[str, str]:
+    whole, fraction = exact_parts(value)
+    return f"try_sum({whole})", f"sum({fraction})"
+
+
+def _joined(wholes: str, fractions: str) -> str:
+    return f"CAST({wholes} AS decimal(20)) * {MILLION} + {fractions}"
+
+
+def _fits(value: str) -> str:
+    return f"max(abs({value})) < {LARGEST_EXACT:e}"
 
 
 def _scales_safely(value: str) -> str:

@@ -29,7 +29,8 @@ def audit_responses(folders: Mapping[Feed, str], output: TableFolder) -> DataFra
         responses = read_responses(output.spark, folders[feed], feed)
         return checkpoint(feeds.fetch_outcomes(responses, feed))
 
-    outcomes = reduce(DataFrame.union, together(output.spark, *(partial(read, feed) for feed in folders)))
+    per_feed = together(output.spark, *(partial(read, feed) for feed in folders))
+    outcomes = reduce(DataFrame.union, per_feed)
     corrupt = outcomes.where(outcomes.status == CORRUPT)
     output.publish("corrupt_responses", corrupt.select("feed", "seq", "body"))
     return feeds.status_counts(outcomes)
@@ -53,12 +54,12 @@ def split_batch(
     """
     whole = batch.selectExpr("*", "struct(*) AS original")
     checked = check_facts(whole, locations, pollutants, FACTS)
+    cleaned = checked.where("reasons = ''").select(batch.columns)
+    originals = checked.where("reasons != ''").select("original.*", "reasons")
     passed, refused = together(
         output.spark,
-        lambda: output.publish("accepted_facts", checked.where("reasons = ''").select(batch.columns)),
-        lambda: output.publish(
-            "rejected_facts", checked.where("reasons != ''").select("original.*", "reasons")
-        ),
+        lambda: output.publish("accepted_facts", cleaned),
+        lambda: output.publish("rejected_facts", originals),
     )
     return passed.selectExpr("seq", "true AS accepted", "'' AS reasons").union(
         refused.selectExpr("seq", "false", "reasons")
@@ -66,7 +67,7 @@ def split_batch(
 
 
 def audit_keys(facts: DataFrame, batch: DataFrame, output: TableFolder) -> DataFrame:
-    """Publish the ``duplicate_keys`` of store and batch, which are returned, and ``repeated_ids``."""
+    """Publish ``duplicate_keys``, which is returned, and the store's ``repeated_ids``."""
     duplicates, _ = together(
         output.spark,
         lambda: output.publish("duplicate_keys", integrity.duplicate_keys(facts, batch)),
@@ -76,7 +77,7 @@ def audit_keys(facts: DataFrame, batch: DataFrame, output: TableFolder) -> DataF
 
 
 def clean_coordinates(locations: DataFrame, output: TableFolder) -> DataFrame:
-    """Publish ``placed_stations`` with numeric coordinates and ``unplaced_stations`` with their text.
+    """Publish ``placed_stations`` with numeric coordinates, and ``unplaced_stations`` with text.
 
     Returns every station's parsed coordinates and status.
     """

@@ -18,13 +18,13 @@ def refresh_dashboard(tables: Tables, output: TableFolder) -> None:
     """
 
     def publish_means() -> None:
-        means = dashboard.chartable(output.publish("country_means", dashboard.country_means(tables)))
+        published = output.publish("country_means", dashboard.country_means(tables))
+        means = dashboard.chartable(published)
+        headline = dashboard.pm25_extremes(dashboard.pm25_snapshot(means))
         together(
             output.spark,
             lambda: _publish_wide(means, "wide_series", output),
-            lambda: output.publish(
-                "pm25_extremes", dashboard.pm25_extremes(dashboard.pm25_snapshot(means))
-            ),
+            lambda: output.publish("pm25_extremes", headline),
             lambda: output.publish("country_list", explorer.country_list(means)),
         )
 

@@ -20,7 +20,9 @@ def check_against_store(rows: DataFrame, store: Store) -> DataFrame:
     return check_facts(rows, store.read("locations"), store.read("pollutants"))
 
 
-def upsert_facts(store: Store, batch: DataFrame, streamed: bool = False, notes: Notes = None) -> int:
+def upsert_facts(
+    store: Store, batch: DataFrame, streamed: bool = False, notes: Notes = None
+) -> int:
     """Insert or overwrite facts, unique by key, and return how many there were.
 
     Only the partitions they belong in are rewritten. Stored facts keep their id and new ones get an
@@ -52,7 +54,8 @@ def upsert_dimension(
     Of a stored row only the ``update`` columns change, by default those that the rows carry.
     """
     spec, table = STORED_TABLES[name], store.table(name)
-    checked = check_rows(rows, spec, {parent: store.read(parent) for parent in spec.parents.values()})
+    parents = {parent: store.read(parent) for parent in spec.parents.values()}
+    checked = check_rows(rows, spec, parents)
     winners = last_per_key(accepted(checked), ["id"], WRITE_ORDER).drop(*WRITE_ORDER)
     table.overwrite(upsert(table.read(), winners, ["id"], update))
     return rejected(checked, name)
@@ -77,7 +80,7 @@ def _as_stored(batch: DataFrame, streamed: bool) -> DataFrame:
 
 
 def _prepare(table: ParquetTable, rows: DataFrame) -> tuple[dict[str, int], range, dict[str, Any]]:
-    """The rows' partitions, ids for them, and a note that spares the next load a scan of all ids."""
+    """The rows' partitions, ids for them, and a note that spares the next load a scan of ids."""
     noted = table.notes.get("unused_ids")
     touched, unused = together(
         table.spark,

@@ -19,6 +19,8 @@ MAX_STEPS = 50
 # A restart has settled once a step lowers its cost by less than this share.
 TOLERANCE = 0.002
 
+_NEAREST = "int(array_position(distances, array_min(distances))) - 1"
+
 
 @dataclass(frozen=True)
 class _Grouping:
@@ -47,10 +49,12 @@ def with_clusters(
         best = min([best, *groupings], key=lambda grouping: float(f"{grouping.cost:.9g}"))
         running = [sorted(grouping.means) for grouping in groupings if not grouping.settled]
 
-    distances = _squared_distances(vector, _constant(best.centres, 2))
-    own_mean = F.get(_constant(best.means, 2), "cluster")
-    return rows.withColumn("cluster", _nearest(distances)).withColumn(
-        "distance", F.sqrt(_squared_distances(vector, F.array(own_mean))[0])
+    return (
+        rows.withColumns({"centres": _constant(best.centres, 2), "means": _constant(best.means, 2)})
+        .withColumn("distances", _squared_distances(vector, "centres"))
+        .withColumn("cluster", F.expr(_NEAREST))
+        .withColumn("distance", F.sqrt(F.get(_squared_distances(vector, "means"), "cluster")))
+        .select(*rows.columns, "cluster", "distance")
     )
 
 
@@ -76,7 +80,7 @@ def _step(rows: DataFrame, vector: str, running: list[Centres]) -> list[_Groupin
     mean = ", ".join(f"avg({vector}[{index}])" for index in range(len(running[0][0])))
     clusters = (
         _against(rows, vector, running)
-        .groupBy("restart", _nearest(F.col("distances")).alias("cluster"))
+        .groupBy("restart", F.expr(_NEAREST).alias("cluster"))
         .agg(
             F.count("*").alias("size"),
             F.sum(F.array_min("distances")).alias("cost"),
@@ -102,7 +106,7 @@ def _step(rows: DataFrame, vector: str, running: list[Centres]) -> list[_Groupin
 def _against(rows: DataFrame, vector: str, running: list[Centres]) -> DataFrame:
     """One row per row and ``restart``, with the squared ``distances`` to that restart's centres."""
     paired = rows.select("*", F.posexplode(_constant(running, 3)).alias("restart", "centres"))
-    return paired.withColumn("distances", _squared_distances(vector, F.col("centres")))
+    return paired.withColumn("distances", _squared_distances(vector, "centres"))
 
 
 def _constant(numbers: list, depth: int) -> Column:
@@ -110,13 +114,6 @@ def _constant(numbers: list, depth: int) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<" * depth + "double" + ">" * depth)
 
 
-def _squared_distances(vector: str, centres: Column) -> Column:
-    def to_centre(centre: Column) -> Column:
-        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    return F.transform(centres, to_centre)
-
-
-def _nearest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distances(vector: str, centres: str) -> Column:
+    squares = f"zip_with({vector}, centre, (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"transform({centres}, centre -> aggregate({squares}, 0d, (a, b) -> a + b))")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.skew import ROWS_PER_TASK, heavy_groups
+from sensorlake.operators.skew import ROWS_PER_TASK, split_heavy
 from sensorlake.session import checkpoint
 
 # The sketch is off by at most 1 / accuracy in rank; the bracket allows for ten times that.
@@ -27,11 +27,11 @@ def with_median_deviation(
         centred = centred.withColumn("deviation", F.abs(F.col(value) - F.col("median")))
         return with_median(centred, key, "deviation", "mad")
 
-    heavy = checkpoint(heavy_groups(rows, key, rows_per_task))
-    if heavy.isEmpty():
-        return describe(rows, _median_in_one_task)
-    small, large = (rows.join(F.broadcast(heavy), list(key), how) for how in ("anti", "semi"))
-    return describe(small, _median_in_one_task).unionByName(describe(large, _median_by_bracket))
+    ordinary, heavy = split_heavy(rows, key, rows_per_task)
+    described = describe(ordinary, _median_in_one_task)
+    if heavy is None:
+        return described
+    return described.unionByName(describe(heavy, _median_by_bracket))
 
 
 def _median_in_one_task(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

@@ -15,19 +15,20 @@ MOST_BROADCAST_ROWS = 500_000
 MOST_HEAVY_GROUPS = 10_000
 
 
-def lookup_table(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Have a join broadcast narrow ``rows`` of a known count if they are few, else shuffle them."""
+    return F.broadcast(rows) if row_count <= MOST_BROADCAST_ROWS else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare a narrow, computed table for a join with a large one whose keys may be hot.
 
     Spark can't tell a computed table's size beforehand, so it would shuffle the large side, and it
     doesn't split a hot key's partition when the other side comes straight from an aggregation.
-    The table is therefore counted, unless ``row_count`` is known, and broadcast if it is small;
-    otherwise it is checkpointed, which gives the join the shape that Spark can split.
+    A checkpoint can be counted, and if it is too large to broadcast, Spark can split the join.
     """
-    if row_count is not None and row_count <= MOST_BROADCAST_ROWS:
-        return F.broadcast(rows)
     rows = checkpoint(rows)
-    is_small = row_count is None and rows.count() <= MOST_BROADCAST_ROWS
-    return F.broadcast(rows) if is_small else rows
+    return broadcast_if_small(rows, rows.count())
 
 
 def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
@@ -36,6 +37,17 @@ def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> Dat
     return sizes.orderBy(F.desc("count"), *key).limit(MOST_HEAVY_GROUPS)
 
 
+def split_heavy(
+    rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of the heavy groups or None if there are none."""
+    heavy = checkpoint(heavy_groups(rows, key, rows_per_task))
+    if heavy.isEmpty():
+        return rows, None
+    keys = F.broadcast(heavy.select(*key))
+    return rows.join(keys, list(key), "anti"), rows.join(keys, list(key), "semi")
+
+
 def with_time_slices(
     rows: DataFrame, key: Sequence[str], time: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:

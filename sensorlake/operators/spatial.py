@@ -49,7 +49,9 @@ def nearest_points(
     open_cells = seekers.select("x", "y").distinct()
     for axis in "xy":
         first, last = (f"shiftright({axis} {sign} {reach}, {coarsest})" for sign in "-+")
-        open_cells = open_cells.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+        open_cells = open_cells.selectExpr(
+            "*", f"explode(sequence({first}, {last})) AS cell_{axis}"
+        )
 
     parent = coarsest
     for level in finer:
@@ -119,7 +121,9 @@ def _open(cells: DataFrame, places: DataFrame, parent: int, level: int, reach: i
             *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")),
             *(F.expr(f"min_by({axis}, id) AS target_{axis}") for axis in "xy"),
         )
-        .withColumns({f"cell_{axis}": F.shiftright(f"child_{axis}", parent - level) for axis in "xy"})
+        .withColumns(
+            {f"cell_{axis}": F.shiftright(f"child_{axis}", parent - level) for axis in "xy"}
+        )
     )
     return (
         cells.join(children, ["cell_x", "cell_y"])

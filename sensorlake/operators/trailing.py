@@ -17,7 +17,7 @@ from sensorlake.functions.times import SECONDS_PER_DAY, days, elapsed_seconds
 def trailing_mean(
     rows: DataFrame, key: Sequence[str], time: str, value: str, length_days: int
 ) -> DataFrame:
-    """Add ``trailing_count`` and ``trailing_mean`` over the key's rows in ``(time - length, time]``."""
+    """Add ``trailing_count`` and ``trailing_mean`` per key over ``(time - length, time]``."""
     block = Window.partitionBy(*key, "_block")
     up_to_here = block.orderBy("_clock")
     after_here = block.orderBy(F.desc("_clock"), "_carried")
@@ -35,7 +35,7 @@ def trailing_mean(
 def trailing_extremes(
     rows: DataFrame, time: str, item: str, length_days: int, count: int
 ) -> DataFrame:
-    """For each distinct time, the ``count`` smallest and largest items in ``[time - length, time]``.
+    """Per distinct time, the ``count`` smallest and largest items in ``[time - length, time]``.
 
     They come as the arrays ``lowest`` and ``highest``, both ascending. A row whose item is null
     only asks for its time to be answered.
@@ -73,7 +73,8 @@ def trailing_extremes(
 
 
 def _loser(worse: Callable[..., Column], challenger: str, holder: str) -> Column:
-    return F.when(F.expr(f"{challenger} IS NOT NULL AND {holder} IS NOT NULL"), worse(challenger, holder))
+    contested = F.isnotnull(challenger) & F.isnotnull(holder)
+    return F.when(contested, worse(challenger, holder))
 
 
 def _in_both_blocks(rows: DataFrame, time: str, length_days: int) -> DataFrame:

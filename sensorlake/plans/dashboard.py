@@ -157,14 +157,14 @@ def plausible_pm25(tables: Tables) -> DataFrame:
 
 
 def pm25_vs_gdp(tables: Tables) -> DataFrame:
-    """Each country name's positive all-time mean of PM2.5, with the GDP and region of its lowest id."""
-    per_id = (
+    """Each country name's positive mean of PM2.5, with the GDP and region of its lowest id."""
+    per_name = (
         plausible_pm25(tables)
         .groupBy("country", "pollutant")
         .agg(rounded_mean("value").alias("avg_pm25"), F.min("country_id").alias("id"))
     )
     return (
-        per_id.where("avg_pm25 > 0")
+        per_name.where("avg_pm25 > 0")
         .join(tables.countries, "id")
         .select("country", "pollutant", "avg_pm25", "gdp_per_capita", "region")
     )

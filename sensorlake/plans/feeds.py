@@ -49,7 +49,9 @@ def failed_stations(
         f"status = '{OK}' AS described",
         "array_distinct(array_compact(get(results, 0).sensors.id)) AS sensor_ids",
     )
-    answers = measurement_responses.selectExpr(*sensor_key, "seq", "results IS NOT NULL AS answered")
+    answers = measurement_responses.selectExpr(
+        *sensor_key, "seq", "results IS NOT NULL AS answered"
+    )
     per_station = (
         last_per_key(attempts, ["location_id"], ["seq"])
         .select("location_id", "described", F.explode_outer("sensor_ids").alias("sensor_id"))
@@ -109,7 +111,12 @@ def station_versions(documents: DataFrame, seqs_per_slice: int = SEQS_PER_SLICE)
     versions = numbered(runs, ["location_id"], ["slice"], ["seq"])
     ends = versions.selectExpr("location_id", "position - 1 AS position", "valid_from AS valid_to")
     return versions.join(ends, ["location_id", "position"], "left").selectExpr(
-        "location_id", "int(position) AS version", "details.*", "valid_from", "valid_to", "n_fetches"
+        "location_id",
+        "int(position) AS version",
+        "details.*",
+        "valid_from",
+        "valid_to",
+        "n_fetches",
     )
 
 

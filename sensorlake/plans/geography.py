@@ -53,11 +53,8 @@ def parse_coordinates(locations: DataFrame) -> DataFrame:
 
 def stored_places(locations: DataFrame) -> DataFrame:
     """Each station with usable coordinates at its point ``(x, y)``, in millionths of a degree."""
-    return (
-        parse_coordinates(locations)
-        .where("status = 'ok'")
-        .select("location_id", microdegrees("longitude").alias("x"), microdegrees("latitude").alias("y"))
-    )
+    x, y = microdegrees("longitude").alias("x"), microdegrees("latitude").alias("y")
+    return parse_coordinates(locations).where("status = 'ok'").select("location_id", x, y)
 
 
 def capital_daily_pm25(capitals: DataFrame, locations: DataFrame, facts: DataFrame) -> DataFrame:
@@ -92,4 +89,5 @@ def sites(locations: DataFrame, reach: Decimal = SITE_REACH) -> DataFrame:
     described = grouped.groupBy("group").agg(
         F.min("location_id").alias("site_id"), F.count("*").alias("site_size")
     )
-    return grouped.join(lookup_table(described), "group").select("location_id", "site_id", "site_size")
+    members = grouped.join(lookup_table(described), "group")
+    return members.select("location_id", "site_id", "site_size")

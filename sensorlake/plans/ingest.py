@@ -77,7 +77,9 @@ def dimension_rows(documents: DataFrame) -> dict[str, DataFrame]:
             "country_id",
             "locality",
         ),
-        "sensors": sensors.selectExpr(*WRITE_ORDER, "sensor_id AS id", "pollutant_id", "location_id"),
+        "sensors": sensors.selectExpr(
+            *WRITE_ORDER, "sensor_id AS id", "pollutant_id", "location_id"
+        ),
     }
 
 
@@ -108,13 +110,13 @@ def flatten_measurements(measurement_responses: DataFrame) -> DataFrame:
 
 
 def cap_days_per_sensor(results: DataFrame, limit: int = 365) -> DataFrame:
-    """Each sensor's standing results for its ``limit`` earliest times, and the ``n_cut`` left out."""
+    """Each sensor's standing results for its ``limit`` earliest times, and its ``n_cut``."""
     key = ["sensor_id", "datetime"]
     dated = results.dropna(subset="datetime").select(*key, "value", *WRITE_ORDER)
     standing = checkpoint(last_per_key(dated, key, WRITE_ORDER).drop(*WRITE_ORDER))
-    cut = standing.groupBy("sensor_id").agg((F.count("*") - limit).alias("n_cut")).where("n_cut > 0")
+    cut = standing.groupBy("sensor_id").agg((F.count("*") - limit).alias("n_cut"))
     return (
         first_rows(standing, ["sensor_id"], ["datetime"], limit)
-        .join(cut, "sensor_id", "left")
+        .join(cut.where("n_cut > 0"), "sensor_id", "left")
         .selectExpr(*key, "position", "value", "coalesce(n_cut, 0) AS n_cut")
     )

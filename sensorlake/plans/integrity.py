@@ -15,6 +15,7 @@ from sensorlake.model import (
     SENSORS,
     STORED_TABLES,
     Tables,
+    TableSpec,
 )
 from sensorlake.operators.ranking import first_rows
 from sensorlake.plans.ingest import DISPLAY_NAME
@@ -43,17 +44,11 @@ def document_faults(documents: DataFrame) -> DataFrame:
 
     ``position`` is the sensor's place in the document, or 0 for the station's own fields.
     """
-    verdicts = []
-    for applies, fields in {"position = 0": _STATION_FIELDS, "position > 0": _SENSOR_FIELDS}.items():
-        for path, (value, spec, column) in fields.items():
-            cases = [f"WHEN NOT {applies} THEN NULL"]
-            if column in spec.required:
-                cases.append(f"WHEN {value} IS NULL THEN 'missing'")
-            if column in spec.max_ids:
-                cases.append(f"WHEN {value} NOT BETWEEN 0 AND {spec.max_ids[column]} THEN 'out_of_range'")
-            if column in spec.max_lengths:
-                cases.append(f"WHEN length({value}) > {spec.max_lengths[column]} THEN 'too_long'")
-            verdicts.append(f"'{path}', CASE {' '.join(cases)} END")
+    verdicts = [
+        f"'{path}', IF({applies}, {_fault(*source)}, NULL)"
+        for applies, fields in [("position = 0", _STATION_FIELDS), ("position > 0", _SENSOR_FIELDS)]
+        for path, source in fields.items()
+    ]
     station_and_sensors = "concat(array(NULL), coalesce(station.sensors, array()))"
     return (
         documents.selectExpr("*", f"posexplode({station_and_sensors}) AS (position, sensor)")
@@ -68,7 +63,7 @@ def document_faults(documents: DataFrame) -> DataFrame:
 
 
 def orphan_rows(tables: Tables, batch: DataFrame) -> DataFrame:
-    """The ids, in the store and in a batch of facts, that point to no parent, with their ``n_rows``."""
+    """The ids in the store and in a batch of facts that have no parent, with their ``n_rows``."""
     rows = {**tables.by_name(), "aqi_batch": batch}
     specs = {**STORED_TABLES, "aqi_batch": FACTS}
     uses = [
@@ -82,7 +77,10 @@ def orphan_rows(tables: Tables, batch: DataFrame) -> DataFrame:
         for column, parent in spec.parents.items()
     ]
     parents = sorted({parent for spec in specs.values() for parent in spec.parents.values()})
-    stored = [rows[parent].selectExpr(f"'{parent}' AS parent", "id", "true AS stored") for parent in parents]
+    stored = [
+        rows[parent].selectExpr(f"'{parent}' AS parent", "id", "true AS stored")
+        for parent in parents
+    ]
     return (
         reduce(DataFrame.union, uses)
         .dropna(subset="id")
@@ -95,7 +93,7 @@ def orphan_rows(tables: Tables, batch: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys that would repeat if the batch were appended; ``n_versions`` above 1 is a conflict."""
+    """The keys that appending the batch would repeat; ``n_versions`` above 1 is a conflict."""
     pooled = facts.select(*FACT_COLUMNS).unionByName(batch, allowMissingColumns=True)
     versions = (
         with_finite_measures(pooled.dropna(subset=FACT_KEY))
@@ -131,3 +129,16 @@ def reject_samples(checked: DataFrame, limit: int = 5) -> DataFrame:
         .join(counts, "reason")
         .select("reason", "position", "n_rejected", "seq", *FACT_KEY)
     )
+
+
+def _fault(value: str, spec: TableSpec, column: str) -> str:
+    """SQL for the reason why a table's column would refuse the value, or null."""
+    broken = {}
+    if column in spec.required:
+        broken["missing"] = f"{value} IS NULL"
+    if column in spec.max_ids:
+        broken["out_of_range"] = f"{value} NOT BETWEEN 0 AND {spec.max_ids[column]}"
+    if column in spec.max_lengths:
+        broken["too_long"] = f"length({value}) > {spec.max_lengths[column]}"
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in broken.items())
+    return f"CASE {cases} END"

@@ -150,7 +150,7 @@ def revision_outcomes(batch: DataFrame, facts: DataFrame, window: LoadWindow) ->
 
 
 def assign_ids(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every key of the store or the batch with its ``id``: the stored one, or else an unused one."""
+    """Every key of the store or the batch with its ``id``: the stored one, or an unused one."""
     ids, _ = take_ids(unused_ids(facts), batch.count())
     new_keys = batch.select(*FACT_KEY).dropna().distinct().join(facts, FACT_KEY, "anti")
     return facts.selectExpr(*FACT_KEY, "id AS stored_id", "id").unionByName(

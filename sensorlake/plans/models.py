@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from sensorlake.functions.exact import exact_mean, rounded_mean
 from sensorlake.functions.times import days, moment
 from sensorlake.model import PM10_ID, PM25_ID, Tables
+from sensorlake.operators.effects import fit_levels
 from sensorlake.operators.kmeans import with_clusters
 from sensorlake.operators.regression import fit_linear, predict_linear
-from sensorlake.operators.skew import lookup_table
+from sensorlake.operators.skew import ROWS_PER_TASK, lookup_table
 from sensorlake.operators.trailing import trailing_mean
 from sensorlake.plans.dashboard import PM25_PLAUSIBLE_BELOW, plausible_pm25
 from sensorlake.plans.reports import with_country_id
 from sensorlake.plans.trends import hourly_means
-from sensorlake.session import checkpoint, together
+from sensorlake.session import checkpoint
 
 PM10_PLAUSIBLE_BELOW = 500
 
@@ -31,34 +32,23 @@ _STATION_DAY = ["location_id", "datetime"]
 _COUNTRY_DAY = ["country_id", "datetime"]
 
 
-def adjusted_country_pm25(facts: DataFrame, locations: DataFrame, passes: int = 10) -> DataFrame:
+def adjusted_country_pm25(
+    facts: DataFrame, locations: DataFrame, passes: int = 10, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Country PM2.5 per time, both raw and corrected for which stations happened to report.
 
-    Each fact is taken as its country's level that day plus its station's offset. Starting from no
-    offsets, every pass fits the levels to the offsets and then the offsets to the levels.
+    Each fact is taken as its country's level at that time plus an offset of its station, so that
+    the series doesn't jump when a clean or a dirty station joins or leaves.
     """
     positive = facts.where(f"{_SOUND_PM25} AND value > 0").select(*_STATION_DAY, "value")
-    observed = checkpoint(with_country_id(positive, locations))
-    n_levels, n_offsets = together(
-        observed.sparkSession,
-        observed.select(*_COUNTRY_DAY).distinct().count,
-        observed.select("location_id").distinct().count,
-    )
-    residual = F.expr("avg(value - effect) AS effect")
-    with_offsets = observed.withColumn("effect", F.lit(0.0))
-    for _ in range(passes - 1):
-        levels = lookup_table(with_offsets.groupBy(*_COUNTRY_DAY).agg(residual), n_levels)
-        offsets = observed.join(levels, _COUNTRY_DAY).groupBy("location_id").agg(residual)
-        with_offsets = observed.join(lookup_table(offsets, n_offsets), "location_id")
-    return with_offsets.groupBy(*_COUNTRY_DAY).agg(
-        F.count("*").alias("n_stations"),
-        F.avg("value").alias("raw_mean"),
-        residual.alias("adjusted_mean"),
+    observed = with_country_id(positive, locations)
+    return fit_levels(observed, _COUNTRY_DAY, "location_id", passes, rows_per_task).selectExpr(
+        *_COUNTRY_DAY, "n_rows AS n_stations", "mean AS raw_mean", "level AS adjusted_mean"
     )
 
 
 def pm25_gdp_fit(tables: Tables) -> DataFrame:
-    """The least-squares line of the countries' mean PM2.5 on the logarithm of their GDP per head."""
+    """The least-squares line of the countries' mean PM2.5 on the log of their GDP per head."""
     countries = (
         plausible_pm25(tables)
         .where("gdp_per_capita > 0")
@@ -125,12 +115,13 @@ def pm25_from_pm10(facts: DataFrame, locations: DataFrame, start: datetime) -> D
     is_past = F.col("datetime") < moment(start)
     pairs = cases.where(is_past).dropna(subset="actual")
     pairs = pairs.withColumn("log_ratio", F.log1p("actual") - F.log1p("pm10"))
-    overall = pairs.agg(F.zeroifnull(exact_mean("log_ratio"))).scalar()
+    mean = exact_mean("log_ratio")
+    overall = pairs.agg(F.zeroifnull(mean)).first()[0]
 
-    estimated = cases.where(~is_past).withColumn("log_ratio", overall)
+    estimated = cases.where(~is_past).withColumn("log_ratio", F.lit(overall))
+    pull = F.expr(f"coalesce((own - log_ratio) * n / (n + {PRIOR_DAYS}), 0)")
     for scope in ("country_id", "location_id"):
-        learnt = pairs.groupBy(scope).agg(exact_mean("log_ratio").alias("own"), F.count("*").alias("n"))
-        pull = F.expr(f"coalesce((own - log_ratio) * n / (n + {PRIOR_DAYS}), 0)")
+        learnt = pairs.groupBy(scope).agg(mean.alias("own"), F.count("*").alias("n"))
         estimated = (
             estimated.join(lookup_table(learnt), scope, "left")
             .withColumn("log_ratio", F.col("log_ratio") + pull)
@@ -151,7 +142,9 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
         )
         .withColumn("level", F.expr("aggregate(means, 0d, (total, mean) -> total + mean) / 24"))
         .where("size(means) = 24 AND level > 0")
-        .selectExpr("location_id", "n_readings", "transform(means, mean -> mean / level) AS profile")
+        .selectExpr(
+            "location_id", "n_readings", "transform(means, mean -> mean / level) AS profile"
+        )
     )
 
 

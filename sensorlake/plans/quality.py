@@ -60,7 +60,7 @@ def reporting_gaps(facts: DataFrame) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
-    """The stretches in which a sensor reports one value at least ``min_readings`` times in a row."""
+    """The stretches in which a sensor reports one value at least ``min_readings`` times."""
     timed = readings.select("sensor_id", "ts", "seq", "value").dropna(subset=["sensor_id", "ts"])
     settled = settled_readings(with_time_slices(timed, ["sensor_id"], "ts"))
     return equal_runs(settled, ["sensor_id"], "ts", "value", min_readings).selectExpr(

@@ -35,7 +35,7 @@ def described_facts(tables: Tables, how: str = "inner") -> DataFrame:
 
 
 def described_sensors(tables: Tables) -> DataFrame:
-    """Every sensor with its station's, country's and pollutant's columns, null without that parent."""
+    """Every sensor with its station's, country's and pollutant's columns, null if unstored."""
     stations = tables.locations.selectExpr("id AS location_id", "country_id", "locality")
     return (
         tables.sensors.withColumnRenamed("id", "sensor_id")
@@ -111,12 +111,13 @@ def locality_trailing_mean(tables: Tables, country: str) -> DataFrame:
 
 def measurements_per_country(tables: Tables) -> DataFrame:
     """The number of facts of each country that has any, in order of name."""
+    names = tables.countries.selectExpr("id AS country_id", "country_name AS country")
     per_station = tables.aqi.groupBy("location_id").count()
     counts = (
         with_country_id(per_station, tables.locations)
         .groupBy("country_id")
         .agg(F.sum("count").alias("n_measurements"))
-        .join(tables.countries.selectExpr("id AS country_id", "country_name AS country"), "country_id")
+        .join(names, "country_id")
         .select("country_id", "country", "n_measurements")
     )
     return ranked(counts, ["country", "country_id"])

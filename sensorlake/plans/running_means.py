@@ -1,15 +1,17 @@
 """Country means as running sums, which a revised fact can be taken out of again."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.exact import LARGEST_EXACT, exact_total, rounded_quotient
+from sensorlake.functions.exact import LARGEST_EXACT, exact_parts, rounded_quotient
 from sensorlake.model import FACT_KEY, Tables
-from sensorlake.operators.skew import lookup_table
+from sensorlake.operators.skew import broadcast_if_small
 from sensorlake.plans.dashboard import MEAN_KEY
 from sensorlake.plans.reports import described_facts
 
-_SUMS = ["n_facts", "total", "n_huge", "huge_total"]
+_SUMS = ["n_facts", "wholes", "fractions", "n_huge", "huge_total"]
 
 
 def entries(tables: Tables) -> DataFrame:
@@ -18,46 +20,51 @@ def entries(tables: Tables) -> DataFrame:
 
 
 def corrections(new: DataFrame, new_count: int, earlier: DataFrame) -> DataFrame:
-    """Per new entry's key: the entry that now counts, with ``weight`` 1, and the old one, with -1."""
-    keys = lookup_table(new.select(*FACT_KEY), new_count)
+    """Per new key: the entry that now counts, with ``weight`` 1, and the old one, with -1."""
+    keys = broadcast_if_small(new.select(*FACT_KEY), new_count)
     pooled = earlier.join(keys, FACT_KEY, "semi").selectExpr(*new.columns, "seq AS old_seq")
     contribution = F.struct("country", "pollutant", "value")
     return (
         pooled.unionByName(new, allowMissingColumns=True)
         .groupBy(*FACT_KEY)
-        .agg(F.max_by(contribution, "seq").alias("now"), F.max_by(contribution, "old_seq").alias("old"))
+        .agg(
+            F.max_by(contribution, "seq").alias("now"),
+            F.max_by(contribution, "old_seq").alias("old"),
+        )
         .selectExpr("datetime", "stack(2, 1, now, -1, old) AS (weight, entry)")
         .dropna(subset="entry")
         .select("datetime", "weight", "entry.*")
     )
 
 
-def sums(weighted: DataFrame) -> DataFrame:
-    """Weighted entries added up per mean.
+def terms(weighted: DataFrame) -> DataFrame:
+    """What each weighted entry adds to the sums of its mean.
 
     Values too large to add exactly are kept apart, so that taking one out leaves no trace.
     """
     is_huge = f"abs(value) >= {LARGEST_EXACT:e}"
-    return (
-        weighted.withColumn("ordinary", F.expr(f"IF({is_huge}, 0d, value * weight)"))
-        .groupBy(*MEAN_KEY)
-        .agg(
-            F.sum("weight").alias("n_facts"),
-            exact_total("ordinary").cast("decimal(38)").alias("total"),
-            F.expr(f"sum(IF({is_huge}, weight, 0)) AS n_huge"),
-            F.expr(f"sum(IF({is_huge}, value * weight, 0d)) AS huge_total"),
-        )
+    whole, fraction = exact_parts("value")
+    return weighted.selectExpr(
+        *MEAN_KEY,
+        "weight AS n_facts",
+        f"IF({is_huge}, 0, weight * {whole}) AS wholes",
+        f"IF({is_huge}, 0, weight * {fraction}) AS fractions",
+        f"IF({is_huge}, weight, 0) AS n_huge",
+        f"IF({is_huge}, weight * value, 0) AS huge_total",
     )
 
 
-def added(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Two sets of sums taken together."""
-    both = first.select(*MEAN_KEY, *_SUMS).unionByName(second.select(*MEAN_KEY, *_SUMS))
-    return both.groupBy(*MEAN_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
-
-
-def with_means(summed: DataFrame) -> DataFrame:
-    """Add the ``avg_value`` that the sums stand for."""
-    inexact = F.expr("round((total / 1e6 + huge_total) / n_facts, 2)")
-    mean = F.when(F.col("n_huge") == 0, rounded_quotient("total", "n_facts")).otherwise(inexact)
-    return summed.withColumn("avg_value", mean)
+def totalled(*parts: DataFrame) -> DataFrame:
+    """The sums and ``avg_value`` of every mean that has facts, from terms or earlier sums."""
+    mean = f"""IF(
+        n_huge = 0,
+        {rounded_quotient("wholes", "fractions", "n_facts")},
+        round((huge_total + wholes + fractions / 1e6) / n_facts, 2)
+    )"""
+    return (
+        reduce(DataFrame.union, (part.select(*MEAN_KEY, *_SUMS) for part in parts))
+        .groupBy(*MEAN_KEY)
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .where("n_facts > 0")
+        .withColumn("avg_value", F.expr(mean))
+    )

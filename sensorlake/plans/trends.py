@@ -80,7 +80,7 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 
 def hourly_profile(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Pollution by hour per country and pollutant; stations weigh the same however often they report."""
+    """Pollution by hour per country and pollutant; all stations weigh the same."""
     return (
         with_country_id(hourly_means(readings), locations)
         .groupBy("country_id", "pollutant_id", "local_hour")
@@ -109,7 +109,8 @@ def active_stations(facts: DataFrame) -> DataFrame:
 
     The facts are read once; the overall figure comes from merging the monthly sketches.
     """
-    monthly = facts.groupBy("pollutant_id", F.trunc(F.to_date("datetime"), "month").alias("month")).agg(
+    month = F.trunc(F.to_date("datetime"), "month").alias("month")
+    monthly = facts.groupBy("pollutant_id", month).agg(
         F.count("*").alias("n_facts"), F.hll_sketch_agg("location_id", SKETCH_BITS).alias("sketch")
     )
     return (

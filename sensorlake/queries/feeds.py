@@ -63,7 +63,7 @@ def known_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that upserts overwrite: each station's versions of place, country and locality."""
+    """What upserts overwrite: each station's versions of place, country and locality."""
     responses = Snapshot(spark, data_dir).responses(LOCATION_FEED)
     return feeds.station_versions(ingest.station_documents(responses))
 

@@ -51,7 +51,7 @@ def station_metadata_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the same metadata, and return every station afterwards, moved ones at their new place."""
+    """Upsert the same metadata, and return every station afterwards with its coordinates."""
     return _after_metadata_load(Snapshot(spark, data_dir)).read("locations")
 
 

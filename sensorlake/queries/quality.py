@@ -38,7 +38,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact keys that would repeat if the batch were appended, telling repeats from conflicts."""
+    """The fact keys that appending the batch would repeat, telling repeats from conflicts."""
     snapshot = Snapshot(spark, data_dir)
     return audits.audit_keys(snapshot.read("aqi"), snapshot.read("aqi_batch"), snapshot.output())
 

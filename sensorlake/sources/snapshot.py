@@ -88,23 +88,19 @@ class Snapshot:
 
     def land(self, *names: str) -> list[str]:
         """Land archived inputs as the files they came in, and return the folder of each."""
-        folders = {name: f"{self.scratch}/landed/{name}" for name in names}
-        writes = (partial(self._write_files, name, self._spread(name), folders[name]) for name in names)
-        together(self.spark, *writes)
-        return list(folders.values())
+        landings = (partial(self._land, name, self._spread(name)) for name in names)
+        return together(self.spark, *landings)
 
     def deliveries(self, name: str, order: str, count: int = 3) -> Iterator[str]:
-        """Land an input in ``count`` parts by ascending ``order``, yielding the folder after each."""
-        rows, folder = self.read(name), f"{self.scratch}/landed/{name}"
+        """Land an input in ``count`` parts by ascending ``order``; yield its folder after each."""
+        rows = self.read(name)
         first, last = rows.agg(F.min(order), F.max(order)).first()
-        ends = [] if first is None else [first + (last - first) * n // count for n in range(1, count)]
-        for end in ends:
-            due = F.col(order) <= F.lit(str(end)).cast(rows.schema[order].dataType)
-            self._write_files(name, rows.where(due), folder)
-            yield folder
-            rows = rows.where(~due)
-        self._write_files(name, rows, folder)
-        yield folder
+        for part in range(1, count if first is not None else 1):
+            end = first + (last - first) * part // count
+            is_due = F.col(order) <= F.lit(str(end)).cast(rows.schema[order].dataType)
+            yield self._land(name, rows.where(is_due))
+            rows = rows.where(~is_due)
+        yield self._land(name, rows)
 
     def _dataset(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
@@ -117,7 +113,8 @@ class Snapshot:
         rows, has_few_splits = self.read(name), size < cores * BYTES_PER_SPLIT
         return rows.repartition(tasks, rows.columns[0]) if has_few_splits and tasks > 1 else rows
 
-    def _write_files(self, name: str, rows: DataFrame, folder: str) -> None:
+    def _land(self, name: str, rows: DataFrame) -> str:
+        folder = f"{self.scratch}/landed/{name}"
         if name == "station_lists":
             tasks = self.spark.sparkContext.defaultParallelism
             rows.repartition(tasks, "list_id").write.partitionBy("list_id").text(folder)
@@ -126,3 +123,4 @@ class Snapshot:
             writer.json(folder, mode="append")
         else:
             rows.write.parquet(folder, mode="append")
+        return folder

@@ -17,6 +17,7 @@ from sensorlake.plans import running_means
 from sensorlake.plans.ingest import flatten_measurements
 from sensorlake.plans.loading import check_facts, with_finite_measures
 from sensorlake.session import cached, together
+from sensorlake.sources.parquet import ParquetTable
 from sensorlake.sources.responses import (
     JSON_OPTIONS,
     MEASUREMENT_FEED,
@@ -27,6 +28,7 @@ from sensorlake.sources.store import PERIODS, Store, TableFolder
 from sensorlake.streaming.inbox import Inbox
 
 BEFORE_ANY_SEQ = -(2**63)
+BEFORE_ANY_BATCH = -1
 
 
 def load_responses(inbox: Inbox, tracked: DataFrame, store: Store) -> None:
@@ -55,38 +57,30 @@ def load_responses(inbox: Inbox, tracked: DataFrame, store: Store) -> None:
 def keep_country_means(
     inbox: Inbox, stored: Tables, output: TableFolder, period: str = "day"
 ) -> DataFrame:
-    """Keep ``live_country_means`` of the stored facts and the streamed rows that add or revise them.
+    """Keep ``live_country_means`` of the stored facts, as streamed rows add to and revise them.
 
     The first run enters the stored facts in the ledger ``counted_facts``. After that, a batch looks
     up the entries its rows displace, and moves the running sums by the difference. Each key's
     highest ``seq`` counts, whenever it arrives. Returns the table as it then stands.
     """
     name = "live_country_means"
-    means = output.table(name, partition_by=PERIODS[period])
-    ledger = output.table("counted_facts", partition_by=means.partition_by)
+    ledger = output.table("counted_facts", partition_by=PERIODS[period])
     if not ledger.exists:
         facts = stored.aqi.withColumn("seq", F.lit(BEFORE_ANY_SEQ))
-        ledger.append(running_means.entries(replace(stored, aqi=facts)).withColumn("batch", F.lit(-1)))
+        _enter(ledger, running_means.entries(replace(stored, aqi=facts)), BEFORE_ANY_BATCH)
+    means = output.table(name, partition_by=ledger.partition_by)
     if not means.exists:
-        means = output.table(name, partition_by=ledger.partition_by)
-        means.append(running_means.with_means(running_means.sums(ledger.read().withColumn("weight", F.lit(1)))))
-
-    def move_sums(new: DataFrame, number: int) -> None:
-        touched = means.count_by_partition(new)
-        earlier = ledger.read(touched).where(F.col("batch") < number)
-        change = running_means.sums(running_means.corrections(new, sum(touched.values()), earlier))
-        moved = running_means.added(means.read(touched), change).where("n_facts > 0")
-        means.replace(touched, running_means.with_means(moved), {"batch": number})
+        counted = ledger.read().withColumn("weight", F.lit(1))
+        means.append(running_means.totalled(running_means.terms(counted)))
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         checked = check_facts(rows, stored.locations, stored.pollutants)
         winners = last_per_key(accepted(checked), FACT_KEY, ["seq"])
         with cached(running_means.entries(replace(stored, aqi=winners))) as new:
-            # Entering a row twice does no harm; only the sums must not move twice.
             together(
                 output.spark,
-                lambda: means.notes.get("batch") == number or move_sums(new, number),
-                lambda: ledger.append(new.withColumn("batch", F.lit(number))),
+                lambda: _move_sums(means, ledger, new, number),
+                lambda: _enter(ledger, new, number),
                 lambda: output.quarantine(f"{name}-{number}", rejected(checked, FACTS.name)),
             )
 
@@ -110,3 +104,18 @@ def pass_on_first_facts(inbox: Inbox, output: TableFolder, period: str = "day")
 
     inbox.follow(inbox.read(output.spark, FACT_BATCH_SCHEMA), output, name, apply_batch)
     return table.read()
+
+
+def _enter(ledger: ParquetTable, entries: DataFrame, number: int) -> None:
+    """A replayed batch is entered twice, which does no harm: only one entry per key counts."""
+    ledger.append(entries.withColumn("batch", F.lit(number).cast("bigint")))
+
+
+def _move_sums(means: ParquetTable, ledger: ParquetTable, new: DataFrame, number: int) -> None:
+    """The batch's number is committed with the sums, so a replay doesn't move them again."""
+    if means.notes.get("batch") == number:
+        return
+    touched = means.count_by_partition(new)
+    earlier = ledger.read(touched).where(F.col("batch") < number)
+    change = running_means.terms(running_means.corrections(new, sum(touched.values()), earlier))
+    means.replace(touched, running_means.totalled(means.read(touched), change), {"batch": number})

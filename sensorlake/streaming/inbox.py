@@ -28,7 +28,9 @@ class Inbox:
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """The stream of landed rows."""
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **(options or {}))
+        reader = spark.readStream.schema(schema).options(
+            recursiveFileLookup=True, **(options or {})
+        )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.folder, file_format)

@@ -19,7 +19,9 @@ from sensorlake.streaming.inbox import Inbox
 ALLOWED_LATENESS = timedelta(days=1)
 LONGEST_PAUSE = timedelta(hours=3)
 
-SPELLS_SCHEMA = "sensor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_readings bigint"
+SPELLS_SCHEMA = (
+    "sensor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_readings bigint"
+)
 
 
 def keep_daily_summaries(
@@ -42,7 +44,8 @@ def keep_daily_summaries(
             return
         with cached(daily_summaries(readings)) as summaries:
             touched = table.count_by_partition(summaries)
-            table.replace(touched, combine_summaries(table.read(touched), summaries), {"batch": number})
+            combined = combine_summaries(table.read(touched), summaries)
+            table.replace(touched, combined, {"batch": number})
 
     inbox.follow(timely, output, name, apply_batch)
     return table.read()
@@ -85,18 +88,19 @@ def keep_sensor_spells(
     spells = output.table(name, SPELLS_SCHEMA, "date(ended_at)")
     seen = output.table("seen_readings", "sensor_id bigint, ts timestamp_ntz", "date(ts)")
 
+    def extend_spells(fresh: DataFrame, first_date: str, number: int) -> None:
+        reach = date.fromisoformat(first_date) - timedelta(days=longest_pause.days + 1)
+        within_reach = [day for day in spells.written_partitions if day >= reach.isoformat()]
+        pieces = spells.read(within_reach).unionByName(_short_spells(fresh, longest_pause))
+        merged = merge_spells(pieces, ["sensor_id"], interval(longest_pause))
+        spells.replace(within_reach, merged, {"batch": number})
+
     def apply_batch(times: DataFrame, number: int) -> None:
-        dates = seen.count_by_partition(times)
-        if not dates:
-            return
-        with cached(times.distinct().join(seen.read(dates), key, "anti")) as fresh:
-            if spells.notes.get("batch") != number:
-                reach = date.fromisoformat(min(dates)) - timedelta(days=longest_pause.days + 1)
-                within_reach = [day for day in spells.written_partitions if day >= reach.isoformat()]
-                pieces = spells.read(within_reach).unionByName(_short_spells(fresh, longest_pause))
-                merged = merge_spells(pieces, ["sensor_id"], interval(longest_pause))
-                spells.replace(within_reach, merged, {"batch": number})
-            seen.append(fresh)
+        if dates := seen.count_by_partition(times):
+            with cached(times.distinct().join(seen.read(dates), key, "anti")) as fresh:
+                if spells.notes.get("batch") != number:
+                    extend_spells(fresh, min(dates), number)
+                seen.append(fresh)
 
     times = inbox.read(output.spark, READINGS_SCHEMA).select(*key).dropna()
     inbox.follow(times, output, name, apply_batch)

@@ -8,7 +8,18 @@ from math import inf, nan
 
 from tests.support import at
 
-COUNTRY_NAMES = ["Varnesia", "Varnesia", "Kédrovia", "Ny'Harrow", "Sul Tavera", None, "", "a", "Z", "É"]
+COUNTRY_NAMES = [
+    "Varnesia",
+    "Varnesia",
+    "Kédrovia",
+    "Ny'Harrow",
+    "Sul Tavera",
+    None,
+    "",
+    "a",
+    "Z",
+    "É",
+]
 POLLUTANTS = [
     (1, "pm10", "µg/m³", None),
     (2, "pm25", "µg/m³", "PM2.5"),
@@ -22,8 +33,33 @@ POLLUTANTS = [
     (11, "country", "a.b", "`odd`"),
 ]
 STATIONS = [*range(1, 41), 3_000_000_000]
-VALUES = [0.0, 0.004, 0.005, 1.005, 12.0, 35.5, 55.5, 150.5, 250.5, 299.99, 300.0, 700.0, -0.004, -999.0]
-LATITUDES = ["9.8", "10.2", "10.200001", " 10.001 ", "1.0002e1", "10", "10.0030005", "-0.0005", "0.0005"]
+VALUES = [
+    0.0,
+    0.004,
+    0.005,
+    1.005,
+    12.0,
+    35.5,
+    55.5,
+    150.5,
+    250.5,
+    299.99,
+    300.0,
+    700.0,
+    -0.004,
+    -999.0,
+]
+LATITUDES = [
+    "9.8",
+    "10.2",
+    "10.200001",
+    " 10.001 ",
+    "1.0002e1",
+    "10",
+    "10.0030005",
+    "-0.0005",
+    "0.0005",
+]
 LONGITUDES = ["19.8", "20", "20.001", "+20.002", "20.0009999999", "20.4", "-.0004", "0.0006"]
 BAD_COORDINATES = ["", "north", "10,5", "10°", "NaN", "90.000001", "1e400"]
 
@@ -128,7 +164,9 @@ class _Draws(random.Random):
 
     def reading(self, seq):
         sensor = self.rarely(100, self.randrange(100, 112), 1 / 3)
-        time = at("2025-03-08") + timedelta(hours=self.randrange(144) / 2, microseconds=self.rarely(1, 0))
+        time = at("2025-03-08") + timedelta(
+            hours=self.randrange(144) / 2, microseconds=self.rarely(1, 0)
+        )
         received = time + timedelta(hours=self.rarely(self.choice([-90, 24, 36, 48]), 0, 0.2))
         ids = sensor, self.rarely(9, sensor % 4 + 1), self.rarely(12, 2)
         value = self.rarely(self.measure(), 7.1, 0.25)
@@ -148,7 +186,9 @@ class _Draws(random.Random):
             "id": self.rarely(self.choice([None, -1]), number),
             "name": self.rarely("n" * self.choice([30, 31]), name),
             "units": self.rarely("𝛍" * self.choice([10, 11]), units),
-            self.choice(["display_name", "displayName"]): self.rarely("d" * 21, self.or_null(label)),
+            self.choice(["display_name", "displayName"]): self.rarely(
+                "d" * 21, self.or_null(label)
+            ),
         }
         sensor_id = self.rarely(self.choice([None, 2**32]), 100 + station + self.randrange(3))
         return {"id": sensor_id, "parameter": self.or_null(parameter)}
@@ -164,9 +204,13 @@ class _Draws(random.Random):
         document = {
             "id": self.rarely(self.choice([None, 2, 2**32]), station),
             "locality": self.rarely(self.choice([None, "ł" * 50, "l" * 51]), 'The "Port"', 0.2),
-            "coordinates": self.or_null({axis: self.or_null(float(n)) for axis, n in place.items()}),
+            "coordinates": self.or_null(
+                {axis: self.or_null(float(n)) for axis, n in place.items()}
+            ),
             "country": self.or_null(country),
-            "sensors": self.or_null([self.listed_sensor(station) for _ in range(self.randrange(5))]),
+            "sensors": self.or_null(
+                [self.listed_sensor(station) for _ in range(self.randrange(5))]
+            ),
         }
         return seq, station, self.fetch_time(), self.body([document, *self.rarely([{"id": 5}], [])])
 
@@ -177,7 +221,9 @@ class _Draws(random.Random):
             "value": self.or_null(self.value()),
             "parameter": self.or_null({"id": self.pollutant_id()}),
             "period": {self.choice(["datetime_to", "datetimeTo"]): {"local": local}},
-            "summary": self.or_null({key: self.or_null(self.value()) for key in ("min", "max", "sd")}),
+            "summary": self.or_null(
+                {key: self.or_null(self.value()) for key in ("min", "max", "sd")}
+            ),
         }
 
     def sensor_fetch(self, seq):

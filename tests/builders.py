@@ -69,7 +69,10 @@ def land(folder: Path, name: str, *files: Iterable[Sequence]) -> str:
         number = len(list(folder.iterdir()))
         content, path = arrow_table(SCHEMAS[name], rows), folder / f"delivery-{number}"
         if "body" in content.column_names:
-            lines = (json.dumps(row, default=lambda time: time.isoformat()) for row in content.to_pylist())
+            lines = (
+                json.dumps(row, default=lambda time: time.isoformat())
+                for row in content.to_pylist()
+            )
             path.write_text("".join(f"{line}\n" for line in lines))
         else:
             pq.write_table(content, path)
@@ -82,12 +85,16 @@ def responses(spark: SparkSession, feed: Feed, rows: Iterable[Sequence]) -> Data
     return parse_responses(table(spark, feed.table, rows), feed)
 
 
-def fact(number: int, time: str | None, value: float | None, station=10, pollutant=2, sd=None) -> tuple:
+def fact(
+    number: int, time: str | None, value: float | None, station=10, pollutant=2, sd=None
+) -> tuple:
     """A stored fact with its id, or a batch row with its seq; the extremes equal the value."""
     return (number, time and at(time), station, pollutant, value, value, value, sd)
 
 
-def reading(seq: int, time: str | None, value, sensor=100, station=10, pollutant=2, received=None) -> tuple:
+def reading(
+    seq: int, time: str | None, value, sensor=100, station=10, pollutant=2, received=None
+) -> tuple:
     """A raw reading, by default received at once."""
     arrival = at(received or time or "2025-04-01")
     return (seq, sensor, station, pollutant, time and at(time), value, arrival)
@@ -95,7 +102,10 @@ def reading(seq: int, time: str | None, value, sensor=100, station=10, pollutant
 
 def sensor(sensor_id: int | None, pollutant: Sequence = PM25) -> dict:
     """A sensor as a station document lists it."""
-    return {"id": sensor_id, "parameter": dict(zip(("id", "name", "units", "display_name"), pollutant))}
+    return {
+        "id": sensor_id,
+        "parameter": dict(zip(("id", "name", "units", "display_name"), pollutant)),
+    }
 
 
 def station_response(seq: int, station: int, sensors: Sequence[dict] = (), **fields) -> tuple:

@@ -43,7 +43,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows sorted with nulls first, and by floats last since those may differ in the final digit."""
+    """Rows sorted with nulls first, and by floats last since those may differ slightly."""
 
     def key(row: tuple) -> tuple:
         exact = [(cell is not None, 0 if isinstance(cell, float) else cell) for cell in row]

@@ -101,9 +101,15 @@ def test_facts_in_the_window_are_upserted_and_keep_their_ids(loaded):
 
 
 def test_only_stations_with_data_have_their_metadata_written(loaded):
-    assert rows_of(loaded.read("countries")) == [(1, "New Aland", 1000.0, "North"), (2, "Bland", None, None)]
+    assert rows_of(loaded.read("countries")) == [
+        (1, "New Aland", 1000.0, "North"),
+        (2, "Bland", None, None),
+    ]
     assert rows_of(loaded.read("pollutants")) == [PM10, PM25, AMMONIA]
-    assert rows_of(loaded.read("locations")) == [(10, "1.234568", "-2.5", 1, None), (11, "1", "2", 1, "Old Town")]
+    assert rows_of(loaded.read("locations")) == [
+        (10, "1.234568", "-2.5", 1, None),
+        (11, "1", "2", 1, "Old Town"),
+    ]
     assert rows_of(loaded.read("sensors")) == [(100, 2, 10), (101, 2, 10), (110, 30, 11)]
 
 
@@ -149,7 +155,15 @@ def test_a_replay_changes_nothing(loaded, inputs):
 
 def test_a_load_stopped_at_every_write_in_turn_ends_the_same(spark, loaded, inputs, tmp_path):
     store = new_store(spark, tmp_path, aqi=STORED_FACTS)
-    for table in ("countries", "pollutants", "locations", "sensors", "aqi", "quarantine", "load_runs"):
+    for table in (
+        "countries",
+        "pollutants",
+        "locations",
+        "sensors",
+        "aqi",
+        "quarantine",
+        "load_runs",
+    ):
         with stopped_before_commit(table):
             run_daily_load(store, *inputs)
         assert STORED_FACTS[0] in rows_of(store.facts())
@@ -157,20 +171,26 @@ def test_a_load_stopped_at_every_write_in_turn_ends_the_same(spark, loaded, inpu
     assert contents(store) == contents(loaded)
 
 
-def test_a_missing_store_takes_all_dates_and_the_next_day_goes_on_from_there(spark, inputs, tmp_path):
+def test_a_missing_store_takes_all_dates_and_the_next_day_goes_on_from_there(
+    spark, inputs, tmp_path
+):
     store = Store(spark, str(tmp_path / "new"))
     assert run_daily_load(store, *inputs).first().date_from is None
     first_day = rows_of(store.facts())
     assert sorted(row[4] for row in first_day) == [0.0, 3.0, 4.0, 9.0]
 
-    assert run_daily_load(store, *inputs[:3], date(2025, 4, 8)).first().date_from == date(2025, 4, 6)
+    assert run_daily_load(
+        store, *inputs[:3], date(2025, 4, 8)
+    ).first().date_from == date(2025, 4, 6)
     second_day = rows_of(store.facts())
     assert second_day[:-1] == first_day and second_day[-1][4] == 6.0
     assert store.read_log("load_runs").count() == 2
 
 
 def test_the_preview_counts_without_writing(spark, tmp_path):
-    store, output = new_store(spark, tmp_path, aqi=STORED_FACTS), TableFolder(spark, str(tmp_path / "out"))
+    store, output = new_store(spark, tmp_path, aqi=STORED_FACTS), TableFolder(
+        spark, str(tmp_path / "out")
+    )
     stations = preview_load(
         store,
         frame(spark, "location_id bigint", [(10,), (77,)]),

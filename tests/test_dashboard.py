@@ -8,7 +8,14 @@ from sensorlake.sources.store import TableFolder
 from tests.builders import PM10, PM25, fact, frame, table, tables
 from tests.support import at, rows_of, stopped_before_commit
 
-PUBLISHED = ["country_means", "wide_series", "pm25_extremes", "pm25_vs_gdp", "country_list", "pollutant_labels"]
+PUBLISHED = [
+    "country_means",
+    "wide_series",
+    "pm25_extremes",
+    "pm25_vs_gdp",
+    "country_list",
+    "pollutant_labels",
+]
 
 
 def means(spark, *rows):
@@ -24,7 +31,9 @@ def test_a_lagging_country_has_no_latest_readings(spark):
 def test_the_trailing_month_includes_its_first_moment(spark):
     times = ["2024-02-29 17:59:59", "2024-02-29 18:00", "2024-03-31 18:00"]
     store = tables(spark, aqi=[fact(n, time, n + 0.0005) for n, time in enumerate(times)])
-    assert rows_of(reports.locality_trailing_mean(store, "Aland")) == [(at(times[2]), "Old Town", "pm25", 1.501, 2)]
+    assert rows_of(reports.locality_trailing_mean(store, "Aland")) == [
+        (at(times[2]), "Old Town", "pm25", 1.501, 2)
+    ]
 
 
 def test_only_the_gdp_table_leaves_out_very_high_values(spark):
@@ -59,7 +68,9 @@ def test_the_snapshot_moves_back_past_negative_means(spark, negative_at):
     assert rows_of(snapshot, "as_of", "pm25") == [(at("2025-03-02"), 1.0), (at("2025-03-02"), 2.0)]
 
 
-@pytest.mark.parametrize(("countries", "lowest", "highest"), [("ABCD", "ABC", "BCD"), ("AB", "AB", "AB")])
+@pytest.mark.parametrize(
+    ("countries", "lowest", "highest"), [("ABCD", "ABC", "BCD"), ("AB", "AB", "AB")]
+)
 def test_the_sides_of_the_headline_may_overlap(spark, countries, lowest, highest):
     rows = [("2025-03-03", country, "pm25", float(n)) for n, country in enumerate(countries)]
     headline = dashboard.pm25_extremes(dashboard.pm25_snapshot(means(spark, *rows)))
@@ -91,7 +102,11 @@ def test_the_bounds_of_a_single_time_are_a_week_away(spark):
 
 def test_the_explorer_table_has_no_empty_columns(spark, tmp_path):
     output = TableFolder(spark, str(tmp_path))
-    rows = [("2025-03-01", "X", "pm2.5", 5.0), ("2025-03-02", "X", "co", 6.0), ("2025-03-01", "Y", "no2", 7.0)]
+    rows = [
+        ("2025-03-01", "X", "pm2.5", 5.0),
+        ("2025-03-02", "X", "co", 6.0),
+        ("2025-03-01", "Y", "no2", 7.0),
+    ]
     cells = publish_explorer_table(means(spark, *rows), ["X"], output)
     assert output.read("explorer_table").columns == ["datetime", "country", "co", "pm2.5"]
     assert rows_of(cells, "position", "pollutant", "avg_value") == [

@@ -13,7 +13,11 @@ from sensorlake.sources.snapshot import Snapshot
 from tests.builders import fact, new_store, reading, table
 from tests.support import assert_same_rows, at, duckdb_over, rows_of, stopped_before_commit
 
-STORED = [fact(7, "2025-01-15", 1.0), fact(8, "2025-03-30", 1.0), fact(9, "2025-03-31", 1.0, sd=0.5)]
+STORED = [
+    fact(7, "2025-01-15", 1.0),
+    fact(8, "2025-03-30", 1.0),
+    fact(9, "2025-03-31", 1.0, sd=0.5),
+]
 BATCH = [
     fact(1, "2025-03-31", 2.0),
     fact(2, "2025-03-31", 3.0, sd=inf),
@@ -31,7 +35,7 @@ def store(spark, tmp_path):
 
 
 def facts_after_stop_and_replay(store, job):
-    """The facts after a job, which must lose nothing when stopped and change nothing when repeated."""
+    """The facts after a job that must lose nothing if stopped and change nothing if repeated."""
     before = rows_of(store.facts())
     with stopped_before_commit("aqi"):
         job()
@@ -58,7 +62,9 @@ def test_the_first_usable_row_is_inserted_only_where_absent(spark, store):
     assert rows_of(store.read_log("quarantine"), "seq", "reasons") == REFUSED
 
 
-@pytest.mark.parametrize(("overlap", "outcome", "value"), [(1, "too_late", 1.0), (2, "revised", 2.0)])
+@pytest.mark.parametrize(
+    ("overlap", "outcome", "value"), [(1, "too_late", 1.0), (2, "revised", 2.0)]
+)
 def test_revisions_apply_within_the_overlap(spark, store, overlap, outcome, value):
     rows = [
         fact(1, "2025-03-30", 2.0),
@@ -91,13 +97,22 @@ def test_readings_are_settled_before_they_are_rolled_up(spark, store):
         reading(8, None, 1.0, pollutant=404),
     ]
     readings = table(spark, "readings", rows)
-    facts = facts_after_stop_and_replay(store, lambda: fact_loads.load_readings(store, readings, "r"))
+    facts = facts_after_stop_and_replay(
+        store, lambda: fact_loads.load_readings(store, readings, "r")
+    )
     assert_same_rows(facts, [*STORED[:2], (9, at("2025-03-31"), 10, 2, 2.0, -1.0, 5.0, 18**0.5)])
-    assert rows_of(store.read_log("quarantine"), "reasons") == [("missing_ts,unknown_pollutant_id",)]
+    assert rows_of(store.read_log("quarantine"), "reasons") == [
+        ("missing_ts,unknown_pollutant_id",)
+    ]
 
 
 def test_units_are_converted_once_and_again_after_a_revision(spark, tmp_path):
-    ozone = [(3, "o3", "µg/m³", None), (4, "o3", "ppm", None), (5, "o3", "ppb", None), (6, "co", "ppm", None)]
+    ozone = [
+        (3, "o3", "µg/m³", None),
+        (4, "o3", "ppm", None),
+        (5, "o3", "ppb", None),
+        (6, "co", "ppm", None),
+    ]
     stored = [
         fact(1, "2025-03-01", 7.0, pollutant=3),
         fact(2, "2025-03-01", 1.0, pollutant=4),
@@ -108,7 +123,9 @@ def test_units_are_converted_once_and_again_after_a_revision(spark, tmp_path):
     store = new_store(spark, tmp_path, pollutants=ozone, aqi=stored)
 
     def outcome():
-        return rows_of(store.read("aqi"), "pollutant_id", "value", "converted", "source_pollutant_id")
+        return rows_of(
+            store.read("aqi"), "pollutant_id", "value", "converted", "source_pollutant_id"
+        )
 
     facts_after_stop_and_replay(store, lambda: fact_loads.convert_units(store))
     assert_same_rows(outcome(), [(3, 7.0, False, None), (3, 48.0, True, 4), (6, 9.0, False, None)])
@@ -129,5 +146,7 @@ def test_every_key_gets_one_id_whatever_the_order_of_the_rows(spark, awkward_dir
     assert all(stored in (None, given) for *_, stored, given in assigned)
     assert len({row[-1] for row in assigned} - {None}) == len(assigned)
 
-    shuffled = (Snapshot(spark, awkward_dir).read(name).repartition(5) for name in ("aqi", "aqi_batch"))
+    shuffled = (
+        Snapshot(spark, awkward_dir).read(name).repartition(5) for name in ("aqi", "aqi_batch")
+    )
     assert rows_of(assign_ids(*shuffled)) == assigned

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import models, trends
-from sensorlake.queries import analytics
+from sensorlake.queries import analytics, sql
 from sensorlake.queries.defaults import PREDICTION_START
 from sensorlake.sources.snapshot import Snapshot
 from tests.builders import fact, table, tables
-from tests.support import assert_same_rows, at, data_dir, duckdb_over, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, data_dir, duckdb_over, rows_of
 
 FORECAST_CASES = """
     WITH sound AS (FROM aqi WHERE pollutant_id = 2 AND value >= 0 AND value < 300)
@@ -77,7 +77,9 @@ def test_station_counts_are_close(spark, folder):
     """)
     estimates = rows_of(analytics.approx_active_stations(spark, folder))
     for (*key, stations), (*found, estimate) in zip(exact.fetchall(), estimates, strict=True):
-        assert found == key and estimate >= 1 and abs(estimate - stations) <= max(2, 0.05 * stations)
+        assert found == key and estimate >= 1 and abs(estimate - stations) <= max(
+            2, 0.05 * stations
+        )
 
 
 def test_station_counts_stay_close_for_a_million_stations(spark):
@@ -88,6 +90,12 @@ def test_station_counts_stay_close_for_a_million_stations(spark):
     assert estimates == pytest.approx([1e6, 1e6], rel=0.05)
 
 
+def test_the_adjusted_series_is_the_same_when_stations_count_as_heavy(spark, awkward_dir):
+    given = (Snapshot(spark, awkward_dir).read(name) for name in ("aqi", "locations"))
+    adjusted = models.adjusted_country_pm25(*given, rows_per_task=12)
+    assert_matches_sql(adjusted, sql.statement("adjusted_country_pm25"), awkward_dir)
+
+
 def test_every_case_gets_a_forecast_and_they_beat_repeating_yesterday(spark, folder):
     rows = rows_of(analytics.pm25_next_day_forecast(spark, folder))
     assert_same_rows([row[:-1] for row in rows], duckdb_over(folder).sql(FORECAST_CASES).fetchall())
@@ -99,38 +107,60 @@ def test_every_case_gets_a_forecast_and_they_beat_repeating_yesterday(spark, fol
 def test_forecasts_ignore_the_split_and_all_that_is_less_than_a_day_older(spark):
     snapshot = Snapshot(spark, data_dir("sf0.01"))
     facts, cut = snapshot.read("aqi"), at("2025-03-20")
-    halved = F.when(F.expr("datetime > TIMESTAMP_NTZ '2025-03-19' AND value < 300"), 0.5).otherwise(1)
+    halved = F.when(
+        F.expr("datetime > TIMESTAMP_NTZ '2025-03-19' AND value < 300"), 0.5
+    ).otherwise(1)
 
     def forecasts(given):
         result = models.next_day_forecast(given, snapshot.read("locations"), PREDICTION_START)
-        return [row for row in rows_of(result, "datetime", "location_id", "predicted") if row[0] <= cut]
+        return [
+            row for row in rows_of(result, "datetime", "location_id", "predicted") if row[0] <= cut
+        ]
 
-    assert forecasts(facts) == forecasts(facts.repartition(7).withColumn("value", F.col("value") * halved))
+    assert forecasts(facts) == forecasts(
+        facts.repartition(7).withColumn("value", F.col("value") * halved)
+    )
 
 
 def test_every_case_gets_an_estimate_and_they_beat_guessing_the_mean(spark, folder):
     cases = duckdb_over(folder).sql(ESTIMATE_CASES).fetchall()
     rows = rows_of(analytics.pm25_gap_estimate(spark, folder))
-    assert_same_rows([row[:-1] for row in rows], [case for case in cases if case[1] >= PREDICTION_START])
+    assert_same_rows(
+        [row[:-1] for row in rows], [case for case in cases if case[1] >= PREDICTION_START]
+    )
     assert all(0 <= row[-1] < np.inf for row in rows)
     if len(rows) >= 1000:
-        mean = np.mean([case[3] for case in cases if case[1] < PREDICTION_START and case[3] is not None])
-        assert mean_error(row[3:] for row in rows) <= 0.4 * mean_error((row[3], mean) for row in rows)
+        mean = np.mean(
+            [case[3] for case in cases if case[1] < PREDICTION_START and case[3] is not None]
+        )
+        assert mean_error(row[3:] for row in rows) <= 0.4 * mean_error(
+            (row[3], mean) for row in rows
+        )
 
 
 def test_estimates_ignore_the_split_and_the_pm25_they_stand_in_for(spark):
     snapshot = Snapshot(spark, data_dir("sf0.01"))
     facts = snapshot.read("aqi")
-    without = facts.where("pollutant_id = 1 OR datetime < TIMESTAMP_NTZ '2025-03-15'").repartition(7)
+    without = facts.where(
+        "pollutant_id = 1 OR datetime < TIMESTAMP_NTZ '2025-03-15'"
+    ).repartition(7)
     first, second = (
-        rows_of(models.pm25_from_pm10(given, snapshot.read("locations"), PREDICTION_START).drop("actual"))
+        rows_of(
+            models.pm25_from_pm10(
+                given, snapshot.read("locations"), PREDICTION_START
+            ).drop("actual")
+        )
         for given in (facts, without)
     )
     assert first == second
 
 
 def test_models_without_any_history_repeat_what_they_are_given(spark):
-    rows = [fact(1, "2025-03-20", 8.0), fact(2, "2025-03-21", 9.0), fact(3, "2025-03-21", 20.0, pollutant=1)]
+    rows = [
+        fact(1, "2025-03-20", 8.0),
+        fact(2, "2025-03-21", 9.0),
+        fact(3, "2025-03-21", 20.0, pollutant=1),
+    ]
     given = table(spark, "aqi", rows), table(spark, "locations", []), PREDICTION_START
     assert models.next_day_forecast(*given).first().predicted == pytest.approx(8.0)
     assert models.pm25_from_pm10(*given).first().estimate == pytest.approx(20.0)

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with limits low enough to reach their hot-key paths."""
+"""The operators against brute force, with limits low enough to reach their hot-key paths."""
 
 import random
 import statistics
@@ -68,7 +68,9 @@ def test_upsert_changes_only_the_named_columns_and_is_idempotent(spark, stored,
 def test_new_ids_avoid_stored_ones_even_at_the_ends_of_bigint(spark, used):
     unused = ids.unused_ids(frame(spark, "id bigint", zip(used)))
     reserved, _ = ids.take_ids(unused, 50)
-    given_ids = {row.id for row in ids.with_ids(spark.range(50).toDF("k"), ["k"], reserved).collect()}
+    given_ids = {
+        row.id for row in ids.with_ids(spark.range(50).toDF("k"), ["k"], reserved).collect()
+    }
     assert len(given_ids) == 50 and given_ids.isdisjoint(used)
 
 
@@ -88,10 +90,14 @@ def test_running_out_of_ids_is_an_error():
 
 
 def test_numbering_by_slices_equals_plain_numbering(spark):
-    rows = [(group, value // 10, value) for group in (1, 2) for value in range(group, 90, 3 * group)]
+    rows = [
+        (group, value // 10, value) for group in (1, 2) for value in range(group, 90, 3 * group)
+    ]
     result = numbered(frame(spark, "g int, s int, v int", rows), ["g"], ["s"], ["v"])
     assert rows_of(result) == [
-        (*row, place) for _, group in groupby(rows, lambda row: row[0]) for place, row in enumerate(group, 1)
+        (*row, place) for _, group in groupby(
+            rows, lambda row: row[0]
+        ) for place, row in enumerate(group, 1)
     ]
 
 
@@ -109,21 +115,38 @@ def test_a_busy_day_is_cut_into_ordered_slices_and_a_quiet_one_is_not(spark):
 def test_runs_do_not_depend_on_the_slices(spark, slice_size, min_length):
     draw = random.Random(slice_size)
     rows = [(key, n, draw.choice([None, 1, 1, 1, 1, 2])) for key in (1, 2) for n in range(300)]
-    runs = ((key, value, [row[1] for row in run]) for (key, value), run in groupby(rows, lambda r: r[::2]))
-    expected = [(key, value, run[0], run[-1], len(run)) for key, value, run in runs if len(run) >= min_length]
-    sliced = frame(spark, "k int, n int, v int", rows).withColumn("slice", F.expr(f"n DIV {slice_size}"))
+    runs = (
+        (key, value, [row[1] for row in run])
+        for (key, value), run in groupby(rows, lambda r: r[::2])
+    )
+    expected = [
+        (key, value, run[0], run[-1], len(run))
+        for key, value, run in runs
+        if len(run) >= min_length
+    ]
+    sliced = frame(spark, "k int, n int, v int", rows).withColumn(
+        "slice", F.expr(f"n DIV {slice_size}")
+    )
     assert_same_rows(rows_of(equal_runs(sliced, ["k"], "n", "v", min_length)), expected)
 
 
 def test_trailing_mean_leaves_out_the_start_of_its_window(spark):
     draw = random.Random(1)
-    times = [START + timedelta(hours=12 * n, microseconds=tick) for n in range(80) for tick in (0, 1)]
-    rows = [(key, time, draw.choice([0.1, 7.0, 1e18])) for key in (1, 2) for time in draw.sample(times, 60)]
+    times = [
+        START + timedelta(hours=12 * n, microseconds=tick) for n in range(80) for tick in (0, 1)
+    ]
+    rows = [
+        (key, time, draw.choice([0.1, 7.0, 1e18]))
+        for key in (1, 2)
+        for time in draw.sample(times, 60)
+    ]
     expected = []
     for key, time, value in rows:
         week = [v for k, t, v in rows if k == key and time - timedelta(days=7) < t <= time]
         expected.append((key, time, value, len(week), statistics.fmean(week)))
-    result = trailing_mean(frame(spark, "k int, t timestamp_ntz, v double", rows), ["k"], "t", "v", 7)
+    result = trailing_mean(
+        frame(spark, "k int, t timestamp_ntz, v double", rows), ["k"], "t", "v", 7
+    )
     assert_same_rows(rows_of(result), expected)
 
 
@@ -150,9 +173,13 @@ def test_medians_are_exact_on_either_path(spark, rows_per_task):
     expected = []
     for key, values in enumerate(groups):
         median = statistics.median(values)
-        expected.append((key, median, statistics.median(abs(v - median) for v in values), len(values)))
+        expected.append(
+            (key, median, statistics.median(abs(v - median) for v in values), len(values))
+        )
 
-    rows = frame(spark, "k int, v double", [(k, v) for k, values in enumerate(groups) for v in values])
+    rows = frame(
+        spark, "k int, v double", [(k, v) for k, values in enumerate(groups) for v in values]
+    )
     described = with_median_deviation(rows, ["k"], "v", rows_per_task)
     summary = described.groupBy("k", "median", "mad", "n_rows").count()
     assert rows_of(summary) == [(*row, row[-1]) for row in expected]
@@ -168,7 +195,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 def test_the_grid_join_equals_the_plain_range_join(spark):
     points = [(n, x, y) for n, (x, y) in enumerate(product(range(-12, 13), repeat=2))]
-    boxes = [("a", -4, 4, -4, 4), ("b", 0, 8, -8, 0), ("c", -11, 9, 3, 3), ("d", None, None, None, None)]
+    boxes = [
+        ("a", -4, 4, -4, 4),
+        ("b", 0, 8, -8, 0),
+        ("c", -11, 9, 3, 3),
+        ("d", None, None, None, None),
+    ]
     joined = spatial.points_in_boxes(
         frame(spark, POINTS, [*points, (-1, None, 0)]),
         frame(spark, "box string, min_x bigint, max_x bigint, min_y bigint, max_y bigint", boxes),
@@ -194,7 +226,11 @@ def test_nearest_points_equal_a_search_of_all_pairs(spark, points_per_leaf):
     seekers, targets = scatter((10, 100), (70, 200), (400, 200)), scatter((6, 200), (400, 40))
     expected = []
     for n, x, y in seekers:
-        near = [((x - a) ** 2 + (y - b) ** 2, t) for t, a, b in targets if max(abs(x - a), abs(y - b)) <= reach]
+        near = [
+            ((x - a) ** 2 + (y - b) ** 2, t)
+            for t, a, b in targets
+            if max(abs(x - a), abs(y - b)) <= reach
+        ]
         expected.append((n, *min(near, default=(None, None))))
     found = spatial.nearest_points(
         frame(spark, POINTS, seekers), frame(spark, POINTS, targets), reach, points_per_leaf
@@ -224,5 +260,7 @@ def test_clusters_cover_as_many_distinct_vectors_as_there_are(spark, distinct):
 def test_linear_fit_recovers_coefficients_whatever_the_split(spark):
     inputs = np.random.default_rng(6).normal(size=(5000, 2))
     rows = frame(spark, "a double, b double", inputs.tolist())
-    first, second = (fit_linear(rows.repartition(n), ["1", "a", "b"], "3 + 2 * a - b") for n in (1, 6))
+    first, second = (
+        fit_linear(rows.repartition(n), ["1", "a", "b"], "3 + 2 * a - b") for n in (1, 6)
+    )
     assert first == second == pytest.approx({"1": 3, "a": 2, "b": -1}, abs=0.01)

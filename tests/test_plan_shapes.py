@@ -26,7 +26,7 @@ def nothing_is_small(spark):
 
 def test_the_country_means_read_four_columns_and_shuffle_once(spark):
     text = plan(spark, "country_daily_mean")
-    assert "struct<datetime:timestamp_ntz,location_id:bigint,pollutant_id:bigint,value:double>" in text
+    assert "<datetime:timestamp_ntz,location_id:bigint,pollutant_id:bigint,value:double>" in text
     assert count_nodes(text, "Exchange") == 1 and count_nodes(text, "HashAggregate") == 2
 
 

@@ -59,7 +59,9 @@ def snapshot(spark, tmp_path):
 def test_discovery_saves_the_lowest_ids_and_reports_the_rest(spark, snapshot):
     output = snapshot.output()
     run_discovery(*snapshot.land(*FEEDS[:2]), snapshot.read("capitals"), output)
-    assert rows_of(read_entries(spark, station_list_path(output)), "location_id") == list(zip(SAVED))
+    assert rows_of(
+        read_entries(spark, station_list_path(output)), "location_id"
+    ) == list(zip(SAVED))
     assert rows_of(output.read("discovery_totals")) == [(2, 12, 1, 1, ["Cland"], ["Dland"])]
 
 
@@ -81,8 +83,11 @@ def test_the_refresh_query_shows_the_discovered_stations_data(spark, snapshot):
 
 
 def test_the_load_summary_agrees_with_the_per_station_counts(spark, awkward_dir):
-    counts = f"SELECT count(*) FILTER (n_results > 0), count(*) FROM ({sql.statement('load_run_summary')})"
-    stations = rows_of(load_summary(spark, awkward_dir), "n_stations_with_data", "n_stations_listed")
+    per_station = sql.statement("load_run_summary")
+    counts = f"SELECT count(*) FILTER (n_results > 0), count(*) FROM ({per_station})"
+    stations = rows_of(
+        load_summary(spark, awkward_dir), "n_stations_with_data", "n_stations_listed"
+    )
     assert stations == duckdb_over(awkward_dir).sql(counts).fetchall()
 
 
@@ -91,15 +96,26 @@ def test_a_day_on_the_command_line(spark, snapshot, tmp_path, capsys):
     store, output = str(tmp_path / "store"), str(tmp_path / "output")
 
     def run(command, **options):
-        main([*command.split(), *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+        main(
+            [
+                *command.split(),
+                *(f"--{name.replace('_', '-')}={value}" for name, value in options.items()),
+            ]
+        )
         return capsys.readouterr().out
 
     run("init --copy", snapshot=snapshot.path, store=store)
     capitals = f"{snapshot.path}/capitals.parquet"
-    assert "Cland" in run("discover", countries=countries, locations=locations, capitals=capitals, output=output)
+    assert "Cland" in run(
+        "discover", countries=countries, locations=locations, capitals=capitals, output=output
+    )
     landed = {"locations": locations, "measurements": measurements, "today": "2025-04-07"}
     run("load", station_lists=f"{output}/station_list", store=store, **landed)
-    run("upsert", rows=land(tmp_path / "batch", "aqi_batch", [fact(1, "2025-04-06", 40.0, 1)]), store=store)
+    run(
+        "upsert",
+        rows=land(tmp_path / "batch", "aqi_batch", [fact(1, "2025-04-06", 40.0, 1)]),
+        store=store,
+    )
     assert "Monday, April 07, 2025" in run("dashboard", store=store, output=output)
     assert "Unhealthy for Sensitive Groups" in run("explore", output=output, select="Aland")
 

@@ -111,8 +111,12 @@ def test_only_one_complete_json_object_is_readable(spark):
         **dict.fromkeys([f"[{whole}]", whole[:-1], whole[:-3]], "corrupt"),
         **{whole + rest: "corrupt" for rest in (" x", "}", "]}", whole, f",{whole}", ",")},
     }
-    parsed = responses(spark, COUNTRY_FEED, [(n, FETCHED_AT, body) for n, body in enumerate(statuses)])
-    assert dict(zip(statuses, (status for _, status in rows_of(parsed, "seq", "status")))) == statuses
+    parsed = responses(
+        spark, COUNTRY_FEED, [(n, FETCHED_AT, body) for n, body in enumerate(statuses)]
+    )
+    assert dict(
+        zip(statuses, (status for _, status in rows_of(parsed, "seq", "status")))
+    ) == statuses
     assert parsed.where("status = 'corrupt' AND (results IS NOT NULL OR body IS NULL)").isEmpty()
 
 
@@ -120,7 +124,10 @@ def test_a_cut_off_file_loses_only_its_last_line(spark, tmp_path):
     folder = land(tmp_path / "day=1", "country_payloads", [(n, FETCHED_AT, "{}") for n in (1, 2)])
     file = f"{folder}/delivery-0"
     os.truncate(file, os.path.getsize(file) - 4)
-    assert rows_of(read_responses(spark, str(tmp_path), COUNTRY_FEED), "status") == [("corrupt",), ("empty",)]
+    assert rows_of(read_responses(spark, str(tmp_path), COUNTRY_FEED), "status") == [
+        ("corrupt",),
+        ("empty",),
+    ]
 
 
 def test_a_station_list_may_be_very_long_and_untidy(spark, tmp_path):
@@ -136,8 +143,12 @@ def test_a_station_list_may_be_very_long_and_untidy(spark, tmp_path):
 @pytest.mark.parametrize("ids", [[5, 5, 3_000_000_000], []])
 def test_a_saved_station_list_replaces_the_one_before(spark, tmp_path, ids):
     for saved in ([1, 2], ids):
-        station_lists.save_station_list(frame(spark, "location_id bigint", zip(saved)), str(tmp_path))
-    assert rows_of(station_lists.read_entries(spark, str(tmp_path)), "location_id") == list(zip(ids))
+        station_lists.save_station_list(
+            frame(spark, "location_id bigint", zip(saved)), str(tmp_path)
+        )
+    assert rows_of(
+        station_lists.read_entries(spark, str(tmp_path)), "location_id"
+    ) == list(zip(ids))
 
 
 def test_a_database_copy_equals_its_source_also_after_a_rerun(spark):
@@ -150,7 +161,9 @@ def test_a_database_copy_equals_its_source_also_after_a_rerun(spark):
         ],
     )
     with database.embedded_database(spark) as embedded:
-        database.write_tables(replace(source, sensors=table(spark, "sensors", [(1, 2, 10)])), embedded)
+        database.write_tables(
+            replace(source, sensors=table(spark, "sensors", [(1, 2, 10)])), embedded
+        )
         database.write_tables(source, embedded)
         for name, copy in database.read_tables(spark, embedded).by_name().items():
             assert copy.dtypes == source.by_name()[name].dtypes

@@ -68,7 +68,9 @@ def output(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, awkward_dir, tmp_path, query):
+def test_stops_before_and_after_a_write_lose_and_double_nothing(
+    spark, awkward_dir, tmp_path, query
+):
     source, last_table, run = STREAMS[query]
     rows = awkward_tables(seed=1)[source]
     if query == "stream_dedup":
@@ -93,7 +95,10 @@ def test_an_older_response_that_lands_later_does_not_overwrite(spark, tmp_path):
     folder = land(tmp_path / "inbox", "measurement_payloads", [newer], [older, failed])
     facts.load_responses(Inbox(folder, 1), frame(spark, "location_id bigint", [(10,)]), store)
     assert rows_of(store.facts()) == [fact(5, "2025-04-01", 9.0)]
-    assert rows_of(store.read_log("quarantine"), "seq", "reasons") == [(3, "missing_datetime"), (4, "failed")]
+    assert rows_of(store.read_log("quarantine"), "seq", "reasons") == [
+        (3, "missing_datetime"),
+        (4, "failed"),
+    ]
 
 
 def test_a_clock_that_runs_ahead_costs_no_other_reading(tmp_path, output):
@@ -119,6 +124,12 @@ def test_the_table_is_current_after_each_delivery_and_a_late_reading_joins_spell
         folder = land(tmp_path / "inbox", "readings", [reading(1, time, None) for time in times])
         return rows_of(readings.keep_sensor_spells(Inbox(folder), output).drop("sensor_id"))
 
-    evening, night, morning, later = "2025-04-01 22:00", "2025-04-02 01:00", "2025-04-02 04:00", "2025-05-01"
-    assert spells_after(evening, morning, later) == [(at(t), at(t), 1) for t in (evening, morning, later)]
-    assert spells_after(night, morning) == [(at(evening), at(morning), 3), (at(later), at(later), 1)]
+    evening, night, morning = "2025-04-01 22:00", "2025-04-02 01:00", "2025-04-02 04:00"
+    later = "2025-05-01"
+    assert spells_after(evening, morning, later) == [
+        (at(t), at(t), 1) for t in (evening, morning, later)
+    ]
+    assert spells_after(night, morning) == [
+        (at(evening), at(morning), 3),
+        (at(later), at(later), 1),
+    ]
