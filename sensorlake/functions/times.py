@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_AND_MINUTE = r"[T ](?:[01]\d|2[0-3]):[0-5]\d"
 _OFFSET_AND_END = r"(?:Z|[+-]\d\d:\d\d)?\z"
 _SECONDS = rf":[0-5]\d(?=(?:\.\d+)?{_OFFSET_AND_END})"

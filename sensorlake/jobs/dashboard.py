@@ -36,6 +36,11 @@ def refresh_dashboard(tables: Tables, output: TableFolder) -> None:
     )
 
 
+def published_series(output: TableFolder, pollutants: Sequence[str]) -> DataFrame:
+    """The lines of the published wide series, with exactly these pollutants as columns."""
+    return dashboard.wide_series(dashboard.chartable(output.read("country_means")), pollutants)
+
+
 def publish_explorer_table(
     means: DataFrame, countries: Sequence[str], output: TableFolder
 ) -> DataFrame:

@@ -6,9 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from sensorlake.model import FACT_COLUMNS, FACT_KEY, FACTS, STORED_TABLES, WRITE_ORDER
-from sensorlake.operators.constraints import accepted, check_rows, rejected
+from sensorlake.operators.constraints import accepted, cast_to_schema, check_rows, rejected
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
-from sensorlake.operators.merge import last_per_key, upsert
+from sensorlake.operators.merge import last_per_key, matching, upsert
 from sensorlake.plans.loading import check_facts, merge_facts
 from sensorlake.session import cached, together
 from sensorlake.sources.parquet import Notes, ParquetTable
@@ -38,11 +38,12 @@ def upsert_facts(
 
 
 def insert_absent_facts(store: Store, batch: DataFrame) -> None:
-    """Append those of the facts, unique by key, that the store lacks. Nothing is rewritten."""
+    """Append those of the facts, unique by key, that the store lacks."""
     table = store.table(FACTS.name)
     with cached(_as_stored(batch, streamed=False)) as rows:
         touched, ids, id_notes = _prepare(table, rows)
-        absent = rows.join(table.read(touched), FACT_KEY, "anti")
+        present = matching(table.read(touched), rows, FACT_KEY, sum(touched.values()))
+        absent = rows.join(present, FACT_KEY, "anti")
         table.append(with_ids(absent, FACT_KEY, ids), id_notes)
 
 
@@ -55,7 +56,7 @@ def upsert_dimension(
     """
     spec, table = STORED_TABLES[name], store.table(name)
     parents = {parent: store.read(parent) for parent in spec.parents.values()}
-    checked = check_rows(rows, spec, parents)
+    checked = check_rows(cast_to_schema(rows, spec), spec, parents)
     winners = last_per_key(accepted(checked), ["id"], WRITE_ORDER).drop(*WRITE_ORDER)
     table.overwrite(upsert(table.read(), winners, ["id"], update))
     return rejected(checked, name)

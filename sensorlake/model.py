@@ -21,6 +21,7 @@ FACT_KEY = ["datetime", "location_id", "pollutant_id"]
 MEASURES = ["value", "min_val", "max_val", "sd"]
 FACT_COLUMNS = [*FACT_KEY, *MEASURES]
 SERIES_KEY = ["location_id", "pollutant_id"]
+STATION_DAY = ["location_id", "datetime"]
 
 # Of two rows for one key, the later response wins, and within a response the later element.
 WRITE_ORDER = ["seq", "position"]

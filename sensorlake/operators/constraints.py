@@ -4,10 +4,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorlake.model import TableSpec
 
 
+def cast_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give the table's columns among the rows their stored types; what doesn't fit becomes null."""
+    given = {field.name: field.dataType for field in rows.schema}
+    casts = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in StructType.fromDDL(spec.schema)
+        if given.get(field.name, field.dataType) != field.dataType
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def check_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``reasons``: the constraints a row breaks, sorted and joined by commas, or empty text.
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.skew import broadcast_if_small
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order``.
@@ -20,6 +22,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(F.min_by, rows, key, order)
 
 
+def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_size: int) -> DataFrame:
+    """The stored rows whose key is in the batch. A small batch finds them without a shuffle."""
+    return stored.join(broadcast_if_small(batch.select(*key), batch_size), list(key), "semi")
+
+
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str] | None = None
 ) -> DataFrame:

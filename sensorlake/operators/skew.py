@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from sensorlake.session import checkpoint
+from sensorlake.session import broadcast_limit, checkpoint
 
 ROWS_PER_TASK = 200_000
-MOST_BROADCAST_ROWS = 500_000
+
+# What a value is reckoned to weigh in a broadcast; the store's longest texts have 50 characters.
+NUMBER_BYTES = 8
+TEXT_BYTES = 64
 
 # A group that isn't among this many largest holds less than 0.01% of all rows.
 MOST_HEAVY_GROUPS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Have a join broadcast narrow ``rows`` of a known count if they are few, else shuffle them."""
-    return F.broadcast(rows) if row_count <= MOST_BROADCAST_ROWS else rows
+    """Have a join broadcast so many rows if they fit the session's limit, else shuffle them."""
+    row_bytes = sum(TEXT_BYTES if kind == "string" else NUMBER_BYTES for _, kind in rows.dtypes)
+    fits = row_count * row_bytes <= broadcast_limit(rows.sparkSession)
+    return F.broadcast(rows) if fits else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from sensorlake.operators.ranking import first_rows
 from sensorlake.session import checkpoint
 from sensorlake.sources.responses import OK
 
+# The most daily summaries that one request for a sensor returns.
+DAYS_PER_REQUEST = 365
+
 DISPLAY_NAME = "coalesce(sensor.parameter.display_name, sensor.parameter.displayName)"
 
 
@@ -109,7 +112,7 @@ def flatten_measurements(measurement_responses: DataFrame) -> DataFrame:
     return flatten_results(measurement_responses).where("value >= 0")
 
 
-def cap_days_per_sensor(results: DataFrame, limit: int = 365) -> DataFrame:
+def cap_days_per_sensor(results: DataFrame, limit: int = DAYS_PER_REQUEST) -> DataFrame:
     """Each sensor's standing results for its ``limit`` earliest times, and its ``n_cut``."""
     key = ["sensor_id", "datetime"]
     dated = results.dropna(subset="datetime").select(*key, "value", *WRITE_ORDER)

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import finite
-from sensorlake.model import FACT_KEY, FACTS, MEASURES, WRITE_ORDER, TableSpec
-from sensorlake.operators.constraints import check_rows
+from sensorlake.functions.times import days
+from sensorlake.model import FACT_KEY, FACTS, MEASURES, SERIES_KEY, WRITE_ORDER, TableSpec
+from sensorlake.operators.constraints import cast_to_schema, check_rows
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
-from sensorlake.plans.ingest import flatten_measurements
+from sensorlake.plans.ingest import DAYS_PER_REQUEST, flatten_measurements
 
 # A load asks only whether an id is stored; its range was checked when the parent row was written.
 LOADED_FACTS = replace(FACTS, max_ids={})
@@ -64,6 +65,29 @@ def incremental_window(facts: DataFrame, today: date, overlap_days: int = 1) ->
     )
 
 
+def fetch_plan(
+    tracked: DataFrame, sensors: DataFrame, facts: DataFrame, today: date, overlap_days: int = 1
+) -> DataFrame:
+    """The requests that bring each stored sensor of a tracked station up to ``today``.
+
+    One window for the whole store never catches up on a series that lags. Here each series goes on
+    from its own latest fact, in as many ``page``s as that takes; one without facts gets one page.
+    """
+    latest = facts.groupBy(*SERIES_KEY).agg(F.to_date(F.max("datetime")).alias("latest"))
+    start = F.coalesce(
+        F.date_sub("latest", overlap_days), F.lit(today - timedelta(days=DAYS_PER_REQUEST))
+    )
+    page_starts = F.sequence(start, F.lit(today - timedelta(days=1)), days(DAYS_PER_REQUEST))
+    return (
+        sensors.join(tracked, "location_id", "semi")
+        .join(latest, SERIES_KEY, "left")
+        .where(start < today)
+        .select("location_id", "id", F.posexplode(page_starts).alias("index", "date_from"))
+        .withColumn("date_to", F.least(F.date_add("date_from", DAYS_PER_REQUEST), F.lit(today)))
+        .selectExpr("location_id", "id AS sensor_id", "index + 1 AS page", "date_from", "date_to")
+    )
+
+
 def tracked_measurements(documents: DataFrame, measurement_responses: DataFrame) -> DataFrame:
     """The measurements of the sensors that the given stations' documents list."""
     listed = documents.select("location_id", F.explode("station.sensors.id").alias("sensor_id"))
@@ -80,9 +104,9 @@ def with_finite_measures(rows: DataFrame) -> DataFrame:
 def check_facts(
     rows: DataFrame, locations: DataFrame, pollutants: DataFrame, spec: TableSpec = LOADED_FACTS
 ) -> DataFrame:
-    """Rows meant for the fact table, with finite measures and the ``reasons`` to refuse them."""
+    """Rows in the fact table's types, with finite measures and the ``reasons`` to refuse them."""
     parents = {"locations": locations, "pollutants": pollutants}
-    return check_rows(with_finite_measures(rows), spec, parents)
+    return check_rows(with_finite_measures(cast_to_schema(rows, spec)), spec, parents)
 
 
 def station_summary(

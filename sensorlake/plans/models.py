@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import exact_mean, rounded_mean
 from sensorlake.functions.times import days, moment
-from sensorlake.model import PM10_ID, PM25_ID, Tables
+from sensorlake.model import PM10_ID, PM25_ID, STATION_DAY, Tables
 from sensorlake.operators.effects import fit_levels
 from sensorlake.operators.kmeans import with_clusters
 from sensorlake.operators.regression import fit_linear, predict_linear
@@ -28,7 +28,6 @@ PRIOR_DAYS = 5
 
 _SOUND_PM25 = f"pollutant_id = {PM25_ID} AND value >= 0 AND value < {PM25_PLAUSIBLE_BELOW}"
 _SOUND_PM10 = f"pollutant_id = {PM10_ID} AND value >= 0 AND value < {PM10_PLAUSIBLE_BELOW}"
-_STATION_DAY = ["location_id", "datetime"]
 _COUNTRY_DAY = ["country_id", "datetime"]
 
 
@@ -40,7 +39,7 @@ def adjusted_country_pm25(
     Each fact is taken as its country's level at that time plus an offset of its station, so that
     the series doesn't jump when a clean or a dirty station joins or leaves.
     """
-    positive = facts.where(f"{_SOUND_PM25} AND value > 0").select(*_STATION_DAY, "value")
+    positive = facts.where(f"{_SOUND_PM25} AND value > 0").select(*STATION_DAY, "value")
     observed = with_country_id(positive, locations)
     return fit_levels(observed, _COUNTRY_DAY, "location_id", passes, rows_per_task).selectExpr(
         *_COUNTRY_DAY, "n_rows AS n_stations", "mean AS raw_mean", "level AS adjusted_mean"
@@ -74,9 +73,9 @@ def next_day_forecast(facts: DataFrame, locations: DataFrame, start: datetime) -
 
     On a log scale, the change from one day to the next is regressed on how far the station stood
     from its usual level, and how far its whole country did: a lone spike fades faster than a
-    regional one. Every input is at least 24 hours older than the fact being forecast.
+    regional one. All inputs, the training facts too, are at least 24 hours older than the forecast.
     """
-    series = facts.where(_SOUND_PM25).selectExpr(*_STATION_DAY, "value", "log1p(value) AS level")
+    series = facts.where(_SOUND_PM25).selectExpr(*STATION_DAY, "value", "log1p(value) AS level")
     with_usual = trailing_mean(series, ["location_id"], "datetime", "level", USUAL_LEVEL_DAYS)
     history = checkpoint(
         with_country_id(with_usual, locations, "left").selectExpr(
@@ -90,15 +89,15 @@ def next_day_forecast(facts: DataFrame, locations: DataFrame, start: datetime) -
         .withColumnRenamed("value", "previous")
     )
     cases = checkpoint(
-        history.selectExpr(*_STATION_DAY, "value AS actual").join(day_before, _STATION_DAY)
+        history.selectExpr(*STATION_DAY, "value AS actual").join(day_before, STATION_DAY)
     )
 
-    is_past = F.col("datetime") < moment(start)
+    training = cases.where(F.col("datetime") <= moment(start) - days(1))
     features = ["1", "excess", "coalesce(regional_excess, excess)"]
-    coefficients = fit_linear(cases.where(is_past), features, "log1p(actual) - level")
+    coefficients = fit_linear(training, features, "log1p(actual) - level")
     predicted = _concentration(F.col("level") + predict_linear(coefficients))
-    return cases.where(~is_past).select(
-        *_STATION_DAY, "actual", "previous", predicted.alias("predicted")
+    return cases.where(F.col("datetime") >= moment(start)).select(
+        *STATION_DAY, "actual", "previous", predicted.alias("predicted")
     )
 
 
@@ -108,9 +107,9 @@ def pm25_from_pm10(facts: DataFrame, locations: DataFrame, start: datetime) -> D
     The ratio of the two is learnt per station on a log scale. A short history is pulled towards
     the country's ratio and that towards the overall one, which also covers unseen stations.
     """
-    pm10 = facts.where(_SOUND_PM10).selectExpr(*_STATION_DAY, "value AS pm10")
-    pm25 = facts.where(_SOUND_PM25).selectExpr(*_STATION_DAY, "value AS actual")
-    cases = checkpoint(with_country_id(pm10, locations, "left").join(pm25, _STATION_DAY, "left"))
+    pm10 = facts.where(_SOUND_PM10).selectExpr(*STATION_DAY, "value AS pm10")
+    pm25 = facts.where(_SOUND_PM25).selectExpr(*STATION_DAY, "value AS actual")
+    cases = checkpoint(with_country_id(pm10, locations, "left").join(pm25, STATION_DAY, "left"))
 
     is_past = F.col("datetime") < moment(start)
     pairs = cases.where(is_past).dropna(subset="actual")
@@ -128,7 +127,7 @@ def pm25_from_pm10(facts: DataFrame, locations: DataFrame, start: datetime) -> D
             .drop("own", "n")
         )
     estimate = _concentration(F.log1p("pm10") + F.col("log_ratio"))
-    return estimated.select(*_STATION_DAY, "pm10", "actual", estimate.alias("estimate"))
+    return estimated.select(*STATION_DAY, "pm10", "actual", estimate.alias("estimate"))
 
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
@@ -150,7 +149,9 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 
 def profile_clusters(readings: DataFrame, kinds: int = 3) -> DataFrame:
     """Stations sorted into ``kinds`` by the shape of their PM2.5 day, whatever its height."""
-    profiles = checkpoint(daily_shapes(readings))
+    # A profile is small but takes much work, so the tasks are counted by cores rather than bytes.
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    profiles = checkpoint(daily_shapes(readings).repartition(cores, "location_id"))
     return with_clusters(profiles, "location_id", "profile", kinds).drop("profile")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import MILLION, millionths
-from sensorlake.model import FACT_KEY, SERIES_KEY
+from sensorlake.model import FACT_KEY, PM10_ID, PM25_ID, SERIES_KEY, STATION_DAY
 from sensorlake.operators.medians import with_median_deviation
 from sensorlake.operators.runs import equal_runs
 from sensorlake.operators.skew import with_time_slices
@@ -68,6 +68,29 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     )
 
 
+def contradictions(facts: DataFrame) -> DataFrame:
+    """One row per fact and ``reason`` why it can't be true, whatever is usual at its station.
+
+    A day's mean lies between its extremes, and its standard deviation between 0 and their distance.
+    PM2.5 is a part of PM10, so it can't exceed the PM10 measured beside it.
+    """
+    rules = """stack(
+        2,
+        'mean_outside_extremes', value NOT BETWEEN min_val AND max_val,
+        'impossible_spread', sd NOT BETWEEN 0 AND abs(max_val - min_val)
+    ) AS (reason, broken)"""
+    within_facts = facts.selectExpr(*FACT_KEY, "value", rules).where("broken").drop("broken")
+
+    pm10 = facts.where(f"pollutant_id = {PM10_ID} AND value >= 0")
+    between_facts = (
+        facts.where(F.col("pollutant_id") == PM25_ID)
+        .join(pm10.selectExpr(*STATION_DAY, "value AS pm10"), STATION_DAY)
+        .where("value > pm10")
+        .selectExpr(*FACT_KEY, "value", "'pm25_above_pm10' AS reason")
+    )
+    return within_facts.unionByName(between_facts)
+
+
 def outliers(facts: DataFrame, factor: int = 10, min_facts: int = 10) -> DataFrame:
     """The facts more than ``factor`` median absolute deviations from their series' median.
 

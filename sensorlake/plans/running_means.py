@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import LARGEST_EXACT, exact_parts, rounded_quotient
 from sensorlake.model import FACT_KEY, Tables
-from sensorlake.operators.skew import broadcast_if_small
+from sensorlake.operators.merge import matching
 from sensorlake.plans.dashboard import MEAN_KEY
 from sensorlake.plans.reports import described_facts
 
@@ -21,11 +21,10 @@ def entries(tables: Tables) -> DataFrame:
 
 def corrections(new: DataFrame, new_count: int, earlier: DataFrame) -> DataFrame:
     """Per new key: the entry that now counts, with ``weight`` 1, and the old one, with -1."""
-    keys = broadcast_if_small(new.select(*FACT_KEY), new_count)
-    pooled = earlier.join(keys, FACT_KEY, "semi").selectExpr(*new.columns, "seq AS old_seq")
+    old = matching(earlier, new, FACT_KEY, new_count).selectExpr(*new.columns, "seq AS old_seq")
     contribution = F.struct("country", "pollutant", "value")
     return (
-        pooled.unionByName(new, allowMissingColumns=True)
+        old.unionByName(new, allowMissingColumns=True)
         .groupBy(*FACT_KEY)
         .agg(
             F.max_by(contribution, "seq").alias("now"),

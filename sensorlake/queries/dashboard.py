@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.jobs.dashboard import publish_explorer_table, refresh_dashboard
+from sensorlake.jobs.dashboard import publish_explorer_table, published_series, refresh_dashboard
 from sensorlake.model import PM25_NAME, Tables
 from sensorlake.plans import dashboard, explorer
 from sensorlake.queries.defaults import CHART_END, CHART_START, MAIN_POLLUTANTS, SELECTED_COUNTRIES
@@ -32,7 +32,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     output = snapshot.output()
     refresh_dashboard(snapshot.tables(), output)
-    return dashboard.wide_series(dashboard.chartable(output.read("country_means")), MAIN_POLLUTANTS)
+    return published_series(output, MAIN_POLLUTANTS)
 
 
 def latest_pm25_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

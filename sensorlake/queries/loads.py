@@ -11,9 +11,10 @@ from sensorlake.jobs.daily_load import (
     preview_load,
     run_daily_load,
 )
+from sensorlake.jobs.dashboard import published_series
 from sensorlake.jobs.refresh import run_refresh
 from sensorlake.model import FACT_COLUMNS, FACT_KEY
-from sensorlake.plans import dashboard, loading, rollup
+from sensorlake.plans import loading, rollup
 from sensorlake.plans.reports import described_sensors
 from sensorlake.queries.defaults import MAIN_POLLUTANTS, RUN, TODAY
 from sensorlake.sources.responses import LOCATION_FEED, MEASUREMENT_FEED
@@ -26,6 +27,13 @@ def incremental_window(spark: SparkSession, data_dir: str, today: date = TODAY)
     return loading.incremental_window(Snapshot(spark, data_dir).read("aqi"), today)
 
 
+def fetch_plan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The date ranges to request for each tracked sensor, so that lagging series catch up too."""
+    snapshot = Snapshot(spark, data_dir)
+    stored = snapshot.read("sensors"), snapshot.read("aqi")
+    return loading.fetch_plan(snapshot.tracked(), *stored, today)
+
+
 def daily_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run the daily load from landed files, and return every fact afterwards."""
     return _after_daily_load(Snapshot(spark, data_dir), today).facts().drop("id")
@@ -42,7 +50,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, today: date = TODAY)
     output = snapshot.output()
     folders = snapshot.land("country_payloads", "location_payloads", "measurement_payloads")
     run_refresh(*folders, snapshot.read("capitals"), snapshot.start_store(), output, today)
-    return dashboard.wide_series(dashboard.chartable(output.read("country_means")), MAIN_POLLUTANTS)
+    return published_series(output, MAIN_POLLUTANTS)
 
 
 def station_metadata_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stuck_runs(Snapshot(spark, data_dir).read("readings"))
 
 
+def contradictory_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts whose measures contradict each other, or the station's PM10."""
+    return quality.contradictions(Snapshot(spark, data_dir).read("aqi"))
+
+
 def outlier_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values far from what is usual for their station and pollutant."""
     return quality.outliers(Snapshot(spark, data_dir).read("aqi"))

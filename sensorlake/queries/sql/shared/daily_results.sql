@@ -1,7 +1,8 @@
 -- Every result of every measurement response, with its wall-clock time.
 -- uses: measurement_responses
 SELECT seq, position::INT AS position, sensor_id,
-       CASE WHEN regexp_full_match(
+       CASE WHEN stamp LIKE '0000%' THEN NULL
+            WHEN regexp_full_match(
                 stamp,
                 '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?')
             THEN try_cast(left(stamp, 16) || if(stamp[17] = ':', stamp[17:19], ':00') AS TIMESTAMP)

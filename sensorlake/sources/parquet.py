@@ -15,7 +15,6 @@ retention policy what may go. A table takes one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_right
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from sensorlake.sources import files
 
 PARTITION_COLUMN = "part"
+MOST_FOLDERS_PER_PARTITION = 16
 
 Notes = Mapping[str, Any] | None
 
@@ -111,8 +111,8 @@ class ParquetTable:
 
     def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, each with its number of rows."""
-        counts = rows.groupBy(F.expr(self.partition_by)).count().collect()
-        return {day.isoformat(): count for day, count in counts}
+        counts = rows.groupBy(F.expr(self.partition_by).alias("day")).count()
+        return dict(counts.selectExpr("string(day)", "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without touching the others' files."""
@@ -120,10 +120,10 @@ class ParquetTable:
             return self._scan(self.written_partitions, "true")
         return self._scan(partitions, self._is_in(partitions))
 
-    def read_from(self, day: str) -> DataFrame:
-        """At least the rows from ``day`` on, skipping the partitions that must end before it."""
-        names = self.written_partitions
-        return self._scan(names[max(bisect_right(names, day) - 1, 0) :], "true")
+    def read_from(self, first: str) -> DataFrame:
+        """The partition named ``first`` and all later ones."""
+        later = [name for name in self.written_partitions if name >= first]
+        return self._scan(later, f"{self.partition_by} >= DATE '{first}'")
 
     def adopt(self, source: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
@@ -158,8 +158,12 @@ class ParquetTable:
         self._commit(notes, schema=schema, folders=folders, replaced_in_adopted=replaced)
 
     def append(self, rows: DataFrame, notes: Notes = None) -> None:
-        """Add ``rows`` without rewriting anything."""
-        self.replace((), rows, notes)
+        """Add ``rows``. Only partitions that many appends have scattered are rewritten."""
+        folders = self._contents.folders
+        scattered = [name for name in folders if len(folders[name]) >= MOST_FOLDERS_PER_PARTITION]
+        if scattered:
+            rows = self.read(scattered).unionByName(rows, allowMissingColumns=True)
+        self.replace(scattered, rows, notes)
 
     def current_folders(self) -> list[str]:
         """The table's own folders that are in force, for tools that read Parquet directly."""

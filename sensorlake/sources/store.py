@@ -102,8 +102,13 @@ class Store(TableFolder):
         table = self.table(FACTS.name)
         if since is None:
             return table.read().select("id", *FACT_COLUMNS)
-        recent = table.read_from(since.isoformat()).where(F.to_date("datetime") >= since)
-        return recent.select("id", *FACT_COLUMNS)
+        period_start = {
+            PERIODS["day"]: since,
+            PERIODS["month"]: since.replace(day=1),
+            PERIODS["year"]: since.replace(month=1, day=1),
+        }
+        recent = table.read_from(period_start[table.partition_by].isoformat())
+        return recent.where(F.to_date("datetime") >= since).select("id", *FACT_COLUMNS)
 
     def latest_date(self) -> date | None:
         """The date of the latest fact, found in the newest partition; None for an empty store."""

@@ -76,6 +76,8 @@ TIME_FORMS = [
     "{}",
     "2025-02-30T00:00:00Z",
     "2025",
+    "0001-01-01T00:00",
+    "9999-12-31T23:59",
 ]
 
 

@@ -6,11 +6,11 @@ from math import inf, nan
 import pytest
 
 from sensorlake.jobs import fact_loads
-from sensorlake.model import FACT_KEY
+from sensorlake.model import FACT_COLUMNS, FACT_KEY
 from sensorlake.plans.loading import assign_ids
 from sensorlake.queries.loads import assign_row_id
 from sensorlake.sources.snapshot import Snapshot
-from tests.builders import fact, new_store, reading, table
+from tests.builders import fact, frame, new_store, reading, table
 from tests.support import assert_same_rows, at, duckdb_over, rows_of, stopped_before_commit
 
 STORED = [
@@ -62,6 +62,15 @@ def test_the_first_usable_row_is_inserted_only_where_absent(spark, store):
     assert rows_of(store.read_log("quarantine"), "seq", "reasons") == REFUSED
 
 
+def test_numbers_given_as_text_are_coerced_or_refused(spark, store):
+    sound = ("2025-04-01 18:00:00", "10", "2", "0.2", "0.1", "1.4", None)
+    rows = [(1, *sound), (2, *sound), (3, "2025-04-02", "ten", *sound[2:])]
+    schema = "seq bigint, " + ", ".join(f"{column} string" for column in FACT_COLUMNS)
+    fact_loads.insert_batch(store, frame(spark, schema, rows), "text")
+    assert rows_of(store.facts())[3:] == [(10, at(sound[0]), 10, 2, 0.2, 0.1, 1.4, None)]
+    assert rows_of(store.read_log("quarantine"), "reasons") == [("missing_location_id",)]
+
+
 @pytest.mark.parametrize(
     ("overlap", "outcome", "value"), [(1, "too_late", 1.0), (2, "revised", 2.0)]
 )

@@ -104,22 +104,19 @@ def test_every_case_gets_a_forecast_and_they_beat_repeating_yesterday(spark, fol
         assert mean_error(row[2::2] for row in rows) <= 0.95 * mean_error(row[2:4] for row in rows)
 
 
-def test_forecasts_ignore_the_split_and_all_that_is_less_than_a_day_older(spark):
+@pytest.mark.parametrize("cut", [PREDICTION_START, at("2025-03-20")])
+def test_forecasts_ignore_the_split_and_all_that_is_less_than_a_day_older(spark, cut):
     snapshot = Snapshot(spark, data_dir("sf0.01"))
-    facts, cut = snapshot.read("aqi"), at("2025-03-20")
-    halved = F.when(
-        F.expr("datetime > TIMESTAMP_NTZ '2025-03-19' AND value < 300"), 0.5
-    ).otherwise(1)
+    facts = snapshot.read("aqi")
+    is_recent = f"datetime > TIMESTAMP_NTZ '{cut}' - INTERVAL 1 DAY AND value < 300"
+    changed = facts.withColumn("value", F.expr(f"IF({is_recent}, value / 2, value)"))
 
     def forecasts(given):
         result = models.next_day_forecast(given, snapshot.read("locations"), PREDICTION_START)
-        return [
-            row for row in rows_of(result, "datetime", "location_id", "predicted") if row[0] <= cut
-        ]
+        rows = rows_of(result, "datetime", "location_id", "predicted")
+        return [row for row in rows if row[0] <= cut]
 
-    assert forecasts(facts) == forecasts(
-        facts.repartition(7).withColumn("value", F.col("value") * halved)
-    )
+    assert forecasts(facts) == forecasts(changed.repartition(7)) != []
 
 
 def test_every_case_gets_an_estimate_and_they_beat_guessing_the_mean(spark, folder):

@@ -121,6 +121,8 @@ def test_a_day_on_the_command_line(spark, snapshot, tmp_path, capsys):
 
     statement = "SELECT count(*) * 1000 FROM aqi WHERE value > :floor"
     assert "2000" in run("sql", store=store, statement=statement, parameters='{"floor": 39}')
+    assert not json.loads(run("folders", table=f"{store}/aqi"))["superseded"]
+    run("upsert", rows=tmp_path / "batch", store=store)
     assert json.loads(run("folders", table=f"{store}/aqi"))["superseded"]
     assert Store(spark, store).facts().count() == 12
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from sensorlake.session import scratch_folder, shared_folder
 from sensorlake.sources import database, station_lists
-from sensorlake.sources.parquet import ParquetTable
+from sensorlake.sources.parquet import MOST_FOLDERS_PER_PARTITION, ParquetTable
 from sensorlake.sources.responses import COUNTRY_FEED, read_responses
 from sensorlake.sources.store import Store, TableFolder
 from tests.builders import FETCHED_AT, fact, frame, land, responses, table, tables
@@ -37,6 +37,13 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, days):
     assert [path.rpartition("=")[2] for path in days().superseded_folders()] == [TUE, WED]
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, days):
+    rows = [(MON, n) for n in range(MOST_FOLDERS_PER_PARTITION + 1)]
+    for row in rows:
+        days().append(frame(spark, SCHEMA, [row]))
+    assert rows_of(days().read()) == rows and len(days().current_folders()) == 1
+
+
 def test_an_open_reader_and_a_failed_write_leave_each_other_alone(spark, days):
     days().overwrite(frame(spark, SCHEMA, [(MON, 1)]))
     opened = days().read()
