@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.model import TableSpec
+from sensorlake.operators.joins import is_known_small, join_lookup
 
 
 def cast_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -35,12 +36,9 @@ def check_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame
 
     looked_up = rows
     for column, parent in spec.parents.items():
-        ids = parents[parent].selectExpr(f"id AS {column}", f"true AS _stored_{column}")
-        looked_up = looked_up.join(ids, column, "left")
+        looked_up = _with_unknown_flag(looked_up, column, parents[parent])
         out_of_range = broken.get(f"range_{column}", "false")
-        broken[f"unknown_{column}"] = (
-            f"{column} IS NOT NULL AND _stored_{column} IS NULL AND NOT ({out_of_range})"
-        )
+        broken[f"unknown_{column}"] = f"_unknown_{column} AND NOT ({out_of_range})"
 
     reasons = ", ".join(f"IF({broken[reason]}, '{reason}', NULL)" for reason in sorted(broken))
     return looked_up.selectExpr(*rows.columns, f"concat_ws(',', {reasons}) AS reasons")
@@ -64,3 +62,17 @@ def rejected(checked: DataFrame, table: str) -> DataFrame:
 def repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that occurs more than once, with its ``n_rows``."""
     return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+
+
+def _with_unknown_flag(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Flag the ids that the parent lacks, if possible without shuffling the rows.
+
+    Where the parent is too large to broadcast, the ids that it lacks are still usually few.
+    """
+    flag = f"_unknown_{column}"
+    marked = parent.selectExpr(f"id AS {column}", f"false AS {flag}")
+    if is_known_small(marked):
+        flagged = rows.join(marked, column, "left")
+        return flagged.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
+    unknown = rows.select(column).dropna().distinct().join(marked, column, "anti")
+    return join_lookup(rows, unknown.withColumn(flag, F.lit(True)), [column], "left")

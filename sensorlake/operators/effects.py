@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.skew import ROWS_PER_TASK, broadcast_if_small, split_heavy
+from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.skew import ROWS_PER_TASK, split_heavy
 from sensorlake.session import cached, checkpoint
 
 

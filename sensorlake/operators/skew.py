@@ -1,4 +1,4 @@
-"""Keeping a hot key from landing in one task, in joins and in windows."""
+"""Finding the groups that are too large for one task, and cutting them up."""
 
 from collections.abc import Sequence
 
@@ -6,36 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from sensorlake.session import broadcast_limit, checkpoint
+from sensorlake.session import checkpoint
 
-ROWS_PER_TASK = 200_000
-
-# What a value is reckoned to weigh in a broadcast; the store's longest texts have 50 characters.
-NUMBER_BYTES = 8
-TEXT_BYTES = 64
+ROWS_PER_TASK = 50_000
 
 # A group that isn't among this many largest holds less than 0.01% of all rows.
 MOST_HEAVY_GROUPS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Have a join broadcast so many rows if they fit the session's limit, else shuffle them."""
-    row_bytes = sum(TEXT_BYTES if kind == "string" else NUMBER_BYTES for _, kind in rows.dtypes)
-    fits = row_count * row_bytes <= broadcast_limit(rows.sparkSession)
-    return F.broadcast(rows) if fits else rows
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare a narrow, computed table for a join with a large one whose keys may be hot.
-
-    Spark can't tell a computed table's size beforehand, so it would shuffle the large side, and it
-    doesn't split a hot key's partition when the other side comes straight from an aggregation.
-    A checkpoint can be counted, and if it is too large to broadcast, Spark can split the join.
-    """
-    rows = checkpoint(rows)
-    return broadcast_if_small(rows, rows.count())
-
-
 def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
     """The largest groups above ``rows_per_task``, with their ``count``: few enough to broadcast."""
     sizes = rows.groupBy(*key).count().where(F.col("count") > rows_per_task)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.components import connected_components
-from sensorlake.operators.skew import lookup_table
+from sensorlake.operators.joins import join_lookup
 from sensorlake.session import checkpoint
 
 POINTS_PER_LEAF = 64
@@ -70,7 +70,7 @@ def nearest_points(
         .agg(F.expr("min(struct(squared_distance, id AS nearest_id)) AS nearest"))
         .select("x", "y", "nearest.*")
     )
-    return seekers.join(lookup_table(nearest), ["x", "y"], "left")
+    return join_lookup(seekers, nearest, ["x", "y"], "left")
 
 
 def chained_groups(points: DataFrame, reach: int) -> DataFrame:
@@ -85,8 +85,8 @@ def chained_groups(points: DataFrame, reach: int) -> DataFrame:
         f"pmod(x, {reach}) AS _inside_x",
         f"pmod(y, {reach}) AS _inside_y",
     )
-    components = lookup_table(connected_components(_linked_cells(placed)))
-    return placed.join(components, "node", "left").selectExpr(
+    components = connected_components(_linked_cells(placed))
+    return join_lookup(placed, components, ["node"], "left").selectExpr(
         *points.columns, "coalesce(component, node) AS group"
     )
 

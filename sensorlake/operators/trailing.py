@@ -10,25 +10,43 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from sensorlake.functions.times import SECONDS_PER_DAY, days, elapsed_seconds
+from sensorlake.operators.skew import ROWS_PER_TASK, split_heavy, with_time_slices
+
+_SUMS = ("_count", "_total")
 
 
 def trailing_mean(
-    rows: DataFrame, key: Sequence[str], time: str, value: str, length_days: int
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    value: str,
+    length_days: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Add ``trailing_count`` and ``trailing_mean`` per key over ``(time - length, time]``."""
-    block = Window.partitionBy(*key, "_block")
-    up_to_here = block.orderBy("_clock")
-    after_here = block.orderBy(F.desc("_clock"), "_carried")
-    own, carried = F.expr(f"IF(_carried, NULL, {value})"), F.expr(f"IF(_carried, {value}, NULL)")
-    count = F.count(own).over(up_to_here) + F.count(carried).over(after_here)
-    total = F.sum(own).over(up_to_here) + F.zeroifnull(F.sum(carried).over(after_here))
-    return (
-        _in_both_blocks(rows, time, length_days)
-        .withColumns({"trailing_count": count, "_total": total})
-        .where("NOT _carried")
-        .selectExpr(*rows.columns, "trailing_count", "_total / trailing_count AS trailing_mean")
+    """Add ``trailing_count`` and ``trailing_mean`` per key over ``(time - length, time]``.
+
+    A block with too many rows for a task is swept in slices, and each slice is then told what the
+    others add to its windows.
+    """
+    block = [*key, "_block"]
+    copies = _in_both_blocks(rows, time, length_days).selectExpr(
+        "*", "bigint(1) AS _count", f"{value} AS _total"
+    )
+    ordinary, heavy = split_heavy(copies, block, rows_per_task)
+    swept = _swept(ordinary, block)
+    if heavy is not None:
+        sliced = with_time_slices(heavy, key, "_clock", rows_per_task)
+        completed = (
+            _swept(sliced, [*block, "slice"])
+            .join(_sums_of_other_slices(sliced, block), [*block, "slice"])
+            .withColumns({name: F.col(name) + F.col(f"_other{name}") for name in _SUMS})
+        )
+        swept = swept.unionByName(completed.select(swept.columns))
+    return swept.selectExpr(
+        *rows.columns, "_count AS trailing_count", "_total / _count AS trailing_mean"
     )
 
 
@@ -72,6 +90,33 @@ def trailing_extremes(
     )
 
 
+def _swept(copies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each own row with the sums over own rows up to it and carried rows after it."""
+    up_to_here = Window.partitionBy(*group).orderBy("_clock")
+    after_here = Window.partitionBy(*group).orderBy(F.desc("_clock"), "_carried")
+    sums = {name: _both_parts(name, up_to_here, after_here) for name in _SUMS}
+    return copies.withColumns(sums).where("NOT _carried")
+
+
+def _sums_of_other_slices(sliced: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Per slice, the sums over own rows in earlier slices and carried rows in later ones."""
+    passed = Window.partitionBy(*block).rangeBetween(Window.unboundedPreceding, -1)
+    earlier, later = passed.orderBy("slice"), passed.orderBy(F.desc("slice"))
+    return (
+        sliced.groupBy(*block, "slice", "_carried")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumns({f"_other{name}": _both_parts(name, earlier, later) for name in _SUMS})
+        .where("NOT _carried")
+        .drop("_carried", *_SUMS)
+    )
+
+
+def _both_parts(name: str, own_rows: WindowSpec, carried_rows: WindowSpec) -> Column:
+    own = F.expr(f"sum(IF(_carried, 0, {name}))").over(own_rows)
+    carried = F.expr(f"sum(IF(_carried, {name}, 0))").over(carried_rows)
+    return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
+
+
 def _loser(worse: Callable[..., Column], challenger: str, holder: str) -> Column:
     contested = F.isnotnull(challenger) & F.isnotnull(holder)
     return F.when(contested, worse(challenger, holder))

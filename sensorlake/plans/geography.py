@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import rounded_mean
 from sensorlake.functions.geo import MICRODEGREES, degrees_within, microdegrees, number_text
-from sensorlake.model import PM25_ID
-from sensorlake.operators.skew import lookup_table
+from sensorlake.model import PM25_ID, STATION_DAY
+from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.spatial import chained_groups, nearest_points
 from sensorlake.plans.discovery import capital_boxes, stations_in_boxes
 from sensorlake.session import checkpoint
@@ -60,9 +60,9 @@ def stored_places(locations: DataFrame) -> DataFrame:
 def capital_daily_pm25(capitals: DataFrame, locations: DataFrame, facts: DataFrame) -> DataFrame:
     """Mean PM2.5 per capital and time over all the stations in the capital's box."""
     nearby = stations_in_boxes(checkpoint(stored_places(locations)), capital_boxes(capitals))
+    pm25 = facts.where(f"pollutant_id = {PM25_ID} AND value >= 0").select(*STATION_DAY, "value")
     return (
-        facts.where(f"pollutant_id = {PM25_ID} AND value >= 0")
-        .join(lookup_table(nearby), "location_id")
+        join_lookup(pm25, nearby, ["location_id"])
         .groupBy("country", "capital", "datetime")
         .agg(F.count("*").alias("n_stations"), rounded_mean("value").alias("avg_pm25"))
     )
@@ -89,5 +89,5 @@ def sites(locations: DataFrame, reach: Decimal = SITE_REACH) -> DataFrame:
     described = grouped.groupBy("group").agg(
         F.min("location_id").alias("site_id"), F.count("*").alias("site_size")
     )
-    members = grouped.join(lookup_table(described), "group")
+    members = join_lookup(grouped, described, ["group"])
     return members.select("location_id", "site_id", "site_size")

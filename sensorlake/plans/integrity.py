@@ -77,17 +77,13 @@ def orphan_rows(tables: Tables, batch: DataFrame) -> DataFrame:
         for column, parent in spec.parents.items()
     ]
     parents = sorted({parent for spec in specs.values() for parent in spec.parents.values()})
-    stored = [
-        rows[parent].selectExpr(f"'{parent}' AS parent", "id", "true AS stored")
-        for parent in parents
-    ]
+    stored = [rows[parent].selectExpr(f"'{parent}' AS parent", "id") for parent in parents]
     return (
         reduce(DataFrame.union, uses)
         .dropna(subset="id")
         .groupBy("child_table", "child_column", "parent", "id")
         .agg(F.count("*").alias("n_rows"))
-        .join(reduce(DataFrame.union, stored), ["parent", "id"], "left")
-        .where("stored IS NULL")
+        .join(reduce(DataFrame.union, stored), ["parent", "id"], "anti")
         .selectExpr("child_table", "child_column", "id AS missing_id", "n_rows")
     )
 

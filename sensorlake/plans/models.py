@@ -9,9 +9,10 @@ from sensorlake.functions.exact import exact_mean, rounded_mean
 from sensorlake.functions.times import days, moment
 from sensorlake.model import PM10_ID, PM25_ID, STATION_DAY, Tables
 from sensorlake.operators.effects import fit_levels
+from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.kmeans import with_clusters
 from sensorlake.operators.regression import fit_linear, predict_linear
-from sensorlake.operators.skew import ROWS_PER_TASK, lookup_table
+from sensorlake.operators.skew import ROWS_PER_TASK
 from sensorlake.operators.trailing import trailing_mean
 from sensorlake.plans.dashboard import PM25_PLAUSIBLE_BELOW, plausible_pm25
 from sensorlake.plans.reports import with_country_id
@@ -40,7 +41,7 @@ def adjusted_country_pm25(
     the series doesn't jump when a clean or a dirty station joins or leaves.
     """
     positive = facts.where(f"{_SOUND_PM25} AND value > 0").select(*STATION_DAY, "value")
-    observed = with_country_id(positive, locations)
+    observed = checkpoint(with_country_id(positive, locations))
     return fit_levels(observed, _COUNTRY_DAY, "location_id", passes, rows_per_task).selectExpr(
         *_COUNTRY_DAY, "n_rows AS n_stations", "mean AS raw_mean", "level AS adjusted_mean"
     )
@@ -84,7 +85,7 @@ def next_day_forecast(facts: DataFrame, locations: DataFrame, start: datetime) -
     )
     regional = history.groupBy(*_COUNTRY_DAY).agg(exact_mean("excess").alias("regional_excess"))
     day_before = (
-        history.join(lookup_table(regional), _COUNTRY_DAY, "left")
+        join_lookup(history, regional, _COUNTRY_DAY, "left")
         .withColumn("datetime", F.col("datetime") + days(1))
         .withColumnRenamed("value", "previous")
     )
@@ -122,7 +123,7 @@ def pm25_from_pm10(facts: DataFrame, locations: DataFrame, start: datetime) -> D
     for scope in ("country_id", "location_id"):
         learnt = pairs.groupBy(scope).agg(mean.alias("own"), F.count("*").alias("n"))
         estimated = (
-            estimated.join(lookup_table(learnt), scope, "left")
+            join_lookup(estimated, learnt, [scope], "left")
             .withColumn("log_ratio", F.col("log_ratio") + pull)
             .drop("own", "n")
         )

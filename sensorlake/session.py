@@ -1,6 +1,5 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -28,13 +27,6 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("sensorlake").config(map=SETTINGS)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, prefix = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

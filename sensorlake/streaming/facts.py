@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.jobs.writes import check_against_store, upsert_facts
 from sensorlake.model import FACT_BATCH_SCHEMA, FACT_KEY, FACTS, WRITE_ORDER, Tables
 from sensorlake.operators.constraints import accepted, rejected
+from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.merge import first_per_key, last_per_key
 from sensorlake.plans import running_means
 from sensorlake.plans.ingest import flatten_measurements
@@ -40,8 +41,8 @@ def load_responses(inbox: Inbox, tracked: DataFrame, store: Store) -> None:
 
     def apply_batch(lines: DataFrame, number: int) -> None:
         with cached(parse_lines(lines, feed)) as responses:
-            measurements = flatten_measurements(responses.join(tracked, "location_id", "semi"))
-            checked = check_against_store(measurements, store)
+            wanted = join_lookup(responses, tracked, ["location_id"], "semi")
+            checked = check_against_store(flatten_measurements(wanted), store)
             winners = last_per_key(accepted(checked), FACT_KEY, WRITE_ORDER)
             refused = rejected(checked, FACTS.name), unreadable_responses(responses, feed)
             together(

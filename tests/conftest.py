@@ -37,3 +37,11 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A snapshot whose tables have no rows."""
     return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Makes every table count as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -42,6 +42,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The tree of operators that would compute a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first, and by floats last since those may differ slightly."""
 

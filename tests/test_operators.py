@@ -1,6 +1,7 @@
 """The operators against brute force, with limits low enough to reach their hot-key paths."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import timedelta
@@ -12,8 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sensorlake.model import SENSORS
 from sensorlake.operators import ids, spatial
 from sensorlake.operators.components import connected_components
+from sensorlake.operators.constraints import check_rows
+from sensorlake.operators.joins import join_lookup, salted_join
 from sensorlake.operators.kmeans import with_clusters
 from sensorlake.operators.medians import with_median_deviation
 from sensorlake.operators.merge import first_per_key, last_per_key, upsert
@@ -22,8 +26,8 @@ from sensorlake.operators.regression import fit_linear
 from sensorlake.operators.runs import equal_runs
 from sensorlake.operators.skew import with_time_slices
 from sensorlake.operators.trailing import trailing_extremes, trailing_mean
-from tests.builders import frame
-from tests.support import assert_same_rows, at, rows_of
+from tests.builders import frame, tables
+from tests.support import assert_same_rows, at, physical_plan, rows_of
 
 START = at("2025-03-08")
 POINTS = "id bigint, x bigint, y bigint"
@@ -89,6 +93,27 @@ def test_running_out_of_ids_is_an_error():
         ids.take_ids(range(5), 6)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, nothing_is_small, how):
+    keys = [*[0] * 600, *range(1, 30), None]
+    rows = frame(spark, "n int, k int", enumerate(keys))
+    lookup = frame(spark, "k int, v int", [(0, 1), (0, 2), (5, 3), (99, 4), (None, 5)])
+    salted = salted_join(rows, lookup, ["k"], how, rows_per_task=10)
+    assert rows_of(salted) == rows_of(join_lookup(rows, lookup, ["k"], how))
+    assert rows_of(salted) == rows_of(rows.join(lookup, "k", how))
+    assert "_salt" in re.search("hashpartitioning.*", physical_plan(salted))[0]
+
+
+def test_foreign_keys_are_checked_the_same_against_a_large_parent(spark, nothing_is_small):
+    sensors = frame(spark, SENSORS.schema, [(1, 2, 10), (2, 404, 10), (3, 2, None), (4, 2, -1)])
+    assert rows_of(check_rows(sensors, SENSORS, tables(spark).by_name()), "id", "reasons") == [
+        (1, ""),
+        (2, "unknown_pollutant_id"),
+        (3, "missing_location_id"),
+        (4, "range_location_id"),
+    ]
+
+
 def test_numbering_by_slices_equals_plain_numbering(spark):
     rows = [
         (group, value // 10, value) for group in (1, 2) for value in range(group, 90, 3 * group)
@@ -130,7 +155,8 @@ def test_runs_do_not_depend_on_the_slices(spark, slice_size, min_length):
     assert_same_rows(rows_of(equal_runs(sliced, ["k"], "n", "v", min_length)), expected)
 
 
-def test_trailing_mean_leaves_out_the_start_of_its_window(spark):
+@pytest.mark.parametrize("rows_per_task", [1, 20, 1000])
+def test_trailing_mean_leaves_out_the_start_of_its_window(spark, rows_per_task):
     draw = random.Random(1)
     times = [
         START + timedelta(hours=12 * n, microseconds=tick) for n in range(80) for tick in (0, 1)
@@ -145,7 +171,7 @@ def test_trailing_mean_leaves_out_the_start_of_its_window(spark):
         week = [v for k, t, v in rows if k == key and time - timedelta(days=7) < t <= time]
         expected.append((key, time, value, len(week), statistics.fmean(week)))
     result = trailing_mean(
-        frame(spark, "k int, t timestamp_ntz, v double", rows), ["k"], "t", "v", 7
+        frame(spark, "k int, t timestamp_ntz, v double", rows), ["k"], "t", "v", 7, rows_per_task
     )
     assert_same_rows(rows_of(result), expected)
 

@@ -17,13 +17,6 @@ def count_nodes(text, node):
     return len(re.findall(rf"^\(\d+\) {node}\b", text, re.MULTILINE))
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_the_country_means_read_four_columns_and_shuffle_once(spark):
     text = plan(spark, "country_daily_mean")
     assert "<datetime:timestamp_ntz,location_id:bigint,pollutant_id:bigint,value:double>" in text

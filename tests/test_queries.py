@@ -4,7 +4,7 @@ import pytest
 
 from sensorlake.queries import sql
 from sensorlake.queries.catalogue import all_queries
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, physical_plan
 
 QUERIES = all_queries()
 STATED = sql.stated_queries()
@@ -18,7 +18,7 @@ UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 def test_result_on_the_sample_network(spark, name):
     folder = data_dir("sf0.01")
     result = QUERIES[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not [node for node in UNSCALABLE_NODES if node in plan]
     assert_matches_sql(result, sql.statement(name), folder)
 
