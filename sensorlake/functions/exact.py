@@ -8,6 +8,8 @@ decimal sum and has room for any number of rows that a cluster can hold.
 The functions take the name of a column of doubles.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def exact_parts(value: str) -> tuple[str, str]:
 
 def exact_total(value: str) -> Column:
     """Aggregate: the sum in millionths as a decimal, or null if the values are too large for it."""
-    return F.expr(f"IF({_fits(value)}, {_joined(*_sums(value))}, NULL)")
+    sums = _Sums.of(value)
+    return F.expr(f"IF({sums.fit}, {_joined(sums.wholes, sums.fractions)}, NULL)")
 
 
 def exact_mean(value: str) -> Column:
@@ -48,8 +51,18 @@ def exact_mean(value: str) -> Column:
 
 def rounded_mean(value: str, decimals: int = 2) -> Column:
     """Aggregate: the exact mean rounded to at most 3 ``decimals``, halves away from zero."""
-    exact = rounded_quotient(*_sums(value), f"count({value})", decimals)
-    return F.expr(f"coalesce(IF({_fits(value)}, {exact}, NULL), round(avg({value}), {decimals}))")
+    return _Sums.of(value).rounded_mean(decimals)
+
+
+def subtotals(value: str) -> list[Column]:
+    """Aggregates for a first, finer grouping, among them the count ``n_values``."""
+    return [F.expr(sql).alias(name) for name, sql in _Sums.of(value)._asdict().items()]
+
+
+def rounded_mean_of_subtotals(decimals: int = 2) -> Column:
+    """Aggregate: what ``rounded_mean`` gives for the values behind the rows of ``subtotals``."""
+    merged = _Sums("try_sum(wholes)", "sum(fractions)", "sum(rough)", "sum(n_values)", "every(fit)")
+    return merged.rounded_mean(decimals)
 
 
 def rounded_quotient(wholes: str, fractions: str, count: str, decimals: int = 2) -> str:
@@ -61,17 +74,30 @@ def rounded_quotient(wholes: str, fractions: str, count: str, decimals: int = 2)
     return f"round(IF(abs({wholes}) < 1e12, {quick}, {careful}), -1) / 1e{decimals + 1}"
 
 
-def _sums(value: str) -> tuple[str, str]:
-    whole, fraction = exact_parts(value)
-    return f"try_sum({whole})", f"sum({fraction})"
+class _Sums(NamedTuple):
+    """SQL aggregates that describe a group's values. The exact ones hold if they ``fit``."""
 
+    wholes: str
+    fractions: str
+    rough: str
+    n_values: str
+    fit: str
 
-def _joined(wholes: str, fractions: str) -> str:
-    return f"CAST({wholes} AS decimal(20)) * {MILLION} + {fractions}"
+    @classmethod
+    def of(cls, value: str) -> "_Sums":
+        whole, fraction = exact_parts(value)
+        wholes = f"try_sum({whole})"
+        fit = f"max(abs({value})) < {LARGEST_EXACT:e} AND {wholes} IS NOT NULL"
+        return cls(wholes, f"sum({fraction})", f"sum({value})", f"count({value})", fit)
+
+    def rounded_mean(self, decimals: int) -> Column:
+        exact = rounded_quotient(self.wholes, self.fractions, self.n_values, decimals)
+        rough = f"round({self.rough} / {self.n_values}, {decimals})"
+        return F.expr(f"coalesce(IF({self.fit}, {exact}, NULL), {rough})")
 
 
-def _fits(value: str) -> str:
-    return f"max(abs({value})) < {LARGEST_EXACT:e}"
+def _joined(wholes: str, fractions: str) -> str:
+    return f"CAST({wholes} AS decimal(20)) * {MILLION} + {fractions}"
 
 
 def _scales_safely(value: str) -> str:

@@ -7,13 +7,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.exact import rounded_mean
+from sensorlake.functions.exact import rounded_mean, rounded_mean_of_subtotals
 from sensorlake.functions.pollution import UPPER_CUTOFFS, capped, pm25_severity
 from sensorlake.functions.times import days, long_date, moment
 from sensorlake.model import PM25_NAME, Tables
 from sensorlake.operators.ranking import ranked
 from sensorlake.operators.trailing import trailing_extremes
-from sensorlake.plans.reports import described_facts, high_water_mark
+from sensorlake.plans.reports import (
+    described_facts,
+    high_water_mark,
+    located_facts,
+    named_facts,
+    station_subtotals,
+)
 from sensorlake.session import checkpoint
 
 MEAN_KEY = ["datetime", "country", "pollutant"]
@@ -150,10 +156,9 @@ def pm25_extremes_history(means: DataFrame) -> DataFrame:
 
 
 def plausible_pm25(tables: Tables) -> DataFrame:
-    """The described facts of every pollutant named pm25, without implausibly high values."""
-    return described_facts(tables).where(
-        f"pollutant = '{PM25_NAME}' AND value < {PM25_PLAUSIBLE_BELOW}"
-    )
+    """Station subtotals of every pollutant named pm25, without implausibly high values."""
+    is_plausible = f"pollutant = '{PM25_NAME}' AND value < {PM25_PLAUSIBLE_BELOW}"
+    return station_subtotals(tables, named_facts(tables).where(is_plausible))
 
 
 def pm25_vs_gdp(tables: Tables) -> DataFrame:
@@ -161,7 +166,7 @@ def pm25_vs_gdp(tables: Tables) -> DataFrame:
     per_name = (
         plausible_pm25(tables)
         .groupBy("country", "pollutant")
-        .agg(rounded_mean("value").alias("avg_pm25"), F.min("country_id").alias("id"))
+        .agg(rounded_mean_of_subtotals().alias("avg_pm25"), F.min("country_id").alias("id"))
     )
     return (
         per_name.where("avg_pm25 > 0")
@@ -172,11 +177,16 @@ def pm25_vs_gdp(tables: Tables) -> DataFrame:
 
 def pm25_severity_shares(tables: Tables) -> DataFrame:
     """The number and ``share`` of each country's PM2.5 facts in each severity band."""
+    per_station = (
+        named_facts(tables)
+        .where(f"pollutant = '{PM25_NAME}' AND value >= 0")
+        .groupBy("location_id", pm25_severity(F.col("value")).alias("severity"))
+        .count()
+    )
     total = F.sum("n_facts").over(Window.partitionBy("country_id"))
     return (
-        described_facts(tables)
-        .where(f"pollutant = '{PM25_NAME}' AND value >= 0")
-        .groupBy("country_id", "country", pm25_severity(F.col("value")).alias("severity"))
-        .agg(F.count("*").alias("n_facts"))
+        located_facts(tables, per_station)
+        .groupBy("country_id", "country", "severity")
+        .agg(F.sum("count").alias("n_facts"))
         .withColumn("share", F.col("n_facts") / total)
     )

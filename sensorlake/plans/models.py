@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.exact import exact_mean, rounded_mean
+from sensorlake.functions.exact import exact_mean, rounded_mean_of_subtotals
 from sensorlake.functions.times import days, moment
 from sensorlake.model import PM10_ID, PM25_ID, STATION_DAY, Tables
 from sensorlake.operators.effects import fit_levels
@@ -53,7 +53,7 @@ def pm25_gdp_fit(tables: Tables) -> DataFrame:
         plausible_pm25(tables)
         .where("gdp_per_capita > 0")
         .groupBy("country_id", "gdp_per_capita")
-        .agg(rounded_mean("value").alias("y"))
+        .agg(rounded_mean_of_subtotals().alias("y"))
         .where("y > 0")
         .withColumn("x", F.ln("gdp_per_capita"))
     )

@@ -1,12 +1,13 @@
 """Everyday questions to the five stored tables, and the joins that most analyses start from."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.exact import rounded_mean
+from sensorlake.functions.exact import rounded_mean_of_subtotals, subtotals
 from sensorlake.functions.times import month_before
 from sensorlake.model import FACT_KEY, MEASURES, PM25_ID, Tables
 from sensorlake.operators.ranking import ranked
@@ -17,21 +18,33 @@ def with_country_id(rows: DataFrame, locations: DataFrame, how: str = "inner") -
     return rows.join(locations.selectExpr("id AS location_id", "country_id"), "location_id", how)
 
 
-def located_facts(tables: Tables, how: str = "inner") -> DataFrame:
-    """The facts with the columns of their station and country; by default only if both are stored.
+def located_facts(tables: Tables, facts: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Facts with the columns of their station and country; by default only if both are stored.
 
-    No join carries a broadcast hint: Spark broadcasts a dimension while its size allows, and
-    otherwise shuffles and splits the partitions of busy stations.
+    ``facts`` may be a selection or a summary per station that stands in for the stored ones. No
+    join carries a broadcast hint: Spark broadcasts a dimension while its size allows, and otherwise
+    shuffles and splits the partitions of busy stations.
     """
+    facts = tables.aqi if facts is None else facts
     stations = tables.locations.selectExpr("id AS location_id", "country_id", "locality")
     countries = tables.countries.withColumnsRenamed({"id": "country_id", "country_name": "country"})
-    return tables.aqi.join(stations, "location_id", how).join(countries, "country_id", how)
+    return facts.join(stations, "location_id", how).join(countries, "country_id", how)
 
 
-def described_facts(tables: Tables, how: str = "inner") -> DataFrame:
-    """The located facts with the columns of their pollutant as well."""
+def named_facts(tables: Tables, how: str = "inner") -> DataFrame:
+    """The facts with the columns of their pollutant, whose name is ``pollutant``."""
     pollutants = tables.pollutants.withColumnsRenamed({"id": "pollutant_id", "name": "pollutant"})
-    return located_facts(tables, how).join(pollutants, "pollutant_id", how)
+    return tables.aqi.join(pollutants, "pollutant_id", how)
+
+
+def described_facts(tables: Tables, how: str = "inner") -> DataFrame:
+    """The facts with the columns of their station, country and pollutant."""
+    return named_facts(replace(tables, aqi=located_facts(tables, how=how)), how)
+
+
+def station_subtotals(tables: Tables, facts: DataFrame) -> DataFrame:
+    """The facts' values added up per station before they are located, so that fewer rows travel."""
+    return located_facts(tables, facts.groupBy("location_id").agg(*subtotals("value")))
 
 
 def described_sensors(tables: Tables) -> DataFrame:
@@ -94,16 +107,20 @@ def latest_country_readings(tables: Tables, country: str) -> DataFrame:
 
 def locality_trailing_mean(tables: Tables, country: str) -> DataFrame:
     """Mean and count per locality and pollutant over the month up to the store's latest time."""
-    latest = high_water_mark(tables.aqi)
+    per_station = (
+        named_facts(tables)
+        .where(F.col("datetime") >= month_before(high_water_mark(tables.aqi)))
+        .groupBy("location_id", "pollutant")
+        .agg(F.max("datetime").alias("datetime"), *subtotals("value"))
+    )
     return (
-        described_facts(tables)
+        located_facts(tables, per_station)
         .where(F.col("country") == country)
-        .where(F.col("datetime") >= month_before(latest))
         .groupBy("locality", "pollutant")
         .agg(
             F.max("datetime").alias("datetime"),
-            rounded_mean("value", 3).alias("average_value"),
-            F.count("*").alias("data_points"),
+            rounded_mean_of_subtotals(3).alias("average_value"),
+            F.sum("n_values").alias("data_points"),
         )
         .select("datetime", "locality", "pollutant", "average_value", "data_points")
     )
@@ -111,14 +128,10 @@ def locality_trailing_mean(tables: Tables, country: str) -> DataFrame:
 
 def measurements_per_country(tables: Tables) -> DataFrame:
     """The number of facts of each country that has any, in order of name."""
-    names = tables.countries.selectExpr("id AS country_id", "country_name AS country")
-    per_station = tables.aqi.groupBy("location_id").count()
     counts = (
-        with_country_id(per_station, tables.locations)
-        .groupBy("country_id")
+        located_facts(tables, tables.aqi.groupBy("location_id").count())
+        .groupBy("country_id", "country")
         .agg(F.sum("count").alias("n_measurements"))
-        .join(names, "country_id")
-        .select("country_id", "country", "n_measurements")
     )
     return ranked(counts, ["country", "country_id"])
 
@@ -134,10 +147,11 @@ def pm25_first_rows(tables: Tables, limit: int = 50) -> DataFrame:
 def pm25_country_ranking(tables: Tables) -> DataFrame:
     """Countries with a positive all-time mean of PM2.5, the most polluted first."""
     means = (
-        located_facts(tables)
-        .where(F.col("pollutant_id") == PM25_ID)
+        station_subtotals(tables, tables.aqi.where(F.col("pollutant_id") == PM25_ID))
         .groupBy("country_id", "country")
-        .agg(rounded_mean("value").alias("avg_pm25"), F.count("*").alias("n_measurements"))
+        .agg(
+            rounded_mean_of_subtotals().alias("avg_pm25"), F.sum("n_values").alias("n_measurements")
+        )
         .where("avg_pm25 > 0")
     )
     return ranked(means, [F.desc("avg_pm25"), "country_id"])

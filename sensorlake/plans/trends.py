@@ -23,10 +23,15 @@ def monthly_trend(facts: DataFrame, locations: DataFrame) -> DataFrame:
     month_number = F.year("month_start") * 12 + F.month("month_start")
     months = Window.partitionBy("country_id", "pollutant_id").orderBy(month_number)
     month_start = F.trunc(F.to_date("datetime"), "month").alias("month_start")
+    per_series = (
+        facts.where("value >= 0")
+        .groupBy(*SERIES_KEY, month_start)
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    )
     return (
-        with_country_id(facts.where("value >= 0"), locations)
-        .groupBy("country_id", "pollutant_id", month_start)
-        .agg(F.count("*").alias("n_facts"), F.avg("value").alias("avg_value"))
+        with_country_id(per_series, locations)
+        .groupBy("country_id", "pollutant_id", "month_start")
+        .agg(F.sum("n").alias("n_facts"), (F.sum("total") / F.sum("n")).alias("avg_value"))
         .withColumns(
             {
                 "month_before": F.max("avg_value").over(months.rangeBetween(-1, -1)),

@@ -11,7 +11,7 @@ from sensorlake.sources.snapshot import Snapshot
 def read_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked station ids in the one-row CSV lists, however long those are."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.audit_station_lists(*snapshot.land("station_lists"), snapshot.output())
+    return audits.audit_station_lists(snapshot.land_numbered_lists(), snapshot.output())
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

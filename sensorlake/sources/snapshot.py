@@ -91,6 +91,12 @@ class Snapshot:
         landings = (partial(self._land, name, self._spread(name)) for name in names)
         return together(self.spark, *landings)
 
+    def land_numbered_lists(self) -> str:
+        """Land the station lists each in a folder that tells its ``list_id``."""
+        folder = f"{self.scratch}/landed/numbered_lists"
+        self._lists_by_core().write.partitionBy("list_id").text(folder)
+        return folder
+
     def deliveries(self, name: str, order: str, count: int = 3) -> Iterator[str]:
         """Land an input in ``count`` parts by ascending ``order``; yield its folder after each."""
         rows = self.read(name)
@@ -113,11 +119,14 @@ class Snapshot:
         rows, has_few_splits = self.read(name), size < cores * BYTES_PER_SPLIT
         return rows.repartition(tasks, rows.columns[0]) if has_few_splits and tasks > 1 else rows
 
+    def _lists_by_core(self) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.read("station_lists").repartition(cores, "list_id")
+
     def _land(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.scratch}/landed/{name}"
         if name == "station_lists":
-            tasks = self.spark.sparkContext.defaultParallelism
-            rows.repartition(tasks, "list_id").write.partitionBy("list_id").text(folder)
+            self._lists_by_core().select("line").write.option("maxRecordsPerFile", 1).text(folder)
         elif "body" in rows.columns:
             writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             writer.json(folder, mode="append")

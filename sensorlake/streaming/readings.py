@@ -88,9 +88,12 @@ def keep_sensor_spells(
     spells = output.table(name, SPELLS_SCHEMA, "date(ended_at)")
     seen = output.table("seen_readings", "sensor_id bigint, ts timestamp_ntz", "date(ts)")
 
-    def extend_spells(fresh: DataFrame, first_date: str, number: int) -> None:
-        reach = date.fromisoformat(first_date) - timedelta(days=longest_pause.days + 1)
-        within_reach = [day for day in spells.written_partitions if day >= reach.isoformat()]
+    def extend_spells(fresh: DataFrame, first_date: date, number: int) -> None:
+        within_reach = [
+            day
+            for day in spells.written_partitions
+            if first_date - date.fromisoformat(day) <= longest_pause + timedelta(days=1)
+        ]
         pieces = spells.read(within_reach).unionByName(_short_spells(fresh, longest_pause))
         merged = merge_spells(pieces, ["sensor_id"], interval(longest_pause))
         spells.replace(within_reach, merged, {"batch": number})
@@ -99,7 +102,7 @@ def keep_sensor_spells(
         if dates := seen.count_by_partition(times):
             with cached(times.distinct().join(seen.read(dates), key, "anti")) as fresh:
                 if spells.notes.get("batch") != number:
-                    extend_spells(fresh, min(dates), number)
+                    extend_spells(fresh, date.fromisoformat(min(dates)), number)
                 seen.append(fresh)
 
     times = inbox.read(output.spark, READINGS_SCHEMA).select(*key).dropna()

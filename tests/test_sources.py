@@ -177,6 +177,15 @@ def test_a_database_copy_equals_its_source_also_after_a_rerun(spark):
             assert rows_of(copy) == rows_of(source.by_name()[name])
 
 
+def test_keys_are_indexed(spark):
+    with database.embedded_database(spark) as embedded:
+        database.write_tables(tables(spark), replace(embedded, indexed=True))
+        names = "(SELECT conglomeratename AS name FROM sys.sysconglomerates) AS indexes"
+        indexes = spark.read.jdbc(embedded.url, names).where("name LIKE 'AQI_BY%'")
+        columns = ["DATETIME", "ID", "LOCATION_ID", "POLLUTANT_ID"]
+        assert rows_of(indexes) == [(f"AQI_BY_{column}",) for column in columns]
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, monkeypatch):
     write, retried = DataFrameWriter.jdbc, []
 
