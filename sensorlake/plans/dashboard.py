@@ -165,7 +165,7 @@ def pm25_vs_gdp(tables: Tables) -> DataFrame:
     """Each country name's positive mean of PM2.5, with the GDP and region of its lowest id."""
     per_name = (
         plausible_pm25(tables)
-        .groupBy("country", "pollutant")
+        .groupBy("country", F.lit(PM25_NAME).alias("pollutant"))
         .agg(rounded_mean_of_subtotals().alias("avg_pm25"), F.min("country_id").alias("id"))
     )
     return (
