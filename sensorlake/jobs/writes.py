@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from sensorlake.model import FACT_COLUMNS, FACT_KEY, FACTS, STORED_TABLES, WRITE_ORDER
 from sensorlake.operators.constraints import accepted, cast_to_schema, check_rows, rejected
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
-from sensorlake.operators.merge import last_per_key, matching, upsert
+from sensorlake.operators.merge import absent, last_per_key, upsert
 from sensorlake.plans.loading import check_facts, merge_facts
 from sensorlake.session import cached, together
 from sensorlake.sources.parquet import Notes, ParquetTable
@@ -42,9 +42,8 @@ def insert_absent_facts(store: Store, batch: DataFrame) -> None:
     table = store.table(FACTS.name)
     with cached(_as_stored(batch, streamed=False)) as rows:
         touched, ids, id_notes = _prepare(table, rows)
-        present = matching(table.read(touched), rows, FACT_KEY, sum(touched.values()))
-        absent = rows.join(present, FACT_KEY, "anti")
-        table.append(with_ids(absent, FACT_KEY, ids), id_notes)
+        new = absent(rows, table.read(touched), FACT_KEY, sum(touched.values()))
+        table.append(with_ids(new, FACT_KEY, ids), id_notes)
 
 
 def upsert_dimension(

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.where("a != b"))
     while not edges.isEmpty():
         merges.append(_merge_neighbours(edges, seed=len(merges)))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        edges = checkpoint(_relabel(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
@@ -34,7 +34,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(favourite.alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
         edges.join(merge.toDF("a", "_a"), "a")
         .join(merge.toDF("b", "_b"), "b")

@@ -13,7 +13,7 @@ from sensorlake.functions.times import days, long_date, moment
 from sensorlake.model import PM25_NAME, Tables
 from sensorlake.operators.ranking import ranked
 from sensorlake.operators.trailing import trailing_extremes
-from sensorlake.plans.reports import (
+from sensorlake.plans.stored import (
     described_facts,
     high_water_mark,
     located_facts,

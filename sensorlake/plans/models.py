@@ -15,7 +15,7 @@ from sensorlake.operators.regression import fit_linear, predict_linear
 from sensorlake.operators.skew import ROWS_PER_TASK
 from sensorlake.operators.trailing import trailing_mean
 from sensorlake.plans.dashboard import PM25_PLAUSIBLE_BELOW, plausible_pm25
-from sensorlake.plans.reports import with_country_id
+from sensorlake.plans.stored import with_country_id
 from sensorlake.plans.trends import hourly_means
 from sensorlake.session import checkpoint
 

@@ -8,8 +8,8 @@ from sensorlake.model import FACT_KEY, PM10_ID, PM25_ID, SERIES_KEY, STATION_DAY
 from sensorlake.operators.medians import with_median_deviation
 from sensorlake.operators.runs import equal_runs
 from sensorlake.operators.skew import with_time_slices
-from sensorlake.plans.reports import high_water_mark
 from sensorlake.plans.rollup import settled_readings
+from sensorlake.plans.stored import high_water_mark
 
 
 def reporting_dates(facts: DataFrame) -> DataFrame:

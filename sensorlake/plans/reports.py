@@ -1,79 +1,22 @@
-"""Everyday questions to the five stored tables, and the joins that most analyses start from."""
+"""Everyday questions to the five stored tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import rounded_mean_of_subtotals, subtotals
 from sensorlake.functions.times import month_before
 from sensorlake.model import FACT_KEY, MEASURES, PM25_ID, Tables
 from sensorlake.operators.ranking import ranked
-
-
-def with_country_id(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``country_id`` of each row's station."""
-    return rows.join(locations.selectExpr("id AS location_id", "country_id"), "location_id", how)
-
-
-def located_facts(tables: Tables, facts: DataFrame | None = None, how: str = "inner") -> DataFrame:
-    """Facts with the columns of their station and country; by default only if both are stored.
-
-    ``facts`` may be a selection or a summary per station that stands in for the stored ones. No
-    join carries a broadcast hint: Spark broadcasts a dimension while its size allows, and otherwise
-    shuffles and splits the partitions of busy stations.
-    """
-    facts = tables.aqi if facts is None else facts
-    stations = tables.locations.selectExpr("id AS location_id", "country_id", "locality")
-    countries = tables.countries.withColumnsRenamed({"id": "country_id", "country_name": "country"})
-    return facts.join(stations, "location_id", how).join(countries, "country_id", how)
-
-
-def named_facts(tables: Tables, how: str = "inner") -> DataFrame:
-    """The facts with the columns of their pollutant, whose name is ``pollutant``."""
-    pollutants = tables.pollutants.withColumnsRenamed({"id": "pollutant_id", "name": "pollutant"})
-    return tables.aqi.join(pollutants, "pollutant_id", how)
-
-
-def described_facts(tables: Tables, how: str = "inner") -> DataFrame:
-    """The facts with the columns of their station, country and pollutant."""
-    return named_facts(replace(tables, aqi=located_facts(tables, how=how)), how)
-
-
-def station_subtotals(tables: Tables, facts: DataFrame) -> DataFrame:
-    """The facts' values added up per station before they are located, so that fewer rows travel."""
-    return located_facts(tables, facts.groupBy("location_id").agg(*subtotals("value")))
-
-
-def described_sensors(tables: Tables) -> DataFrame:
-    """Every sensor with its station's, country's and pollutant's columns, null if unstored."""
-    stations = tables.locations.selectExpr("id AS location_id", "country_id", "locality")
-    return (
-        tables.sensors.withColumnRenamed("id", "sensor_id")
-        .join(stations, "location_id", "left")
-        .join(tables.countries.withColumnRenamed("id", "country_id"), "country_id", "left")
-        .join(tables.pollutants.withColumnRenamed("id", "pollutant_id"), "pollutant_id", "left")
-        .selectExpr(
-            "sensor_id",
-            "location_id",
-            "locality",
-            "country_id",
-            "country_name",
-            "gdp_per_capita",
-            "region",
-            "pollutant_id",
-            "name AS pollutant",
-            "units",
-            "display_name",
-        )
-    )
-
-
-def high_water_mark(rows: DataFrame) -> Column:
-    """The latest ``datetime`` of the rows, as a scalar subquery."""
-    return rows.agg(F.max("datetime")).scalar()
+from sensorlake.plans.stored import (
+    described_facts,
+    high_water_mark,
+    located_facts,
+    named_facts,
+    station_subtotals,
+)
 
 
 def run_sql(

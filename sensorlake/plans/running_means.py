@@ -9,7 +9,7 @@ from sensorlake.functions.exact import LARGEST_EXACT, exact_parts, rounded_quoti
 from sensorlake.model import FACT_KEY, Tables
 from sensorlake.operators.merge import matching
 from sensorlake.plans.dashboard import MEAN_KEY
-from sensorlake.plans.reports import described_facts
+from sensorlake.plans.stored import described_facts
 
 _SUMS = ["n_facts", "wholes", "fractions", "n_huge", "huge_total"]
 

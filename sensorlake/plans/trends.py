@@ -7,7 +7,7 @@ from sensorlake.functions.exact import finite
 from sensorlake.functions.pollution import PM25_BANDS, pm25_severity
 from sensorlake.model import PM25_ID, SERIES_KEY
 from sensorlake.operators.trailing import trailing_mean
-from sensorlake.plans.reports import with_country_id
+from sensorlake.plans.stored import with_country_id
 
 EPISODE_FROM = PM25_BANDS["Unhealthy for Sensitive Groups"]
 

@@ -15,7 +15,7 @@ from sensorlake.jobs.dashboard import published_series
 from sensorlake.jobs.refresh import run_refresh
 from sensorlake.model import FACT_COLUMNS, FACT_KEY
 from sensorlake.plans import loading, rollup
-from sensorlake.plans.reports import described_sensors
+from sensorlake.plans.stored import described_sensors
 from sensorlake.queries.defaults import MAIN_POLLUTANTS, RUN, TODAY
 from sensorlake.sources.responses import LOCATION_FEED, MEASUREMENT_FEED
 from sensorlake.sources.snapshot import Snapshot

@@ -13,7 +13,7 @@ from sensorlake.jobs.writes import check_against_store, upsert_facts
 from sensorlake.model import FACT_BATCH_SCHEMA, FACT_KEY, FACTS, WRITE_ORDER, Tables
 from sensorlake.operators.constraints import accepted, rejected
 from sensorlake.operators.joins import join_lookup
-from sensorlake.operators.merge import first_per_key, last_per_key
+from sensorlake.operators.merge import absent, first_per_key, last_per_key
 from sensorlake.plans import running_means
 from sensorlake.plans.ingest import flatten_measurements
 from sensorlake.plans.loading import check_facts, with_finite_measures
@@ -99,8 +99,9 @@ def pass_on_first_facts(inbox: Inbox, output: TableFolder, period: str = "day")
 
     def apply_batch(rows: DataFrame, _: int) -> None:
         keyed = rows.dropna(subset=FACT_KEY)
-        seen = table.read(table.count_by_partition(keyed))
-        fresh = first_per_key(keyed, FACT_KEY, ["seq"]).join(seen, FACT_KEY, "anti")
+        touched = table.count_by_partition(keyed)
+        firsts = first_per_key(keyed, FACT_KEY, ["seq"])
+        fresh = absent(firsts, table.read(touched), FACT_KEY, sum(touched.values()))
         table.append(with_finite_measures(fresh))
 
     inbox.follow(inbox.read(output.spark, FACT_BATCH_SCHEMA), output, name, apply_batch)

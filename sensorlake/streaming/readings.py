@@ -29,7 +29,7 @@ def keep_daily_summaries(
 ) -> DataFrame:
     """Keep ``daily_summaries`` of the readings received within ``lateness`` of their day's end.
 
-    Lateness is judged row by row, on the station's own clock. A watermark is shared by the whole
+    Lateness is decided row by row, on the station's own clock. A watermark is shared by the whole
     stream, so one station whose clock runs ahead would make it drop everyone else's readings. Each
     batch is summarised and combined with the written summaries of the days it touches.
     """

@@ -1,10 +1,11 @@
 """One Spark session for all tests, and the snapshots that several of them read."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from sensorlake.cli import main
 from sensorlake.session import CHECKPOINT_SETTING, session_builder
 from tests.awkward import awkward_tables
 from tests.builders import write_snapshot
@@ -45,3 +46,15 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def run(spark: SparkSession, capsys: pytest.CaptureFixture) -> Callable[..., str]:
+    """Runs a command line, with its options given as keywords, and returns what it printed."""
+
+    def run_command(command: str, **options: object) -> str:
+        flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+        main([*command.split(), *flags])
+        return capsys.readouterr().out
+
+    return run_command

@@ -14,25 +14,16 @@ UNSTATED = sorted(set(QUERIES) - set(STATED))
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_on_the_sample_network(spark, name):
-    folder = data_dir("sf0.01")
+def test_result_equals_its_statement(spark, awkward_dir, empty_dir, name, tables):
+    folder = {"sample": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[tables]
     result = QUERIES[name](spark, folder)
     plan = physical_plan(result)
     assert not [node for node in UNSCALABLE_NODES if node in plan]
     assert_matches_sql(result, sql.statement(name), folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql.statement(name), awkward_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_result_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql.statement(name), empty_dir)
-
-
 @pytest.mark.parametrize("name", UNSTATED)
 def test_queries_without_a_statement_run_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == (name == "load_summary")

@@ -1,4 +1,4 @@
-"""Discovery, the end-to-end refresh and the command line."""
+"""Discovery, and the whole day's work from landed responses to the dashboard."""
 
 import json
 from datetime import date
@@ -6,20 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from sensorlake.cli import main
 from sensorlake.jobs.discovery import run_discovery, station_list_path
 from sensorlake.jobs.refresh import run_refresh
 from sensorlake.queries import sql
 from sensorlake.queries.loads import end_to_end_refresh, load_summary
 from sensorlake.sources.snapshot import Snapshot
 from sensorlake.sources.station_lists import read_entries
-from sensorlake.sources.store import Store, TableFolder
+from sensorlake.sources.store import Store
 from tests.builders import (
     FETCHED_AT,
-    fact,
-    land,
     measurement_response,
-    reading,
     sensor,
     station_response,
     summary,
@@ -91,41 +87,18 @@ def test_the_load_summary_agrees_with_the_per_station_counts(spark, awkward_dir)
     assert stations == duckdb_over(awkward_dir).sql(counts).fetchall()
 
 
-def test_a_day_on_the_command_line(spark, snapshot, tmp_path, capsys):
+def test_a_day_on_the_command_line(spark, snapshot, tmp_path, run):
     countries, locations, measurements = snapshot.land(*FEEDS)
-    store, output = str(tmp_path / "store"), str(tmp_path / "output")
-
-    def run(command, **options):
-        main(
-            [
-                *command.split(),
-                *(f"--{name.replace('_', '-')}={value}" for name, value in options.items()),
-            ]
-        )
-        return capsys.readouterr().out
-
-    run("init --copy", snapshot=snapshot.path, store=store)
+    store, output = tmp_path / "store", tmp_path / "output"
     capitals = f"{snapshot.path}/capitals.parquet"
-    assert "Cland" in run(
-        "discover", countries=countries, locations=locations, capitals=capitals, output=output
-    )
     landed = {"locations": locations, "measurements": measurements, "today": "2025-04-07"}
-    run("load", station_lists=f"{output}/station_list", store=store, **landed)
-    run(
-        "upsert",
-        rows=land(tmp_path / "batch", "aqi_batch", [fact(1, "2025-04-06", 40.0, 1)]),
-        store=store,
+
+    found = run(
+        "discover", countries=countries, locations=locations, capitals=capitals, output=output
     )
+    assert "Cland" in found
+    run("load", station_lists=output / "station_list", store=store, **landed)
+    assert Store(spark, str(store)).facts().count() == 11
+    assert "daily-load-start-to-2025-04-07" in run("log", store=store, log="load_runs")
     assert "Monday, April 07, 2025" in run("dashboard", store=store, output=output)
-    assert "Unhealthy for Sensitive Groups" in run("explore", output=output, select="Aland")
-
-    statement = "SELECT count(*) * 1000 FROM aqi WHERE value > :floor"
-    assert "2000" in run("sql", store=store, statement=statement, parameters='{"floor": 39}')
-    assert not json.loads(run("folders", table=f"{store}/aqi"))["superseded"]
-    run("upsert", rows=tmp_path / "batch", store=store)
-    assert json.loads(run("folders", table=f"{store}/aqi"))["superseded"]
-    assert Store(spark, store).facts().count() == 12
-
-    inbox = land(tmp_path / "inbox", "readings", [reading(1, "2025-04-07", 13.0)])
-    run("stream", inbox=inbox, keep="station_status", output=output)
-    assert rows_of(TableFolder(spark, output).read("station_status"), "severity") == [("Moderate",)]
+    assert "Good" in run("explore", output=output, select="Aland")
