@@ -57,13 +57,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], place: str = "") -> None:
     """The same rows in any order, allowing floats to differ by rounding error."""
     actual, expected = in_order(actual), in_order(expected)
     for found, wanted in zip(actual, expected):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} is not {wanted}"
+        assert found == wanted or all(map(_close, found, wanted)), f"{place} {found} != {wanted}"
         assert len(found) == len(wanted)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{place} {len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
@@ -72,7 +72,7 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     types = (str(kind).lower() for kind in expected.types)
     columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
     assert frame.dtypes == columns, f"{frame.dtypes} is not {columns}"
-    assert_same_rows(rows_of(frame), expected.fetchall())
+    assert_same_rows(rows_of(frame), expected.fetchall(), folder)
 
 
 @contextmanager

@@ -1,9 +1,12 @@
 """Every ready-made query against the SQL statement of its result."""
 
+from functools import partial
+
 import pytest
 
 from sensorlake.queries import sql
 from sensorlake.queries.catalogue import all_queries
+from sensorlake.session import together
 from tests.support import assert_matches_sql, data_dir, physical_plan
 
 QUERIES = all_queries()
@@ -14,14 +17,18 @@ UNSTATED = sorted(set(QUERIES) - set(STATED))
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_statement(spark, awkward_dir, empty_dir, name, tables):
-    folder = {"sample": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[tables]
-    result = QUERIES[name](spark, folder)
-    plan = physical_plan(result)
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
-    assert_matches_sql(result, sql.statement(name), folder)
+def test_result_on_sample_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+    def check(folder):
+        # Temporary views belong to a session, so runs side by side need one each.
+        session = spark.newSession() if name == "sql_over_tables" else spark
+        result = QUERIES[name](session, folder)
+        plan = physical_plan(result)
+        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        assert_matches_sql(result, sql.statement(name), folder)
+
+    folders = data_dir("sf0.01"), awkward_dir, empty_dir
+    together(spark, *(partial(check, folder) for folder in folders))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
