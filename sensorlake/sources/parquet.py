@@ -129,7 +129,7 @@ class ParquetTable:
         """Start the table from existing Parquet data, which is read in place and never changed."""
         if self.exists:
             raise FileExistsError(f"{self.path} already holds a table")
-        self._commit({}, adopted=source)
+        self._commit({}, adopted=files.absolute(self.spark, source))
 
     def overwrite(self, rows: DataFrame, notes: Notes = None) -> None:
         """Make ``rows`` the whole table."""
@@ -204,7 +204,8 @@ class ParquetTable:
             in_force = f"{adopted_rows} AND NOT {self._is_in(contents.replaced_in_adopted)}"
             parts.append(reader.parquet(contents.adopted).where(in_force))
         if not parts:
-            return reader.parquet().limit(0)
+            # The limit tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], contents.schema).limit(0)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def _write(self, rows: DataFrame, arranged: bool) -> dict[str, str]:
