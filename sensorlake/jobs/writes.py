@@ -10,7 +10,7 @@ from sensorlake.operators.constraints import accepted, cast_to_schema, check_row
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
 from sensorlake.operators.merge import absent, last_per_key, upsert
 from sensorlake.plans.loading import check_facts, merge_facts
-from sensorlake.session import cached, together
+from sensorlake.session import checkpoint, together
 from sensorlake.sources.parquet import Notes, ParquetTable
 from sensorlake.sources.store import Store
 
@@ -30,20 +30,20 @@ def upsert_facts(
     response wrote, so responses may arrive in any order.
     """
     table = store.table(FACTS.name)
-    with cached(_as_stored(batch, streamed)) as rows:
-        touched, ids, id_notes = _prepare(table, rows)
-        merged = merge_facts(table.read(touched), with_ids(rows, FACT_KEY, ids))
-        table.replace(touched, merged, {**id_notes, **(notes or {})}, arranged=True)
+    rows = checkpoint(_as_stored(batch, streamed))
+    touched, ids, id_notes = _prepare(table, rows)
+    merged = merge_facts(table.read(touched), with_ids(rows, FACT_KEY, ids))
+    table.replace(touched, merged, {**id_notes, **(notes or {})}, arranged=True)
     return sum(touched.values())
 
 
 def insert_absent_facts(store: Store, batch: DataFrame) -> None:
     """Append those of the facts, unique by key, that the store lacks."""
     table = store.table(FACTS.name)
-    with cached(_as_stored(batch, streamed=False)) as rows:
-        touched, ids, id_notes = _prepare(table, rows)
-        new = absent(rows, table.read(touched), FACT_KEY, sum(touched.values()))
-        table.append(with_ids(new, FACT_KEY, ids), id_notes)
+    rows = checkpoint(_as_stored(batch, streamed=False))
+    touched, ids, id_notes = _prepare(table, rows)
+    new = absent(rows, table.read(touched), FACT_KEY, sum(touched.values()))
+    table.append(with_ids(new, FACT_KEY, ids), id_notes)
 
 
 def upsert_dimension(

@@ -25,7 +25,8 @@ def fit_levels(
     The rows are shuffled by source once; after that only the levels travel, as long as they are
     few enough to broadcast. Sources with too many rows for a task stay spread out instead.
     """
-    cell = list(cell)
+    cell, rows = list(cell), checkpoint(rows)
+    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     ordinary, heavy = split_heavy(rows, [source], rows_per_task)
     heavy = None if heavy is None else checkpoint(heavy)
     offset = F.expr("avg(value - level)")
@@ -34,7 +35,7 @@ def fit_levels(
         summaries = ("count(*) AS n_rows", "avg(value) AS mean", "avg(value - offset) AS level")
         return checkpoint(with_offsets.groupBy(cell).agg(*map(F.expr, summaries)))
 
-    with cached(ordinary.repartition(source).sortWithinPartitions(source)) as by_source:
+    with cached(ordinary.repartition(tasks, source).sortWithinPartitions(source)) as by_source:
         everything = by_source if heavy is None else by_source.unionByName(heavy)
         levels = levels_from(everything.withColumn("offset", F.lit(0.0)))
         level_count = levels.count()

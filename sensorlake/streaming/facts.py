@@ -17,7 +17,7 @@ from sensorlake.operators.merge import absent, first_per_key, last_per_key
 from sensorlake.plans import running_means
 from sensorlake.plans.ingest import flatten_measurements
 from sensorlake.plans.loading import check_facts, with_finite_measures
-from sensorlake.session import cached, together
+from sensorlake.session import cached, checkpoint, together
 from sensorlake.sources.parquet import ParquetTable
 from sensorlake.sources.responses import (
     JSON_OPTIONS,
@@ -77,13 +77,13 @@ def keep_country_means(
     def apply_batch(rows: DataFrame, number: int) -> None:
         checked = check_facts(rows, stored.locations, stored.pollutants)
         winners = last_per_key(accepted(checked), FACT_KEY, ["seq"])
-        with cached(running_means.entries(replace(stored, aqi=winners))) as new:
-            together(
-                output.spark,
-                lambda: _move_sums(means, ledger, new, number),
-                lambda: _enter(ledger, new, number),
-                lambda: output.quarantine(f"{name}-{number}", rejected(checked, FACTS.name)),
-            )
+        new = checkpoint(running_means.entries(replace(stored, aqi=winners)))
+        together(
+            output.spark,
+            lambda: _move_sums(means, ledger, new, number),
+            lambda: _enter(ledger, new, number),
+            lambda: output.quarantine(f"{name}-{number}", rejected(checked, FACTS.name)),
+        )
 
     inbox.follow(inbox.read(output.spark, FACT_BATCH_SCHEMA), output, name, apply_batch)
     return means.read()

@@ -12,7 +12,7 @@ from sensorlake.model import PM25_ID, READINGS_SCHEMA
 from sensorlake.operators.merge import upsert
 from sensorlake.operators.runs import merge_spells
 from sensorlake.plans.rollup import combine_summaries, daily_summaries
-from sensorlake.session import cached
+from sensorlake.session import checkpoint
 from sensorlake.sources.store import PERIODS, TableFolder
 from sensorlake.streaming.inbox import Inbox
 
@@ -42,10 +42,10 @@ def keep_daily_summaries(
     def apply_batch(readings: DataFrame, number: int) -> None:
         if table.notes.get("batch") == number:
             return
-        with cached(daily_summaries(readings)) as summaries:
-            touched = table.count_by_partition(summaries)
-            combined = combine_summaries(table.read(touched), summaries)
-            table.replace(touched, combined, {"batch": number})
+        summaries = checkpoint(daily_summaries(readings))
+        touched = table.count_by_partition(summaries)
+        combined = combine_summaries(table.read(touched), summaries)
+        table.replace(touched, combined, {"batch": number})
 
     inbox.follow(timely, output, name, apply_batch)
     return table.read()
@@ -100,10 +100,10 @@ def keep_sensor_spells(
 
     def apply_batch(times: DataFrame, number: int) -> None:
         if dates := seen.count_by_partition(times):
-            with cached(times.distinct().join(seen.read(dates), key, "anti")) as fresh:
-                if spells.notes.get("batch") != number:
-                    extend_spells(fresh, date.fromisoformat(min(dates)), number)
-                seen.append(fresh)
+            fresh = checkpoint(times.distinct().join(seen.read(dates), key, "anti"))
+            if spells.notes.get("batch") != number:
+                extend_spells(fresh, date.fromisoformat(min(dates)), number)
+            seen.append(fresh)
 
     times = inbox.read(output.spark, READINGS_SCHEMA).select(*key).dropna()
     inbox.follow(times, output, name, apply_batch)
