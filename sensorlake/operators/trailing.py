@@ -28,8 +28,8 @@ def trailing_mean(
 ) -> DataFrame:
     """Add ``trailing_count`` and ``trailing_mean`` per key over ``(time - length, time]``.
 
-    A block with too many rows for a task is swept in slices, and each slice is then told what the
-    others add to its windows.
+    Times and values are never null. A block with too many rows for a task is swept in slices, and
+    each slice is then told what the others add to its windows.
     """
     block = [*key, "_block"]
     copies = _in_both_blocks(rows, time, length_days).selectExpr(

@@ -8,11 +8,13 @@ WITH settled AS (
            sum(micro) / (count(*) * 1e6) AS value, min(value) AS min_val, max(value) AS max_val,
            stddev_samp(value) AS sd, max(seq) AS seq
     FROM (
-        SELECT *, (value::DECIMAL(30, 6) * 1000000)::HUGEINT AS micro FROM settled WHERE isfinite(value)
+        SELECT *, (value::DECIMAL(30, 6) * 1000000)::HUGEINT AS micro
+        FROM settled WHERE isfinite(value)
     ) GROUP BY ALL
 ), written AS (
     SELECT * EXCLUDE (sensor_id, seq) FROM summaries WHERE value >= 0
-    QUALIFY row_number() OVER (PARTITION BY datetime, location_id, pollutant_id ORDER BY seq DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY datetime, location_id, pollutant_id ORDER BY seq DESC) = 1
 )
 SELECT * FROM written
 UNION ALL

@@ -2,8 +2,10 @@
 -- uses: delivering_documents, upserted_countries
 WITH written AS (
     SELECT station.id AS id,
-           rtrim(rtrim(station.coordinates.latitude::DECIMAL(38, 6)::VARCHAR, '0'), '.') AS latitude,
-           rtrim(rtrim(station.coordinates.longitude::DECIMAL(38, 6)::VARCHAR, '0'), '.') AS longitude,
+           rtrim(rtrim(station.coordinates.latitude::DECIMAL(38, 6)::VARCHAR, '0'), '.')
+               AS latitude,
+           rtrim(rtrim(station.coordinates.longitude::DECIMAL(38, 6)::VARCHAR, '0'), '.')
+               AS longitude,
            station.country.id AS country_id, station.locality AS locality
     FROM delivering_documents
     WHERE station.id BETWEEN 0 AND 4294967295 AND coalesce(length(locality), 0) <= 50

@@ -5,7 +5,8 @@ FROM (
         ['id', CASE WHEN station.id IS NULL THEN 'missing'
                     WHEN station.id NOT BETWEEN 0 AND 4294967295 THEN 'out_of_range' END],
         ['country.id', CASE WHEN station.country.id IS NULL THEN 'missing'
-                            WHEN station.country.id NOT BETWEEN 0 AND 65535 THEN 'out_of_range' END],
+                            WHEN station.country.id NOT BETWEEN 0 AND 65535
+                            THEN 'out_of_range' END],
         ['coordinates.latitude', if(station.coordinates.latitude IS NULL, 'missing', NULL)],
         ['coordinates.longitude', if(station.coordinates.longitude IS NULL, 'missing', NULL)],
         ['locality', if(length(station.locality) > 50, 'too_long', NULL)],

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from sensorlake.jobs.daily_load import backfill_columns, preview_load, run_daily_load
+from sensorlake.plans.ingest import cap_days_per_sensor, flatten_results
 from sensorlake.sources.responses import LOCATION_FEED, MEASUREMENT_FEED
 from sensorlake.sources.store import Store, TableFolder
 from tests.builders import (
@@ -188,9 +189,8 @@ def test_a_missing_store_takes_all_dates_and_the_next_day_goes_on_from_there(
 
 
 def test_the_preview_counts_without_writing(spark, tmp_path):
-    store, output = new_store(spark, tmp_path, aqi=STORED_FACTS), TableFolder(
-        spark, str(tmp_path / "out")
-    )
+    store = new_store(spark, tmp_path, aqi=STORED_FACTS)
+    output = TableFolder(spark, str(tmp_path / "out"))
     stations = preview_load(
         store,
         frame(spark, "location_id bigint", [(10,), (77,)]),
@@ -204,6 +204,15 @@ def test_the_preview_counts_without_writing(spark, tmp_path):
     assert rows_of(store.facts()) == STORED_FACTS
 
 
+def test_a_cap_keeps_the_earliest_days_at_their_latest_values(spark):
+    results = flatten_results(responses(spark, MEASUREMENT_FEED, MEASUREMENTS[:3]))
+    assert rows_of(cap_days_per_sensor(results, limit=2)) == [
+        (100, at("2025-03-30"), 1, 3.0, 2),
+        (100, at("2025-03-31"), 2, 4.0, 2),
+        (101, at("2025-04-07"), 1, 10.0, 0),
+    ]
+
+
 def test_gdp_is_filled_in_from_outside(spark, tmp_path):
     store = new_store(spark, tmp_path)
     rows = [(1, "Ignored", 2.5), (2, "Bland", 3.5), (70_000, "Too far", 4.5)]

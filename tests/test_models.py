@@ -77,9 +77,8 @@ def test_station_counts_are_close(spark, folder):
     """)
     estimates = rows_of(analytics.approx_active_stations(spark, folder))
     for (*key, stations), (*found, estimate) in zip(exact.fetchall(), estimates, strict=True):
-        assert found == key and estimate >= 1 and abs(estimate - stations) <= max(
-            2, 0.05 * stations
-        )
+        assert found == key and estimate >= 1
+        assert abs(estimate - stations) <= max(2, 0.05 * stations)
 
 
 def test_station_counts_stay_close_for_a_million_stations(spark):
@@ -130,9 +129,8 @@ def test_every_case_gets_an_estimate_and_they_beat_guessing_the_mean(spark, fold
         mean = np.mean(
             [case[3] for case in cases if case[1] < PREDICTION_START and case[3] is not None]
         )
-        assert mean_error(row[3:] for row in rows) <= 0.4 * mean_error(
-            (row[3], mean) for row in rows
-        )
+        error_of_guessing = mean_error((row[3], mean) for row in rows)
+        assert mean_error(row[3:] for row in rows) <= 0.4 * error_of_guessing
 
 
 def test_estimates_ignore_the_split_and_the_pm25_they_stand_in_for(spark):

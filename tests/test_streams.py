@@ -1,5 +1,8 @@
 """Streams give their stated result when files arrive out of order and the job dies mid-batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sensorlake.plans.rollup import DAILY_COLUMNS
@@ -121,7 +124,7 @@ def test_a_clock_that_runs_ahead_costs_no_other_reading(tmp_path, output):
 
 def test_the_table_is_current_after_each_delivery_and_a_late_reading_joins_spells(tmp_path, output):
     def spells_after(*times):
-        folder = land(tmp_path / "inbox", "readings", [reading(1, time, None) for time in times])
+        folder = land(tmp_path / "inbox", "readings", [reading(1, ts, None) for ts in times])
         return rows_of(readings.keep_sensor_spells(Inbox(folder), output).drop("sensor_id"))
 
     evening, night, morning = "2025-04-01 22:00", "2025-04-02 01:00", "2025-04-02 04:00"
@@ -133,3 +136,21 @@ def test_the_table_is_current_after_each_delivery_and_a_late_reading_joins_spell
         (at(evening), at(morning), 3),
         (at(later), at(later), 1),
     ]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output):
+    folder = land(tmp_path / "inbox", "readings")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(readings.keep_station_status, Inbox(folder, every="1 second"), output)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for seq, value in enumerate([5.0, 60.0]):
+                land(tmp_path / "ready", "readings", [reading(seq, "2025-04-01", value)])
+                (tmp_path / "ready").rename(tmp_path / "inbox" / str(seq))
+                query.processAllAvailable()
+                assert rows_of(output.read("station_status"), "value") == [(value,)]
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "severity") == [("Unhealthy",)]
