@@ -2,19 +2,17 @@
 
 import re
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.skew import ROWS_PER_TASK, heavy_groups
 from sensorlake.session import checkpoint
 
 # What a value is reckoned to weigh in a broadcast; the store's longest texts have 50 characters.
 NUMBER_BYTES = 8
 TEXT_BYTES = 64
 
-MOST_SALTS = 10_000
+ROWS_PER_TASK = 50_000
 
 
 def is_known_small(rows: DataFrame) -> bool:
@@ -50,20 +48,26 @@ def salted_join(
     key: Sequence[str],
     how: str,
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals each hot key's rows out to many tasks.
+    """A shuffle join that deals each hot key's rows out to as many tasks as that key needs.
 
-    Only the lookup rows of those keys are copied, once for each task. The hot keys are few by
-    construction, so their hashes can be collected and written into the plan.
+    Only the lookup rows of those keys are copied, once for each task. A caller that has already
+    counted the rows per key passes the keys and their ``count`` as ``sizes``.
     """
-    key_hash = f"xxhash64({', '.join(key)})"
-    sizes = dict(heavy_groups(rows, key, rows_per_task).selectExpr(key_hash, "count").collect())
-    if not sizes:
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    tasks = F.ceil(F.col("count") / rows_per_task).alias("_tasks")
+    hot = checkpoint(sizes.where(F.col("count") > rows_per_task).select(*key, tasks))
+    if not (hot_keys := hot.count()):
         return rows.join(lookup, list(key), how)
-    most_tasks = min(ceil(max(sizes.values()) / rows_per_task), MOST_SALTS)
-    tasks = F.expr(f"IF({key_hash} IN ({', '.join(map(str, sizes))}), {most_tasks}, 1)")
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), tasks))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(broadcast_if_small(hot, hot_keys), list(key), "left")
+        return counted.withColumn("_salt", salt).drop("_tasks")
+
+    tasks = F.coalesce("_tasks", F.lit(1))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), tasks))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 

@@ -6,29 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from sensorlake.operators.joins import ROWS_PER_TASK, broadcast_if_small
 from sensorlake.session import checkpoint
 
-ROWS_PER_TASK = 50_000
 
-# A group that isn't among this many largest holds less than 0.01% of all rows.
-MOST_HEAVY_GROUPS = 10_000
-
-
-def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The largest groups above ``rows_per_task``, with their ``count``: few enough to broadcast."""
-    sizes = rows.groupBy(*key).count().where(F.col("count") > rows_per_task)
-    return sizes.orderBy(F.desc("count"), *key).limit(MOST_HEAVY_GROUPS)
+def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """Every group above ``rows_per_task`` with its ``count``, ready to join; None if there is none."""
+    heavy = checkpoint(rows.groupBy(*key).count().where(F.col("count") > rows_per_task))
+    groups = heavy.count()
+    return broadcast_if_small(heavy, groups) if groups else None
 
 
 def split_heavy(
     rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of the heavy groups or None if there are none."""
-    heavy = checkpoint(heavy_groups(rows, key, rows_per_task))
-    if heavy.isEmpty():
+    heavy = heavy_groups(rows, key, rows_per_task)
+    if heavy is None:
         return rows, None
-    keys = F.broadcast(heavy.select(*key))
-    return rows.join(keys, list(key), "anti"), rows.join(keys, list(key), "semi")
+    return rows.join(heavy, list(key), "anti"), rows.join(heavy, list(key), "semi")
 
 
 def with_time_slices(
@@ -40,10 +36,12 @@ def with_time_slices(
     """
     dated = rows.withColumn("_day", F.to_date(time))
     busy_days = heavy_groups(dated, [*key, "_day"], rows_per_task)
+    second = elapsed_seconds(time)
+    if busy_days is None:
+        return rows.withColumn("slice", second - second % SECONDS_PER_DAY)
     width = F.coalesce(
         F.ceil(SECONDS_PER_DAY * rows_per_task / F.col("count")), F.lit(SECONDS_PER_DAY)
     )
-    second = elapsed_seconds(time)
-    return dated.join(F.broadcast(busy_days), [*key, "_day"], "left").select(
+    return dated.join(busy_days, [*key, "_day"], "left").select(
         *rows.columns, (second - second % SECONDS_PER_DAY % width).alias("slice")
     )
