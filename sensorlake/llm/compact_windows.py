@@ -48,7 +48,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, depth: int) -> Intervals:
 
 
 def overlaps(intervals: Intervals, disjoint: Intervals) -> tuple[np.ndarray, Intervals]:
-    """The parts of ``intervals`` inside ordered ``disjoint`` ones, and which interval each is from."""
+    """The parts of ``intervals`` inside ordered ``disjoint`` ones, and each part's interval."""
     first = np.searchsorted(disjoint[1], intervals[0], "right")
     counts = np.searchsorted(disjoint[0], intervals[1]) - first
     own, other = np.repeat(np.arange(len(first)), counts), ranges(first, counts)

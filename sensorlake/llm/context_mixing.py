@@ -112,7 +112,9 @@ def learn_online(grams: np.ndarray, counts: np.ndarray, table: np.ndarray, start
         knots, shares = _knots(evidence, mixed)
 
         error = times * (_squash(mixed) - evidence.bits)
-        of_weights = [np.bincount(evidence.gates, error * logit, GATES) for logit in evidence.logits]
+        of_weights = [
+            np.bincount(evidence.gates, error * logit, GATES) for logit in evidence.logits
+        ]
         error = times * (_squash(mixed + _corrections(knots, shares, mixer)) - evidence.bits)
         of_corrections = np.bincount(
             np.concatenate([knots, knots + 1]),
@@ -120,7 +122,9 @@ def learn_online(grams: np.ndarray, counts: np.ndarray, table: np.ndarray, start
             len(mixer.corrections),
         )
         gradients = np.array(of_weights), of_corrections
-        for values, gradient, square, rate in zip(mixer, gradients, squares, (MIXER_RATE, MAP_RATE)):
+        for values, gradient, square, rate in zip(
+            mixer, gradients, squares, (MIXER_RATE, MAP_RATE)
+        ):
             square += gradient**2
             values -= rate * gradient / np.sqrt(square)
     return mixer

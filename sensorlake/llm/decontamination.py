@@ -1,4 +1,4 @@
-"""Finding benchmark text in a corpus through a positional inverted index, in DataFrame operations only.
+"""Finding benchmark text through a positional inverted index, in DataFrame operations only.
 
 The index is a stored table of postings ``(term, doc_id, position)``. A phrase is looked up by
 shifting each term's postings back by the term's offset and intersecting the lists. The rarest terms
@@ -50,7 +50,7 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of the phrases ``(phrase, terms)``: ``phrase``, ``doc_id``, ``start``, ``end``.
+    """Every occurrence ``(phrase, doc_id, start, end)`` of the phrases ``(phrase, terms)``.
 
     With a ``slop`` of 0 the terms are consecutive. Otherwise each may lie so many positions from
     where the phrase's rarest term puts it, and one word may serve equal terms. ``end`` is excluded.
@@ -109,7 +109,9 @@ def _words(text: str) -> Column:
 def _term(word: Column) -> Column:
     """``lower`` is much faster than ``translate``, but would change letters beyond ASCII too."""
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+    return F.when(is_ascii, F.lower(word)).otherwise(
+        F.translate(word, ascii_uppercase, ascii_lowercase)
+    )
 
 
 def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _shifted(index: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
-    """The postings of one term per phrase, moved back to the ``origin`` where the phrase would begin."""
+    """The postings of one term per phrase, moved back to the phrase's ``origin``."""
     postings = join_counted(index, terms.select("term", "phrase", "offset"), ["term"])
     origin = F.col("position") - F.col("offset")
     origins = F.explode(F.sequence(origin - slop, origin + slop))

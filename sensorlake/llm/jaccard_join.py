@@ -40,7 +40,7 @@ class Banding(NamedTuple):
 
 
 def choose_banding(threshold: float, recall: float, most_hashes: int = 256) -> Banding:
-    """The longest bands, and so the fewest false candidates, that reach a recall at the threshold."""
+    """The longest bands, for the fewest false candidates, that reach a recall at the threshold."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
     for rows in range(most_hashes, 0, -1):
@@ -81,7 +81,9 @@ def jaccard_join(
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, ngram, threshold)
 
-    found = tiles.groupBy("low", "high").applyInArrow(verify, "original long, root long, links long")
+    found = tiles.groupBy("low", "high").applyInArrow(
+        verify, "original long, root long, links long"
+    )
     return join_counted(members, _classes(checkpoint(found)), ["original"], "left").selectExpr(
         "doc_id",
         "coalesce(class_id, original) AS class_id",
@@ -130,7 +132,9 @@ def _with_originals(signed: DataFrame) -> DataFrame:
     groups = signed.groupBy(*fingerprint).agg(
         F.min("doc_id").alias("original"), F.count("*").alias("count")
     )
-    return join_counted(signed, groups.where("count > 1"), fingerprint, "left", sized=True).selectExpr(
+    return join_counted(
+        signed, groups.where("count > 1"), fingerprint, "left", sized=True
+    ).selectExpr(
         "doc_id",
         "coalesce(original, doc_id) AS original",
         "coalesce(count, 1) AS copies",
@@ -163,7 +167,7 @@ def _in_blocks(candidates: DataFrame, block_ngrams: int) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each text to the tile ``(low, high)`` of its block and every block it shares a bucket with."""
+    """Send each text to a tile ``(low, high)`` for every block that it shares a bucket with."""
     present = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
     meetings = (
         present.join(present.toDF("bucket", "other"), "bucket")
@@ -188,7 +192,9 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     common = _intersection_sizes(ngram_hashes(word_hashes(tile["text"].combine_chunks()), ngram))
     sizes = common.diagonal()
 
-    linked = (_intersection_sizes(bands) > 0) & (common / (sizes[:, None] + sizes - common) >= threshold)
+    linked = (_intersection_sizes(bands) > 0) & (
+        common / (sizes[:, None] + sizes - common) >= threshold
+    )
     np.fill_diagonal(linked, False)
     if tile["low"][0] != tile["high"][0]:
         linked &= block[:, None] != block

@@ -94,14 +94,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 1 <<
 
     Words that make up more than one in ``common_words`` of the training words can't be more than so
     many, and their counts are broadcast. All others are looked up by a join. A null text is empty,
-    and a model that saw nothing needs eight bits a byte. Rows without an id are left out, a repeated
-    id counts once with its greatest text, and other columns are ignored.
+    and a model that saw nothing needs eight bits a byte. Rows without an id are left out, a
+    repeated id counts once with its greatest text, and other columns are ignored.
     """
     is_common = F.col("count") > model.words // common_words
     common = model.word_counts.where(is_common).toArrow().sort_by("word")
     arrays = model.table, common["word"].to_numpy(), common["count"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
-    schema = "doc_id long, bytes long, bits double, words long, known long, logs double, rare array<long>"
+    schema = (
+        "doc_id long, bytes long, bits double, "
+        "words long, known long, logs double, rare array<long>"
+    )
     score = partial(_score, shared=shared, mixer=model.mixer)
     scored = checkpoint(document_texts(docs).mapInArrow(score, schema))
 
@@ -109,7 +112,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 1 <<
     rare = (
         salted_join(uses, model.word_counts.where(~is_common), ["word"], "inner")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("rare_known"), _exact_sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("rare_known"),
+            _exact_sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+        )
     )
     tokens = F.col("words") + 1
     logs = F.col("logs") + F.col("rare_logs") + log10(model.texts + 1)
@@ -132,7 +138,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
         for is_word, split in ((True, word_hashes), (False, text_grams)):
             keys, counts = np.unique(split(chunk["text"]).values.view(np.int64), return_counts=True)
-            yield pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "count": counts})
+            yield pa.record_batch(
+                {"is_word": np.full(len(keys), is_word), "key": keys, "count": counts}
+            )
 
 
 def _bit_table(grams: DataFrame, cells: int) -> np.ndarray:
@@ -143,7 +151,9 @@ def _bit_table(grams: DataFrame, cells: int) -> np.ndarray:
             bits, _, slots = bit_cells(batch["gram"].to_numpy(), cells)
             times = np.repeat(batch["count"].to_numpy(), 8)
             used, cell = np.unique(slots.ravel(), return_inverse=True)
-            zeros, ones = (np.bincount(cell, np.tile(times * (bits == bit), CONTEXTS)) for bit in (0, 1))
+            zeros, ones = (
+                np.bincount(cell, np.tile(times * (bits == bit), CONTEXTS)) for bit in (0, 1)
+            )
             yield pa.record_batch({"cell": used, "zeros": zeros, "ones": ones})
 
     counted = grams.mapInArrow(count_bits, "cell long, zeros double, ones double")

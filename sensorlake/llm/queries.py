@@ -1,13 +1,34 @@
 """Each corpus operator with production settings, as a function of a session and a corpus folder."""
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.decontamination import contamination
 from sensorlake.llm.jaccard_join import jaccard_join
 from sensorlake.llm.language_model import score_texts, train_language_model
+from sensorlake.llm.nearest_neighbours import build_index, search
+from sensorlake.llm.quality_ranking import POOR_SCORE, Ranker, fit_to_labels, judge_quality
+from sensorlake.llm.sharding import assign_shards, rendezvous_shard
+from sensorlake.llm.source_flow import Source
+from sensorlake.llm.source_mixing import plan_mix
 from sensorlake.llm.substring_dedup import remove_repeated_passages
 from sensorlake.llm.tables import read_table
+from sensorlake.llm.url_filter import ALLOW, BLOCK, judge_urls, page_words
+from sensorlake.llm.warc import read_pages, write_archive
+from sensorlake.session import scratch_folder
+
+SHARDS = 16
+
+URL_RULES = [
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+]
 
 
 def fold(folds: int) -> Column:
@@ -15,14 +36,87 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def cycling_weights(sources: Sequence[Source]) -> dict[Source, int]:
+    """The weights 1, 2, 3, 1, 2, 3 and so on."""
+    return dict(zip(sources, cycle((1, 2, 3))))
+
+
+def quality_ranker(spark: SparkSession, folder: str) -> Ranker:
+    """A ranker fitted to the corpus's labels, with one fifth of them held out."""
+    labels = read_table(spark, folder, "labels").where(fold(5) != 0)
+    return fit_to_labels(read_table(spark, folder, "documents"), labels)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all the others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of the corpus's size takes from each document, in up to three epochs."""
+    planned = plan_mix(read_table(spark, folder, "documents"), cycling_weights)
+    return planned.select("doc_id", "size", F.inline("uses")).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and digest of every page's payload, as read back from a new web archive."""
+    archive = scratch_folder(spark)
+    index = write_archive(read_table(spark, folder, "pages"), archive)
+    return read_pages(index, archive).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and slot, and the shard that it would have if there were one more."""
+    docs = read_table(spark, folder, "documents").selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'key' AS law",
+    )
+    grown = rendezvous_shard("doc_id", SHARDS + 1)
+    return assign_shards(docs, SHARDS).withColumn("grown_shard", grown)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, and whether the cut by quantile keeps it."""
+    judged = judge_quality(read_table(spark, folder, "documents"), quality_ranker(spark, folder))
+    return judged.select(
+        "doc_id",
+        (fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= POOR_SCORE).cast("int").alias("predicted"),
+        "strength",
+        "kept",
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed; host names are split by the words of all pages."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.range(1).select(F.inline(F.array(*map(_rule, URL_RULES))))
+    judged = judge_urls(pages.select("page_id", "url"), rules, page_words(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance", "host_words")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents it is linked with."""
     return jaccard_join(read_table(spark, folder, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
-    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """How many words of each document lie in ten-word windows of which benchmark items."""
+    found = contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
@@ -54,3 +148,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def _rule(rule: tuple[str, str, str]) -> Column:
+    names = "verdict", "host", "path"
+    return F.struct(*(F.lit(part).alias(name) for part, name in zip(rule, names)))

@@ -2,9 +2,9 @@
 
 A token is a word n-gram. For each of several hash functions, a Cartesian tree groups a document's
 passages into compact windows that share a min-hash. Each window is matched with the first document
-that has its min-hash, so a passage in a million documents makes a million matches, not their square.
-An interval join keeps the passages for which enough hash functions name the same source, and these
-are verified against the source's tokens.
+that has its min-hash, so a passage in a million documents makes a million matches, not their
+square. An interval join keeps the passages for which enough hash functions name the same source,
+and these are verified against the source's tokens.
 
 The first holder of a min-hash may have only a fragment of the passage. Passages that fail although
 their min-hashes are known therefore meet again by their own fingerprints, so that no exact repeat
@@ -51,8 +51,8 @@ class Matching:
     """What counts as a repeat, and how hard to look for inexact ones.
 
     ``words`` consecutive words repeat a source if the Jaccard similarity of their ``ngram``-word
-    tokens to as many of the source's is ``threshold`` or more, and their first and last tokens occur
-    there. They are compared if ``votes`` of the ``hashes`` min-hashes lead to that source.
+    tokens to as many of the source's is ``threshold`` or more, and their first and last tokens
+    occur there. They are compared if ``votes`` of the ``hashes`` min-hashes lead to that source.
     """
 
     words: int = 50
@@ -63,7 +63,9 @@ class Matching:
 
     def __post_init__(self) -> None:
         if not (0 < self.ngram < self.words and 0 < self.votes <= self.hashes):
-            raise ValueError("a passage needs more words than a token, and no more votes than hashes")
+            raise ValueError(
+                "a passage needs more words than a token, and no more votes than hashes"
+            )
 
     @property
     def width(self) -> int:
@@ -79,11 +81,11 @@ class Matching:
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The maximal stretches of each document that repeat documents with smaller ids.
 
-    Returns ``doc_id``, ``start_word``, ``end_word`` (from 0, the end excluded) and ``source_id``, the
-    smallest id among the stretch's sources. Words are split at white space, with A to Z in lower
-    case. Repeats within one document don't count, and null, empty and short texts have no rows.
-    Rows without an id are left out, a repeated id counts once with its greatest text, and other
-    columns are ignored.
+    Returns ``doc_id``, ``start_word``, ``end_word`` (from 0, the end excluded) and ``source_id``,
+    the smallest id among the stretch's sources. Words are split at white space, with A to Z in
+    lower case. Repeats within one document don't count, and null, empty and short texts have no
+    rows. Rows without an id are left out, a repeated id counts once with its greatest text, and
+    other columns are ignored.
     """
     texts = document_texts(docs)
     candidates = checkpoint(_candidates(_matches(texts, matching), matching))
@@ -136,7 +138,9 @@ def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[
             owner = np.searchsorted(tokens.bounds, centre, "right") - 1
             origin = tokens.bounds[owner]
             is_first = np.zeros(len(centre), bool)
-            is_first[np.unique(hashes[centre] + owner.astype(np.uint64), return_index=True)[1]] = True
+            is_first[np.unique(hashes[centre] + owner.astype(np.uint64), return_index=True)[1]] = (
+                True
+            )
             yield pa.record_batch(
                 {
                     "min_hash": hashes[centre].view(np.int64),
@@ -191,8 +195,12 @@ def _join_intervals(
         keys = rows.take(row[run]).columns[:3]
         yield pa.record_batch([*keys, starts % LANE, ends % LANE], rows.schema.names)
 
-        starts, ends = covered(document + start, document + end, matching.hashes - matching.votes + 1)
-        ids, none = rows["doc_id"].take(document_rows[starts // LANE]), pa.nulls(len(starts), pa.int64())
+        starts, ends = covered(
+            document + start, document + end, matching.hashes - matching.votes + 1
+        )
+        ids, none = rows["doc_id"].take(document_rows[starts // LANE]), pa.nulls(
+            len(starts), pa.int64()
+        )
         yield pa.record_batch([ids, none, none, starts % LANE, ends % LANE], rows.schema.names)
 
 
@@ -210,14 +218,14 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _lanes(rows: pa.RecordBatch, key: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by the key, where each row's group lies on the line, and the groups' first rows."""
+    """For rows sorted by the key: where each one's group lies on the line, and the first rows."""
     values = np.stack([rows[name].to_numpy() for name in key])
     opens = np.concatenate([[True], (values[:, 1:] != values[:, :-1]).any(axis=0)])
     return (np.cumsum(opens) - 1) * LANE, np.flatnonzero(opens)
 
 
 def _verdicts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The verified runs of starts with their ``source``, and unsettled starts with a ``fingerprint``."""
+    """Verified runs of starts with their ``source``, and unsettled ones with a ``fingerprint``."""
 
     def texts_of(column: str) -> DataFrame:
         ids = candidates.select(F.col(column).alias("doc_id")).distinct()
@@ -227,7 +235,9 @@ def _verdicts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> Da
     sources = texts_of("source").mapInArrow(pad, "source long, tokens binary")
     first = F.col("start") + F.col("shift") + matching.width
     count = F.col("end") - F.col("start") + matching.width - 1 + 2 * matching.drift
-    excerpt = F.col("tokens").substr((first * TOKEN_BYTES + 1).cast("int"), (count * TOKEN_BYTES).cast("int"))
+    excerpt = F.col("tokens").substr(
+        (first * TOKEN_BYTES + 1).cast("int"), (count * TOKEN_BYTES).cast("int")
+    )
     sourced = salted_join(candidates.where("source IS NOT NULL"), sources, ["source"], "inner")
     rows = (
         sourced.select("doc_id", "source", "start", "end", excerpt.alias("excerpt"))
@@ -239,12 +249,16 @@ def _verdicts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> Da
     return text_first.mapInArrow(partial(_verify, matching=matching), schema)
 
 
-def _padded_tokens(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+def _padded_tokens(
+    batches: Iterator[pa.RecordBatch], matching: Matching
+) -> Iterator[pa.RecordBatch]:
     """Each text's tokens, with margins for the passages that overhang its ends."""
     margin = bytes(TOKEN_BYTES * (matching.width + matching.drift))
     for chunk in chunks(batches):
         tokens = _tokens(chunk["text"], matching)
-        padded = [margin + own.tobytes() + margin for own in np.split(tokens.values, tokens.bounds[1:-1])]
+        padded = [
+            margin + own.tobytes() + margin for own in np.split(tokens.values, tokens.bounds[1:-1])
+        ]
         yield pa.record_batch({"source": chunk["doc_id"], "tokens": padded})
 
 
@@ -266,7 +280,9 @@ def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -
         if run["source"] is None:
             suspect[start:end] = True
             continue
-        own, excerpt = tokens[start : end + matching.width - 1], np.frombuffer(run["excerpt"], np.uint64)
+        own, excerpt = tokens[start : end + matching.width - 1], np.frombuffer(
+            run["excerpt"], np.uint64
+        )
         similar = start + _similar_passages(own, excerpt, matching)
         repeats[similar] = True
         source[similar] = np.minimum(source[similar], run["source"])
@@ -290,11 +306,13 @@ def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -
 
 
 def _similar_passages(tokens: np.ndarray, excerpt: np.ndarray, matching: Matching) -> np.ndarray:
-    """The starts of the passages that repeat the excerpt, which reaches ``drift`` further each way."""
+    """The starts of passages that repeat the excerpt, which reaches ``drift`` further each way."""
     width, drift = matching.width, matching.drift
     if np.array_equal(tokens, excerpt[drift : drift + len(tokens)]):
         return np.arange(len(tokens) - width + 1)
-    ours, around = sliding_window_view(tokens, width), sliding_window_view(excerpt, width + 2 * drift)
+    ours, around = sliding_window_view(tokens, width), sliding_window_view(
+        excerpt, width + 2 * drift
+    )
     opens = (around[:, : 2 * drift + 1] == ours[:, :1]).any(axis=1)
     closes = (around[:, width - 1 :] == ours[:, -1:]).any(axis=1)
     anchored = np.flatnonzero(opens & closes)
@@ -337,7 +355,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remains = []
         for number, passages in enumerate(chunk["passages"].to_pylist()):
             start, end = texts.bounds[number : number + 2]
-            words = [passage[edge] for passage in passages or () for edge in ("start_word", "end_word")]
-            edges = [start, *(min(word_starts[first_words[number] + word], end) for word in words), end]
+            words = [
+                passage[edge] for passage in passages or () for edge in ("start_word", "end_word")
+            ]
+            edges = [
+                start, *(min(word_starts[first_words[number] + word], end) for word in words), end
+            ]
             remains.append(b"".join(texts.values[a:b] for a, b in zip(edges[::2], edges[1::2])))
         yield chunk.set_column(1, "text", pa.array(remains, chunk["text"].type))

@@ -82,7 +82,7 @@ def lower_case(texts: Ragged) -> Ragged:
 
 
 def split_words(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """The byte positions at which the words, that is the runs without ASCII white space, start and end."""
+    """The byte positions at which words, the runs without ASCII white space, start and end."""
     data = texts.values
     inside = np.concatenate([[False], (data != 32) & (data - np.uint8(9) > 4), [False]])
     parted = inside[1:] != inside[:-1]
@@ -98,7 +98,9 @@ def word_hashes(texts: pa.Array) -> Ragged:
     at = np.repeat(starts, pieces) + 8 * ranges(np.zeros_like(pieces), pieces)
     left = np.repeat(ends, pieces) - at
     spare_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
-    hashed = mix(mix(eight_bytes(lowered.values)[at] << spare_bits) + left.astype(np.uint64) * GOLDEN)
+    hashed = mix(
+        mix(eight_bytes(lowered.values)[at] << spare_bits) + left.astype(np.uint64) * GOLDEN
+    )
     return Ragged(Ragged(hashed, bounds_of(pieces)).sums(), np.searchsorted(starts, lowered.bounds))
 
 
