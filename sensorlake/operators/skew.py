@@ -11,7 +11,7 @@ from sensorlake.session import checkpoint
 
 
 def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
-    """Every group above ``rows_per_task`` with its ``count``, ready to join; None if there is none."""
+    """Every group above ``rows_per_task`` with its ``count``, ready to join; or None."""
     heavy = checkpoint(rows.groupBy(*key).count().where(F.col("count") > rows_per_task))
     groups = heavy.count()
     return broadcast_if_small(heavy, groups) if groups else None
