@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import broadcast_if_small
-from sensorlake.operators.skew import ROWS_PER_TASK, split_heavy
-from sensorlake.session import cached, checkpoint
+from sensorlake.operators.skew import split_heavy
+from sensorlake.session import ROWS_PER_TASK, cached, checkpoint
 
 
 def fit_levels(

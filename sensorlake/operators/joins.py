@@ -6,14 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.session import checkpoint
+from sensorlake.session import ROWS_PER_TASK, counted
 
 # What a value is reckoned to weigh in a broadcast; the store's longest texts have 50 characters.
 NUMBER_BYTES = 8
 TEXT_BYTES = 64
 
-ROWS_PER_TASK = 50_000
-
 
 def is_known_small(rows: DataFrame) -> bool:
     """Whether Spark can tell from the sizes of their files that ``rows`` may be broadcast."""
@@ -36,8 +34,8 @@ def join_lookup(
     computed and counted first. It is broadcast if it fits, and otherwise the hot keys are salted.
     """
     if not is_known_small(lookup):
-        lookup = checkpoint(lookup)
-        if not _fits(lookup, lookup.count()):
+        lookup, count = counted(lookup)
+        if not _fits(lookup, count):
             return salted_join(rows, lookup, key, how)
     return rows.join(F.broadcast(lookup), list(key), how)
 
@@ -57,8 +55,8 @@ def salted_join(
     """
     sizes = rows.groupBy(*key).count() if sizes is None else sizes
     tasks = F.ceil(F.col("count") / rows_per_task).alias("_tasks")
-    hot = checkpoint(sizes.where(F.col("count") > rows_per_task).select(*key, tasks))
-    if not (hot_keys := hot.count()):
+    hot, hot_keys = counted(sizes.where(F.col("count") > rows_per_task).select(*key, tasks))
+    if not hot_keys:
         return rows.join(lookup, list(key), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

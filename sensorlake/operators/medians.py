@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.skew import ROWS_PER_TASK, split_heavy
-from sensorlake.session import checkpoint
+from sensorlake.operators.skew import split_heavy
+from sensorlake.session import ROWS_PER_TASK, checkpoint
 
 # The sketch is off by at most 1 / accuracy in rank; the bracket allows for ten times that.
 _SKETCH_ACCURACY = 100_000

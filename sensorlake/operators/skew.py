@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from sensorlake.operators.joins import ROWS_PER_TASK, broadcast_if_small
-from sensorlake.session import checkpoint
+from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.session import ROWS_PER_TASK, counted
 
 
 def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """Every group above ``rows_per_task`` with its ``count``, ready to join; or None."""
-    heavy = checkpoint(rows.groupBy(*key).count().where(F.col("count") > rows_per_task))
-    groups = heavy.count()
+    heavy, groups = counted(rows.groupBy(*key).count().where(F.col("count") > rows_per_task))
     return broadcast_if_small(heavy, groups) if groups else None
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from sensorlake.functions.times import SECONDS_PER_DAY, days, elapsed_seconds
-from sensorlake.operators.skew import ROWS_PER_TASK, split_heavy, with_time_slices
+from sensorlake.operators.skew import split_heavy, with_time_slices
+from sensorlake.session import ROWS_PER_TASK
 
 _SUMS = ("_count", "_total")
 

@@ -12,12 +12,11 @@ from sensorlake.operators.effects import fit_levels
 from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.kmeans import with_clusters
 from sensorlake.operators.regression import fit_linear, predict_linear
-from sensorlake.operators.skew import ROWS_PER_TASK
 from sensorlake.operators.trailing import trailing_mean
 from sensorlake.plans.dashboard import PM25_PLAUSIBLE_BELOW, plausible_pm25
 from sensorlake.plans.stored import with_country_id
 from sensorlake.plans.trends import hourly_means
-from sensorlake.session import checkpoint
+from sensorlake.session import ROWS_PER_TASK, checkpoint
 
 PM10_PLAUSIBLE_BELOW = 500
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+ROWS_PER_TASK = 50_000
+
 # These settings save time or space; no result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,6 +57,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them. If they are few, few tasks read them back."""
+    rows, cores = checkpoint(rows), rows.sparkSession.sparkContext.defaultParallelism
+    count = rows.coalesce(cores).count()
+    return rows.coalesce(max(cores, count // ROWS_PER_TASK)), count
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block, leaving no files behind."""
