@@ -6,13 +6,21 @@ gives the write order, and holds the response as text in ``body``, null if the r
     {"seq": 7, "location_id": 417, "fetched_at": "2025-04-07T12:00:00", "body": "{...}"}
 """
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OK, EMPTY, FAILED, CORRUPT = "ok", "empty", "failed", "corrupt"
 
+# One folder, or several, such as those that have landed since the last load.
+Folders = str | Sequence[str]
+
+# A field name that no body can know.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
 _DAMAGE_COLUMN = "_damaged"
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -76,10 +84,10 @@ MEASUREMENT_FEED = Feed(
 FEEDS = (COUNTRY_FEED, LOCATION_FEED, MEASUREMENT_FEED)
 
 
-def read_responses(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The parsed responses of all files in a folder and its subfolders."""
+def read_responses(spark: SparkSession, folders: Folders, feed: Feed) -> DataFrame:
+    """The parsed responses of all files in the folders and their subfolders."""
     reader = spark.read.schema(feed.file_schema).options(recursiveFileLookup=True, **JSON_OPTIONS)
-    return parse_lines(reader.json(folder), feed)
+    return parse_lines(reader.json(folders if isinstance(folders, str) else list(folders)), feed)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -95,20 +103,19 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     and "empty" if that object has no results. ``results`` is null unless the body holds the array.
     Only corrupt responses keep their ``body``.
     """
-    # from_json stops after the first value, so it would accept a body with more behind it. Inside
-    # this frame the end mark is reached only if the body is complete and nothing follows.
-    framed = F.concat(F.lit('{"objects":['), "body", F.lit('],"ended":true}'))
+    # from_json stops after the first value, so it would accept a body with more behind it. The
+    # body is framed in an array, whose second element is the mark only if the body is whole.
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"{_MARK}":true}}]}}'))
     schema = (
-        f"objects array<struct<results array<struct<{feed.result}>>>>, "
-        f"ended boolean, {_DAMAGE_COLUMN} string"
-    )
-    readable = (
-        f"ended AND {_DAMAGE_COLUMN} IS NULL AND size(objects) = 1 AND get(objects, 0) IS NOT NULL"
+        f"{_MARK} array<struct<results array<struct<{feed.result}>>, {_MARK} boolean>>, "
+        f"{_DAMAGE_COLUMN} string"
     )
+    content = f"get({_MARK}, 0)"
+    readable = f"get({_MARK}, 1).{_MARK} AND {_DAMAGE_COLUMN} IS NULL AND {content} IS NOT NULL"
     status = f"""
         CASE WHEN body IS NULL THEN '{FAILED}'
              WHEN ({readable}) IS NOT TRUE THEN '{CORRUPT}'
-             WHEN size(get(objects, 0).results) > 0 THEN '{OK}'
+             WHEN size({content}.results) > 0 THEN '{OK}'
              ELSE '{EMPTY}' END
     """
     # Later filters can't be pushed through a generator, so each body is parsed exactly once.
@@ -116,14 +123,19 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return parsed.selectExpr(
         *(column for column in responses.columns if column != "body"),
         f"{status} AS status",
-        f"IF({readable}, get(objects, 0).results, NULL) AS results",
+        f"IF({readable}, {content}.results, NULL) AS results",
         f"IF({readable}, NULL, body) AS body",
     )
 
 
+def is_unreadable() -> Column:
+    """Whether a parsed response has failed or is corrupt."""
+    return F.col("status").isin(FAILED, CORRUPT)
+
+
 def unreadable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The failed and corrupt ones among parsed responses, in the shape of the quarantine."""
-    return responses.where(F.col("status").isin(FAILED, CORRUPT)).select(
+    return responses.where(is_unreadable()).select(
         F.lit(feed.table).alias("table"),
         F.col("status").alias("reasons"),
         "seq",
