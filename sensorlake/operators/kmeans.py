@@ -6,6 +6,7 @@ seeds from hashes of the row ids. Only the centres are collected.
 """
 
 import json
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ def with_clusters(
     """Add each row's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
     All ``k`` clusters occur if there are that many distinct vectors. ``rows`` is read once per
-    step, so it should be checkpointed or cached.
+    step, so it should be checkpointed or cached. A warning tells if the best run has not settled.
     """
     best = _Grouping([], [], float("inf"), True)
     running = _seeds(rows, id_column, vector, k, restarts)
@@ -48,6 +49,8 @@ def with_clusters(
         groupings = _step(rows, vector, running)
         best = min([best, *groupings], key=lambda grouping: float(f"{grouping.cost:.9g}"))
         running = [sorted(grouping.means) for grouping in groupings if not grouping.settled]
+    if not best.settled and running:
+        warnings.warn(f"k-means has not settled after {MAX_STEPS} steps", RuntimeWarning, 2)
 
     return (
         rows.withColumns({"centres": _constant(best.centres, 2), "means": _constant(best.means, 2)})
