@@ -20,17 +20,26 @@ def run_discovery(
     capitals: DataFrame,
     output: TableFolder,
     limit: int = discovery.STATIONS_PER_CAPITAL,
+) -> DataFrame:
+    """Run ``discover_parsed`` on landed files."""
+    countries = read_responses(output.spark, country_folder, COUNTRY_FEED)
+    locations = read_responses(output.spark, location_folder, LOCATION_FEED)
+    return discover_parsed(countries, locations, capitals, output, limit)
+
+
+def discover_parsed(
+    country_responses: DataFrame,
+    location_responses: DataFrame,
+    capitals: DataFrame,
+    output: TableFolder,
+    limit: int = discovery.STATIONS_PER_CAPITAL,
 ) -> DataFrame:
     """Choose up to ``limit`` stations around each capital, save their ids and return them.
 
     Besides the CSV list it publishes ``discovered_stations`` and the coverage report.
     """
     spark = output.spark
-    boxes, nearby = search_capitals(
-        read_responses(spark, country_folder, COUNTRY_FEED),
-        read_responses(spark, location_folder, LOCATION_FEED),
-        capitals,
-    )
+    boxes, nearby = search_capitals(country_responses, location_responses, capitals)
     chosen = discovery.chosen_stations(nearby, limit)
     published, _, _ = together(
         spark,

@@ -1,20 +1,29 @@
 """The whole day's work as one job: discover stations, load them and refresh the dashboard."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from sensorlake.jobs.daily_load import run_daily_load
+from sensorlake.jobs.daily_load import load_parsed
 from sensorlake.jobs.dashboard import refresh_dashboard
-from sensorlake.jobs.discovery import run_discovery, station_list_path
+from sensorlake.jobs.discovery import discover_parsed, station_list_path
+from sensorlake.session import checkpoint
 from sensorlake.sources.parquet import Journal
+from sensorlake.sources.responses import (
+    COUNTRY_FEED,
+    LOCATION_FEED,
+    MEASUREMENT_FEED,
+    Folders,
+    read_responses,
+)
 from sensorlake.sources.store import Store, TableFolder
 
 
 def run_refresh(
     country_folder: str,
     location_folder: str,
-    measurement_folder: str,
+    measurement_folders: Folders,
     capitals: DataFrame,
     store: Store,
     output: TableFolder,
@@ -25,15 +34,27 @@ def run_refresh(
     A refresh that was stopped resumes at its first unfinished step. One that finished starts over,
     which picks up anything that has landed since and otherwise changes nothing.
     """
+    spark = store.spark
+
+    @cache
+    def stations() -> DataFrame:
+        return checkpoint(read_responses(spark, location_folder, LOCATION_FEED))
+
+    def discover() -> None:
+        countries = read_responses(spark, country_folder, COUNTRY_FEED)
+        discover_parsed(countries, stations(), capitals, output)
+
+    def load() -> None:
+        measurements = read_responses(spark, measurement_folders, MEASUREMENT_FEED)
+        load_parsed(store, station_list_path(output), stations(), measurements, today)
+
     steps = {
-        "discovery": lambda: run_discovery(country_folder, location_folder, capitals, output),
-        "load": lambda: run_daily_load(
-            store, station_list_path(output), location_folder, measurement_folder, today
-        ),
+        "discovery": discover,
+        "load": load,
         "dashboard": lambda: refresh_dashboard(store.tables(), output),
     }
-    run = [today.isoformat(), store.path, country_folder, location_folder, measurement_folder]
-    progress = Journal(store.spark, f"{output.path}/refresh_progress")
+    run = [today.isoformat(), store.path, country_folder, location_folder, measurement_folders]
+    progress = Journal(spark, f"{output.path}/refresh_progress")
     unfinished = progress.last["remaining"] if progress.last.get("run") == run else []
     planned = unfinished or list(steps)
     for done, name in enumerate(planned, start=1):

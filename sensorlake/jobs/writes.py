@@ -1,16 +1,15 @@
 """The writes that all loads share: merging checked rows into the store's tables."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 
 from sensorlake.model import FACT_COLUMNS, FACT_KEY, FACTS, STORED_TABLES, WRITE_ORDER
 from sensorlake.operators.constraints import accepted, cast_to_schema, check_rows, rejected
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
-from sensorlake.operators.merge import absent, last_per_key, upsert
-from sensorlake.plans.loading import check_facts, merge_facts
-from sensorlake.session import checkpoint, together
+from sensorlake.operators.merge import absent, last_per_key, matching, upsert
+from sensorlake.plans.loading import check_facts, compare_facts
+from sensorlake.session import cached, checkpoint, counted, together
 from sensorlake.sources.parquet import Notes, ParquetTable
 from sensorlake.sources.store import Store
 
@@ -22,28 +21,39 @@ def check_against_store(rows: DataFrame, store: Store) -> DataFrame:
 
 def upsert_facts(
     store: Store, batch: DataFrame, streamed: bool = False, notes: Notes = None
-) -> int:
-    """Insert or overwrite facts, unique by key, and return how many there were.
+) -> DataFrame:
+    """Insert or overwrite facts, unique by key, and return their keys with whether each ``is_new``.
 
-    Only the partitions they belong in are rewritten. Stored facts keep their id and new ones get an
-    unused one. A ``streamed`` batch carries its write order and doesn't overwrite what a later
-    response wrote, so responses may arrive in any order.
+    The batch is matched with the stored facts first, and only the rows that change something are
+    written. Stored facts keep their id and new ones get an unused one. A ``streamed`` batch carries
+    its write order and doesn't overwrite what a later response wrote, so responses may arrive in
+    any order.
     """
     table = store.table(FACTS.name)
-    rows = checkpoint(_as_stored(batch, streamed))
-    touched, ids, id_notes = _prepare(table, rows)
-    merged = merge_facts(table.read(touched), with_ids(rows, FACT_KEY, ids))
-    table.replace(touched, merged, {**id_notes, **(notes or {})}, arranged=True)
-    return sum(touched.values())
+
+    def compare() -> DataFrame:
+        with cached(_as_stored(batch, streamed)) as rows:
+            touched = table.count_by_partition(rows)
+            stored = matching(table.read(touched), rows, FACT_KEY, sum(touched.values()))
+            return checkpoint(compare_facts(rows, stored))
+
+    compared, unused = together(store.spark, compare, lambda: _unused_ids(table))
+    changes = compared.where("changes").drop("changes")
+    new = changes.where("id IS NULL").drop("id")
+    ids, left = take_ids(unused, new.count())
+    rows = changes.where("id IS NOT NULL").unionByName(with_ids(new, FACT_KEY, ids))
+    table.upsert(rows, FACT_KEY, {**_id_note(left), **(notes or {})})
+    return compared.selectExpr(*FACT_KEY, "id IS NULL AS is_new")
 
 
 def insert_absent_facts(store: Store, batch: DataFrame) -> None:
-    """Append those of the facts, unique by key, that the store lacks."""
+    """Add those of the facts, unique by key, that the store lacks."""
     table = store.table(FACTS.name)
-    rows = checkpoint(_as_stored(batch, streamed=False))
-    touched, ids, id_notes = _prepare(table, rows)
-    new = absent(rows, table.read(touched), FACT_KEY, sum(touched.values()))
-    table.append(with_ids(new, FACT_KEY, ids), id_notes)
+    with cached(_as_stored(batch, streamed=False)) as rows:
+        touched = table.count_by_partition(rows)
+        new, count = counted(absent(rows, table.read(touched), FACT_KEY, sum(touched.values())))
+    ids, left = take_ids(_unused_ids(table), count)
+    table.upsert(with_ids(new, FACT_KEY, ids), FACT_KEY, _id_note(left))
 
 
 def upsert_dimension(
@@ -55,9 +65,10 @@ def upsert_dimension(
     """
     spec, table = STORED_TABLES[name], store.table(name)
     parents = {parent: store.read(parent) for parent in spec.parents.values()}
-    checked = check_rows(cast_to_schema(rows, spec), spec, parents)
+    stored = table.read()
+    checked = check_rows(cast_to_schema(rows, spec), spec, {**parents, name: stored})
     winners = last_per_key(accepted(checked), ["id"], WRITE_ORDER).drop(*WRITE_ORDER)
-    table.overwrite(upsert(table.read(), winners, ["id"], update))
+    table.overwrite(upsert(stored, winners, ["id"], update))
     return rejected(checked, name)
 
 
@@ -79,13 +90,11 @@ def _as_stored(batch: DataFrame, streamed: bool) -> DataFrame:
     return batch.selectExpr(*FACT_COLUMNS, *measured, *order)
 
 
-def _prepare(table: ParquetTable, rows: DataFrame) -> tuple[dict[str, int], range, dict[str, Any]]:
-    """The rows' partitions, ids for them, and a note that spares the next load a scan of ids."""
+def _unused_ids(table: ParquetTable) -> range:
     noted = table.notes.get("unused_ids")
-    touched, unused = together(
-        table.spark,
-        lambda: table.count_by_partition(rows),
-        lambda: range(*noted) if noted else unused_ids(table.read()),
-    )
-    ids, left = take_ids(unused, sum(touched.values()))
-    return touched, ids, {"unused_ids": [left.start, left.stop]}
+    return range(*noted) if noted else unused_ids(table.read())
+
+
+def _id_note(unused: range) -> dict[str, list[int]]:
+    """A note that spares the next load a scan of all ids."""
+    return {"unused_ids": [unused.start, unused.stop]}

@@ -35,6 +35,7 @@ READINGS_SCHEMA = (
     "seq bigint, sensor_id bigint, location_id bigint, pollutant_id bigint, "
     "ts timestamp_ntz, value double, received_at timestamp_ntz"
 )
+INDICATORS_SCHEMA = "seq bigint, country_id bigint, gdp_per_capita string, region string"
 CAPITALS_SCHEMA = (
     "country_name string, capital string, latitude decimal(9,6), longitude decimal(9,6)"
 )

@@ -6,39 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.functions.exact import finite
+from sensorlake.functions.numbers import is_absent, parse_number
 from sensorlake.model import TableSpec
-from sensorlake.operators.joins import is_known_small, join_lookup
+from sensorlake.operators.joins import fits_broadcast, join_lookup
+
+# A struct with the text, as it was handed in, of every column that had to be cast.
+GIVEN = "given"
 
 
 def cast_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give the table's columns among the rows their stored types; what doesn't fit becomes null."""
-    given = {field.name: field.dataType for field in rows.schema}
+    """Give the table's columns among the rows their stored types, and keep what was ``given``.
+
+    NaN, the infinities and whatever doesn't fit become null.
+    """
+    stored = {
+        field.name: field.dataType.simpleString() for field in StructType.fromDDL(spec.schema)
+    }
     casts = {
-        field.name: F.col(field.name).try_cast(field.dataType)
-        for field in StructType.fromDDL(spec.schema)
-        if given.get(field.name, field.dataType) != field.dataType
+        name: parse_number(name) if stored[name] == "double" else F.col(name).try_cast(stored[name])
+        for name, kind in rows.dtypes
+        if stored.get(name, kind) != kind
     }
-    return rows.withColumns(casts) if casts else rows
+    if casts:
+        given = F.struct(*(F.col(name).cast("string").alias(name) for name in casts))
+        rows = rows.withColumns({GIVEN: given, **casts})
+    doubles = [name for name in rows.columns if stored.get(name) == "double"]
+    return rows.withColumns({name: finite(name) for name in doubles}) if doubles else rows
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``reasons``: the constraints a row breaks, sorted and joined by commas, or empty text.
 
-    A reason is ``missing_``, ``range_``, ``too_long_`` or ``unknown_`` plus the column. ``parents``
-    holds, by name, the tables that foreign keys point to. Columns the rows lack aren't checked.
+    A reason is ``invalid_``, ``missing_``, ``range_``, ``too_long_`` or ``unknown_`` plus the
+    column; invalid is what was given but didn't survive its cast. ``parents`` holds, by name, the
+    tables that foreign keys point to. Columns the rows lack aren't checked, except that a required
+    one is missing for new ids; to tell those, ``parents`` must then hold the table itself.
     """
-    broken = {f"missing_{column}": f"{column} IS NULL" for column in spec.required}
-    for column, largest in spec.max_ids.items():
-        broken[f"range_{column}"] = f"{column} NOT BETWEEN 0 AND {largest}"
-    for column, longest in spec.max_lengths.items():
-        if column in rows.columns:
-            broken[f"too_long_{column}"] = f"length({column}) > {longest}"
-
-    looked_up = rows
-    for column, parent in spec.parents.items():
-        looked_up = _with_unknown_flag(looked_up, column, parents[parent])
-        out_of_range = broken.get(f"range_{column}", "false")
-        broken[f"unknown_{column}"] = f"_unknown_{column} AND NOT ({out_of_range})"
+    broken, looked_up = {}, rows
+    if set(spec.required) - set(rows.columns):
+        looked_up = _with_unknown_flag(rows, "id", parents[spec.name])
+    for column in spec.required:
+        is_supplied = column in rows.columns
+        broken[f"missing_{column}"] = f"{column} IS NULL" if is_supplied else "_unknown_id"
+    for column in rows.schema[GIVEN].dataType.names if GIVEN in rows.columns else ():
+        was_absent = is_absent(f"{GIVEN}.{column}")
+        broken[f"invalid_{column}"] = f"{column} IS NULL AND NOT {was_absent}"
+        if column in spec.required:
+            broken[f"missing_{column}"] += f" AND {was_absent}"
+
+    for column in rows.columns:
+        if column in spec.max_ids:
+            broken[f"range_{column}"] = f"{column} NOT BETWEEN 0 AND {spec.max_ids[column]}"
+        if column in spec.max_lengths:
+            broken[f"too_long_{column}"] = f"length({column}) > {spec.max_lengths[column]}"
+        if column in spec.parents:
+            looked_up = _with_unknown_flag(looked_up, column, parents[spec.parents[column]])
+            out_of_range = broken.get(f"range_{column}", "false")
+            broken[f"unknown_{column}"] = f"_unknown_{column} AND NOT ({out_of_range})"
 
     reasons = ", ".join(f"IF({broken[reason]}, '{reason}', NULL)" for reason in sorted(broken))
     return looked_up.selectExpr(*rows.columns, f"concat_ws(',', {reasons}) AS reasons")
@@ -46,7 +71,7 @@ def check_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked rows that break nothing."""
-    return checked.where("reasons = ''").drop("reasons")
+    return checked.where("reasons = ''").drop("reasons", GIVEN)
 
 
 def rejected(checked: DataFrame, table: str) -> DataFrame:
@@ -71,8 +96,8 @@ def _with_unknown_flag(rows: DataFrame, column: str, parent: DataFrame) -> DataF
     """
     flag = f"_unknown_{column}"
     marked = parent.selectExpr(f"id AS {column}", f"false AS {flag}")
-    if is_known_small(marked):
-        flagged = rows.join(marked, column, "left")
+    if fits_broadcast(marked, marked.count()):
+        flagged = rows.join(F.broadcast(marked), column, "left")
         return flagged.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
     unknown = rows.select(column).dropna().distinct().join(marked, column, "anti")
     return join_lookup(rows, unknown.withColumn(flag, F.lit(True)), [column], "left")

@@ -31,9 +31,9 @@ def unused_ids(rows: DataFrame) -> range:
 def take_ids(unused: range, row_count: int) -> tuple[range, range]:
     """Split unused ids into those for ``row_count`` rows and those that stay unused.
 
-    A large batch gets a tenth more, far beyond what its buckets differ by.
+    The rows get a tenth more than their number, far beyond what their buckets differ by.
     """
-    boundary = unused.start + (row_count if row_count <= ROWS_PER_BUCKET else ceil(row_count * 1.1))
+    boundary = unused.start + row_count + row_count // 10
     if boundary > unused.stop:
         raise OverflowError(f"no stretch of unused ids is long enough for {row_count} rows")
     return range(unused.start, boundary), range(boundary, unused.stop)

@@ -13,15 +13,9 @@ NUMBER_BYTES = 8
 TEXT_BYTES = 64
 
 
-def is_known_small(rows: DataFrame) -> bool:
-    """Whether Spark can tell from the sizes of their files that ``rows`` may be broadcast."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_limit(rows)
-
-
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Have a join broadcast so many rows if they fit the session's limit, else shuffle them."""
-    return F.broadcast(rows) if _fits(rows, row_count) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows
 
 
 def join_lookup(
@@ -30,13 +24,12 @@ def join_lookup(
     """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with few rows per key.
 
     Spark would shuffle the large side whenever it can't tell that the other is small, and it splits
-    a hot key only if no aggregation on that key adjoins the join. So a lookup of unknown size is
-    computed and counted first. It is broadcast if it fits, and otherwise the hot keys are salted.
+    a hot key only if no aggregation on that key adjoins the join. So the lookup is computed and
+    counted first. It is broadcast if it fits, and otherwise the hot keys are salted.
     """
-    if not is_known_small(lookup):
-        lookup, count = counted(lookup)
-        if not _fits(lookup, count):
-            return salted_join(rows, lookup, key, how)
+    lookup, count = counted(lookup)
+    if not fits_broadcast(lookup, count):
+        return salted_join(rows, lookup, key, how)
     return rows.join(F.broadcast(lookup), list(key), how)
 
 
@@ -64,12 +57,14 @@ def salted_join(
         return counted.withColumn("_salt", salt).drop("_tasks")
 
     tasks = F.coalesce("_tasks", F.lit(1))
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), tasks))
+    hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*hashable), tasks))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _fits(rows: DataFrame, row_count: int) -> bool:
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether so many rows of this shape are within the session's limit for broadcasts."""
     row_bytes = sum(TEXT_BYTES if kind == "string" else NUMBER_BYTES for _, kind in rows.dtypes)
     return row_count * row_bytes <= _broadcast_limit(rows)
 

@@ -27,6 +27,14 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_size
     return stored.join(broadcast_if_small(batch.select(*key), batch_size), list(key), "semi")
 
 
+def unmatched(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_size: int
+) -> DataFrame:
+    """The stored rows that ``matching`` leaves out."""
+    others = stored.join(broadcast_if_small(batch.select(*key), batch_size), list(key), "anti")
+    return others.select(*stored.columns)
+
+
 def absent(batch: DataFrame, stored: DataFrame, key: Sequence[str], batch_size: int) -> DataFrame:
     """The rows of a batch of at most ``batch_size`` whose key is not stored."""
     return batch.join(matching(stored, batch, key, batch_size), list(key), "anti")

@@ -83,7 +83,8 @@ def pollutant_names(means: DataFrame) -> list[str]:
 def wide_series(means: DataFrame, pollutants: Sequence[str]) -> DataFrame:
     """One line per time and country of the chartable means, with a column for each pollutant.
 
-    Column names ignore case, so a pollutant whose name is already taken gets underscores added.
+    Repeated means are averaged. Column names ignore case, so a pollutant whose name is already
+    taken gets underscores added.
     """
     names = list(LINE_KEY)
     for name in pollutants:
@@ -91,7 +92,7 @@ def wide_series(means: DataFrame, pollutants: Sequence[str]) -> DataFrame:
             name += "_"
         names.append(name)
     lines = means.groupBy(*LINE_KEY).pivot("pollutant", list(pollutants))
-    return lines.agg(F.max("avg_value")).toDF(*names)
+    return lines.agg(F.avg("avg_value")).toDF(*names)
 
 
 def pm25_snapshot(means: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The dashboard's explorer: menus, a chart and a table for the countries that a user selects.
 
-``means`` are always chartable country means, either published or still to be computed; in the
-latter case Spark pushes the selection down into the join with the facts.
+``means`` are always chartable country means, either published or computed from the tables of
+the selected countries.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.pollution import axis_label, pm25_severity
@@ -83,12 +83,56 @@ def bounds(
         F.max(F.when(charted & in_range, F.col("avg_value"))).alias("highest"),
         F.bool_or(charted).alias("measuring"),
     )
-    first, last = F.min("first"), F.max("last")
-    padding = F.when(first == last, days(SINGLE_TIME_PADDING_DAYS)).otherwise(days(0))
-    return per_country.where("measuring").agg(
-        (first - padding).alias("min_date"),
-        (last + padding).alias("max_date"),
-        (F.max("highest") * PEAK_PADDING).alias("peak"),
+    return per_country.where("measuring").agg(*_axis_bounds())
+
+
+def all_bounds(selected: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The ``bounds`` of every selected pollutant's chart, with the ``countries`` that it shows."""
+    in_range = F.col("datetime").between(moment(start), moment(end))
+    whole_country = Window.partitionBy("country")
+    return (
+        selected.groupBy("country", "pollutant")
+        .agg(
+            F.min("datetime").alias("first"),
+            F.max("datetime").alias("last"),
+            F.max(F.when(in_range, F.col("avg_value"))).alias("highest"),
+        )
+        .withColumn("first", F.min("first").over(whole_country))
+        .withColumn("last", F.max("last").over(whole_country))
+        .groupBy("pollutant")
+        .agg(*_axis_bounds(), F.sort_array(F.collect_list("country")).alias("countries"))
+    )
+
+
+def charts(
+    selected: DataFrame,
+    labels: DataFrame,
+    pollutants: Sequence[str],
+    start: datetime,
+    end: datetime,
+) -> DataFrame:
+    """Every line's ``value`` of each of the pollutants, with that chart's label and axis bounds.
+
+    A line is ``charted`` if its country measures the pollutant at all.
+    """
+    values = F.map_from_entries(F.collect_list(F.struct("pollutant", "avg_value")))
+    axes = all_bounds(selected, start, end).join(labels, "pollutant", "left")
+    return (
+        selected.groupBy(*LINE_KEY)
+        .agg(values.alias("values"))
+        .withColumn("pollutant", F.explode(F.lit(list(pollutants)).cast("array<string>")))
+        # At most one row per pollutant name is broadcast.
+        .join(F.broadcast(axes), "pollutant")
+        .selectExpr(
+            *LINE_KEY,
+            "pollutant",
+            "try_element_at(values, pollutant) AS value",
+            "array_contains(countries, country) AS charted",
+            "label",
+            "min_date",
+            "max_date",
+            "peak",
+        )
     )
 
 
@@ -102,3 +146,14 @@ def table_cells(wide: DataFrame, pollutants: Sequence[str]) -> DataFrame:
     return numbered(lines, [], ["country", "day"], ["datetime"]).select(
         *LINE_KEY, F.explode(cells).alias("pollutant", "avg_value"), "position"
     )
+
+
+def _axis_bounds() -> list[Column]:
+    """Aggregates of the charted countries' ``first`` and ``last`` times and ``highest`` values."""
+    first, last = F.min("first"), F.max("last")
+    padding = F.when(first == last, days(SINGLE_TIME_PADDING_DAYS)).otherwise(days(0))
+    return [
+        (first - padding).alias("min_date"),
+        (last + padding).alias("max_date"),
+        (F.max("highest") * PEAK_PADDING).alias("peak"),
+    ]

@@ -1,11 +1,11 @@
 """Flattening parsed responses into rows. Nothing is validated here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import degrees_text
 from sensorlake.functions.times import wall_clock
-from sensorlake.model import WRITE_ORDER
+from sensorlake.model import FACT_COLUMNS, WRITE_ORDER
 from sensorlake.operators.merge import last_per_key
 from sensorlake.operators.ranking import first_rows
 from sensorlake.session import checkpoint
@@ -14,6 +14,8 @@ from sensorlake.sources.responses import OK
 # The most daily summaries that one request for a sensor returns.
 DAYS_PER_REQUEST = 365
 
+RESULT_COLUMNS = [*WRITE_ORDER, "sensor_id", *FACT_COLUMNS]
+
 DISPLAY_NAME = "coalesce(sensor.parameter.display_name, sensor.parameter.displayName)"
 
 
@@ -86,24 +88,26 @@ def dimension_rows(documents: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def result_fields(result: Column, index: Column) -> list[Column]:
+    """The flat columns of the daily summary at an index of a measurement response."""
+    local_time = F.coalesce(result.period.datetime_to.local, result.period.datetimeTo.local)
+    return [
+        (index + 1).alias("position"),
+        wall_clock(local_time).alias("datetime"),
+        result.parameter.id.alias("pollutant_id"),
+        result.value.alias("value"),
+        result.summary["min"].alias("min_val"),
+        result.summary["max"].alias("max_val"),
+        result.summary.sd.alias("sd"),
+    ]
+
+
 def flatten_results(measurement_responses: DataFrame) -> DataFrame:
     """One row per daily summary, whatever its value, under the station that was asked for."""
-    local_time = F.coalesce("result.period.datetime_to.local", "result.period.datetimeTo.local")
     return (
         measurement_responses.selectExpr("*", "posexplode(results) AS (index, result)")
-        .withColumn("datetime", wall_clock(local_time))
-        .selectExpr(
-            "seq",
-            "index + 1 AS position",
-            "sensor_id",
-            "datetime",
-            "location_id",
-            "result.parameter.id AS pollutant_id",
-            "result.value",
-            "result.summary.min AS min_val",
-            "result.summary.max AS max_val",
-            "result.summary.sd",
-        )
+        .select("*", *result_fields(F.col("result"), F.col("index")))
+        .select(*RESULT_COLUMNS)
     )
 
 

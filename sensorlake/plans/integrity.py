@@ -89,27 +89,28 @@ def orphan_rows(tables: Tables, batch: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys that appending the batch would repeat; ``n_versions`` above 1 is a conflict."""
-    pooled = facts.select(*FACT_COLUMNS).unionByName(batch, allowMissingColumns=True)
-    versions = (
-        with_finite_measures(pooled.dropna(subset=FACT_KEY))
-        .groupBy(*FACT_COLUMNS)
-        .agg(
-            F.count_if(F.col("seq").isNull()).alias("n_stored"),
-            F.count("seq").alias("n_batch"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-        )
+    """The keys that appending the batch would repeat; ``n_versions`` above 1 is a conflict.
+
+    The batch's repeats are added up first, and the stored facts are then shuffled only once.
+    """
+    totals = [
+        *(F.sum(name).alias(name) for name in ("n_stored", "n_batch")),
+        F.count("*").alias("n_versions"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+    ]
+    offered = with_finite_measures(batch).selectExpr(
+        *FACT_COLUMNS, "0 AS n_stored", "1 AS n_batch", "seq AS first_seq", "seq AS last_seq"
     )
     return (
-        versions.groupBy(*FACT_KEY)
-        .agg(
-            F.sum("n_stored").alias("n_stored"),
-            F.sum("n_batch").alias("n_batch"),
-            F.count("*").alias("n_versions"),
-            F.min("first_seq").alias("first_seq"),
-            F.max("last_seq").alias("last_seq"),
-        )
+        facts.selectExpr(*FACT_COLUMNS, "1 AS n_stored", "0 AS n_batch")
+        .unionByName(offered.groupBy(*FACT_COLUMNS).agg(*totals), allowMissingColumns=True)
+        .dropna(subset=FACT_KEY)
+        .repartition(*FACT_KEY)
+        .groupBy(*FACT_COLUMNS)
+        .agg(*totals)
+        .groupBy(*FACT_KEY)
+        .agg(*totals)
         .where("n_stored + n_batch > 1")
     )
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import finite
@@ -11,7 +11,10 @@ from sensorlake.functions.times import days
 from sensorlake.model import FACT_KEY, FACTS, MEASURES, SERIES_KEY, WRITE_ORDER, TableSpec
 from sensorlake.operators.constraints import cast_to_schema, check_rows
 from sensorlake.operators.ids import take_ids, unused_ids, with_ids
-from sensorlake.plans.ingest import DAYS_PER_REQUEST, flatten_measurements
+from sensorlake.operators.joins import join_lookup
+from sensorlake.plans.ingest import DAYS_PER_REQUEST, flatten_measurements, result_fields
+from sensorlake.session import counted
+from sensorlake.sources.responses import is_unreadable
 
 # A load asks only whether an id is stored; its range was checked when the parent row was written.
 LOADED_FACTS = replace(FACTS, max_ids={})
@@ -43,17 +46,17 @@ class LoadWindow:
         """``date_from`` and ``date_to`` for a report."""
         return [F.lit(day).cast("date").alias(name) for name, day in vars(self).items()]
 
-    def has_passed(self) -> Column:
+    def has_passed(self, time: Column | str = "datetime") -> Column:
         """Whether a fact lies before the window."""
-        return F.to_date("datetime") <= self.date_from if self.date_from else F.lit(False)
+        return F.to_date(time) <= self.date_from if self.date_from else F.lit(False)
 
-    def lies_ahead(self) -> Column:
+    def lies_ahead(self, time: Column | str = "datetime") -> Column:
         """Whether a fact lies after the window."""
-        return F.to_date("datetime") > self.date_to
+        return F.to_date(time) > self.date_to
 
-    def contains(self) -> Column:
+    def contains(self, time: Column | str = "datetime") -> Column:
         """Whether a fact lies in the window; null without a time."""
-        return ~(self.has_passed() | self.lies_ahead())
+        return ~(self.has_passed(time) | self.lies_ahead(time))
 
 
 def incremental_window(facts: DataFrame, today: date, overlap_days: int = 1) -> DataFrame:
@@ -65,34 +68,86 @@ def incremental_window(facts: DataFrame, today: date, overlap_days: int = 1) ->
     )
 
 
+def latest_dates(facts: DataFrame) -> DataFrame:
+    """The date of each series' ``latest`` fact."""
+    return facts.groupBy(*SERIES_KEY).agg(F.to_date(F.max("datetime")).alias("latest"))
+
+
 def fetch_plan(
-    tracked: DataFrame, sensors: DataFrame, facts: DataFrame, today: date, overlap_days: int = 1
+    tracked: DataFrame,
+    sensors: DataFrame,
+    facts: DataFrame,
+    today: date,
+    overlap_days: int = 1,
+    history_from: date | None = None,
 ) -> DataFrame:
     """The requests that bring each stored sensor of a tracked station up to ``today``.
 
     One window for the whole store never catches up on a series that lags. Here each series goes on
-    from its own latest fact, in as many ``page``s as that takes; one without facts gets one page.
+    from its own latest fact, in as many ``page``s as that takes, and the catch-up load takes the
+    answers in. A series without facts starts at ``history_from``, or has an open ``date_from``.
     """
-    latest = facts.groupBy(*SERIES_KEY).agg(F.to_date(F.max("datetime")).alias("latest"))
-    start = F.coalesce(
-        F.date_sub("latest", overlap_days), F.lit(today - timedelta(days=DAYS_PER_REQUEST))
-    )
+    start = F.coalesce(F.date_sub("latest", overlap_days), F.lit(history_from))
     page_starts = F.sequence(start, F.lit(today - timedelta(days=1)), days(DAYS_PER_REQUEST))
     return (
         sensors.join(tracked, "location_id", "semi")
-        .join(latest, SERIES_KEY, "left")
-        .where(start < today)
-        .select("location_id", "id", F.posexplode(page_starts).alias("index", "date_from"))
+        .join(latest_dates(facts), SERIES_KEY, "left")
+        .where(start.isNull() | (start < today))
+        .select("location_id", "id", F.posexplode_outer(page_starts).alias("index", "date_from"))
         .withColumn("date_to", F.least(F.date_add("date_from", DAYS_PER_REQUEST), F.lit(today)))
-        .selectExpr("location_id", "id AS sensor_id", "index + 1 AS page", "date_from", "date_to")
+        .withColumn("page", F.coalesce("index", F.lit(0)) + 1)
+        .selectExpr("location_id", "id AS sensor_id", "page", "date_from", "date_to")
     )
 
 
+def listed_sensors(documents: DataFrame) -> DataFrame:
+    """Each ``location_id`` and ``sensor_id`` that the stations' documents list, once."""
+    sensor = F.explode("station.sensors.id").alias("sensor_id")
+    return documents.select("location_id", sensor).distinct()
+
+
 def tracked_measurements(documents: DataFrame, measurement_responses: DataFrame) -> DataFrame:
     """The measurements of the sensors that the given stations' documents list."""
-    listed = documents.select("location_id", F.explode("station.sensors.id").alias("sensor_id"))
-    return flatten_measurements(
-        measurement_responses.join(listed, ["location_id", "sensor_id"], "semi")
+    listed = listed_sensors(documents)
+    return flatten_measurements(join_lookup(measurement_responses, listed, listed.columns, "semi"))
+
+
+def sift_responses(
+    measurement_responses: DataFrame,
+    documents: DataFrame,
+    window: LoadWindow,
+    series_starts: DataFrame | None = None,
+) -> DataFrame:
+    """All that a load needs of the responses, found in one pass over them.
+
+    ``results`` become the flat measurements of listed sensors that lie in the window, and
+    ``n_outside`` counts their others. With the ``latest_dates`` as ``series_starts``, each series'
+    window begins there. Results without a time can't be placed, and stay in so that they are
+    reported, as do unreadable responses.
+    """
+    listed = listed_sensors(documents)
+    key, starts = listed.columns, F.lit(None).cast("map<bigint, date>")
+    if series_starts is not None:
+        by_pollutant = F.map_from_entries(F.collect_list(F.struct("pollutant_id", "latest")))
+        per_station = series_starts.groupBy("location_id").agg(by_pollutant.alias("starts"))
+        listed, starts = listed.join(per_station, "location_id", "left"), F.col("starts")
+
+    def is_wanted(result: Column) -> Column:
+        is_stale = F.to_date(result.datetime) < F.try_element_at(starts, result.pollutant_id)
+        return F.coalesce(window.contains(result.datetime) & ~is_stale, F.lit(True))
+
+    flat = F.transform("results", lambda result, index: F.struct(*result_fields(result, index)))
+    measured = F.when(F.col("listed"), F.filter(flat, lambda result: result.value >= 0))
+    marked = join_lookup(
+        measurement_responses, listed.withColumn("listed", F.lit(True)), key, "left"
+    )
+    return (
+        # Filters can't be pushed through a generator, so each result is flattened only once.
+        marked.withColumn("measured", F.explode(F.array(measured)))
+        .withColumn("results", F.filter("measured", is_wanted))
+        .withColumn("n_outside", F.array_size("measured") - F.array_size("results"))
+        .where(is_unreadable() | (F.array_size("measured") > 0))
+        .select(*measurement_responses.columns, "n_outside")
     )
 
 
@@ -106,7 +161,7 @@ def check_facts(
 ) -> DataFrame:
     """Rows in the fact table's types, with finite measures and the ``reasons`` to refuse them."""
     parents = {"locations": locations, "pollutants": pollutants}
-    return check_rows(with_finite_measures(cast_to_schema(rows, spec)), spec, parents)
+    return check_rows(cast_to_schema(rows, spec), spec, parents)
 
 
 def station_summary(
@@ -133,24 +188,22 @@ def station_summary(
     return tracked.join(per_station, "location_id", "left").fillna(0)
 
 
-def merge_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored facts after upserting a batch, unique by key, that has the same columns.
+def compare_facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to a batch, unique by key, the stored ``id`` if there is one, and whether it ``changes``.
 
-    A key that is stored keeps its id. A batch row with a write order loses to a stored fact with a
-    later one; any other batch row wins. The one shuffle is by ranges of the key, which leaves each
-    task with an even share of rows from few dates, ready to be written.
+    A row with a write order loses to a stored fact with a later one; any other row wins, and
+    changes the store unless the fact is the same already.
     """
-    pooled = stored.selectExpr("*", "id AS stored_id").unionByName(batch, allowMissingColumns=True)
-    unordered_batch_row = F.expr("stored_id IS NULL AND seq IS NULL")
-    rivals = Window.partitionBy(*FACT_KEY).orderBy(
-        unordered_batch_row.desc(), *map(F.desc, WRITE_ORDER), F.asc_nulls_first("stored_id")
+    content = [column for column in batch.columns if column not in FACT_KEY]
+    old = stored.withColumn("converted", F.expr("converted IS TRUE"))
+    new_order, old_order = (
+        F.struct(*(F.col(of + name) for name in WRITE_ORDER)) for of in ("", "old.")
     )
-    kept_id = F.coalesce("stored_id", F.lead("stored_id").over(rivals), "id")
+    is_outdated = F.isnotnull("seq") & (new_order < old_order)
     return (
-        pooled.repartitionByRange(*FACT_KEY)
-        .withColumns({"id": kept_id, "rank": F.row_number().over(rivals)})
-        .where("rank = 1")
-        .select(*stored.columns)
+        batch.join(old.select(*FACT_KEY, "id", F.struct(*content).alias("old")), FACT_KEY, "left")
+        .withColumn("changes", ~F.struct(*content).eqNullSafe(F.col("old")) & ~is_outdated)
+        .drop("old")
     )
 
 
@@ -175,8 +228,9 @@ def revision_outcomes(batch: DataFrame, facts: DataFrame, window: LoadWindow) ->
 
 def assign_ids(facts: DataFrame, batch: DataFrame) -> DataFrame:
     """Every key of the store or the batch with its ``id``: the stored one, or an unused one."""
-    ids, _ = take_ids(unused_ids(facts), batch.count())
-    new_keys = batch.select(*FACT_KEY).dropna().distinct().join(facts, FACT_KEY, "anti")
+    keys = batch.select(*FACT_KEY).dropna().distinct()
+    new_keys, count = counted(keys.join(facts, FACT_KEY, "anti"))
+    ids, _ = take_ids(unused_ids(facts), count)
     return facts.selectExpr(*FACT_KEY, "id AS stored_id", "id").unionByName(
         with_ids(new_keys, FACT_KEY, ids), allowMissingColumns=True
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.exact import MILLION, millionths
+from sensorlake.functions.exact import MILLION, exact_mean, millionths
+from sensorlake.functions.times import days
 from sensorlake.model import FACT_KEY, PM10_ID, PM25_ID, SERIES_KEY, STATION_DAY
+from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.medians import with_median_deviation
 from sensorlake.operators.runs import equal_runs
 from sensorlake.operators.skew import with_time_slices
@@ -62,12 +64,46 @@ def reporting_gaps(facts: DataFrame) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches in which a sensor reports one value at least ``min_readings`` times."""
     timed = readings.select("sensor_id", "ts", "seq", "value").dropna(subset=["sensor_id", "ts"])
-    settled = settled_readings(with_time_slices(timed, ["sensor_id"], "ts"))
+    sliced = with_time_slices(timed, ["sensor_id"], "ts").repartition("sensor_id", "slice")
+    settled = settled_readings(sliced, ["slice"])
     return equal_runs(settled, ["sensor_id"], "ts", "value", min_readings).selectExpr(
         "sensor_id", "first AS started_at", "last AS ended_at", "value", "length AS n_readings"
     )
 
 
+def reconciliation(facts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each fact beside the settled raw readings of the 24 hours before it, if there are any.
+
+    ``n_hours`` counts the period's hours that have a reading, ``raw_mean`` is the readings' exact
+    mean, and ``n_outside`` counts those beyond the fact's extremes. A period touches at most two
+    dates, so facts meet their readings by series and date instead of in a range join.
+    """
+    first, last = (readings.agg(extreme("ts")).scalar() for extreme in (F.min, F.max))
+    dates = "sequence(date(start), date(datetime - INTERVAL 1 MICROSECOND))"
+    periods = (
+        facts.where((F.col("datetime") > first) & (F.col("datetime") <= last + days(1)))
+        .withColumn("start", F.col("datetime") - days(1))
+        .selectExpr(
+            "id", *FACT_KEY, "value", "min_val", "max_val", "start", f"explode({dates}) AS date"
+        )
+    )
+    raw = settled_readings(readings).selectExpr(
+        *SERIES_KEY, "date(ts) AS date", "ts", "value AS raw"
+    )
+    return (
+        join_lookup(raw, periods, [*SERIES_KEY, "date"])
+        .where("ts >= start AND ts < datetime")
+        .groupBy("id", *FACT_KEY, "value")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.expr("bit_count(bit_or(1 << int((ts - start) DIV INTERVAL 1 HOUR))) AS n_hours"),
+            exact_mean("raw").alias("raw_mean"),
+            F.expr("count_if(raw < min_val OR raw > max_val) AS n_outside"),
+        )
+        .drop("id")
+    )
+
+
 def contradictions(facts: DataFrame) -> DataFrame:
     """One row per fact and ``reason`` why it can't be true, whatever is usual at its station.
 

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.exact import rounded_mean_of_subtotals, subtotals
+from sensorlake.functions.exact import rounded_mean, rounded_mean_of_subtotals
 from sensorlake.functions.times import month_before
 from sensorlake.model import FACT_KEY, MEASURES, PM25_ID, Tables
 from sensorlake.operators.ranking import ranked
@@ -14,7 +14,7 @@ from sensorlake.plans.stored import (
     described_facts,
     high_water_mark,
     located_facts,
-    named_facts,
+    of_countries,
     station_subtotals,
 )
 
@@ -50,20 +50,14 @@ def latest_country_readings(tables: Tables, country: str) -> DataFrame:
 
 def locality_trailing_mean(tables: Tables, country: str) -> DataFrame:
     """Mean and count per locality and pollutant over the month up to the store's latest time."""
-    per_station = (
-        named_facts(tables)
-        .where(F.col("datetime") >= month_before(high_water_mark(tables.aqi)))
-        .groupBy("location_id", "pollutant")
-        .agg(F.max("datetime").alias("datetime"), *subtotals("value"))
-    )
     return (
-        located_facts(tables, per_station)
-        .where(F.col("country") == country)
+        described_facts(of_countries(tables, [country]))
+        .where(F.col("datetime") >= month_before(high_water_mark(tables.aqi)))
         .groupBy("locality", "pollutant")
         .agg(
             F.max("datetime").alias("datetime"),
-            rounded_mean_of_subtotals(3).alias("average_value"),
-            F.sum("n_values").alias("data_points"),
+            rounded_mean("value", 3).alias("average_value"),
+            F.count("value").alias("data_points"),
         )
         .select("datetime", "locality", "pollutant", "average_value", "data_points")
     )

@@ -1,5 +1,7 @@
 """From raw readings to daily summaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ READINGS = TableSpec(
 )
 
 
-def settled_readings(readings: DataFrame) -> DataFrame:
-    """The latest message for each sensor and time, unless it withdraws the value."""
+def settled_readings(readings: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
+    """The latest message for each sensor and time, unless it withdraws the value.
+
+    Readings that are partitioned by sensor and ``slices`` of time aren't shuffled again.
+    """
     key = ["sensor_id", "ts"]
-    latest = last_per_key(readings.dropna(subset=key), key, ["seq"])
+    latest = last_per_key(readings.dropna(subset=key), [*key, *slices], ["seq"])
     return latest.where(finite("value").isNotNull())
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import LARGEST_EXACT, exact_parts, rounded_quotient
 from sensorlake.model import FACT_KEY, Tables
-from sensorlake.operators.merge import matching
 from sensorlake.plans.dashboard import MEAN_KEY
 from sensorlake.plans.stored import described_facts
 
@@ -19,20 +18,16 @@ def entries(tables: Tables) -> DataFrame:
     return described_facts(tables).select(*FACT_KEY, "seq", "country", "pollutant", "value")
 
 
-def corrections(new: DataFrame, new_count: int, earlier: DataFrame) -> DataFrame:
-    """Per new key: the entry that now counts, with ``weight`` 1, and the old one, with -1."""
-    old = matching(earlier, new, FACT_KEY, new_count).selectExpr(*new.columns, "seq AS old_seq")
-    contribution = F.struct("country", "pollutant", "value")
+def corrections(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new entries that count, with ``weight`` 1, and those they displace, with -1."""
+    entry = F.struct("seq", "country", "pollutant", "value")
     return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(*FACT_KEY)
-        .agg(
-            F.max_by(contribution, "seq").alias("now"),
-            F.max_by(contribution, "old_seq").alias("old"),
-        )
-        .selectExpr("datetime", "stack(2, 1, now, -1, old) AS (weight, entry)")
+        new.select(*FACT_KEY, entry.alias("now"))
+        .join(earlier.groupBy(*FACT_KEY).agg(F.max(entry).alias("old")), FACT_KEY, "left")
+        .where("old IS NULL OR now.seq > old.seq")
+        .selectExpr(*FACT_KEY, "stack(2, 1, now, -1, old) AS (weight, entry)")
         .dropna(subset="entry")
-        .select("datetime", "weight", "entry.*")
+        .select(*FACT_KEY, "entry.*", "weight")
     )
 
 

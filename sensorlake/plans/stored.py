@@ -1,5 +1,6 @@
 """Views of the stored tables that most analyses start from."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,20 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.exact import subtotals
 from sensorlake.model import Tables
+from sensorlake.operators.joins import broadcast_if_small
+
+
+def of_countries(tables: Tables, names: Sequence[str]) -> Tables:
+    """The tables with only the named countries and their stations, which select the joined facts.
+
+    These stations are counted, so that they can be broadcast even where all stations could not.
+    """
+    countries = tables.countries.where(F.col("country_name").isin(*names))
+    stations = tables.locations.join(countries.selectExpr("id AS country_id"), "country_id", "semi")
+    stations = stations.select(*tables.locations.columns)
+    return replace(
+        tables, countries=countries, locations=broadcast_if_small(stations, stations.count())
+    )
 
 
 def with_country_id(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.jobs.dashboard import publish_explorer_table, published_series, refresh_dashboard
+from sensorlake.jobs.explorer import ExplorerSession
 from sensorlake.model import PM25_NAME, Tables
 from sensorlake.plans import dashboard, explorer
+from sensorlake.plans.stored import of_countries
 from sensorlake.queries.defaults import CHART_END, CHART_START, MAIN_POLLUTANTS, SELECTED_COUNTRIES
 from sensorlake.sources.snapshot import Snapshot
 
@@ -76,7 +78,7 @@ def explorer_series(
 ) -> DataFrame:
     """One pollutant's series for the selected countries, with gaps, axis label and severity."""
     tables = Snapshot(spark, data_dir).tables()
-    selected = explorer.selection(_chartable_means(tables), countries)
+    selected = _chartable_means(of_countries(tables, countries))
     return explorer.series(selected, explorer.pollutant_labels(tables.pollutants), pollutant)
 
 
@@ -85,7 +87,8 @@ def explorer_table(
 ) -> DataFrame:
     """Publish the selected countries' raw-data table, and return it cell by cell."""
     snapshot = Snapshot(spark, data_dir)
-    return publish_explorer_table(_chartable_means(snapshot.tables()), countries, snapshot.output())
+    means = _chartable_means(of_countries(snapshot.tables(), countries))
+    return publish_explorer_table(means, countries, snapshot.output())
 
 
 def explorer_bounds(
@@ -97,9 +100,22 @@ def explorer_bounds(
     end: datetime = CHART_END,
 ) -> DataFrame:
     """Axis bounds for the explorer's chart: its time extent and its padded peak in a range."""
-    selected = explorer.selection(_chartable_means(Snapshot(spark, data_dir).tables()), countries)
+    selected = _chartable_means(of_countries(Snapshot(spark, data_dir).tables(), countries))
     return explorer.bounds(selected, pollutant, start, end)
 
 
+def explorer_session(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Sequence[str] = SELECTED_COUNTRIES,
+    start: datetime = CHART_START,
+    end: datetime = CHART_END,
+) -> DataFrame:
+    """Publish the dashboard, then draw all the explorer's charts from the published tables."""
+    snapshot = Snapshot(spark, data_dir)
+    refresh_dashboard(snapshot.tables(), snapshot.output())
+    return ExplorerSession(snapshot.output(), countries, start, end).charts()
+
+
 def _chartable_means(tables: Tables) -> DataFrame:
     return dashboard.chartable(dashboard.country_means(tables))

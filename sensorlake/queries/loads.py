@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.jobs import fact_loads
 from sensorlake.jobs.daily_load import (
     backfill_from_responses,
+    load_country_indicators,
     load_station_metadata,
     preview_load,
     run_daily_load,
@@ -27,11 +28,13 @@ def incremental_window(spark: SparkSession, data_dir: str, today: date = TODAY)
     return loading.incremental_window(Snapshot(spark, data_dir).read("aqi"), today)
 
 
-def fetch_plan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def fetch_plan(
+    spark: SparkSession, data_dir: str, today: date = TODAY, history_from: date | None = None
+) -> DataFrame:
     """The date ranges to request for each tracked sensor, so that lagging series catch up too."""
     snapshot = Snapshot(spark, data_dir)
     stored = snapshot.read("sensors"), snapshot.read("aqi")
-    return loading.fetch_plan(snapshot.tracked(), *stored, today)
+    return loading.fetch_plan(snapshot.tracked(), *stored, today, history_from=history_from)
 
 
 def daily_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -39,6 +42,13 @@ def daily_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataF
     return _after_daily_load(Snapshot(spark, data_dir), today).facts().drop("id")
 
 
+def catch_up_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Bring each series up to today from its own latest fact; return every fact's outcome."""
+    store = _after_daily_load(Snapshot(spark, data_dir), today, catch_up=True)
+    facts = store.facts().join(store.read_log("catch_up"), FACT_KEY, "left")
+    return facts.selectExpr(*FACT_COLUMNS, "coalesce(outcome, 'untouched') AS outcome")
+
+
 def load_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run the daily load, and return its date range, facts, stations and rejects per table."""
     return _after_daily_load(Snapshot(spark, data_dir), today).read_log("load_runs").drop("run")
@@ -86,10 +96,18 @@ def backfill_display_name(
     return store.read("pollutants")
 
 
+def country_indicator_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill GDP per head and region from the outside feed, and return all countries."""
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.start_store()
+    load_country_indicators(store, snapshot.read("country_indicators"), RUN)
+    return store.read("countries")
+
+
 def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch into the stored facts, and return every fact afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store(period=snapshot.period("aqi"))
+    store = snapshot.start_store()
     fact_loads.upsert_batch(store, snapshot.read("aqi_batch"), RUN)
     return store.facts().drop("id")
 
@@ -97,7 +115,7 @@ def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add only the batch's absent facts to the store, and return every fact afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store(period=snapshot.period("aqi"))
+    store = snapshot.start_store()
     fact_loads.insert_batch(store, snapshot.read("aqi_batch"), RUN)
     return store.facts().drop("id")
 
@@ -136,7 +154,7 @@ def readings_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move gas facts from ppm and ppb to µg/m³, and return every fact with where it came from."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store(period=snapshot.period("aqi"))
+    store = snapshot.start_store()
     fact_loads.convert_units(store)
     return store.read("aqi").selectExpr(
         *FACT_COLUMNS,
@@ -145,10 +163,10 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _after_daily_load(snapshot: Snapshot, today: date) -> Store:
+def _after_daily_load(snapshot: Snapshot, today: date, catch_up: bool = False) -> Store:
     store = snapshot.start_store()
     folders = snapshot.land("station_lists", "location_payloads", "measurement_payloads")
-    run_daily_load(store, *folders, today)
+    run_daily_load(store, *folders, today, catch_up)
     return store
 
 

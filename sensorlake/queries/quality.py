@@ -59,6 +59,12 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stuck_runs(Snapshot(spark, data_dir).read("readings"))
 
 
+def reconcile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw readings and hours each stored mean rests on, and whether the two agree."""
+    snapshot = Snapshot(spark, data_dir)
+    return quality.reconciliation(snapshot.read("aqi"), snapshot.read("readings"))
+
+
 def contradictory_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts whose measures contradict each other, or the station's PM10."""
     return quality.contradictions(Snapshot(spark, data_dir).read("aqi"))

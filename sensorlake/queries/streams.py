@@ -14,7 +14,7 @@ from sensorlake.streaming.inbox import Inbox
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert measurement responses as they land, and return every fact afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.start_store(period=snapshot.period("aqi"))
+    store = snapshot.start_store()
     tracked = checkpoint(snapshot.tracked())
     for folder in snapshot.deliveries("measurement_payloads", "seq"):
         facts.load_responses(Inbox(folder), tracked, store)
@@ -24,18 +24,18 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country means, kept current as new and revised facts stream in."""
     snapshot = Snapshot(spark, data_dir)
-    stored, period = snapshot.tables(), snapshot.period("aqi_batch")
+    stored = snapshot.tables()
     for folder in snapshot.deliveries("aqi_batch", "seq"):
-        means = facts.keep_country_means(Inbox(folder), stored, snapshot.output(), period)
+        means = facts.keep_country_means(Inbox(folder), stored, snapshot.output())
     return means.select(*MEAN_KEY, "avg_value", "n_facts")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed fact passed on once, without the later rows of its key."""
     snapshot = Snapshot(spark, data_dir)
-    output, period = snapshot.output(), snapshot.period("aqi_batch")
+    output = snapshot.output()
     for folder in snapshot.deliveries("aqi_batch", "seq"):
-        passed_on = facts.pass_on_first_facts(Inbox(folder), output, period)
+        passed_on = facts.pass_on_first_facts(Inbox(folder), output)
     return passed_on
 
 

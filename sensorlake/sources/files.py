@@ -21,6 +21,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in a form that means the same in any working folder."""
     system, location = _locate(spark, path)

@@ -4,9 +4,9 @@ Overwriting a Parquet folder deletes the old files before the new ones are in pl
 between loses rows. Here every write goes to a new folder, and only then is a journal entry added
 that names the folders now making up the table::
 
-    aqi/_journal/00000002.json
-    aqi/00000001-5c1e9a7b/part=2025-03-30/
-    aqi/00000002-90d4f2e6/part=2025-03-31/
+    aqi/journal/00000002.json
+    aqi/write=00000001-5c1e9a7b/part=2025-03-30/
+    aqi/write=00000002-90d4f2e6/part=2025-03-31/
 
 Readers see the table before or after a write, never in between, and a lost executor can recompute
 its work from files that have not changed. Nothing is ever deleted; ``superseded_folders`` tells a
@@ -15,17 +15,28 @@ retention policy what may go. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators.merge import last_per_key, unmatched
+from sensorlake.session import together
 from sensorlake.sources import files
 
 PARTITION_COLUMN = "part"
 MOST_FOLDERS_PER_PARTITION = 16
+MOST_PATCHES = 16
+
+# A partition is worth rewriting once upserts have changed this share of its rows.
+REWRITE_SHARE = 0.25
+
+_WRITE_PREFIX = "write="
 
 Notes = Mapping[str, Any] | None
 
@@ -35,12 +46,11 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.folder = f"{folder}/_journal"
-        names = files.list_names(spark, self.folder)
-        self.length = int(names[-1].removesuffix(".json")) if names else 0
+        self.folder = f"{folder}/journal"
+        self.length = self._find_length()
         self.last: dict[str, Any] = {}
-        if names:
-            self.last = json.loads(files.read_text(spark, f"{self.folder}/{names[-1]}"))
+        if self.length:
+            self.last = json.loads(files.read_text(spark, self._entry(self.length)))
 
     def new_folder_name(self) -> str:
         """A name for the next entry's data that no failed attempt has used."""
@@ -48,21 +58,40 @@ class Journal:
 
     def add(self, entry: dict[str, Any]) -> None:
         """Put an entry in force; fails if someone else has added one since this was opened."""
-        path = f"{self.folder}/{self.length + 1:08d}.json"
-        files.create_text(self._spark, path, json.dumps(entry, indent=1))
+        files.create_text(self._spark, self._entry(self.length + 1), json.dumps(entry))
         self.length += 1
         self.last = entry
 
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}.json"
+
+    def _find_length(self) -> int:
+        """Entries have no gaps, so a few probes find the last one of a journal of any length."""
+
+        def is_past_the_end(length: int) -> bool:
+            return not files.exists(self._spark, self._entry(length + 1))
+
+        least, most = 0, 0
+        while not is_past_the_end(most):
+            least, most = most + 1, 2 * most + 1
+        return bisect_left(range(most), True, least, key=is_past_the_end)
+
 
 @dataclass(frozen=True)
 class _Contents:
-    """A journal entry of a table. An unpartitioned table has the one partition ``""``."""
+    """A journal entry of a table. An unpartitioned table has the one partition ``""``.
+
+    ``patches`` are folders, oldest first, whose rows take the place of those with the same ``key``.
+    Each lists the partitions for which it is still in force, with its number of rows in them.
+    """
 
     schema: str | None
     partition_by: str | None
     folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
     replaced_in_adopted: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    patches: dict[str, dict[str, int]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -111,19 +140,23 @@ class ParquetTable:
 
     def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, each with its number of rows."""
-        counts = rows.groupBy(F.expr(self.partition_by).alias("day")).count()
-        return dict(counts.selectExpr("string(day)", "count").collect())
+        counts = self._placed(rows).groupBy(PARTITION_COLUMN).count()
+        return dict(counts.selectExpr(f"string({PARTITION_COLUMN})", "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without touching the others' files."""
         if partitions is None:
-            return self._scan(self.written_partitions, "true")
-        return self._scan(partitions, self._is_in(partitions))
-
-    def read_from(self, first: str) -> DataFrame:
-        """The partition named ``first`` and all later ones."""
-        later = [name for name in self.written_partitions if name >= first]
-        return self._scan(later, f"{self.partition_by} >= DATE '{first}'")
+            return self.read_between().drop(PARTITION_COLUMN)
+        return self._scan(partitions).where(self._is_in(partitions)).drop(PARTITION_COLUMN)
+
+    def read_between(self, first: str | None = None, last: str | None = None) -> DataFrame:
+        """The partitions from ``first`` through ``last``; a filter on ``part`` skips more files."""
+        names = {*self.written_partitions, *self._patched()}
+        rows = self._scan([name for name in names if (first or name) <= name <= (last or name)])
+        for limit, comparison in ((first, ">="), (last, "<=")):
+            if limit:
+                rows = rows.where(f"{PARTITION_COLUMN} {comparison} DATE '{limit}'")
+        return rows
 
     def adopt(self, source: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
@@ -133,10 +166,9 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame, notes: Notes = None) -> None:
         """Make ``rows`` the whole table."""
-        folders = {name: [folder] for name, folder in self._write(rows, False).items()}
-        self._commit(
-            notes, schema=rows.schema.toDDL(), folders=folders, adopted=None, replaced_in_adopted=[]
-        )
+        folders = {name: [folder] for name, folder in self._write(self.arranged(rows)).items()}
+        nothing_else = {"adopted": None, "replaced_in_adopted": [], "patches": {}}
+        self._commit(notes, schema=rows.schema.toDDL(), folders=folders, **nothing_else)
 
     def replace(
         self,
@@ -147,84 +179,173 @@ class ParquetTable:
     ) -> None:
         """Empty the given partitions and add ``rows``, in one step.
 
-        Rows that are already ``arranged`` so that each task holds few partitions aren't shuffled.
+        Rows that are already ``arranged`` aren't shuffled. Other partitions are rewritten only if
+        many additions have scattered them.
         """
-        old = self._contents
-        folders = {name: kept for name, kept in old.folders.items() if name not in partitions}
-        for name, folder in self._write(rows, arranged).items():
-            folders[name] = [*folders.get(name, []), folder]
-        replaced = sorted({*old.replaced_in_adopted, *partitions}) if old.adopted else []
-        schema = old.schema or rows.schema.toDDL()
-        self._commit(notes, schema=schema, folders=folders, replaced_in_adopted=replaced)
+        folders = self._contents.folders
+        scattered = {name for name in folders if len(folders[name]) >= MOST_FOLDERS_PER_PARTITION}
+        if gathered := scattered - set(partitions):
+            rows, arranged = self.read(gathered).unionByName(rows, allowMissingColumns=True), False
+        written = self._write(rows if arranged else self.arranged(rows))
+        schema = self._contents.schema or rows.schema.toDDL()
+        self._commit(notes, schema=schema, **self._replacing({*partitions, *gathered}, written))
 
     def append(self, rows: DataFrame, notes: Notes = None) -> None:
-        """Add ``rows``. Only partitions that many appends have scattered are rewritten."""
-        folders = self._contents.folders
-        scattered = [name for name in folders if len(folders[name]) >= MOST_FOLDERS_PER_PARTITION]
-        if scattered:
-            rows = self.read(scattered).unionByName(rows, allowMissingColumns=True)
-        self.replace(scattered, rows, notes)
+        """Add ``rows``."""
+        self.replace([], rows, notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes = None) -> None:
+        """Insert or overwrite ``rows``, which are cheap to read again and unique by a complete key.
+
+        What is written follows the size of the batch. Partitions that change much are rewritten,
+        and the other rows become one patch that readers apply, until there are too many patches.
+        """
+        changes = self.count_by_partition(rows)
+        pending = self._patched() + Counter(changes)
+        if len(self._contents.patches) < MOST_PATCHES:
+            sizes = Counter(self.count_by_partition(self.read(changes)))
+            rewritten = {name for name in changes if pending[name] >= REWRITE_SHARE * sizes[name]}
+        else:
+            rewritten = set(pending) if changes else set()
+        patched = {name: count for name, count in changes.items() if name not in rewritten}
+
+        def rewrite() -> dict[str, str]:
+            kept = unmatched(self.read(rewritten), rows, key, sum(changes.values()))
+            return self._write(kept.unionByName(self.arranged(self._rows_in(rewritten, rows))))
+
+        def patch() -> dict[str, dict[str, int]]:
+            folder = self._new_folder()
+            self._rows_in(patched, rows).hint("rebalance").write.parquet(f"{self.path}/{folder}")
+            return {folder: patched}
+
+        written, patches = together(
+            self.spark, lambda: rewrite() if rewritten else {}, lambda: patch() if patched else {}
+        )
+        contents = self._replacing(rewritten, written)
+        contents["patches"] |= patches
+        self._commit(notes, key=list(key), **contents)
+
+    def compact(self) -> None:
+        """Fold all patches into their partitions, which leaves the table as plain Parquet."""
+        if patched := self._patched():
+            self.replace(patched, self.read(patched))
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition gets one file and a large one many tasks."""
+        if not self.partition_by:
+            return rows
+        return self._placed(rows).hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
     def current_folders(self) -> list[str]:
-        """The table's own folders that are in force, for tools that read Parquet directly."""
-        return self._paths(self.written_partitions)
+        """The table's own folders that are in force. After ``compact``, any tool can read them."""
+        patches = (f"{self.path}/{folder}" for folder in self._contents.patches)
+        return [*self._paths(self.written_partitions), *patches]
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier and failed writes, which only readers opened back then still need."""
-        finished = [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name[:8].isdigit() and int(name[:8]) <= self._journal.length
-        ]
-        if self._contents.partition_by:
-            finished = [
-                f"{folder}/{name}"
-                for folder in finished
-                for name in files.list_names(self.spark, folder)
-            ]
-        return sorted(set(finished) - set(self.current_folders()))
+        unfinished, finished = f"{_WRITE_PREFIX}{self._journal.length + 1:08d}", set()
+        for name in files.list_names(self.spark, self.path):
+            if _WRITE_PREFIX < name < unfinished:
+                folder = f"{self.path}/{name}"
+                children = files.list_names(self.spark, folder)
+                parts = [child for child in children if child.startswith(f"{PARTITION_COLUMN}=")]
+                finished.update([f"{folder}/{part}" for part in parts] or [folder])
+        return sorted(finished - set(self.current_folders()))
 
     def _paths(self, partitions: Collection[str]) -> list[str]:
         folders = self._contents.folders
         return [f"{self.path}/{folder}" for name in partitions for folder in folders.get(name, [])]
 
+    def _patched(self) -> Counter[str]:
+        return sum(map(Counter, self._contents.patches.values()), Counter())
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION_COLUMN, F.expr(self.partition_by or "''"))
+
     def _is_in(self, partitions: Collection[str]) -> str:
-        dates = ", ".join(f"DATE '{name}'" for name in partitions)
-        return f"{self.partition_by} IN ({dates})" if partitions else "false"
+        kind = "DATE " if self.partition_by else ""
+        names = ", ".join(f"{kind}'{name}'" for name in sorted(partitions))
+        return f"{PARTITION_COLUMN} IN ({names})" if partitions else "false"
+
+    def _rows_in(self, partitions: Collection[str], rows: DataFrame) -> DataFrame:
+        return self._placed(rows).where(self._is_in(partitions)).drop(PARTITION_COLUMN)
 
-    def _scan(self, partitions: Collection[str], adopted_rows: str) -> DataFrame:
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        """At least the rows of these partitions, with their patches applied and their ``part``."""
         contents = self._contents
         if contents.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        reader = self.spark.read.schema(contents.schema)
-        parts = []
-        if paths := self._paths(partitions):
-            parts.append(reader.parquet(*paths))
+        stored = []
+        if paths := self._paths(sorted(partitions)):
+            stored.append(self._read_partitions(paths))
         if contents.adopted:
-            in_force = f"{adopted_rows} AND NOT {self._is_in(contents.replaced_in_adopted)}"
-            parts.append(reader.parquet(contents.adopted).where(in_force))
-        if not parts:
+            in_force = f"NOT {self._is_in(contents.replaced_in_adopted)}"
+            stored.append(self._read_folders(contents.adopted).where(in_force))
+        if not stored:
             # The limit tells the optimizer that there are no rows.
-            return self.spark.createDataFrame([], contents.schema).limit(0)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            stored.append(self._placed(self.spark.createDataFrame([], contents.schema).limit(0)))
+        return self._with_patches(reduce(DataFrame.unionByName, stored), set(partitions))
+
+    def _with_patches(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
+        """Only patched partitions are joined, and Spark broadcasts patches that are small."""
+        patched, key = partitions & set(self._patched()), self._contents.key
+        if not patched:
+            return rows
+        layers = [
+            self._read_folders(f"{self.path}/{folder}")
+            .where(self._is_in(in_force))
+            .withColumn("_layer", F.lit(layer))
+            for layer, (folder, counts) in enumerate(self._contents.patches.items())
+            if (in_force := patched & set(counts))
+        ]
+        patches = reduce(DataFrame.union, layers)
+        latest = last_per_key(patches, [*key, PARTITION_COLUMN], ["_layer"])
+        return (
+            rows.where(f"NOT {self._is_in(patched)}")
+            .unionByName(rows.where(self._is_in(patched)).join(patches.select(key), key, "anti"))
+            .unionByName((latest if len(layers) > 1 else patches).drop("_layer"))
+        )
 
-    def _write(self, rows: DataFrame, arranged: bool) -> dict[str, str]:
+    def _read_folders(self, *paths: str) -> DataFrame:
+        return self._placed(self.spark.read.schema(self._contents.schema).parquet(*paths))
+
+    def _read_partitions(self, paths: list[str]) -> DataFrame:
+        if not self.partition_by:
+            return self._read_folders(*paths)
+        schema = f"{self._contents.schema}, write string, {PARTITION_COLUMN} date"
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).drop("write")
+
+    def _new_folder(self) -> str:
+        return _WRITE_PREFIX + self._journal.new_folder_name()
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder, and tell where each partition's files went."""
-        name = self._journal.new_folder_name()
+        name = self._new_folder()
         target = f"{self.path}/{name}"
-        if self._contents.partition_by is None:
+        if not self.partition_by:
             rows.write.parquet(target)
             return {"": name}
-        placed = rows.withColumn(PARTITION_COLUMN, F.expr(self._contents.partition_by))
-        if not arranged:
-            # This gives a small partition one file and spreads a large one over many tasks.
-            placed = placed.hint("rebalance", PARTITION_COLUMN)
-        placed.write.partitionBy(PARTITION_COLUMN).parquet(target)
+        self._placed(rows).write.partitionBy(PARTITION_COLUMN).parquet(target)
         return {
             child.partition("=")[2]: f"{name}/{child}"
             for child in files.list_names(self.spark, target)
         }
 
+    def _replacing(self, partitions: set[str], written: Mapping[str, str]) -> dict[str, Any]:
+        """What changes in the journal when the partitions are emptied and the folders added."""
+        old = self._contents
+        folders = {name: kept for name, kept in old.folders.items() if name not in partitions}
+        for name, folder in written.items():
+            folders[name] = [*folders.get(name, []), folder]
+        patches = {
+            folder: {name: counts[name] for name in counts if name not in partitions}
+            for folder, counts in old.patches.items()
+            if not partitions.issuperset(counts)
+        }
+        replaced = sorted({*old.replaced_in_adopted, *partitions}) if old.adopted else []
+        return {"folders": folders, "patches": patches, "replaced_in_adopted": replaced}
+
     def _commit(self, notes: Notes, **changes: Any) -> None:
         contents = replace(self._contents, notes={**self.notes, **(notes or {})}, **changes)
         self._journal.add(asdict(contents))

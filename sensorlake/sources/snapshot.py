@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.model import (
     CAPITALS_SCHEMA,
     FACT_BATCH_SCHEMA,
+    INDICATORS_SCHEMA,
     READINGS_SCHEMA,
     STORED_TABLES,
     Tables,
@@ -31,11 +32,9 @@ SCHEMAS = {
     "station_lists": "list_id bigint, line string",
     "aqi_batch": FACT_BATCH_SCHEMA,
     "readings": READINGS_SCHEMA,
+    "country_indicators": INDICATORS_SCHEMA,
 }
 
-# The size from which each period of a table's history is worth files of its own.
-PERIOD_FROM_BYTES = {"day": 1024**3, "month": 16 * 1024**2, "year": 0}
-
 BYTES_PER_SPLIT = 128 * 1024**2
 COMPRESSED_BYTES_PER_TASK = 256 * 1024
 
@@ -63,11 +62,6 @@ class Snapshot:
         """The stations in the archived station lists."""
         return tracked_stations(split_entries(self.read("station_lists")))
 
-    def period(self, name: str) -> str:
-        """The partitioning that suits a table's size, for jobs that touch its whole history."""
-        size = files.size_in_bytes(self.spark, self._dataset(name))
-        return next(period for period, least in PERIOD_FROM_BYTES.items() if size >= least)
-
     @cached_property
     def scratch(self) -> str:
         """Where replayed jobs read their inputs and write their results."""

@@ -1,15 +1,17 @@
 """Folders of tables: the store, and the output folders that jobs publish to."""
 
+import uuid
+from dataclasses import replace
 from datetime import date
 from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.model import FACT_COLUMNS, FACTS, STORED_TABLES, Tables
 from sensorlake.sources import files
-from sensorlake.sources.parquet import ParquetTable
+from sensorlake.sources.parquet import PARTITION_COLUMN, ParquetTable
 
 # How tables of daily rows can be partitioned. Long periods spare a small network many tiny files.
 PERIODS = {
@@ -22,7 +24,7 @@ PERIODS = {
 # streamed response that wrote it.
 FACT_ORIGIN_FIELDS = "converted boolean, source_pollutant_id bigint, seq bigint, position int"
 
-_RUN_PREFIX = "run-"
+_LOG_ENTRY = "schema string, notes struct<run string, attempt string>"
 
 
 class TableFolder:
@@ -50,26 +52,30 @@ class TableFolder:
 
     def log(self, name: str, run: str, rows: DataFrame) -> DataFrame:
         """Keep a run's ``rows`` in a log, in place of those of its earlier attempts."""
-        return self.publish(_run_table(name, run), rows.withColumn("run", F.lit(run)))
-
-    def logged_runs(self, name: str) -> list[str]:
-        """The runs that a log holds."""
-        started = map(unquote, files.list_names(self.spark, f"{self.path}/{name}"))
-        runs = (folder.removeprefix(_RUN_PREFIX) for folder in started)
-        return [run for run in runs if self.is_logged(name, run)]
+        table, names = self.table(_run_table(name, run)), {"run": run, "attempt": uuid.uuid4().hex}
+        table.overwrite(rows.withColumns({key: F.lit(text) for key, text in names.items()}), names)
+        return table.read().drop("attempt")
 
     def is_logged(self, name: str, run: str) -> bool:
         """Whether a log holds a run."""
         return self.table(_run_table(name, run)).exists
 
     def read_log(self, name: str, run: str | None = None) -> DataFrame:
-        """A log's rows of one run, or of all runs."""
-        runs = self.logged_runs(name) if run is None else [run]
-        tables = [self.table(_run_table(name, logged)) for logged in runs]
-        folders = [folder for table in tables for folder in table.current_folders()]
-        if not folders:
-            raise FileNotFoundError(f"no such run is logged in {self.path}/{name}")
-        return self.spark.read.schema(tables[0].read().schema).parquet(*folders)
+        """A log's rows of one run, or of all runs; then the executors read the runs' journals."""
+        if run is not None:
+            return self.read(_run_table(name, run)).drop("attempt")
+
+        def scan(kind: str, schema: str) -> DataFrame:
+            options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{kind}"}
+            return self.spark.read.load(folder, kind, schema, **options)
+
+        folder = f"{self.path}/{name}"
+        entries = scan("json", _LOG_ENTRY) if files.exists(self.spark, folder) else None
+        if entries is None or not (entry := entries.first()):
+            raise FileNotFoundError(f"no run is logged in {folder}")
+        last = F.max_by("notes.attempt", "_metadata.file_name").alias("attempt")
+        in_force = entries.groupBy("notes.run").agg(last)
+        return scan("parquet", entry.schema).join(in_force, "attempt", "semi").drop("attempt")
 
     def quarantine(self, run: str, *rejects: DataFrame) -> DataFrame:
         """Log what a run refused, given as ``table``, ``reasons``, ``seq`` and ``record``."""
@@ -99,30 +105,43 @@ class Store(TableFolder):
 
     def facts(self, since: date | None = None) -> DataFrame:
         """The stored facts; with ``since``, those from that date on, skipping older partitions."""
+        return self.dated_facts(since).drop("day")
+
+    def dated_facts(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The facts from ``since`` through ``until``, with the first ``day`` of their partition.
+
+        A filter on ``day`` skips the files of other partitions, as the two dates do.
+        """
         table = self.table(FACTS.name)
-        if since is None:
-            return table.read().select("id", *FACT_COLUMNS)
-        period_start = {
+        period_start = since and {
             PERIODS["day"]: since,
             PERIODS["month"]: since.replace(day=1),
             PERIODS["year"]: since.replace(month=1, day=1),
-        }
-        recent = table.read_from(period_start[table.partition_by].isoformat())
-        return recent.where(F.to_date("datetime") >= since).select("id", *FACT_COLUMNS)
+        }.get(table.partition_by)
+        rows = table.read_between(*(day and day.isoformat() for day in (period_start, until)))
+        if since:
+            rows = rows.where(F.to_date("datetime") >= since)
+        if until:
+            rows = rows.where(F.to_date("datetime") <= until)
+        return rows.select("id", *FACT_COLUMNS, F.col(PARTITION_COLUMN).alias("day"))
 
     def latest_date(self) -> date | None:
         """The date of the latest fact, found in the newest partition; None for an empty store."""
         table = self.table(FACTS.name)
-        written = table.written_partitions
-        newest = table.read_from(written[-1]) if written else table.read()
+        newest = table.read_between(max(table.written_partitions, default=None))
         return newest.agg(F.to_date(F.max("datetime"))).first()[0]
 
     def tables(self, since: date | None = None) -> Tables:
-        """All five tables. Facts are opened first, so a running load can't leave them orphaned."""
-        facts = self.facts(since)
+        """All five tables; with ``since``, only the facts from that date on."""
+        dated = self.dated_tables(since)
+        return replace(dated, aqi=dated.aqi.drop("day"))
+
+    def dated_tables(self, since: date | None = None, until: date | None = None) -> Tables:
+        """The tables with ``dated_facts``, which are opened first so that no load orphans them."""
+        facts = self.dated_facts(since, until)
         dimensions = {name: self.read(name) for name in STORED_TABLES if name != FACTS.name}
         return Tables(aqi=facts, **dimensions)
 
 
 def _run_table(log: str, run: str) -> str:
-    return f"{log}/{_RUN_PREFIX}{quote(run, safe='')}"
+    return f"{log}/run-{quote(run, safe='')}"

@@ -13,7 +13,7 @@ from sensorlake.jobs.writes import check_against_store, upsert_facts
 from sensorlake.model import FACT_BATCH_SCHEMA, FACT_KEY, FACTS, WRITE_ORDER, Tables
 from sensorlake.operators.constraints import accepted, rejected
 from sensorlake.operators.joins import join_lookup
-from sensorlake.operators.merge import absent, first_per_key, last_per_key
+from sensorlake.operators.merge import absent, first_per_key, last_per_key, matching
 from sensorlake.plans import running_means
 from sensorlake.plans.ingest import flatten_measurements
 from sensorlake.plans.loading import check_facts, with_finite_measures
@@ -29,7 +29,6 @@ from sensorlake.sources.store import PERIODS, Store, TableFolder
 from sensorlake.streaming.inbox import Inbox
 
 BEFORE_ANY_SEQ = -(2**63)
-BEFORE_ANY_BATCH = -1
 
 
 def load_responses(inbox: Inbox, tracked: DataFrame, store: Store) -> None:
@@ -61,15 +60,16 @@ def keep_country_means(
     """Keep ``live_country_means`` of the stored facts, as streamed rows add to and revise them.
 
     The first run enters the stored facts in the ledger ``counted_facts``. After that, a batch looks
-    up the entries its rows displace, and moves the running sums by the difference. Each key's
-    highest ``seq`` counts, whenever it arrives. Returns the table as it then stands.
+    up the entries its rows displace, moves the running sums by the difference, and then overwrites
+    those entries. Each key's highest ``seq`` counts, whenever it arrives. The means have few rows a
+    day however large the network, so they are kept by month. Returns the table as it then stands.
     """
     name = "live_country_means"
     ledger = output.table("counted_facts", partition_by=PERIODS[period])
     if not ledger.exists:
         facts = stored.aqi.withColumn("seq", F.lit(BEFORE_ANY_SEQ))
-        _enter(ledger, running_means.entries(replace(stored, aqi=facts)), BEFORE_ANY_BATCH)
-    means = output.table(name, partition_by=ledger.partition_by)
+        ledger.append(running_means.entries(replace(stored, aqi=facts)))
+    means = output.table(name, partition_by=PERIODS["month"])
     if not means.exists:
         counted = ledger.read().withColumn("weight", F.lit(1))
         means.append(running_means.totalled(running_means.terms(counted)))
@@ -80,8 +80,7 @@ def keep_country_means(
         new = checkpoint(running_means.entries(replace(stored, aqi=winners)))
         together(
             output.spark,
-            lambda: _move_sums(means, ledger, new, number),
-            lambda: _enter(ledger, new, number),
+            lambda: _count_in(means, ledger, new, number),
             lambda: output.quarantine(f"{name}-{number}", rejected(checked, FACTS.name)),
         )
 
@@ -90,7 +89,7 @@ def keep_country_means(
 
 
 def pass_on_first_facts(inbox: Inbox, output: TableFolder, period: str = "day") -> DataFrame:
-    """Append the first row of each fact key to ``first_facts``, and return that table.
+    """Add the first row of each fact key to ``first_facts``, and return that table.
 
     Files must land in ``seq`` order, since a row that has been passed on is never taken back.
     """
@@ -102,22 +101,19 @@ def pass_on_first_facts(inbox: Inbox, output: TableFolder, period: str = "day")
         touched = table.count_by_partition(keyed)
         firsts = first_per_key(keyed, FACT_KEY, ["seq"])
         fresh = absent(firsts, table.read(touched), FACT_KEY, sum(touched.values()))
-        table.append(with_finite_measures(fresh))
+        table.upsert(checkpoint(with_finite_measures(fresh)), FACT_KEY)
 
     inbox.follow(inbox.read(output.spark, FACT_BATCH_SCHEMA), output, name, apply_batch)
     return table.read()
 
 
-def _enter(ledger: ParquetTable, entries: DataFrame, number: int) -> None:
-    """A replayed batch is entered twice, which does no harm: only one entry per key counts."""
-    ledger.append(entries.withColumn("batch", F.lit(number).cast("bigint")))
-
-
-def _move_sums(means: ParquetTable, ledger: ParquetTable, new: DataFrame, number: int) -> None:
+def _count_in(means: ParquetTable, ledger: ParquetTable, new: DataFrame, number: int) -> None:
     """The batch's number is committed with the sums, so a replay doesn't move them again."""
-    if means.notes.get("batch") == number:
-        return
-    touched = means.count_by_partition(new)
-    earlier = ledger.read(touched).where(F.col("batch") < number)
-    change = running_means.terms(running_means.corrections(new, sum(touched.values()), earlier))
-    means.replace(touched, running_means.totalled(means.read(touched), change), {"batch": number})
+    days = ledger.count_by_partition(new)
+    earlier = matching(ledger.read(days), new, FACT_KEY, sum(days.values()))
+    corrections = checkpoint(running_means.corrections(new, earlier))
+    if means.notes.get("batch") != number:
+        touched = means.count_by_partition(corrections)
+        sums = running_means.totalled(means.read(touched), running_means.terms(corrections))
+        means.replace(touched, sums, {"batch": number})
+    ledger.upsert(corrections.where("weight = 1").drop("weight"), FACT_KEY)

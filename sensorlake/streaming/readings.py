@@ -9,10 +9,10 @@ from sensorlake.functions.exact import finite
 from sensorlake.functions.pollution import pm25_severity
 from sensorlake.functions.times import day_end, elapsed_seconds, interval
 from sensorlake.model import PM25_ID, READINGS_SCHEMA
-from sensorlake.operators.merge import upsert
+from sensorlake.operators.merge import matching, unmatched
 from sensorlake.operators.runs import merge_spells
 from sensorlake.plans.rollup import combine_summaries, daily_summaries
-from sensorlake.session import checkpoint
+from sensorlake.session import checkpoint, counted
 from sensorlake.sources.store import PERIODS, TableFolder
 from sensorlake.streaming.inbox import Inbox
 
@@ -69,7 +69,7 @@ def keep_station_status(inbox: Inbox, output: TableFolder) -> DataFrame:
     table = output.table(name, status.schema.toDDL())
 
     def apply_batch(changed: DataFrame, _: int) -> None:
-        table.overwrite(upsert(table.read(), changed, ["location_id"]))
+        table.upsert(checkpoint(changed), ["location_id"])
 
     inbox.follow(status, output, name, apply_batch)
     return table.read()
@@ -82,7 +82,8 @@ def keep_sensor_spells(
 
     A late reading of any age counts and may join two spells. ``seen_readings`` remembers, by day,
     which times have been counted. It is written after the spells, so that a batch stopped between
-    the two finds the same fresh readings again.
+    the two finds the same fresh readings again. Only the batch's sensors are merged, and only the
+    days that lose a spell are rewritten.
     """
     name, key = "sensor_spells", ["sensor_id", "ts"]
     spells = output.table(name, SPELLS_SCHEMA, "date(ended_at)")
@@ -94,9 +95,14 @@ def keep_sensor_spells(
             for day in spells.written_partitions
             if first_date - date.fromisoformat(day) <= longest_pause + timedelta(days=1)
         ]
-        pieces = spells.read(within_reach).unionByName(_short_spells(fresh, longest_pause))
-        merged = merge_spells(pieces, ["sensor_id"], interval(longest_pause))
-        spells.replace(within_reach, merged, {"batch": number})
+        pieces, count = counted(_short_spells(fresh, longest_pause))
+        before = checkpoint(matching(spells.read(within_reach), pieces, ["sensor_id"], count))
+        after = merge_spells(before.unionByName(pieces), ["sensor_id"], interval(longest_pause))
+        gone = checkpoint(before.join(after, before.columns, "anti"))
+        touched = spells.count_by_partition(gone)
+        kept = unmatched(spells.read(touched), gone, gone.columns, sum(touched.values()))
+        grown = spells.arranged(after.join(before, before.columns, "anti"))
+        spells.replace(touched, kept.unionByName(grown), {"batch": number}, arranged=True)
 
     def apply_batch(times: DataFrame, number: int) -> None:
         if dates := seen.count_by_partition(times):

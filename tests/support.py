@@ -9,6 +9,7 @@ from datetime import datetime
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from sensorlake.sources.parquet import Journal
 from sensorlake.sources.snapshot import SCHEMAS
@@ -47,6 +48,33 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of everything that the block checkpoints or writes."""
+    plans, checkpoint, write = [], ClassicFrame.checkpoint, ClassicFrame.write.fget
+
+    def recorded(frame: DataFrame) -> DataFrame:
+        plans.append(physical_plan(frame))
+        return frame
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "checkpoint", lambda frame: checkpoint(recorded(frame)))
+        patch.setattr(ClassicFrame, "write", property(lambda frame: write(recorded(frame))))
+        yield plans
+
+
+def shuffles_above(plan: str, marker: str) -> list[int]:
+    """For each file scan whose line has the marker, the number of shuffles its rows go through."""
+    counts, path = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        path = [*((above, name) for above, name in path if above < depth), (depth, node)]
+        if node.startswith("FileScan") and marker in node:
+            counts.append(sum(name.startswith("Exchange") for _, name in path))
+    return counts
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first, and by floats last since those may differ slightly."""
 

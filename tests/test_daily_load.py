@@ -2,11 +2,20 @@
 
 import json
 from datetime import date
+from math import inf, nan
 
 import pytest
 
-from sensorlake.jobs.daily_load import backfill_columns, preview_load, run_daily_load
-from sensorlake.plans.ingest import cap_days_per_sensor, flatten_results
+from sensorlake.jobs.daily_load import (
+    backfill_columns,
+    backfill_from_responses,
+    load_country_indicators,
+    load_station_metadata,
+    preview_load,
+    run_daily_load,
+)
+from sensorlake.plans.ingest import cap_days_per_sensor, flatten_results, latest_documents
+from sensorlake.plans.loading import LoadWindow, fetch_plan, sift_responses
 from sensorlake.sources.responses import LOCATION_FEED, MEASUREMENT_FEED
 from sensorlake.sources.store import Store, TableFolder
 from tests.builders import (
@@ -22,6 +31,7 @@ from tests.builders import (
     sensor,
     station_response,
     summary,
+    table,
 )
 from tests.support import at, rows_of, stopped_before_commit
 
@@ -145,6 +155,7 @@ def test_the_run_is_summarised(loaded):
         "n_rejected_locations": 1,
         "n_rejected_sensors": 2,
         "n_rejected_aqi": 3,
+        "n_outside_window": 2,
     }
 
 
@@ -222,3 +233,112 @@ def test_gdp_is_filled_in_from_outside(spark, tmp_path):
     assert rows_of(store.read_log("quarantine"), "reasons") == [("range_id",)]
     with pytest.raises(ValueError, match="region"):
         backfill_columns(store, outside, "countries", ["region"], "region")
+
+
+def test_junk_figures_are_quarantined_and_erase_nothing(spark, tmp_path):
+    store = new_store(spark, tmp_path)
+    junk = ["n/a", "1,5", "$3", "12f", "0x1p3", "Infinity", "1e999", "-nan", "١٢"]
+    rows = [(n, 1, text, "South") for n, text in enumerate(junk)]
+    rows += [(20, 2, "9", "x"), (21, 2, "\t-1.5E3 ", " West "), (22, 2, "7", "r" * 31)]
+    rows += [(23, 3, " nAn", ""), (24, 4, "", None), (25, 5, ".5", None), (26, None, "1", None)]
+    for _ in range(2):
+        load_country_indicators(store, table(spark, "country_indicators", rows), "feed")
+        assert rows_of(store.read("countries")) == [
+            (1, "Aland", 1000.0, "North"),
+            (2, None, -1500.0, " West "),
+            (3, None, None, ""),
+            (4, None, None, None),
+            (5, None, 0.5, None),
+        ]
+    refused = rows_of(store.read_log("quarantine"), "seq", "reasons", "record")
+    assert [(why, json.loads(record)["given"]["gdp_per_capita"]) for _, why, record in refused] == [
+        *(("invalid_gdp_per_capita", text) for text in junk),
+        ("too_long_region", "7"),
+        ("missing_id", "1"),
+    ]
+
+    doubles = frame(spark, "id bigint, gdp_per_capita double", [(1, inf), (2, nan)])
+    backfill_columns(store, doubles, "countries", ["gdp_per_capita"], "doubles")
+    assert rows_of(store.read("countries"), "id", "gdp_per_capita")[:2] == [(1, 1000.0), (2, None)]
+
+
+def test_one_column_is_backfilled_for_stored_stations_only(spark, tmp_path):
+    store = new_store(spark, tmp_path)
+    rows = frame(spark, "id bigint, locality string", [(10, "Harbour"), (11, "Nowhere")])
+    backfill_columns(store, rows, "locations", ["locality"], "names")
+    assert rows_of(store.read("locations")) == [(10, "1.0", "2.0", 1, "Harbour")]
+    assert rows_of(store.read_log("quarantine"), "reasons") == [
+        ("missing_country_id,missing_latitude,missing_longitude",)
+    ]
+
+
+def test_metadata_loads_change_nothing_the_second_time(spark, tmp_path):
+    store = new_store(spark, tmp_path, pollutants=[(2, "fine dust", "ug", "stale")])
+    tracked = frame(spark, "location_id bigint", [(10,), (11,)])
+    stations = responses(spark, LOCATION_FEED, STATIONS)
+    days = responses(spark, MEASUREMENT_FEED, MEASUREMENTS)
+    for _ in range(2):
+        backfill_from_responses(store, stations, "pollutants", ["display_name"], "names")
+        assert rows_of(store.read("pollutants")) == [(2, "fine dust", "ug", "PM2.5"), AMMONIA]
+    states = []
+    for _ in range(2):
+        load_station_metadata(store, tracked, stations, days, "metadata")
+        states.append({name: rows_of(rows) for name, rows in store.tables().by_name().items()})
+    assert states[0] == states[1] and len(states[0]["sensors"]) == 3
+
+
+def test_only_listed_results_in_the_window_are_kept_for_the_load(spark):
+    documents = latest_documents(responses(spark, LOCATION_FEED, STATIONS[:3]))
+    days = responses(spark, MEASUREMENT_FEED, MEASUREMENTS)
+    sifted = sift_responses(days, documents, LoadWindow(date(2025, 3, 30), TODAY))
+    assert rows_of(sifted, "seq", "results.value", "n_outside") == [
+        (1, [4.0, 5.0, 7.0], 2),
+        (2, [8.0, 9.0], 0),
+        (3, [10.0], 0),
+        (9, None, None),
+    ]
+
+
+def test_the_planned_backlog_is_recovered_by_catching_up(spark, tmp_path, nothing_is_small):
+    stored = [fact(1, "2025-03-01", 1.0), fact(2, "2025-03-31", 1.0, station=11)]
+    store = new_store(spark, tmp_path, aqi=stored, sensors=[(100, 2, 10), (101, 1, 10)])
+    (tmp_path / "list.csv").write_text("10")
+    planning = (
+        frame(spark, "location_id bigint", [(10,)]), store.read("sensors"), store.facts(), TODAY
+    )
+    assert rows_of(fetch_plan(*planning)) == [
+        (10, 100, 1, date(2025, 2, 28), TODAY), (10, 101, 1, None, TODAY)
+    ]
+    assert rows_of(fetch_plan(*planning, history_from=date(2024, 1, 1)))[1:] == [
+        (10, 101, 1, date(2024, 1, 1), date(2024, 12, 31)),
+        (10, 101, 2, date(2024, 12, 31), TODAY),
+    ]
+
+    stations = land(
+        tmp_path / "stations",
+        "location_payloads",
+        [station_response(1, 10, [sensor(100), sensor(101, PM10)])],
+    )
+
+    def catch_up(*files):
+        days = land(tmp_path / "days", "measurement_payloads", *files)
+        return run_daily_load(
+            store, str(tmp_path / "list.csv"), stations, [days], TODAY, catch_up=True
+        )
+
+    lagging = (summary(f"2025-{day}", 2.0) for day in ("02-28", "03-01", "03-10", "03-31", "04-08"))
+    backlog = [
+        measurement_response(1, 100, 10, *lagging),
+        measurement_response(2, 101, 10, summary("2020-01-01", 3.0, pollutant=1)),
+    ]
+    assert catch_up(backlog).first().n_outside_window == 2
+    assert rows_of(store.read_log("catch_up"), "datetime", "outcome") == [
+        (at("2020-01-01"), "recovered"),
+        (at("2025-03-01"), "overwritten"),
+        (at("2025-03-10"), "recovered"),
+        (at("2025-03-31"), "added"),
+    ]
+    before = rows_of(store.facts())
+    assert before[0] == fact(1, "2025-03-01", 2.0) and len(before) == 5
+    catch_up([measurement_response(3, 100, 10, summary("2025-04-02", 4.0))])
+    assert rows_of(store.facts()) == [*before, fact(6, "2025-04-02", 4.0)]

@@ -1,5 +1,6 @@
 """Changing the facts from batches and raw readings, and converting their units."""
 
+import re
 from datetime import date
 from math import inf, nan
 
@@ -11,7 +12,16 @@ from sensorlake.plans.loading import assign_ids
 from sensorlake.queries.loads import assign_row_id
 from sensorlake.sources.snapshot import Snapshot
 from tests.builders import fact, frame, new_store, reading, table
-from tests.support import assert_same_rows, at, duckdb_over, rows_of, stopped_before_commit
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_dir,
+    duckdb_over,
+    recorded_plans,
+    rows_of,
+    shuffles_above,
+    stopped_before_commit,
+)
 
 STORED = [
     fact(7, "2025-01-15", 1.0),
@@ -41,9 +51,9 @@ def facts_after_stop_and_replay(store, job):
         job()
     assert rows_of(store.facts()) == before
     job()
-    after = rows_of(store.read("aqi"))
+    after = rows_of(store.read("aqi")), store.table("aqi").current_folders()
     job()
-    assert rows_of(store.read("aqi")) == after
+    assert (rows_of(store.read("aqi")), store.table("aqi").current_folders()) == after
     return rows_of(store.facts())
 
 
@@ -55,6 +65,24 @@ def test_the_last_usable_row_overwrites(spark, store):
     assert store.table("aqi").written_partitions == ["2025-03-31", "2025-04-01"]
 
 
+def test_a_small_batch_shuffles_no_stored_fact_that_it_leaves_alone(spark, tmp_path):
+    busy_day = [fact(100 + n, "2025-02-01", 1.0, station=n) for n in range(40)]
+    store = new_store(spark, tmp_path, aqi=STORED + busy_day)
+    rows = [fact(1, "2025-02-01", 2.0), fact(2, "2025-03-30", 1.0), fact(3, "2025-03-31", 3.0)]
+    with recorded_plans() as plans:
+        fact_loads.upsert_batch(store, table(spark, "aqi_batch", rows), "b")
+    assert store.table("aqi").written_partitions == ["2025-03-31"]
+    assert rows_of(store.facts().where("value > 1"), "id", "value") == [(9, 3.0), (110, 2.0)]
+    matched, rewritten = (plan for plan in plans if shuffles_above(plan, "min_val"))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", matched)
+    assert shuffles_above(rewritten, "min_val") == [0]
+
+
+def test_the_layout_does_not_depend_on_the_size_of_the_data(spark):
+    stores = (Snapshot(spark, data_dir(size)).start_store() for size in ("sf0.001", "sf0.1"))
+    assert {store.table("aqi").partition_by for store in stores} == {"date(datetime)"}
+
+
 def test_the_first_usable_row_is_inserted_only_where_absent(spark, store):
     batch = table(spark, "aqi_batch", BATCH)
     facts = facts_after_stop_and_replay(store, lambda: fact_loads.insert_batch(store, batch, "b"))
@@ -68,7 +96,7 @@ def test_numbers_given_as_text_are_coerced_or_refused(spark, store):
     schema = "seq bigint, " + ", ".join(f"{column} string" for column in FACT_COLUMNS)
     fact_loads.insert_batch(store, frame(spark, schema, rows), "text")
     assert rows_of(store.facts())[3:] == [(10, at(sound[0]), 10, 2, 0.2, 0.1, 1.4, None)]
-    assert rows_of(store.read_log("quarantine"), "reasons") == [("missing_location_id",)]
+    assert rows_of(store.read_log("quarantine"), "reasons") == [("invalid_location_id",)]
 
 
 @pytest.mark.parametrize(
@@ -141,7 +169,9 @@ def test_units_are_converted_once_and_again_after_a_revision(spark, tmp_path):
 
     revision = table(spark, "aqi_batch", [fact(1, "2025-03-02", 0.0489, pollutant=4)])
     fact_loads.upsert_batch(store, revision, "b")
-    fact_loads.convert_units(store)
+    with recorded_plans() as plans:
+        fact_loads.convert_units(store)
+    assert sorted(set(shuffles_above(plans[-1], "min_val"))) == [0, 1]
     assert_same_rows(outcome(), [(3, 7.0, False, None), (3, 96.0, True, 4), (6, 9.0, False, None)])
 
 
@@ -159,3 +189,10 @@ def test_every_key_gets_one_id_whatever_the_order_of_the_rows(spark, awkward_dir
         Snapshot(spark, awkward_dir).read(name).repartition(5) for name in ("aqi", "aqi_batch")
     )
     assert rows_of(assign_ids(*shuffled)) == assigned
+
+
+def test_rows_sent_again_do_not_renumber_new_keys(spark):
+    stored = table(spark, "aqi", STORED)
+    batch = table(spark, "aqi_batch", [fact(n, "2025-04-01", 1.0, station=n) for n in range(9)])
+    resent = batch.selectExpr("*", "explode(sequence(1, 20000))")
+    assert rows_of(assign_ids(stored, resent)) == rows_of(assign_ids(stored, batch))

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from sensorlake.plans.integrity import duplicate_keys
 from sensorlake.queries.catalogue import all_queries
-from tests.support import data_dir
+from sensorlake.sources.snapshot import Snapshot
+from tests.builders import PM25, fact, write_snapshot
+from tests.support import data_dir, physical_plan, shuffles_above
 
 
 def plan(spark, name):
@@ -59,3 +62,30 @@ def test_a_limit_per_group_applies_before_the_shuffle(spark):
 )
 def test_no_table_that_grows_is_forced_into_a_broadcast(spark, nothing_is_small, name):
     assert "Broadcast" not in plan(spark, name)
+
+
+@pytest.mark.parametrize("name", ["explorer_series", "explorer_bounds", "locality_trailing_mean"])
+def test_selected_stations_are_broadcast_where_all_are_too_many(
+    spark, tmp_path, nothing_is_small, name
+):
+    folder = write_snapshot(
+        tmp_path,
+        countries=[(1, "Varnesia", None, None), (2, "Elsewhere", None, None)],
+        pollutants=[PM25],
+        locations=[(n, "1", "2", 1 if n < 5 else 2, f"place {n}") for n in range(3000)],
+        aqi=[fact(n, "2025-03-01", float(n), station=n) for n in range(3000)],
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    joins = re.findall(
+        r"(\w+Join) \[location_id", physical_plan(all_queries()[name](spark, folder))
+    )
+    assert set(joins) == {"BroadcastHashJoin"}
+
+
+def test_the_large_table_is_shuffled_once(spark):
+    snapshot = Snapshot(spark, data_dir("sf0.001"))
+    repeats = duplicate_keys(snapshot.read("aqi"), snapshot.read("aqi_batch"))
+    assert shuffles_above(physical_plan(repeats), "min_val") == [1, 2]
+    # The second shuffle carries only the runs that were found.
+    stuck = physical_plan(all_queries()["stuck_sensors"](spark, snapshot.path))
+    assert re.findall(r"hashpartitioning\(sensor_id\S+ ([a-z_]+)", stuck) == ["_inner", "slice"]

@@ -7,7 +7,7 @@ import pytest
 from sensorlake.queries import sql
 from sensorlake.queries.catalogue import all_queries
 from sensorlake.session import together
-from tests.support import assert_matches_sql, data_dir, physical_plan
+from tests.support import assert_matches_sql, data_dir, physical_plan, recorded_plans
 
 QUERIES = all_queries()
 STATED = sql.stated_queries()
@@ -23,12 +23,13 @@ def test_result_on_sample_awkward_and_empty_tables(spark, awkward_dir, empty_dir
         # Temporary views belong to a session, so runs side by side need one each.
         session = spark.newSession() if name == "sql_over_tables" else spark
         result = QUERIES[name](session, folder)
-        plan = physical_plan(result)
-        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        plans.append(physical_plan(result))
         assert_matches_sql(result, sql.statement(name), folder)
 
     folders = data_dir("sf0.01"), awkward_dir, empty_dir
-    together(spark, *(partial(check, folder) for folder in folders))
+    with recorded_plans() as plans:
+        together(spark, *(partial(check, folder) for folder in folders))
+    assert not [node for node in UNSCALABLE_NODES if node in "".join(plans)]
 
 
 @pytest.mark.parametrize("name", UNSTATED)

@@ -1,6 +1,7 @@
 """Reading and writing: tables, logs, landed responses, station lists and databases."""
 
 import os
+import re
 from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
@@ -9,12 +10,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sensorlake.session import scratch_folder, shared_folder
-from sensorlake.sources import database, station_lists
-from sensorlake.sources.parquet import MOST_FOLDERS_PER_PARTITION, ParquetTable
+from sensorlake.sources import database, parquet, station_lists
+from sensorlake.sources.parquet import MOST_FOLDERS_PER_PARTITION, Journal, ParquetTable
 from sensorlake.sources.responses import COUNTRY_FEED, read_responses
 from sensorlake.sources.store import Store, TableFolder
 from tests.builders import FETCHED_AT, fact, frame, land, responses, table, tables
-from tests.support import at, rows_of
+from tests.support import at, physical_plan, rows_of, stopped_before_commit
 
 SCHEMA = "day string, n int"
 MON, TUE, WED, THU = (f"2025-03-0{day}" for day in range(3, 7))
@@ -32,7 +33,7 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, days):
     days().replace([TUE, WED], frame(spark, SCHEMA, [(TUE, 4), (THU, 5)]))
     days().append(frame(spark, SCHEMA, [(THU, 6)]))
     assert rows_of(days().read()) == [(MON, 1), (TUE, 4), (THU, 5), (THU, 6)]
-    assert rows_of(days().read_from(WED)) == [(THU, 5), (THU, 6)]
+    assert rows_of(days().read_between(WED), "day", "n") == [(THU, 5), (THU, 6)]
     assert days().read([MON]).inputFiles() == untouched and len(untouched) == 1
     assert [path.rpartition("=")[2] for path in days().superseded_folders()] == [TUE, WED]
 
@@ -44,6 +45,36 @@ def test_many_appends_are_gathered_into_one_folder(spark, days):
     assert rows_of(days().read()) == rows and len(days().current_folders()) == 1
 
 
+def test_few_changes_are_patches_until_they_add_up_or_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MOST_PATCHES", 3)
+    schema = f"{SCHEMA}, value int"
+    table = ParquetTable(spark, str(tmp_path), schema, "date(day)")
+    values = {(day, n): 0 for day in (MON, TUE, WED) for n in range(20)}
+    table.overwrite(frame(spark, schema, [(*key, 0) for key in values]))
+
+    def rewritten_by(*rows):
+        before = set(table.current_folders())
+        table.upsert(frame(spark, schema, rows), ["day", "n"]) if rows else table.compact()
+        values.update({row[:2]: row[2] for row in rows})
+        assert rows_of(table.read()) == sorted((*key, value) for key, value in values.items())
+        assert table.read([MON]).count() == sum(day == MON for day, _ in values)
+        return re.findall(r"part=(\S+)", " ".join(sorted(set(table.current_folders()) - before)))
+
+    assert rewritten_by((MON, 1, 1), (MON, 20, 1), (TUE, 1, 1)) == []
+    assert rewritten_by((MON, 1, 2), (MON, 3, 2), (TUE, 1, 2)) == []
+    assert rewritten_by((MON, 1, 3), (MON, 2, 3), (WED, 1, 3), (THU, 1, 3)) == [MON, THU]
+    assert rewritten_by((WED, 2, 4)) == [TUE, WED]
+    assert rewritten_by((TUE, 1, 5)) == []
+    assert rewritten_by() == [TUE] and len(table.current_folders()) == 4
+
+
+def test_a_journal_finds_its_last_entry_at_every_length(spark, tmp_path):
+    for number in range(10):
+        journal = Journal(spark, str(tmp_path))
+        assert (journal.length, journal.last.get("number", 0)) == (number, number)
+        journal.add({"number": number + 1})
+
+
 def test_an_open_reader_and_a_failed_write_leave_each_other_alone(spark, days):
     days().overwrite(frame(spark, SCHEMA, [(MON, 1)]))
     opened = days().read()
@@ -80,6 +111,8 @@ def test_a_log_keeps_the_last_attempt_of_each_run(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path))
     for run, number in [("_in/a*b", 1), ("..", 2), ("_in/a*b", 3)]:
         folder.log("events", run, frame(spark, "n int", [(number,)]))
+    with stopped_before_commit("events"):
+        folder.log("events", "..", frame(spark, "n int", [(4,)]))
     assert rows_of(folder.read_log("events")) == [(2, ".."), (3, "_in/a*b")]
     assert rows_of(folder.read_log("events", "..")) == [(2, "..")]
     with pytest.raises(FileNotFoundError):
@@ -94,6 +127,9 @@ def test_recent_facts_skip_older_partitions(spark, tmp_path, period):
     recent = store.facts(since=date(2025, 3, 20))
     assert rows_of(recent) == facts[2:] and len(recent.inputFiles()) == 1
     assert store.latest_date() == date(2025, 3, 20)
+    assert rows_of(store.dated_facts(until=date(2025, 3, 10)).drop("day")) == facts[:2]
+    one_day = store.dated_facts().where("day = '2025-03-10'")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-03-10", physical_plan(one_day))
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
@@ -116,6 +152,7 @@ def test_only_one_complete_json_object_is_readable(spark):
         **dict.fromkeys(["{}", '{"results":null}', '{"results":[]}'], "empty"),
         **dict.fromkeys(["", " ", "null", "1", '"a"', "{'a':1}", '{"a":NaN}', "<html>"], "corrupt"),
         **dict.fromkeys([f"[{whole}]", whole[:-1], whole[:-3]], "corrupt"),
+        **{whole + rest: "corrupt" for rest in ('],"x":[1', '],"ended":true} junk', ",{}]}")},
         **{whole + rest: "corrupt" for rest in (" x", "}", "]}", whole, f",{whole}", ",")},
     }
     parsed = responses(

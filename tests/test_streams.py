@@ -12,7 +12,16 @@ from sensorlake.sources.store import TableFolder
 from sensorlake.streaming import facts, readings
 from sensorlake.streaming.inbox import Inbox
 from tests.awkward import awkward_tables
-from tests.builders import fact, frame, land, measurement_response, new_store, reading, summary
+from tests.builders import (
+    fact,
+    frame,
+    land,
+    measurement_response,
+    new_store,
+    reading,
+    summary,
+    tables,
+)
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, stopped_before_commit
 
 
@@ -138,6 +147,40 @@ def test_the_table_is_current_after_each_delivery_and_a_late_reading_joins_spell
     ]
 
 
+def test_one_late_reading_leaves_other_sensors_files_alone(tmp_path, output):
+    days = ("2025-04-01", "2025-04-03", "2025-04-05")
+    first = [reading(n, days[n % 3], 1.0, sensor=n, station=n) for n in range(30)]
+    folder = land(tmp_path / "inbox", "readings", first)
+    jobs = readings.keep_sensor_spells, readings.keep_station_status
+    before = [set(job(Inbox(folder), output).inputFiles()) for job in jobs]
+    land(
+        tmp_path / "inbox", "readings", [reading(99, "2025-04-01 02:00", 9.0, sensor=0, station=0)]
+    )
+    spells, status = (job(Inbox(folder), output) for job in jobs)
+    assert [
+        path.split("/")[-2] for path in before[0] - set(spells.inputFiles())
+    ] == [f"part={days[0]}"]
+    assert before[1] < set(status.inputFiles())
+    assert rows_of(spells, "n_readings") == [(1,)] * 29 + [(2,)]
+    assert rows_of(status, "value") == [(1.0,)] * 29 + [(9.0,)]
+
+
+def test_a_revision_displaces_its_entry_in_the_ledger(spark, tmp_path, output):
+    stored = tables(spark, aqi=[fact(1, "2025-01-01", 1.0), fact(2, "2025-03-01", 2.0)])
+    folder = land(tmp_path / "inbox", "aqi_batch", [fact(5, "2025-03-01", 3.0)])
+    before = facts.keep_country_means(Inbox(folder), stored, output).inputFiles()
+    land(
+        tmp_path / "inbox", "aqi_batch", [fact(7, "2025-03-01", 4.0)], [fact(6, "2025-03-01", 5.0)]
+    )
+    means = facts.keep_country_means(Inbox(folder, 1), stored, output)
+    assert rows_of(means, "avg_value") == rows_of(
+        output.read("counted_facts"), "value"
+    ) == [(1.0,), (4.0,)]
+    assert [
+        path.split("/")[-2] for path in before if path in means.inputFiles()
+    ] == ["part=2025-01-01"]
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output):
     folder = land(tmp_path / "inbox", "readings")
     with ThreadPoolExecutor(1) as pool:
