@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.session import checkpoint
+from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.session import counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,14 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a logarithmic number of passes, each smaller than the last.
     """
     merges = []
-    edges = checkpoint(edges.where("a != b"))
-    while not edges.isEmpty():
-        merges.append(_merge_neighbours(edges, seed=len(merges)))
-        edges = checkpoint(_relabel(edges, merges[-1]))
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for earlier in reversed(merges):
-        later = labels.toDF("component", "_final")
+    edges, count = counted(edges.where("a != b"))
+    while count:
+        merges.append(counted(_merge_neighbours(edges, seed=len(merges))))
+        edges, count = counted(_relabel(edges, broadcast_if_small(*merges[-1])))
+
+    labels, count = merges.pop() if merges else (edges.toDF("node", "component"), 0)
+    for earlier, nodes in reversed(merges):
+        later, count = broadcast_if_small(labels.toDF("component", "_final"), count), nodes
         labels = earlier.join(later, "component", "left").selectExpr(
             "node", "coalesce(_final, component) AS component"
         )
