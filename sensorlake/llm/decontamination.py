@@ -10,8 +10,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import document_texts, join_by_id, join_counted, one_row_per_id
-from sensorlake.session import checkpoint, scratch_folder
+from sensorlake.llm.tables import (
+    document_texts, join_by_id, join_counted, materialise, one_row_per_id
+)
+from sensorlake.session import scratch_folder
 
 # Runs of ASCII letters, ASCII digits and anything beyond ASCII.
 TERM_PATTERN = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -55,10 +57,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     With a ``slop`` of 0 the terms are consecutive. Otherwise each may lie so many positions from
     where the phrase's rarest term puts it, and one word may serve equal terms. ``end`` is excluded.
     """
-    terms = checkpoint(_by_rarity(index, phrases))
+    terms = materialise(_by_rarity(index, phrases))
     rarest = _shifted(index, terms.where("rank = 1"), slop=0)
     second = _shifted(index, terms.where(F.col("rank") == F.least("length", F.lit(2))), slop)
-    candidates = checkpoint(rarest.join(second, rarest.columns, "semi"))
+    candidates = materialise(rarest.join(second, rarest.columns, "semi"))
     postings = join_counted(index, candidates.select("doc_id").distinct(), ["doc_id"], "semi")
     return _complete(candidates, postings, terms, slop)
 
@@ -74,7 +76,7 @@ def contamination(
     listed once. Documents without an id are left out, a repeated id counts once with its greatest
     text, and other columns are ignored.
     """
-    windows = checkpoint(item_windows(benchmark, window))
+    windows = materialise(item_windows(benchmark, window))
     vocabulary = windows.select(F.explode("terms").alias("term"))
     index = build_index(docs, scratch_folder(docs.sparkSession), vocabulary)
     found = find_phrases(index, windows, slop)

@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import document_texts, join_by_id, join_counted, one_row_per_id
+from sensorlake.llm.tables import (
+    document_texts, join_by_id, join_counted, materialise, one_row_per_id
+)
 from sensorlake.llm.words import GOLDEN, Ragged, bounds_of, chunks, mix, ngram_hashes, word_hashes
 from sensorlake.operators.components import connected_components
 from sensorlake.session import checkpoint
@@ -84,7 +86,7 @@ def jaccard_join(
     found = tiles.groupBy("low", "high").applyInArrow(
         verify, "original long, root long, links long"
     )
-    return join_counted(members, _classes(checkpoint(found)), ["original"], "left").selectExpr(
+    return join_counted(members, _classes(materialise(found)), ["original"], "left").selectExpr(
         "doc_id",
         "coalesce(class_id, original) AS class_id",
         "coalesce(links, 0) + copies - 1 AS n_links",
@@ -150,7 +152,7 @@ def _candidates(originals: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first"), F.count("*").alias("count")
     )
     shared = join_counted(entries, buckets.where("count > 1"), ["bucket"], sized=True)
-    return checkpoint(
+    return materialise(
         shared.groupBy("doc_id", "copies", "ngrams").agg(
             F.min("first").alias("home"), F.sort_array(F.collect_list("bucket")).alias("buckets")
         )
@@ -228,13 +230,13 @@ def _intersection_sizes(sets: Ragged) -> np.ndarray:
 
 def _classes(found: DataFrame) -> DataFrame:
     """Add up the tiles' links, and unite the roots that different tiles gave to one text."""
-    totals = checkpoint(
+    totals = materialise(
         found.groupBy("original").agg(F.min("root").alias("node"), F.sum("links").alias("links"))
     )
-    bridges = found.join(totals, "original").selectExpr("root AS a", "node AS b")
-    components = checkpoint(connected_components(bridges.where("a != b").distinct()))
+    bridges = join_by_id(found, totals, "original", "inner").selectExpr("root AS a", "node AS b")
+    components = materialise(connected_components(bridges.where("a != b").distinct()))
     firsts = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    united = components.join(firsts, "component").select("node", "class_id")
+    united = join_counted(components, firsts, ["component"]).select("node", "class_id")
     return join_counted(totals, united, ["node"], "left").selectExpr(
         "original", "coalesce(class_id, node) AS class_id", "links"
     )

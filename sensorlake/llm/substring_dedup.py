@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlaps
-from sensorlake.llm.tables import document_texts, join_by_id, join_counted, may_broadcast
+from sensorlake.llm.tables import (
+    document_texts,
+    join_by_id,
+    join_counted,
+    materialise,
+    may_broadcast,
+)
 from sensorlake.llm.words import (
     GOLDEN,
     Ragged,
@@ -36,7 +42,7 @@ from sensorlake.llm.words import (
     word_hashes,
 )
 from sensorlake.operators.joins import salted_join
-from sensorlake.session import checkpoint
+from sensorlake.session import counted
 
 TOKEN_BYTES = 8
 PASSAGES_AT_ONCE = 4096
@@ -88,8 +94,8 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     other columns are ignored.
     """
     texts = document_texts(docs)
-    candidates = checkpoint(_candidates(_matches(texts, matching), matching))
-    verdicts = checkpoint(_verdicts(candidates, texts, matching))
+    candidates = materialise(_candidates(_matches(texts, matching), matching))
+    verdicts = materialise(_verdicts(candidates, texts, matching))
 
     unsettled = verdicts.where("source IS NULL").drop("source")
     firsts = unsettled.groupBy("fingerprint").agg(
@@ -106,10 +112,10 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     Returns per ``doc_id`` the remaining ``text`` (empty for null), ``removed_words``, the
     ``passages`` and their ``source_ids``. A text without repeats is unchanged.
     """
-    passages = checkpoint(repeated_passages(docs, matching))
+    passages, count = counted(repeated_passages(docs, matching))
     listed = F.sort_array(F.collect_list(F.struct("start_word", "end_word", "source_id")))
     per_document = passages.groupBy("doc_id").agg(listed.alias("passages"))
-    if may_broadcast(docs.sparkSession, 8 * len(passages.columns) * passages.count()):
+    if may_broadcast(docs.sparkSession, 8 * len(passages.columns) * count):
         per_document = F.broadcast(per_document)
     marked = document_texts(docs).join(per_document, "doc_id", "left")
     cut = marked.mapInArrow(_cut, marked.schema)
@@ -162,7 +168,7 @@ def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
         F.min_by("centre", "doc_id").alias("source_centre"),
         F.count("*").alias("count"),
     )
-    shared = checkpoint(holders.where("count > 1"))
+    shared = materialise(holders.where("count > 1"))
     matched = salted_join(windows.drop("is_first"), shared, ["min_hash"], "inner", sizes=shared)
     return matched.where("source < doc_id").selectExpr(
         "doc_id", "source", "source_centre - centre AS shift", "start", "end"

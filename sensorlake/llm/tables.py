@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import salted_join
 from sensorlake.operators.ranking import first_rows
-from sensorlake.session import checkpoint
+from sensorlake.session import counted
 
 # Spark's own limit is low because it acts on estimates. These lookups are counted first, and
 # broadcasting one saves a shuffle of whole texts.
@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows, and read them back by a number of tasks that suits them."""
+    return counted(rows)[0]
+
+
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether so many bytes are within the session's limit for counted lookups."""
     return size_in_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
@@ -38,19 +43,19 @@ def join_counted(
     shuffled and hot keys are salted. If ``sized``, its column ``count`` says how many of ``rows``
     have each key, which saves counting them.
     """
-    lookup = checkpoint(lookup)
-    texts = [name for name, kind in lookup.dtypes if kind in ("string", "binary")]
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    size = lookup.agg(F.sum(sum(lengths, F.lit(8 * len(lookup.columns))))).first()[0]
-    if may_broadcast(rows.sparkSession, size or 0):
+    lookup, count = counted(lookup)
+    size = 8 * len(lookup.columns) * count
+    if texts := [name for name, kind in lookup.dtypes if kind in ("string", "binary")]:
+        size += sum(filter(None, lookup.agg(*(F.sum(F.octet_length(t)) for t in texts)).first()))
+    if may_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how, sizes=lookup if sized else None)
 
 
 def join_by_id(rows: DataFrame, results: DataFrame, id_column: str, how: str) -> DataFrame:
     """Join numeric results with one row per id to rows of any shape, whose ids are never hot."""
-    results = checkpoint(results)
-    if may_broadcast(rows.sparkSession, 8 * len(results.columns) * results.count()):
+    results, count = counted(results)
+    if may_broadcast(rows.sparkSession, 8 * len(results.columns) * count):
         results = F.broadcast(results)
     added = [] if how in ("semi", "anti") else [c for c in results.columns if c != id_column]
     rows = rows.drop(*added).alias("rows")

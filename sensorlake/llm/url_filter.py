@@ -12,8 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import join_counted
-from sensorlake.session import checkpoint
+from sensorlake.llm.tables import join_counted, materialise
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -75,9 +74,9 @@ def segment_hosts(hosts: DataFrame, word_counts: DataFrame) -> DataFrame:
 
     The vocabulary stays distributed: a join brings each host the counts of its own substrings.
     """
-    word_counts = checkpoint(word_counts.where("count > 0").select("word", "count"))
+    word_counts = materialise(word_counts.where("count > 0").select("word", "count"))
     total = word_counts.agg(F.sum("count")).first()[0] or 1
-    named = checkpoint(hosts.select("host").distinct()).withColumn("names", _letter_runs("host"))
+    named = materialise(hosts.select("host").distinct()).withColumn("names", _letter_runs("host"))
 
     pieces = (
         named.select("host", F.explode("names").alias("name"))
@@ -127,13 +126,13 @@ def judge_urls(
     located = pages.select(
         F.struct("*").alias("row"), url_host("url").alias("host"), url_path("url").alias("path")
     )
-    places = checkpoint(located.select("host", "path").distinct())
+    places = materialise(located.select("host", "path").distinct())
 
     listed = spark.range(1).select(
         F.explode(_texts(spam_words)).alias("word"), F.lit(1).alias("count")
     )
     hosts = segment_hosts(places, word_counts.select("word", "count").union(listed))
-    described = checkpoint(join_counted(_with_rules(places, rules), hosts, ["host"]))
+    described = materialise(join_counted(_with_rules(places, rules), hosts, ["host"]))
 
     is_spam = F.arrays_overlap("host_words", _texts(spam_words))
     label = F.when(is_spam, True).when(~F.col("verdict").eqNullSafe(BLOCK), False)
@@ -188,7 +187,7 @@ def _naive_bayes(places: DataFrame) -> DataFrame:
     keyed = places.withColumn("place", F.unhex(F.md5(F.concat_ws("#", "host", "path"))))
     uses = keyed.select("place", "label", F.explode(tokens).alias("token"))
     by_label = F.count_if("label").alias("blocked"), F.count_if(~F.col("label")).alias("allowed")
-    counts = checkpoint(uses.where("label IS NOT NULL").groupBy("token").agg(*by_label))
+    counts = materialise(uses.where("label IS NOT NULL").groupBy("token").agg(*by_label))
     blocked, allowed = places.agg(*by_label).first()
     if not blocked:
         return places.withColumn("block_chance", F.lit(0.0))

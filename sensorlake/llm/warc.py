@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.llm.tables import join_counted, one_row_per_id
+from sensorlake.llm.tables import join_counted, materialise, one_row_per_id
 from sensorlake.llm.warc_records import (
     RESPONSE,
     Record,
@@ -30,7 +30,6 @@ from sensorlake.llm.warc_records import (
     decode_record,
     encode_record,
 )
-from sensorlake.session import checkpoint
 from sensorlake.sources.files import absolute
 
 FILE_BYTES = 1 << 30
@@ -120,7 +119,7 @@ def read_pages(
     That payload is read from the archive as well, so payloads are never shuffled.
     """
     is_response = F.col("record_type") == RESPONSE
-    revisits = checkpoint(read_records(selected.where(~is_response), folder, gap, read_bytes))
+    revisits = materialise(read_records(selected.where(~is_response), folder, gap, read_bytes))
     index = read_index(selected.sparkSession, folder).selectExpr(
         "page_id AS refers_to", *_LOCATION_FIELDS
     )
