@@ -183,6 +183,8 @@ def _tiles(placed: DataFrame, texts: DataFrame) -> DataFrame:
         .where(F.arrays_overlap("buckets", "common"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other", "common")
+        # Tiles differ much in size, and ranges even them out better than hashes.
+        .repartitionByRange("low", "high")
     )
 
 
