@@ -5,7 +5,7 @@ its full n-gram sets. Pairs never become rows: copies are collapsed first, the o
 packed into blocks of bounded size, and two blocks are compared by one matrix product.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil, log
 from typing import NamedTuple
@@ -27,6 +27,10 @@ BLOCK_NGRAMS = 1 << 18
 # Every text counts as this many more n-grams, which also bounds the number of texts in a block.
 TEXT_WEIGHT = 1 << 10
 
+# A home of more blocks than this is a crowd, whose classes are found without comparing all of it.
+CROWD_BLOCKS = 4
+NO_TEAM = 0
+
 PRODUCT_COLUMNS = 1 << 12
 
 
@@ -57,6 +61,7 @@ def jaccard_join(
     ngram: int = 5,
     threshold: float = 0.8,
     recall: float = 0.999,
+    count_links: bool = True,
     block_ngrams: int = BLOCK_NGRAMS,
 ) -> DataFrame:
     """Link the documents whose n-gram sets have a Jaccard similarity of ``threshold`` or more.
@@ -71,32 +76,35 @@ def jaccard_join(
 
     Any number of copies costs linear time. Counting the links within a group of different but
     similar texts takes quadratic arithmetic, spread over tasks of about ``block_ngrams`` a side.
+    Without ``count_links`` the classes are the same, but the texts of a large group that are
+    already known to share a class aren't compared with each other.
     """
     texts = document_texts(docs)
     sign = partial(_signatures, ngram=ngram, banding=choose_banding(threshold, recall))
     schema = "doc_id long, sum_a long, sum_b long, ngrams long, buckets array<long>"
     members = _with_originals(checkpoint(texts.mapInArrow(sign, schema)))
 
-    candidates = _candidates(members.where("doc_id = original"))
-    tiles = _tiles(_in_blocks(candidates, block_ngrams), texts)
+    placed = _in_blocks(_candidates(members.where("doc_id = original")), block_ngrams)
+    compare = partial(_compare, texts=texts, ngram=ngram, threshold=threshold)
+    crowds = placed.where(F.col("parts") > CROWD_BLOCKS)
+    if count_links or crowds.isEmpty():
+        found = compare(_tiles(placed))
+    else:
+        found = _compare_by_teams(placed, crowds, compare)
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, ngram, threshold)
-
-    found = tiles.groupBy("low", "high").applyInArrow(
-        verify, "original long, root long, links long"
-    )
-    return join_counted(members, _classes(materialise(found)), ["original"], "left").selectExpr(
+    classes = join_counted(members, _classes(found), ["original"], "left").selectExpr(
         "doc_id",
         "coalesce(class_id, original) AS class_id",
         "coalesce(links, 0) + copies - 1 AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The document with the smallest id of each class of ``jaccard_join``, with all its columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    spare = jaccard_join(docs, **options).where("doc_id != class_id").select("doc_id")
+    classes = jaccard_join(docs, count_links=False, **options)
+    spare = classes.where("doc_id != class_id").select("doc_id")
     return join_by_id(docs, spare, "doc_id", "anti")
 
 
@@ -165,26 +173,55 @@ def _in_blocks(candidates: DataFrame, block_ngrams: int) -> DataFrame:
     homes = candidates.groupBy("home").agg(parts, F.count("*").alias("count"))
     placed = join_counted(candidates, homes.where("parts > 1"), ["home"], "left", sized=True)
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return placed.select("doc_id", "copies", "buckets", F.xxhash64("home", part).alias("block"))
+    return placed.withColumns({"block": F.xxhash64("home", part), "team": F.lit(NO_TEAM)})
 
 
-def _tiles(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each text to a tile ``(low, high)`` for every block that it shares a bucket with."""
-    present = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each text once for every ``other`` block that it shares a bucket with, outside its team."""
+    present = materialise(
+        placed.select(F.explode("buckets").alias("bucket"), "team", "block").distinct()
+    )
+    others = present.toDF("bucket", "other_team", "other")
+    rivals = join_counted(present, others.drop("other").distinct(), ["bucket"])
+    rivals = rivals.where(f"team = {NO_TEAM} OR team != other_team")
     meetings = (
-        present.join(present.toDF("bucket", "other"), "bucket")
+        join_counted(rivals, others, ["bucket", "other_team"])
         .groupBy("block", "other")
         .agg(F.collect_list("bucket").alias("common"))
     )
-    needed = join_by_id(texts, placed.select("doc_id"), "doc_id", "semi")
-    return (
-        needed.join(placed, "doc_id")
-        .join(meetings, "block")
-        .where(F.arrays_overlap("buckets", "common"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "common")
+    return placed.join(meetings, "block").where(F.arrays_overlap("buckets", "common"))
+
+
+def _compare_by_teams(
+    placed: DataFrame, crowds: DataFrame, compare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """First compare each block of a crowd with its home's text. Those it leads to form a team."""
+    hosts = (
+        crowds.selectExpr("home AS doc_id", "block").distinct().join(placed.drop("block"), "doc_id")
+    )
+    visits = crowds.where("doc_id != home").unionByName(hosts)
+    at_home = compare(visits.withColumn("other", F.col("block")))
+    teams = at_home.selectExpr("original AS doc_id", "root AS home", "xxhash64(root) AS team")
+    teamed = join_counted(placed.drop("team"), teams.distinct(), ["doc_id", "home"], "left")
+    teamed = teamed.fillna(NO_TEAM, "team").withColumn("block", F.xxhash64("block", "team"))
+    return at_home.union(compare(_tiles(teamed)))
+
+
+def _compare(tiles: DataFrame, texts: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """Verify the candidate pairs of every tile, which is a ``block`` and an ``other``."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, ngram, threshold)
+
+    ends = "least(block, other) AS low", "greatest(block, other) AS high"
+    tiles = materialise(tiles.selectExpr("doc_id", "copies", "buckets", "block", *ends))
+    needed = join_by_id(texts, tiles.select("doc_id").distinct(), "doc_id", "semi")
+    return materialise(
+        tiles.join(needed, "doc_id")
         # Tiles differ much in size, and ranges even them out better than hashes.
         .repartitionByRange("low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(verify, "original long, root long, links long")
     )
 
 

@@ -51,6 +51,12 @@ def test_small_blocks_and_shuffle_joins_count_every_link_once(spark, no_broadcas
     assert classes_of(jaccard_join(frame(spark, rows), block_ngrams=6000)) == brute_force(rows)
 
 
+def test_crowds_get_the_same_classes_when_links_are_not_counted(spark):
+    rows = crowded_corpus()
+    classes = jaccard_join(frame(spark, rows), count_links=False, block_ngrams=4000)
+    assert dict(classes.collect()) == {key: first for key, (first, _) in brute_force(rows).items()}
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(frame(spark, [])).collect() == []
 
