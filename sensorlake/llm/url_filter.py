@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import join_counted, materialise
+from sensorlake.operators.joins import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -126,7 +127,7 @@ def judge_urls(
     located = pages.select(
         F.struct("*").alias("row"), url_host("url").alias("host"), url_path("url").alias("path")
     )
-    places = materialise(located.select("host", "path").distinct())
+    places = materialise(located.groupBy("host", "path").count())
 
     listed = spark.range(1).select(
         F.explode(_texts(spam_words)).alias("word"), F.lit(1).alias("count")
@@ -147,7 +148,8 @@ def judge_urls(
         F.coalesce("verdict", by_model).alias("verdict"),
     )
     kept = [F.col("row")[name].alias(name) for name in pages.drop(*judged.columns).columns]
-    return located.join(judged, ["host", "path"]).select(*kept, *judged.columns)
+    rows = salted_join(located, judged, ["host", "path"], "inner", sizes=places)
+    return rows.select(*kept, *judged.columns)
 
 
 def _texts(words: Sequence[str]) -> Column:
