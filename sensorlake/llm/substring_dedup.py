@@ -37,6 +37,7 @@ from sensorlake.llm.words import (
     chunks,
     mix,
     ngram_hashes,
+    span_hashes,
     split_words,
     text_bytes,
     word_hashes,
@@ -133,30 +134,38 @@ def _tokens(texts: pa.Array, matching: Matching) -> Ragged:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """The compact windows, each with the starts of the passages that it stands for."""
     for chunk in chunks(batches):
         tokens = _tokens(chunk["text"], matching)
-        hashes = tokens.values
         for _ in range(matching.hashes):
-            hashes = mix(hashes + GOLDEN)
-            nodes = cartesian_nodes(Ragged(hashes, tokens.bounds), matching.width)
-            left, centre, right = nodes[:, np.argsort(nodes[1])]
-            owner = np.searchsorted(tokens.bounds, centre, "right") - 1
-            origin = tokens.bounds[owner]
-            is_first = np.zeros(len(centre), bool)
-            is_first[np.unique(hashes[centre] + owner.astype(np.uint64), return_index=True)[1]] = (
-                True
-            )
-            yield pa.record_batch(
-                {
-                    "min_hash": hashes[centre].view(np.int64),
-                    "doc_id": chunk["doc_id"].to_numpy()[owner],
-                    "centre": centre - origin,
-                    "start": np.maximum(left, centre - matching.width + 1) - origin,
-                    "end": np.minimum(centre, right - matching.width) + 1 - origin,
-                    "is_first": is_first,
-                }
-            )
+            tokens = Ragged(mix(tokens.values + GOLDEN), tokens.bounds)
+            yield _windows_of_one_hash(chunk["doc_id"].to_numpy(), tokens, matching.width)
+
+
+def _windows_of_one_hash(ids: np.ndarray, hashes: Ragged, width: int) -> pa.RecordBatch:
+    """The compact windows, each with the starts of the passages that it stands for.
+
+    A window that repeats an earlier one of its text is left out, and inherits that one's verdicts.
+    """
+    nodes = cartesian_nodes(hashes, width)
+    left, centre, right = nodes[:, np.argsort(nodes[1])]
+    start, end = np.maximum(left, centre - width + 1), np.minimum(centre, right - width) + 1
+    owner = np.searchsorted(hashes.bounds, centre, "right") - 1
+
+    def is_first(keys: np.ndarray) -> np.ndarray:
+        firsts = np.unique(keys + owner.astype(np.uint64), return_index=True)[1]
+        return np.bincount(firsts, minlength=len(keys)) > 0
+
+    origin = hashes.bounds[owner]
+    windows = {
+        "min_hash": hashes.values[centre].view(np.int64),
+        "doc_id": ids[owner],
+        "centre": centre - origin,
+        "start": start - origin,
+        "end": end - origin,
+        "is_first": is_first(hashes.values[centre]),
+    }
+    content = span_hashes(hashes.values, start, end + width - 1)
+    return pa.record_batch(windows).filter(is_first(content))
 
 
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -278,35 +287,38 @@ def _verify(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[p
 
 def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -> pa.RecordBatch:
     tokens = _tokens(pa.array([document["text"]]), matching).values
-    passages = sliding_window_view(tokens, matching.width)
-    suspect, repeats = np.zeros((2, len(passages)), bool)
-    source = np.full(len(passages), document["doc_id"])
+    every_start = np.arange(len(tokens) - matching.width + 1)
+    fingerprints = span_hashes(tokens, every_start, every_start + matching.width).view(np.int64)
+
+    # Verdicts are kept per distinct passage, so that they reach all its places in the text.
+    distinct, passage = np.unique(fingerprints, return_inverse=True)
+    suspect, source = np.zeros(len(distinct), bool), np.full(len(distinct), document["doc_id"])
     for run in runs:
         start, end = run["start"], run["end"]
         if run["source"] is None:
-            suspect[start:end] = True
-            continue
-        own, excerpt = tokens[start : end + matching.width - 1], np.frombuffer(
-            run["excerpt"], np.uint64
-        )
-        similar = start + _similar_passages(own, excerpt, matching)
-        repeats[similar] = True
-        source[similar] = np.minimum(source[similar], run["source"])
-
+            suspect[passage[start:end]] = True
+        else:
+            own = tokens[start : end + matching.width - 1]
+            excerpt = np.frombuffer(run["excerpt"], np.uint64)
+            similar = passage[start + _similar_passages(own, excerpt, matching)]
+            source[similar] = np.minimum(source[similar], run["source"])
+    return _verdict_rows(document["doc_id"], source[passage], suspect[passage], fingerprints)
+
+
+def _verdict_rows(
+    doc_id: int, source: np.ndarray, suspect: np.ndarray, fingerprints: np.ndarray
+) -> pa.RecordBatch:
+    repeats = source < doc_id
     edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
     starts, unsettled = edges[::2], np.flatnonzero(suspect & ~repeats)
-    powers = np.cumprod(np.full(matching.width, GOLDEN))
-    pieces = np.split(unsettled, range(PASSAGES_AT_ONCE, len(unsettled), PASSAGES_AT_ONCE))
-    fingerprints = [(passages[piece] @ powers).view(np.int64) for piece in pieces]
-    is_verified = np.arange(len(starts) + len(unsettled)) < len(starts)
     sources = np.concatenate([np.minimum.reduceat(source, starts), source[unsettled]])
     return pa.record_batch(
         {
-            "doc_id": np.full(len(is_verified), document["doc_id"]),
-            "source": pa.array(sources, mask=~is_verified),
+            "doc_id": np.full(len(sources), doc_id),
+            "source": pa.array(sources, mask=sources == doc_id),
             "start": np.concatenate([starts, unsettled]),
             "end": np.concatenate([edges[1::2], unsettled + 1]),
-            "fingerprint": np.concatenate([np.zeros_like(starts), *fingerprints]),
+            "fingerprint": np.concatenate([np.zeros_like(starts), fingerprints[unsettled]]),
         }
     )
 

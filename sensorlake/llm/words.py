@@ -122,3 +122,11 @@ def ngram_hashes(words: Ragged, n: int) -> Ragged:
         rolled = rolled * GOLDEN + spaced[step : step + length]
     counts = np.maximum(sizes - n + 1, np.minimum(sizes, 1))
     return Ragged(mix(rolled[ranges(starts, counts)]), bounds_of(counts))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each span of hashed values, at a cost that its length doesn't affect."""
+    inverse = np.uint64(pow(int(GOLDEN), -1, 2**64))
+    rising, falling = (np.cumprod(np.full(len(values), base)) for base in (GOLDEN, inverse))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * rising)])
+    return (sums[ends] - sums[starts]) * falling[starts]
