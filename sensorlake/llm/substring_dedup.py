@@ -169,7 +169,7 @@ def _windows_of_one_hash(ids: np.ndarray, hashes: Ragged, width: int) -> pa.Reco
 
 
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The windows whose min-hash an earlier ``source`` has, ``shift`` tokens further on."""
+    """The windows whose min-hash first occurs elsewhere: ``shift`` tokens on in the ``source``."""
     schema = "min_hash long, doc_id long, centre long, start long, end long, is_first boolean"
     windows = texts.mapInArrow(partial(_windows, matching=matching), schema)
     holders = windows.where("is_first").groupBy("min_hash").agg(
@@ -179,14 +179,15 @@ def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
     )
     shared = materialise(holders.where("count > 1"))
     matched = salted_join(windows.drop("is_first"), shared, ["min_hash"], "inner", sizes=shared)
-    return matched.where("source < doc_id").selectExpr(
+    return matched.where("source < doc_id OR source_centre < centre").selectExpr(
         "doc_id", "source", "source_centre - centre AS shift", "start", "end"
     )
 
 
 def _candidates(matches: DataFrame, matching: Matching) -> DataFrame:
     ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source", "shift")
-    return ordered.mapInArrow(partial(_join_intervals, matching=matching), matches.schema)
+    runs = ordered.mapInArrow(partial(_join_intervals, matching=matching), matches.schema)
+    return runs.where("source IS NULL OR source < doc_id")
 
 
 def _join_intervals(

@@ -11,7 +11,7 @@ import pytest
 from sensorlake.llm import queries, statements
 from tests.llm.corpus import by_id
 from tests.llm.test_jaccard_join import brute_force, classes_of
-from tests.llm.test_substring_dedup import exact_repeats
+from tests.llm.test_substring_dedup import exact_repeats, possible_repeats
 from tests.support import assert_same_rows, data_dir, physical_plan, recorded_plans, rows_of
 
 
@@ -99,8 +99,8 @@ def test_only_rules_and_spam_names_block_urls(spark, folder):
         assert (row.verdict == "block") == ("casino" in row.host or "pills" in row.host)
 
 
-def test_every_repeated_passage_goes_and_little_else(spark, folder):
-    expected = exact_repeats(given(folder, "documents", "doc_id", "text"), 50)
+def test_every_repeated_passage_goes_and_no_unrepeated_one(spark, folder):
+    texts = given(folder, "documents", "doc_id", "text")
     result = queries.deduplicated_passages(spark, folder).collect()
     removed = {
         (row.doc_id, at)
@@ -108,7 +108,7 @@ def test_every_repeated_passage_goes_and_little_else(spark, folder):
         for start, end, _ in row.passages
         for at in range(start, end)
     }
-    assert expected <= removed and len(removed) < 1.25 * len(expected)
+    assert exact_repeats(texts, 50) < removed <= possible_repeats(texts, 50)
 
 
 def test_held_out_documents_compress_almost_like_the_others(spark, folder):

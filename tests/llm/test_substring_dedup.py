@@ -1,6 +1,7 @@
 """Compact windows against their definition, and repeats against a set of all passages."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -50,6 +51,23 @@ def exact_repeats(rows, length):
     return repeated
 
 
+def possible_repeats(rows, length):
+    """The words of all passages with four fifths of its five-grams in one earlier document."""
+    holders, possible = defaultdict(list), set()
+    for doc_id, text in sorted(rows):
+        own = text.lower().split()
+        grams = [tuple(own[at : at + 5]) for at in range(len(own) - 4)]
+        for at in range(len(own) - length + 1):
+            if grams[at] in holders:
+                passage = set(grams[at : at + length - 4])
+                shared = Counter(holder for gram in passage for holder in holders.get(gram, ()))
+                if max(shared.values()) >= 0.8 * len(passage):
+                    possible.update((doc_id, at + n) for n in range(length))
+        for gram in set(grams):
+            holders[gram].append(doc_id)
+    return possible
+
+
 def test_no_exact_repeat_is_missed_when_its_fragments_are_everywhere(spark, no_broadcasts):
     draw = random.Random(0)
     fragments = [prose(9, seed) for seed in range(6)]
@@ -61,6 +79,15 @@ def test_no_exact_repeat_is_missed_when_its_fragments_are_everywhere(spark, no_b
     assert len(removed) < 1.1 * len(exact_repeats(rows, 30))
 
 
+def test_a_passage_is_found_although_its_source_has_all_its_tokens_before(spark):
+    passage = words(60, 1)
+    fragments = [
+        f"{' '.join(passage[at : at + 10])} {prose(50, 100 + at)}" for at in range(0, 55, 5)
+    ]
+    rows = [(1, " ".join([*fragments, *passage])), (2, " ".join(passage))]
+    assert list(map(tuple, repeated_passages(frame(spark, rows)).collect())) == [(2, 0, 60, 1)]
+
+
 def test_later_occurrences_are_cut_and_all_else_is_left_alone(spark):
     passage, long = prose(120, 1), prose(40_000, 2)
     shortened = " ".join(word for at, word in enumerate(passage.split()) if at != 40)
