@@ -25,7 +25,7 @@ def corrections(new: DataFrame, earlier: DataFrame) -> DataFrame:
         new.select(*FACT_KEY, entry.alias("now"))
         .join(earlier.groupBy(*FACT_KEY).agg(F.max(entry).alias("old")), FACT_KEY, "left")
         .where("old IS NULL OR now.seq > old.seq")
-        .selectExpr(*FACT_KEY, "stack(2, 1, now, -1, old) AS (weight, entry)")
+        .selectExpr(*FACT_KEY, "explode(map(1, now, -1, old)) AS (weight, entry)")
         .dropna(subset="entry")
         .select(*FACT_KEY, "entry.*", "weight")
     )
