@@ -57,12 +57,17 @@ def salted_join(
         return counted.withColumn("_salt", salt).drop("_tasks")
 
     tasks = F.coalesce("_tasks", F.lit(1))
-    hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*hashable), tasks))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*hashable_columns(rows)), tasks))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns that Spark can hash."""
+    names = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     """Whether so many rows of this shape are within the session's limit for broadcasts."""
     row_bytes = sum(TEXT_BYTES if kind == "string" else NUMBER_BYTES for _, kind in rows.dtypes)
