@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats and null ids included, a ``shard`` and a ``slot`` in it."""
-    return assign_shards(docs, SHARDS)
+    return assign_shards(docs, SHARDS, tie_break=())
 
 
 STAGES = [

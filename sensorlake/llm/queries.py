@@ -83,7 +83,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "'key' AS law",
     )
     grown = rendezvous_shard("doc_id", SHARDS + 1)
-    return assign_shards(docs, SHARDS).withColumn("grown_shard", grown)
+    return assign_shards(docs, SHARDS, tie_break=()).withColumn("grown_shard", grown)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.operators.joins import hashable_columns
+
 # A shard's slots are numbered in slices. All shards together have about this many, which bounds
 # the table of their offsets.
 SLICES = 1 << 16
@@ -34,15 +36,17 @@ def rendezvous_shard(key: Column | str, shards: Shards) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: Shards, key: str = "doc_id", tie_break: Sequence[str] = ()
+    rows: DataFrame, shards: Shards, key: str = "doc_id", tie_break: Sequence[str] | None = None
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 in a shuffled order.
 
     Every row is kept, with all its columns but those of these two names. Rows with one key, null
-    included, share a shard. The ``tie_break`` columns fix their order, and spread a frequent key's
-    rows over many tasks; rows equal in those too get adjacent slots. No rows give no rows.
+    included, share a shard. The ``tie_break`` columns, by default all but maps, fix their order and
+    spread a frequent key's rows over many tasks; rows equal in those too get adjacent slots. Where
+    keys hardly repeat, name none, which saves hashing them. No rows give no rows.
     """
-    order = F.xxhash64(F.lit("slot"), F.col(key).cast("string"), *tie_break)
+    ties = hashable_columns(rows) if tie_break is None else tie_break
+    order = F.xxhash64(F.lit("slot"), F.col(key).cast("string"), *ties)
     placed = rows.select(
         F.struct(rows["*"]).alias("row"),
         rendezvous_shard(key, shards).alias("shard"),

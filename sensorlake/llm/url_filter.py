@@ -1,8 +1,8 @@
 """Judging URLs by rules and, where no rule fits, by the words in their hosts and paths.
 
 Names that run words together, like ``bestcasinobonus``, are split by Viterbi's algorithm under a
-unigram model. A multinomial naive Bayes model then scores the tokens. It learns from the URLs that
-a rule or a listed word decides, and so finds the tokens that go along with those.
+unigram model. A multinomial naive Bayes model then scores the tokens. It learns to tell the hosts
+with a listed word from the others, and so finds the tokens that go along with those words.
 """
 
 from collections.abc import Mapping, Sequence

@@ -30,9 +30,9 @@ def test_rows_move_only_to_or_from_the_shard_that_changes(spark):
 
 def test_slots_are_gapless_and_independent_of_partitioning(spark):
     rows = spark.range(3000).toDF("doc_id")
-    placed = sorted(assign_shards(rows, 5).collect())
+    placed = sorted(assign_shards(rows, 5, tie_break=()).collect())
     assert placed == sorted(
-        assign_shards(rows.repartition(7).selectExpr("int(doc_id)"), 5).collect()
+        assign_shards(rows.repartition(7).selectExpr("int(doc_id)"), 5, tie_break=()).collect()
     )
     sizes = Counter(row.shard for row in placed)
     assert sorted(row[1:] for row in placed) == [
@@ -40,10 +40,22 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark):
     ]
 
 
+def test_the_rows_of_one_frequent_key_are_numbered_by_many_tasks(spark):
+    rows = spark.range(3000).selectExpr("string(NULL) AS doc_id", "id", "map(1, id) AS extra")
+    placed = assign_shards(rows, 5).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        result = placed.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(row.slot for row in result) == list(range(3000))
+    assert max(Counter(row.task for row in result).values()) < 600
+
+
 def test_odd_rows_and_clashing_columns_are_kept(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, ""), (2, prose(30_000, 1))]
     docs = with_clashing_columns(frame(spark, rows))
-    placed = assign_shards(docs.withColumn("Shard", F.lit("old")), 4, tie_break=["text"])
+    placed = assign_shards(docs.withColumn("Shard", F.lit("old")), 4)
     assert placed.columns == [*docs.columns, "shard", "slot"]
     result = placed.collect()
     assert Counter(row[:-2] for row in result) == Counter(map(tuple, docs.collect()))
