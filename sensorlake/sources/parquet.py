@@ -42,7 +42,7 @@ Notes = Mapping[str, Any] | None
 
 
 class Journal:
-    """Numbered JSON entries inside a folder. The last one is in force."""
+    """Numbered JSON entries inside a folder. The last one is in force, but all must stay."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
