@@ -19,11 +19,13 @@ def cartesian_nodes(hashes: Ragged, width: int) -> np.ndarray:
     children, which is taken in one step so that repetitive text doesn't make the loop long.
     """
     levels = [np.empty((3, 0), np.int64)]
+    contenders = _contenders(hashes.values, width)
     left, right = hashes.bounds[:-1], hashes.bounds[1:]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        sizes = right - left
-        at, starts = ranges(left, sizes), bounds_of(sizes)[:-1]
+        first, last = np.searchsorted(contenders, [left, right])
+        sizes = last - first
+        at, starts = contenders[ranges(first, sizes)], bounds_of(sizes)[:-1]
         values = hashes.values[at]
         minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
         centre, parent = at[minima], np.searchsorted(starts, minima, "right") - 1
@@ -54,3 +56,14 @@ def overlaps(intervals: Intervals, disjoint: Intervals) -> tuple[np.ndarray, Int
     own, other = np.repeat(np.arange(len(first)), counts), ranges(first, counts)
     starts = np.maximum(intervals[0][own], disjoint[0][other])
     return own, (starts, np.minimum(intervals[1][own], disjoint[1][other]))
+
+
+def _contenders(values: np.ndarray, width: int) -> np.ndarray:
+    """The few positions that may hold the minimum of ``width`` consecutive values.
+
+    Such a run covers a whole block of half that width: the position's own, or one next to it.
+    """
+    block = (width + 1) // 2
+    minima = np.pad(np.minimum.reduceat(values, np.arange(0, len(values), block)), 1)
+    bars = np.maximum.reduce([minima[:-2], minima[1:-1], minima[2:]])
+    return np.flatnonzero(values <= np.repeat(bars, block)[: len(values)])

@@ -37,7 +37,7 @@ from sensorlake.llm.words import (
     chunks,
     mix,
     ngram_hashes,
-    span_hashes,
+    span_hasher,
     split_words,
     text_bytes,
     word_hashes,
@@ -98,7 +98,7 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     candidates = materialise(_candidates(_matches(texts, matching), matching))
     verdicts = materialise(_verdicts(candidates, texts, matching))
 
-    unsettled = verdicts.where("source IS NULL").drop("source")
+    unsettled = verdicts.where("source = doc_id").drop("source")
     firsts = unsettled.groupBy("fingerprint").agg(
         F.min("doc_id").alias("source"), F.count("*").alias("count")
     )
@@ -133,52 +133,65 @@ def _tokens(texts: pa.Array, matching: Matching) -> Ragged:
     return ngram_hashes(word_hashes(texts), matching.ngram)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+def _trees(tokens: Ragged, matching: Matching) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per hash function, its nodes in the order of the text, their min-hashes and their texts."""
+    for _ in range(matching.hashes):
+        tokens = Ragged(mix(tokens.values + GOLDEN), tokens.bounds)
+        nodes = cartesian_nodes(tokens, matching.width)
+        nodes = nodes[:, np.argsort(nodes[1])]
+        owner = np.searchsorted(tokens.bounds, nodes[1], "right") - 1
+        yield nodes, tokens.values[nodes[1]].view(np.int64), owner
+
+
+def _firsts(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where each text has each of its hashes for the first time."""
+    return np.sort(np.unique(hashes.view(np.int64) + owner, return_index=True)[1])
+
+
+def _first_centres(
+    batches: Iterator[pa.RecordBatch], matching: Matching
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        tokens = _tokens(chunk["text"], matching)
-        for _ in range(matching.hashes):
-            tokens = Ragged(mix(tokens.values + GOLDEN), tokens.bounds)
-            yield _windows_of_one_hash(chunk["doc_id"].to_numpy(), tokens, matching.width)
+        ids, tokens = chunk["doc_id"].to_numpy(), _tokens(chunk["text"], matching)
+        for (_, centre, _), min_hash, owner in _trees(tokens, matching):
+            columns = {
+                "min_hash": min_hash, "doc_id": ids[owner], "centre": centre - tokens.bounds[owner]
+            }
+            yield pa.record_batch(columns).take(_firsts(min_hash, owner))
 
 
-def _windows_of_one_hash(ids: np.ndarray, hashes: Ragged, width: int) -> pa.RecordBatch:
+def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     """The compact windows, each with the starts of the passages that it stands for.
 
     A window that repeats an earlier one of its text is left out, and inherits that one's verdicts.
     """
-    nodes = cartesian_nodes(hashes, width)
-    left, centre, right = nodes[:, np.argsort(nodes[1])]
-    start, end = np.maximum(left, centre - width + 1), np.minimum(centre, right - width) + 1
-    owner = np.searchsorted(hashes.bounds, centre, "right") - 1
-
-    def is_first(keys: np.ndarray) -> np.ndarray:
-        firsts = np.unique(keys + owner.astype(np.uint64), return_index=True)[1]
-        return np.bincount(firsts, minlength=len(keys)) > 0
-
-    origin = hashes.bounds[owner]
-    windows = {
-        "min_hash": hashes.values[centre].view(np.int64),
-        "doc_id": ids[owner],
-        "centre": centre - origin,
-        "start": start - origin,
-        "end": end - origin,
-        "is_first": is_first(hashes.values[centre]),
-    }
-    content = span_hashes(hashes.values, start, end + width - 1)
-    return pa.record_batch(windows).filter(is_first(content))
+    width = matching.width
+    for chunk in chunks(batches):
+        ids, tokens = chunk["doc_id"].to_numpy(), _tokens(chunk["text"], matching)
+        content = span_hasher(tokens.values)
+        for (left, centre, right), min_hash, owner in _trees(tokens, matching):
+            start, end = np.maximum(left, centre - width + 1), np.minimum(centre, right - width) + 1
+            places = np.stack([centre, start, end]) - tokens.bounds[owner]
+            windows = pa.record_batch(
+                [min_hash, ids[owner], *places], ["min_hash", "doc_id", "centre", "start", "end"]
+            )
+            yield windows.take(_firsts(content(start, end + width - 1), owner))
 
 
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
     """The windows whose min-hash first occurs elsewhere: ``shift`` tokens on in the ``source``."""
-    schema = "min_hash long, doc_id long, centre long, start long, end long, is_first boolean"
-    windows = texts.mapInArrow(partial(_windows, matching=matching), schema)
-    holders = windows.where("is_first").groupBy("min_hash").agg(
+    schema = "min_hash long, doc_id long, centre long"
+    centres = texts.mapInArrow(partial(_first_centres, matching=matching), schema)
+    holders = centres.groupBy("min_hash").agg(
         F.min("doc_id").alias("source"),
         F.min_by("centre", "doc_id").alias("source_centre"),
         F.count("*").alias("count"),
     )
     shared = materialise(holders.where("count > 1"))
-    matched = salted_join(windows.drop("is_first"), shared, ["min_hash"], "inner", sizes=shared)
+    windows = texts.mapInArrow(
+        partial(_windows, matching=matching), f"{schema}, start long, end long"
+    )
+    matched = salted_join(windows, shared, ["min_hash"], "inner", sizes=shared)
     return matched.where("source < doc_id OR source_centre < centre").selectExpr(
         "doc_id", "source", "source_centre - centre AS shift", "start", "end"
     )
@@ -241,7 +254,7 @@ def _lanes(rows: pa.RecordBatch, key: list[str]) -> tuple[np.ndarray, np.ndarray
 
 
 def _verdicts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Verified runs of starts with their ``source``, and unsettled ones with a ``fingerprint``."""
+    """Verified runs of starts with their ``source``; an unsettled start is its own source."""
 
     def texts_of(column: str) -> DataFrame:
         ids = candidates.select(F.col(column).alias("doc_id")).distinct()
@@ -279,49 +292,52 @@ def _padded_tokens(
 
 
 def _verify(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    documents = groupby(rows, itemgetter("doc_id"))
+    documents = groupby(_tokenised_rows(batches, matching), itemgetter("doc_id"))
     verdicts = (_verify_document(next(own), own, matching) for _, own in documents)
     while some := list(islice(verdicts, DOCUMENTS_AT_ONCE)):
-        yield pa.concat_batches(some)
-
+        yield pa.record_batch(
+            list(np.hstack(some)), ["doc_id", "source", "start", "end", "fingerprint"]
+        )
 
-def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -> pa.RecordBatch:
-    tokens = _tokens(pa.array([document["text"]]), matching).values
-    every_start = np.arange(len(tokens) - matching.width + 1)
-    fingerprints = span_hashes(tokens, every_start, every_start + matching.width).view(np.int64)
 
-    # Verdicts are kept per distinct passage, so that they reach all its places in the text.
+def _tokenised_rows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
+    """The rows, with the ``tokens`` of a text and the ``fingerprints`` of its passages."""
+    for chunk in chunks(batches):
+        tokens, bounds = _tokens(chunk["text"].fill_null(""), matching)
+        starts = np.arange(len(tokens) - matching.width + 1)
+        fingerprints = span_hasher(tokens)(starts, starts + matching.width).view(np.int64)
+        for row, start, end in zip(chunk.drop_columns("text").to_pylist(), bounds, bounds[1:]):
+            if start < end:
+                row.update(
+                    tokens=tokens[start:end],
+                    fingerprints=fingerprints[start : end - matching.width + 1],
+                )
+            yield row
+
+
+def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -> np.ndarray:
+    """Verdicts are kept per distinct passage, so that they reach all its places in the text."""
+    doc_id, fingerprints = document["doc_id"], document["fingerprints"]
     distinct, passage = np.unique(fingerprints, return_inverse=True)
-    suspect, source = np.zeros(len(distinct), bool), np.full(len(distinct), document["doc_id"])
+    suspect, source = np.zeros(len(distinct), bool), np.full(len(distinct), doc_id)
     for run in runs:
         start, end = run["start"], run["end"]
         if run["source"] is None:
             suspect[passage[start:end]] = True
         else:
-            own = tokens[start : end + matching.width - 1]
+            own = document["tokens"][start : end + matching.width - 1]
             excerpt = np.frombuffer(run["excerpt"], np.uint64)
             similar = passage[start + _similar_passages(own, excerpt, matching)]
             source[similar] = np.minimum(source[similar], run["source"])
-    return _verdict_rows(document["doc_id"], source[passage], suspect[passage], fingerprints)
-
-
-def _verdict_rows(
-    doc_id: int, source: np.ndarray, suspect: np.ndarray, fingerprints: np.ndarray
-) -> pa.RecordBatch:
-    repeats = source < doc_id
-    edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
-    starts, unsettled = edges[::2], np.flatnonzero(suspect & ~repeats)
-    sources = np.concatenate([np.minimum.reduceat(source, starts), source[unsettled]])
-    return pa.record_batch(
-        {
-            "doc_id": np.full(len(sources), doc_id),
-            "source": pa.array(sources, mask=sources == doc_id),
-            "start": np.concatenate([starts, unsettled]),
-            "end": np.concatenate([edges[1::2], unsettled + 1]),
-            "fingerprint": np.concatenate([np.zeros_like(starts), fingerprints[unsettled]]),
-        }
-    )
+
+    source = source[passage]
+    repeats = np.concatenate([[False], source < doc_id, [False]])
+    edges = np.flatnonzero(repeats[1:] != repeats[:-1])
+    unsettled = np.flatnonzero(suspect[passage] & (source == doc_id))
+    starts = np.concatenate([edges[::2], unsettled])
+    ends = np.concatenate([edges[1::2], unsettled + 1])
+    sources = np.concatenate([np.minimum.reduceat(source, edges[::2]), source[unsettled]])
+    return np.array([np.full(len(starts), doc_id), sources, starts, ends, fingerprints[starts]])
 
 
 def _similar_passages(tokens: np.ndarray, excerpt: np.ndarray, matching: Matching) -> np.ndarray:
@@ -329,19 +345,18 @@ def _similar_passages(tokens: np.ndarray, excerpt: np.ndarray, matching: Matchin
     width, drift = matching.width, matching.drift
     if np.array_equal(tokens, excerpt[drift : drift + len(tokens)]):
         return np.arange(len(tokens) - width + 1)
-    ours, around = sliding_window_view(tokens, width), sliding_window_view(
-        excerpt, width + 2 * drift
-    )
+    ours = sliding_window_view(tokens, width)
+    around = sliding_window_view(excerpt, width + 2 * drift)
     opens = (around[:, : 2 * drift + 1] == ours[:, :1]).any(axis=1)
     closes = (around[:, width - 1 :] == ours[:, -1:]).any(axis=1)
     anchored = np.flatnonzero(opens & closes)
-    similar = []
-    for starts in np.split(anchored, range(PASSAGES_AT_ONCE, len(anchored), PASSAGES_AT_ONCE)):
-        own, other = ours[starts], around[starts, drift : drift + width]
+    similarity = np.empty(len(anchored))
+    for first in range(0, len(anchored), PASSAGES_AT_ONCE):
+        part = slice(first, first + PASSAGES_AT_ONCE)
+        own, other = ours[anchored[part]], around[anchored[part], drift : drift + width]
         either = _distinct(np.hstack([own, other]))
-        both = _distinct(own) + _distinct(other) - either
-        similar.append(starts[both / either >= matching.threshold])
-    return np.concatenate(similar)
+        similarity[part] = (_distinct(own) + _distinct(other) - either) / either
+    return anchored[similarity >= matching.threshold]
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Splitting and hashing many texts at once inside a task, straight from their Arrow buffers."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -124,9 +124,9 @@ def ngram_hashes(words: Ragged, n: int) -> Ragged:
     return Ragged(mix(rolled[ranges(starts, counts)]), bounds_of(counts))
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each span of hashed values, at a cost that its length doesn't affect."""
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A polynomial hash of the spans between given starts and ends, in constant time for each."""
     inverse = np.uint64(pow(int(GOLDEN), -1, 2**64))
     rising, falling = (np.cumprod(np.full(len(values), base)) for base in (GOLDEN, inverse))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * rising)])
-    return (sums[ends] - sums[starts]) * falling[starts]
+    return lambda starts, ends: (sums[ends] - sums[starts]) * falling[starts]
