@@ -8,6 +8,7 @@ line in a seeded order, once per epoch, and each source takes the next stretch o
 import json
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from sensorlake.llm.words import WORD_PATTERN
 from sensorlake.session import checkpoint
 
 # The line of a pattern with all the words is added up in this many slices, smaller ones in fewer.
-SLICES = 1 << 16
+SLICES = 1 << 14
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
@@ -121,17 +122,23 @@ def _line_up(members: DataFrame, seed: int) -> DataFrame:
     """Put each pattern's documents in a seeded order, and find the ``middle`` word of each."""
     ordered = members.withColumn("order", F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")))
     sliced = ordered.withColumn("slice", F.pmod("order", "slices"))
-    slices = sliced.groupBy("pattern", "slice").agg(F.sum("size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("pattern").orderBy("slice")) - F.col("words")
-    offsets = slices.select("pattern", "slice", before.alias("offset"))
     reach = F.sum("size").over(Window.partitionBy("pattern", "slice").orderBy("order", "doc_id"))
     return (
         sliced.withColumn("reach", reach)
-        .join(F.broadcast(offsets), ["pattern", "slice"])
+        .join(F.broadcast(_offsets(sliced)), ["pattern", "slice"])
         .selectExpr("doc_id", "pattern", "size", "offset + reach - size + size DIV 2 AS middle")
     )
 
 
+def _offsets(sliced: DataFrame) -> DataFrame:
+    """The words before each slice on its line. ``SLICES`` and the patterns bound their number."""
+    totals = sliced.groupBy("pattern", "slice").agg(F.sum("size").alias("offset"))
+    slices = totals.toArrow().to_pandas().sort_values("slice")
+    slices["offset"] = slices.groupby("pattern")["offset"].cumsum() - slices["offset"]
+    table = pa.Table.from_pandas(slices, preserve_index=False)
+    return sliced.sparkSession.createDataFrame(table, totals.schema)
+
+
 def _use(stretch: Column, epochs: int) -> Column:
     """A source takes a document in each epoch in which its middle falls on the source's stretch."""
     middle = F.least("middle", F.col("pattern_size") - 1)
