@@ -8,7 +8,7 @@ and these are verified against the source's tokens.
 
 The first holder of a min-hash may have only a fragment of the passage. Passages that fail although
 their min-hashes are known therefore meet again by their own fingerprints, so that no exact repeat
-is ever missed.
+is ever missed. An inexact one is found only if its source is that first holder.
 """
 
 from collections.abc import Iterable, Iterator
