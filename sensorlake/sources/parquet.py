@@ -51,6 +51,8 @@ class Journal:
         self.last: dict[str, Any] = {}
         if self.length:
             self.last = json.loads(files.read_text(spark, self._entry(self.length)))
+        elif files.exists(spark, f"{folder}/_journal"):
+            raise ValueError(f"{folder} has an earlier layout; start a new store from its rows")
 
     def new_folder_name(self) -> str:
         """A name for the next entry's data that no failed attempt has used."""

@@ -75,6 +75,12 @@ def test_a_journal_finds_its_last_entry_at_every_length(spark, tmp_path):
         journal.add({"number": number + 1})
 
 
+def test_a_table_of_the_earlier_layout_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "_journal").mkdir()
+    with pytest.raises(ValueError, match="earlier layout"):
+        ParquetTable(spark, str(tmp_path), SCHEMA)
+
+
 def test_an_open_reader_and_a_failed_write_leave_each_other_alone(spark, days):
     days().overwrite(frame(spark, SCHEMA, [(MON, 1)]))
     opened = days().read()
