@@ -191,9 +191,8 @@ def test_a_missing_store_takes_all_dates_and_the_next_day_goes_on_from_there(
     first_day = rows_of(store.facts())
     assert sorted(row[4] for row in first_day) == [0.0, 3.0, 4.0, 9.0]
 
-    assert run_daily_load(
-        store, *inputs[:3], date(2025, 4, 8)
-    ).first().date_from == date(2025, 4, 6)
+    next_run = run_daily_load(store, *inputs[:3], date(2025, 4, 8))
+    assert next_run.first().date_from == date(2025, 4, 6)
     second_day = rows_of(store.facts())
     assert second_day[:-1] == first_day and second_day[-1][4] == 6.0
     assert store.read_log("load_runs").count() == 2

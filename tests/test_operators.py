@@ -119,11 +119,9 @@ def test_numbering_by_slices_equals_plain_numbering(spark):
         (group, value // 10, value) for group in (1, 2) for value in range(group, 90, 3 * group)
     ]
     result = numbered(frame(spark, "g int, s int, v int", rows), ["g"], ["s"], ["v"])
-    assert rows_of(result) == [
-        (*row, place) for _, group in groupby(
-            rows, lambda row: row[0]
-        ) for place, row in enumerate(group, 1)
-    ]
+    groups = (group for _, group in groupby(rows, lambda row: row[0]))
+    expected = [(*row, place) for group in groups for place, row in enumerate(group, 1)]
+    assert rows_of(result) == expected
 
 
 def test_a_busy_day_is_cut_into_ordered_slices_and_a_quiet_one_is_not(spark):

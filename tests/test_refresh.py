@@ -55,9 +55,8 @@ def snapshot(spark, tmp_path):
 def test_discovery_saves_the_lowest_ids_and_reports_the_rest(spark, snapshot):
     output = snapshot.output()
     run_discovery(*snapshot.land(*FEEDS[:2]), snapshot.read("capitals"), output)
-    assert rows_of(
-        read_entries(spark, station_list_path(output)), "location_id"
-    ) == list(zip(SAVED))
+    entries = read_entries(spark, station_list_path(output))
+    assert rows_of(entries, "location_id") == list(zip(SAVED))
     assert rows_of(output.read("discovery_totals")) == [(2, 12, 1, 1, ["Cland"], ["Dland"])]
 
 

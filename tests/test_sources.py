@@ -164,9 +164,8 @@ def test_only_one_complete_json_object_is_readable(spark):
     parsed = responses(
         spark, COUNTRY_FEED, [(n, FETCHED_AT, body) for n, body in enumerate(statuses)]
     )
-    assert dict(
-        zip(statuses, (status for _, status in rows_of(parsed, "seq", "status")))
-    ) == statuses
+    found = [status for _, status in rows_of(parsed, "seq", "status")]
+    assert dict(zip(statuses, found)) == statuses
     assert parsed.where("status = 'corrupt' AND (results IS NOT NULL OR body IS NULL)").isEmpty()
 
 
@@ -196,9 +195,8 @@ def test_a_saved_station_list_replaces_the_one_before(spark, tmp_path, ids):
         station_lists.save_station_list(
             frame(spark, "location_id bigint", zip(saved)), str(tmp_path)
         )
-    assert rows_of(
-        station_lists.read_entries(spark, str(tmp_path)), "location_id"
-    ) == list(zip(ids))
+    entries = station_lists.read_entries(spark, str(tmp_path))
+    assert rows_of(entries, "location_id") == list(zip(ids))
 
 
 def test_a_database_copy_equals_its_source_also_after_a_rerun(spark):

@@ -157,9 +157,8 @@ def test_one_late_reading_leaves_other_sensors_files_alone(tmp_path, output):
         tmp_path / "inbox", "readings", [reading(99, "2025-04-01 02:00", 9.0, sensor=0, station=0)]
     )
     spells, status = (job(Inbox(folder), output) for job in jobs)
-    assert [
-        path.split("/")[-2] for path in before[0] - set(spells.inputFiles())
-    ] == [f"part={days[0]}"]
+    replaced = before[0] - set(spells.inputFiles())
+    assert [path.split("/")[-2] for path in replaced] == [f"part={days[0]}"]
     assert before[1] < set(status.inputFiles())
     assert rows_of(spells, "n_readings") == [(1,)] * 29 + [(2,)]
     assert rows_of(status, "value") == [(1.0,)] * 29 + [(9.0,)]
@@ -173,12 +172,10 @@ def test_a_revision_displaces_its_entry_in_the_ledger(spark, tmp_path, output):
         tmp_path / "inbox", "aqi_batch", [fact(7, "2025-03-01", 4.0)], [fact(6, "2025-03-01", 5.0)]
     )
     means = facts.keep_country_means(Inbox(folder, 1), stored, output)
-    assert rows_of(means, "avg_value") == rows_of(
-        output.read("counted_facts"), "value"
-    ) == [(1.0,), (4.0,)]
-    assert [
-        path.split("/")[-2] for path in before if path in means.inputFiles()
-    ] == ["part=2025-01-01"]
+    ledger = output.read("counted_facts")
+    assert rows_of(means, "avg_value") == rows_of(ledger, "value") == [(1.0,), (4.0,)]
+    untouched = [path for path in before if path in means.inputFiles()]
+    assert [path.split("/")[-2] for path in untouched] == ["part=2025-01-01"]
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output):

@@ -142,9 +142,8 @@ def test_each_broken_field_of_a_document_is_named(answer):
     document = station_response(
         1, 10, sensors, country=None, locality="ł" * 50, coordinates={"latitude": 1.0}
     )
-    assert [
-        row[2:] for row in answer("validate_station_metadata", location_payloads=[document])
-    ] == [
+    faults = answer("validate_station_metadata", location_payloads=[document])
+    assert [row[2:] for row in faults] == [
         (0, "coordinates.longitude", "missing"),
         (0, "country.id", "missing"),
         (2, "sensors.id", "out_of_range"),
@@ -159,9 +158,8 @@ def test_completeness_runs_from_a_series_first_day_to_the_stores_last(answer):
         *(fact(n, time, -1.0) for n, time in enumerate(times)),
         fact(9, "2025-03-10", 1.0, station=11),
     ]
-    assert answer(
-        "sensor_completeness", aqi=facts, sensors=[(1, 2, 10), (2, 2, 10), (3, 1, 10)]
-    ) == [
+    sensors = [(1, 2, 10), (2, 2, 10), (3, 1, 10)]
+    assert answer("sensor_completeness", aqi=facts, sensors=sensors) == [
         (10, 1, 1, None, None, 0, None, None),
         (10, 2, 2, date(2025, 3, 1), date(2025, 3, 4), 2, 0.2, 6),
     ]
