@@ -121,10 +121,8 @@ def learn_online(grams: np.ndarray, counts: np.ndarray, table: np.ndarray, start
             np.concatenate([error * (1 - shares), error * shares]),
             len(mixer.corrections),
         )
-        gradients = np.array(of_weights), of_corrections
-        for values, gradient, square, rate in zip(
-            mixer, gradients, squares, (MIXER_RATE, MAP_RATE)
-        ):
+        gradients, rates = (np.array(of_weights), of_corrections), (MIXER_RATE, MAP_RATE)
+        for values, gradient, square, rate in zip(mixer, gradients, squares, rates):
             square += gradient**2
             values -= rate * gradient / np.sqrt(square)
     return mixer

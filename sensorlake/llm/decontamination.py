@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import (
-    document_texts, join_by_id, join_counted, materialise, one_row_per_id
+    document_texts,
+    join_by_id,
+    join_counted,
+    materialise,
+    one_row_per_id,
 )
 from sensorlake.session import scratch_folder
 

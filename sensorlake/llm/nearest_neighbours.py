@@ -148,9 +148,8 @@ def search(
         return _scan_shard(queries, vectors, k)
 
     tiles = asked.groupBy("shard", "lane").cogroup(stored.groupBy("shard", "lane"))
-    return _best(tiles.applyInArrow(scan, from_arrow_schema(_FOUND)), k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    found = tiles.applyInArrow(scan, from_arrow_schema(_FOUND))
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -180,13 +179,9 @@ def _with_fields(rows: DataFrame, fields: str) -> str:
 
 def _in_shards(index: VectorIndex, shard_size: int) -> DataFrame:
     """The leaves lie end to end and are cut into shards, so a large leaf spreads over many."""
-    sizes = index.layout.sizes
-    places = pa.table(
-        {"leaf": np.arange(len(sizes)), "start": bounds_of(sizes)[:-1], "size": sizes}
-    )
-    placed = index.vectors.join(
-        F.broadcast(index.vectors.sparkSession.createDataFrame(places)), "leaf"
-    )
+    spark, sizes = index.vectors.sparkSession, index.layout.sizes
+    places = {"leaf": np.arange(len(sizes)), "start": bounds_of(sizes)[:-1], "size": sizes}
+    placed = index.vectors.join(F.broadcast(spark.createDataFrame(pa.table(places))), "leaf")
     shard = f"(start + pmod(xxhash64(vec_id), size)) DIV {shard_size} AS shard"
     return placed.selectExpr(*index.vectors.columns, shard)
 
@@ -247,17 +242,15 @@ def _best_of(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
         query_ids, asked = some["vec_id"].to_numpy(), _matrix(some)
         is_other = query_ids[:, None] != ids
         rough = np.where(is_other, asked @ vectors.T, -np.inf)
-        bar = np.partition(
-            rough, kth, axis=1
-        )[:, kth] - 1e-12 * longest * np.linalg.norm(asked, axis=1)
+        rounding_error = 1e-12 * longest * np.linalg.norm(asked, axis=1)
+        bar = np.partition(rough, kth, axis=1)[:, kth] - rounding_error
         query, row = np.nonzero(is_other & (rough >= bar[:, None]))
 
         scores = np.zeros(len(row))
         for of_queries, of_vectors in zip(asked.T, vectors.T):
             scores += of_queries[query] * of_vectors[row]
-        found.append(
-            _top([pa.table([query_ids[query], ids[row], leaves[row], scores], schema=_FOUND)], k)
-        )
+        shortlist = pa.table([query_ids[query], ids[row], leaves[row], scores], schema=_FOUND)
+        found.append(_top([shortlist], k))
     return pa.concat_tables(found)
 
 

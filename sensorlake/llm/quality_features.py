@@ -43,11 +43,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
     data, words = text_bytes(texts), word_hashes(texts)
     starts, ends = split_words(data)
     lengths = Ragged(np.searchsorted(_WORD_LENGTHS, ends - starts, "right") - 1, words.bounds)
+    classes = Ragged(_CLASS_OF_BYTE[data.values], data.bounds)
     return np.column_stack(
         [
-            np.sqrt(
-                _shares(Ragged(_CLASS_OF_BYTE[data.values], data.bounds), len(_BYTE_CLASSES) + 1)
-            ),
+            np.sqrt(_shares(classes, len(_BYTE_CLASSES) + 1)),
             np.sqrt(_shares(lengths, len(_WORD_LENGTHS))),
             *(_repeated_share(ngram_hashes(words, n)) for n in _REPEATED_NGRAMS),
             *(np.exp(-words.sizes() / scale) for scale in _SHORT_TEXTS),

@@ -42,9 +42,8 @@ def fit_to_preferences(docs: DataFrame, pairs: DataFrame, most_pairs: int = 100_
     """
     pairs = pairs.select("winner", "loser").dropna()
     sample = checkpoint(pairs.orderBy(F.xxhash64(*pairs.columns), *pairs.columns).limit(most_pairs))
-    ids, features = _features(
-        docs, sample.selectExpr("explode(array(winner, loser)) AS doc_id").distinct()
-    )
+    compared = sample.selectExpr("explode(array(winner, loser)) AS doc_id").distinct()
+    ids, features = _features(docs, compared)
     sides = np.array([side.to_numpy() for side in sample.toArrow().columns])
     winners, losers = np.searchsorted(ids, sides[:, np.isin(sides, ids).all(axis=0)])
     return Ranker(_bradley_terry(features[winners] - features[losers], RIDGE))
@@ -126,16 +125,12 @@ def _features(docs: DataFrame, sample: DataFrame) -> tuple[np.ndarray, np.ndarra
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "features": list(text_features(chunk["text"]))}
-            )
+            features = text_features(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "features": list(features)})
 
     texts = join_by_id(document_texts(docs), sample, "doc_id", "semi")
-    table = (
-        texts.mapInArrow(describe, "doc_id long, features array<double>")
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    described = texts.mapInArrow(describe, "doc_id long, features array<double>")
+    table = described.toArrow().sort_by("doc_id")
     features = table["features"].combine_chunks().flatten().to_numpy()
     return table["doc_id"].to_numpy(), features.reshape(-1, FEATURES)
 

@@ -52,13 +52,11 @@ def plan_mix(
     totals = members.groupBy("pattern").sum("size").limit(most_patterns + 1).collect()
     if len(totals) > most_patterns:
         raise ValueError(f"the documents have more than {most_patterns} combinations of sources")
-    plan = docs.sparkSession.createDataFrame(
-        _plan(dict(totals), weights, budget, epochs), _PLAN_SCHEMA
-    )
+    planned = _plan(dict(totals), weights, budget, epochs)
+    plan = docs.sparkSession.createDataFrame(planned, _PLAN_SCHEMA)
 
-    lined_up = _line_up(
-        members.join(F.broadcast(plan.select("pattern", "slices")), "pattern"), seed
-    )
+    slices = F.broadcast(plan.select("pattern", "slices"))
+    lined_up = _line_up(members.join(slices, "pattern"), seed)
     uses = F.transform("stretches", lambda stretch: _use(stretch, epochs))
     return lined_up.join(F.broadcast(plan), "pattern").withColumn("uses", uses).selectExpr(
         "doc_id",
@@ -143,7 +141,5 @@ def _use(stretch: Column, epochs: int) -> Column:
     """A source takes a document in each epoch in which its middle falls on the source's stretch."""
     middle = F.least("middle", F.col("pattern_size") - 1)
     places = (middle + epoch * F.col("pattern_size") for epoch in range(epochs))
-    copies = sum(
-        (place.between(stretch.start, stretch.end - 1).cast("int") for place in places), F.lit(0)
-    )
-    return stretch.dropFields("start", "end").withField("copies", copies)
+    taken = (place.between(stretch.start, stretch.end - 1).cast("int") for place in places)
+    return stretch.dropFields("start", "end").withField("copies", sum(taken, F.lit(0)))

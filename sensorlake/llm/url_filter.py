@@ -42,9 +42,8 @@ def url_path(url: Column | str) -> Column:
 def page_words(pages: DataFrame) -> DataFrame:
     """The ``count`` of every ``word`` in the visible text of all pages' ``html``."""
     visible = F.regexp_replace("html", _MARKUP, " ")
-    words = pages.select(
-        F.explode(F.regexp_extract_all(visible, F.lit(r"\p{L}+"), 0)).alias("word")
-    )
+    runs = F.regexp_extract_all(visible, F.lit(r"\p{L}+"), 0)
+    words = pages.select(F.explode(runs).alias("word"))
     return words.groupBy(F.lower("word").alias("word")).count()
 
 
@@ -60,9 +59,8 @@ def viterbi_split(name: str, log_chances: Mapping[str, float], log_unseen: float
         score, start = max(unseen, (best[-1][0] + log_unseen, end - 1))
         unseen = score + log_letter, start
         starts = range(max(end - LONGEST_WORD, 0), end)
-        best.append(
-            max(unseen, *((best[at][0] + log_chances.get(name[at:end], -inf), at) for at in starts))
-        )
+        known = ((best[at][0] + log_chances.get(name[at:end], -inf), at) for at in starts)
+        best.append(max(unseen, *known))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])

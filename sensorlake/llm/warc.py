@@ -74,10 +74,8 @@ def write_archive(
     groups = pages.where(F.length("payload") >= revisit_from).groupBy("digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("count")
     )
-    records = join_counted(pages, groups.where("count > 1"), ["digest"], "left", sized=True)
-    records = (
-        records.withColumn("refers_to", F.nullif("original", "page_id")).select(*Record._fields)
-    )
+    pages = join_counted(pages, groups.where("count > 1"), ["digest"], "left", sized=True)
+    records = pages.withColumn("refers_to", F.nullif("original", "page_id")).select(*Record._fields)
 
     write = partial(
         _write_files,
@@ -158,9 +156,8 @@ def _write_files(
                 for record in chain([first], records):
                     offset = file.tell()
                     length = file.write(encode_record(record, archive_id, date))
-                    yield _as_row(
-                        record._replace(payload=b""), file=name, offset=offset, length=length
-                    )
+                    header = record._replace(payload=b"")
+                    yield _as_row(header, file=name, offset=offset, length=length)
                     if offset + length >= file_bytes:
                         break
 
@@ -187,9 +184,8 @@ def _read_files(
 def _checked(entry: dict, member: bytes) -> dict:
     """The record for an entry. An entry that points at another page's record is a revisit of it."""
     record = decode_record(member)
-    digest = hashlib.sha256(
-        record.payload
-    ).hexdigest() if record.record_type == RESPONSE else record.digest
+    has_payload = record.record_type == RESPONSE
+    digest = hashlib.sha256(record.payload).hexdigest() if has_payload else record.digest
     if digest != entry["digest"]:
         raise ValueError(f"the record at {entry['offset']} of {entry['file']} has another digest")
     if record.page_id != entry["page_id"]:

@@ -32,9 +32,8 @@ class Record(NamedTuple):
 def encode_record(record: Record, archive_id: uuid.UUID, date: str) -> bytes:
     """The record as a gzip member. What a URI can't hold is escaped in the URL."""
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(record.payload)}
-    block = _header("HTTP/1.1 200 OK", http) + (
-        record.payload if record.record_type == RESPONSE else b""
-    )
+    body = record.payload if record.record_type == RESPONSE else b""
+    block = _header("HTTP/1.1 200 OK", http) + body
     fields = {
         "WARC-Type": record.record_type,
         "WARC-Record-ID": _record_id(archive_id, record.page_id),
@@ -49,9 +48,8 @@ def encode_record(record: Record, archive_id: uuid.UUID, date: str) -> bytes:
         fields["WARC-Profile"] = _SAME_PAYLOAD_PROFILE
         fields["WARC-Refers-To"] = _record_id(archive_id, record.refers_to)
         fields["Refers-To-Page-ID"] = record.refers_to
-    return gzip.compress(
-        _header("WARC/1.1", fields) + block + _BLANK_LINE, compresslevel=4, mtime=0
-    )
+    plain = _header("WARC/1.1", fields) + block + _BLANK_LINE
+    return gzip.compress(plain, compresslevel=4, mtime=0)
 
 
 def decode_record(member: bytes) -> Record:

@@ -55,17 +55,15 @@ def test_hits_equal_those_of_a_scan(spark):
     texts += ["ÉCOLE 2 😀X", "école 2 😀x", "has no id", None, "", "...", item.upper()]
     docs = list(enumerate(texts))
     rows = with_clashing_columns(frame(spark, [*docs, docs[0], (None, item)]))
-    assert (
-        summary(contamination(rows, frame(spark, items, BENCHMARK))) == brute_force(docs, items, 10)
-    )
+    found = contamination(rows, frame(spark, items, BENCHMARK))
+    assert summary(found) == brute_force(docs, items, 10)
 
 
 def test_phrases_of_common_words_alone_are_found_by_shuffle_joins(spark, no_broadcasts):
     draw = random.Random(1)
     docs = [(n, " ".join(draw.choices("abcd", k=draw.randrange(60)))) for n in range(40)]
-    items = [
-        (n, " ".join(draw.choices("abcd", k=draw.randrange(3, 9)))) for n in range(6)
-    ] + [(9, "a a a a")]
+    items = [(n, " ".join(draw.choices("abcd", k=draw.randrange(3, 9)))) for n in range(6)]
+    items.append((9, "a a a a"))
     found = contamination(frame(spark, docs), frame(spark, items, BENCHMARK), window=5)
     assert summary(found) == brute_force(docs, items, 5)
 
@@ -91,7 +89,6 @@ def test_a_stored_index_answers_exact_and_proximity_searches(spark, tmp_path):
 
 
 def test_empty_tables(spark):
-    assert summary(
-        contamination(frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))
-    ) == {1: (2, 0, [])}
+    without_items = contamination(frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))
+    assert summary(without_items) == {1: (2, 0, [])}
     assert contamination(frame(spark, []), frame(spark, [(1, "a")], BENCHMARK)).collect() == []

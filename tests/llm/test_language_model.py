@@ -13,16 +13,13 @@ from sensorlake.llm.context_mixing import ORDER, gram_costs, text_grams, untrain
 from sensorlake.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import by_id, frame, prose, with_clashing_columns
 
-TRAINING = [(n, prose(300, n)) for n in range(60)] + [
-    (60, None), (61, ""), (62, "The THE thé\u00a0x")
-]
+TRAINING = list(enumerate([*(prose(300, n) for n in range(60)), None, "", "The THE thé\u00a0x"]))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(
-        with_clashing_columns(frame(spark, [*TRAINING, TRAINING[0], (None, "no id")]))
-    )
+    docs = frame(spark, [*TRAINING, TRAINING[0], (None, "no id")])
+    return train_language_model(with_clashing_columns(docs))
 
 
 @settings(deadline=None)
@@ -60,13 +57,11 @@ def test_scores(spark, model):
         prose(50_000, 5),
     ]
     rows = [*enumerate(texts), (7, texts[0].upper())]
-    scores = by_id(
-        score_texts(with_clashing_columns(frame(spark, [*rows, rows[0]])), model, common_words=500)
-    )
+    docs = with_clashing_columns(frame(spark, [*rows, rows[0]]))
+    scores = by_id(score_texts(docs, model, common_words=500))
     assert scores[0].bits_per_byte < 3 < scores[1].bits_per_byte < scores[2].bits_per_byte
-    assert (
-        scores[3].score == scores[4].score < 0 and scores[7].score == pytest.approx(scores[0].score)
-    )
+    assert scores[3].score == scores[4].score < 0
+    assert scores[7].score == pytest.approx(scores[0].score)
 
     def tokens(text):
         return [*(text or "").encode().lower().split(), None]
@@ -90,7 +85,6 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
 def test_a_model_of_nothing_needs_eight_bits_a_byte(spark):
     blank = train_language_model(frame(spark, []))
     row = score_texts(frame(spark, [(1, "a b")]), blank).first()
-    assert (row.n_tokens, row.n_known, row.base_score, row.bits_per_byte) == (
-        3, 0, 0, pytest.approx(8)
-    )
+    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
+    assert row.bits_per_byte == pytest.approx(8)
     assert score_texts(frame(spark, []), blank).collect() == []

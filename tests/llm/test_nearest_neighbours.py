@@ -13,9 +13,8 @@ VECTORS = "vec_id long, embedding array<double>"
 def vectors():
     """Clusters of vectors of different lengths; a third of the rows are one vector."""
     random = np.random.default_rng(1)
-    clustered = random.normal(size=(30, 12))[
-        random.integers(30, size=3000)
-    ] + random.normal(0, 0.3, (3000, 12))
+    centres = random.normal(size=(30, 12))
+    clustered = centres[random.integers(30, size=3000)] + random.normal(0, 0.3, (3000, 12))
     clustered *= random.uniform(0.5, 2, (3000, 1))
     clustered[::3] = clustered[0]
     return clustered
@@ -41,15 +40,13 @@ def brute_force(vectors, k):
 def test_calibration_reaches_the_recall_with_a_part_of_the_leaves(vectors, rows, index):
     queries = rows.where("vec_id % 20 = 0")
     visits = calibrate_visits(index, queries, k=10, recall=0.95, sample_size=60)
-    assert calibrate_visits(
-        index, queries, k=10, recall=0.5
-    ) < visits < np.count_nonzero(index.layout.sizes) / 3
+    fewer_visits = calibrate_visits(index, queries, k=10, recall=0.5)
+    assert fewer_visits < visits < np.count_nonzero(index.layout.sizes) / 3
     found = {
         (row.query_id, row.vec_id) for row in search(index, queries, 10, visits=visits).collect()
     }
-    assert np.mean(
-        [(query, other) in found for query, _, other, _ in brute_force(vectors, 10)]
-    ) >= 0.93
+    recall = np.mean([(query, other) in found for query, _, other, _ in brute_force(vectors, 10)])
+    assert recall >= 0.93
 
 
 def test_visiting_all_leaves_is_exact_however_the_work_is_cut(vectors, rows, index, no_broadcasts):
@@ -73,6 +70,5 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
-    assert search(
-        build_index(frame(spark, rows, VECTORS)), frame(spark, [(1, [1.0])], VECTORS), k=3
-    ).collect() == []
+    index = build_index(frame(spark, rows, VECTORS))
+    assert search(index, frame(spark, [(1, [1.0])], VECTORS), k=3).collect() == []

@@ -49,6 +49,5 @@ def test_texts_without_words_pass_the_filters_of_an_empty_corpus(spark, tmp_path
     assert corpus_pipeline.run(spark, folder).collect() == []
     rows = [(1, None, None), (2, "", None), (3, "", None), (4, "word", None)]
     for _, stage in corpus_pipeline.STAGES:
-        assert sorted(
-            row[:3] for row in stage(spark, frame(spark, rows, DOCUMENTS), folder).collect()
-        ) == rows
+        kept = stage(spark, frame(spark, rows, DOCUMENTS), folder).collect()
+        assert sorted(row[:3] for row in kept) == rows

@@ -67,9 +67,8 @@ def test_odd_rows_and_clashing_columns_are_kept(spark):
 def test_written_shards_read_back_unchanged(spark, tmp_path):
     placed = assign_shards(frame(spark, [(n, f"text {n}") for n in range(50)]), 3)
     write_shards(placed, str(tmp_path / "shards"), rows_per_file=8)
-    assert sorted(
-        spark.read.parquet(str(tmp_path / "shards")).select(*placed.columns).collect()
-    ) == sorted(placed.collect())
+    written = spark.read.parquet(str(tmp_path / "shards")).select(*placed.columns)
+    assert sorted(written.collect()) == sorted(placed.collect())
 
 
 @pytest.mark.parametrize("shards", [0, {}, {0: 0}, {0: 1, 1: -1}, {0: float("nan")}])

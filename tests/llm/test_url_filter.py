@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorlake.llm.url_filter import judge_urls, page_words, viterbi_split
-from tests.llm.corpus import frame, with_clashing_columns
+from tests.llm.corpus import by_id, frame, with_clashing_columns
 
-PAGES, RULES, COUNTS = (
-    "url string", "verdict string, host string, path string", "word string, count long"
-)
+PAGES = "url string"
+RULES = "verdict string, host string, path string"
+COUNTS = "word string, count long"
 
 
 @settings(deadline=None)
@@ -61,9 +61,8 @@ def test_the_longest_fitting_rule_decides(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashing_columns(
-        frame(spark, [row[:1] for row in expected], PAGES)
-    ).withColumn("host", F.lit(1))
+    urls = frame(spark, [row[:1] for row in expected], PAGES)
+    pages = with_clashing_columns(urls).withColumn("host", F.lit(1))
     judged = judge_urls(pages, frame(spark, rules, RULES), frame(spark, [], COUNTS))
     assert set(pages.columns) < set(judged.columns)
     found = judged.select("url", "host", "path", "rule", "verdict").collect()
@@ -86,17 +85,12 @@ def test_words_that_go_with_spam_block_hosts_that_no_list_names(spark, no_broadc
     probes = ["http://freebonusspins.net/win", "http://librarygarden.net/", "http://casino.org/"]
     counts = [(word, 50) for word in "bonus free spins city garden library club net org".split()]
     pages = frame(spark, zip([*spam, *sound, *probes]), PAGES)
-    judged = {
-        row.url: row
-        for row in judge_urls(
-            pages, frame(spark, [("allow", "org", "/")], RULES), frame(spark, counts, COUNTS)
-        ).collect()
-    }
+    rules = frame(spark, [("allow", "org", "/")], RULES)
+    judged = by_id(judge_urls(pages, rules, frame(spark, counts, COUNTS)), "url")
     assert judged[probes[0]].host_words == ["free", "bonus", "spins", "net"]
     assert {url for url, row in judged.items() if row.verdict == "block"} == {*spam, probes[0]}
 
 
 def test_no_pages_give_no_rows(spark):
-    assert judge_urls(
-        frame(spark, [], PAGES), frame(spark, [], RULES), frame(spark, [], COUNTS)
-    ).collect() == []
+    pages, rules, counts = (frame(spark, [], schema) for schema in (PAGES, RULES, COUNTS))
+    assert judge_urls(pages, rules, counts).collect() == []

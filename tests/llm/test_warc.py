@@ -72,11 +72,8 @@ def test_each_index_row_names_one_standard_record(spark, archive):
 def test_a_selected_revisit_is_empty_until_it_is_resolved(spark, archive):
     selected = read_index(spark, str(archive)).where("url = 'http://a.example/5'")
     assert [row.payload for row in read_records(selected, str(archive)).collect()] == [b""]
-    assert [
-        (
-            row.record_type, row.payload.decode()
-        ) for row in read_pages(selected, str(archive)).collect()
-    ] == [("revisit", "é" * 50)]
+    pages = read_pages(selected, str(archive)).collect()
+    assert [(row.record_type, row.payload.decode()) for row in pages] == [("revisit", "é" * 50)]
 
 
 def test_a_record_that_contradicts_the_index_is_an_error(spark, archive):
@@ -98,6 +95,5 @@ def test_neighbouring_ranges_share_a_read_of_bounded_size():
 
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    assert read_pages(
-        write_archive(frame(spark, [], SCHEMA), str(tmp_path)), str(tmp_path)
-    ).collect() == []
+    index = write_archive(frame(spark, [], SCHEMA), str(tmp_path))
+    assert read_pages(index, str(tmp_path)).collect() == []
