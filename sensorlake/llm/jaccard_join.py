@@ -3,6 +3,9 @@
 Texts that agree in all rows of some band are candidates, and every candidate pair is verified on
 its full n-gram sets. Pairs never become rows: copies are collapsed first, the other candidates are
 packed into blocks of bounded size, and two blocks are compared by one matrix product.
+
+In a crowd of near copies even that would be quadratic. One pass therefore forms a *team* of the
+texts whose links, or whose common class, can be proven without comparing them with each other.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,10 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import (
-    document_texts, join_by_id, join_counted, materialise, one_row_per_id
+    document_texts,
+    join_by_id,
+    join_counted,
+    materialise,
+    one_row_per_id,
 )
 from sensorlake.llm.words import GOLDEN, Ragged, bounds_of, chunks, mix, ngram_hashes, word_hashes
 from sensorlake.operators.components import connected_components
+from sensorlake.operators.ranking import first_rows
 from sensorlake.session import checkpoint
 
 BLOCK_NGRAMS = 1 << 18
@@ -27,10 +35,13 @@ BLOCK_NGRAMS = 1 << 18
 # Every text counts as this many more n-grams, which also bounds the number of texts in a block.
 TEXT_WEIGHT = 1 << 10
 
-# A home of more blocks than this is a crowd, whose classes are found without comparing all of it.
+# A home of more blocks than this is a crowd.
 CROWD_BLOCKS = 4
 NO_TEAM = 0
 
+# So many of a crowd's texts vote on its centre. A poor centre costs time, but changes no result.
+VOTERS = 7
+
 PRODUCT_COLUMNS = 1 << 12
 
 
@@ -56,6 +67,17 @@ def choose_banding(threshold: float, recall: float, most_hashes: int = 256) -> B
     raise ValueError(f"{most_hashes} hashes can't reach a recall of {recall} at {threshold}")
 
 
+def assured_similarity(grams: np.ndarray, centre: np.ndarray) -> float:
+    """A similarity that a set is sure to have with every set that is assured of as much or more.
+
+    Two sets share at least the part of the centre that neither lacks, and together hold at most the
+    centre and what each adds. That ratio lies between those of the two sets, each taken twice.
+    """
+    shared = len(np.intersect1d(grams, centre, assume_unique=True))
+    lacking, added = len(centre) - shared, len(grams) - shared
+    return (len(centre) - 2 * lacking) / (len(centre) + 2 * added)
+
+
 def jaccard_join(
     docs: DataFrame,
     ngram: int = 5,
@@ -74,23 +96,29 @@ def jaccard_join(
     is one n-gram, and one that is null or has no words has no links. Rows without an id are left
     out, a repeated id counts once with its greatest text, and other columns are ignored.
 
-    Any number of copies costs linear time. Counting the links within a group of different but
-    similar texts takes quadratic arithmetic, spread over tasks of about ``block_ngrams`` a side.
-    Without ``count_links`` the classes are the same, but the texts of a large group that are
-    already known to share a class aren't compared with each other.
+    Any number of copies costs linear time, and so do near copies that are close enough to their
+    common wording to be all linked. Other candidates are compared in tasks of about
+    ``block_ngrams`` a side. Without ``count_links`` the classes are the same, but the texts of a
+    large group that are already known to share a class aren't compared with each other.
     """
     texts = document_texts(docs)
     sign = partial(_signatures, ngram=ngram, banding=choose_banding(threshold, recall))
     schema = "doc_id long, sum_a long, sum_b long, ngrams long, buckets array<long>"
     members = _with_originals(checkpoint(texts.mapInArrow(sign, schema)))
 
-    placed = _in_blocks(_candidates(members.where("doc_id = original")), block_ngrams)
+    candidates = _candidates(members.where("doc_id = original"))
+    placed = _in_blocks(candidates.withColumn("team", F.lit(NO_TEAM)), block_ngrams)
     compare = partial(_compare, texts=texts, ngram=ngram, threshold=threshold)
     crowds = placed.where(F.col("parts") > CROWD_BLOCKS)
-    if count_links or crowds.isEmpty():
+    if crowds.isEmpty():
         found = compare(_tiles(placed))
     else:
-        found = _compare_by_teams(placed, crowds, compare)
+        if count_links:
+            teams = _mutually_linked(crowds, texts, ngram, threshold)
+        else:
+            teams = _connected_to_home(crowds, placed, compare)
+        others = compare(_tiles(_in_blocks(_with_teams(candidates, teams), block_ngrams)))
+        found = teams.unionByName(others)
 
     classes = join_counted(members, _classes(found), ["original"], "left").selectExpr(
         "doc_id",
@@ -142,9 +170,8 @@ def _with_originals(signed: DataFrame) -> DataFrame:
     groups = signed.groupBy(*fingerprint).agg(
         F.min("doc_id").alias("original"), F.count("*").alias("count")
     )
-    return join_counted(
-        signed, groups.where("count > 1"), fingerprint, "left", sized=True
-    ).selectExpr(
+    grouped = join_counted(signed, groups.where("count > 1"), fingerprint, "left", sized=True)
+    return grouped.selectExpr(
         "doc_id",
         "coalesce(original, doc_id) AS original",
         "coalesce(count, 1) AS copies",
@@ -168,12 +195,13 @@ def _candidates(originals: DataFrame) -> DataFrame:
 
 
 def _in_blocks(candidates: DataFrame, block_ngrams: int) -> DataFrame:
-    """Similar texts mostly have one home, so a home is a ``block``, or several if it is large."""
+    """The texts of one home and ``team`` make a ``block``, or several if they are many."""
+    key = ["home", "team"]
     parts = F.ceil(F.sum(F.col("ngrams") + TEXT_WEIGHT) / block_ngrams).alias("parts")
-    homes = candidates.groupBy("home").agg(parts, F.count("*").alias("count"))
-    placed = join_counted(candidates, homes.where("parts > 1"), ["home"], "left", sized=True)
+    groups = candidates.groupBy(*key).agg(parts, F.count("*").alias("count"))
+    placed = join_counted(candidates, groups.where("parts > 1"), key, "left", sized=True)
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return placed.withColumns({"block": F.xxhash64("home", part), "team": F.lit(NO_TEAM)})
+    return placed.withColumn("block", F.xxhash64(*key, part))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
@@ -192,19 +220,60 @@ def _tiles(placed: DataFrame) -> DataFrame:
     return placed.join(meetings, "block").where(F.arrays_overlap("buckets", "common"))
 
 
-def _compare_by_teams(
-    placed: DataFrame, crowds: DataFrame, compare: Callable[[DataFrame], DataFrame]
+def _with_teams(candidates: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add a ``team`` for each ``root`` of the teams' texts; all other texts have none."""
+    named = teams.selectExpr("original AS doc_id", "xxhash64(root) AS team")
+    return join_by_id(candidates, named, "doc_id", "left").fillna(NO_TEAM, "team")
+
+
+def _connected_to_home(
+    crowds: DataFrame, placed: DataFrame, compare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """First compare each block of a crowd with its home's text. Those it leads to form a team."""
-    hosts = (
-        crowds.selectExpr("home AS doc_id", "block").distinct().join(placed.drop("block"), "doc_id")
-    )
+    """The crowds' texts that links within their own block connect with their home's text."""
+    invited = crowds.selectExpr("home AS doc_id", "block").distinct()
+    hosts = invited.join(placed.drop("block"), "doc_id")
     visits = crowds.where("doc_id != home").unionByName(hosts)
-    at_home = compare(visits.withColumn("other", F.col("block")))
-    teams = at_home.selectExpr("original AS doc_id", "root AS home", "xxhash64(root) AS team")
-    teamed = join_counted(placed.drop("team"), teams.distinct(), ["doc_id", "home"], "left")
-    teamed = teamed.fillna(NO_TEAM, "team").withColumn("block", F.xxhash64("block", "team"))
-    return at_home.union(compare(_tiles(teamed)))
+    found = compare(visits.withColumn("other", F.col("block")))
+    at_home = crowds.selectExpr("doc_id AS original", "home AS root")
+    connected = at_home.join(found, at_home.columns, "semi")
+    return materialise(connected.withColumn("links", F.lit(None).cast("long")))
+
+
+def _mutually_linked(
+    crowds: DataFrame, texts: DataFrame, ngram: int, threshold: float
+) -> DataFrame:
+    """The texts close to their crowd's centre, with the ``links`` that they have to each other."""
+
+    def elect(voters: pa.Table) -> pa.Table:
+        ballots = np.concatenate(_ngram_sets(voters["text"].combine_chunks(), ngram))
+        grams, votes = np.unique(ballots, return_counts=True)
+        centre = grams[2 * votes > len(voters)]
+        return pa.table({"home": voters["home"][:1], "centre": [centre.tobytes()]})
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            centres = (np.frombuffer(centre, np.uint64) for centre in chunk["centre"].to_pylist())
+            assured = map(assured_similarity, _ngram_sets(chunk["text"], ngram), centres)
+            is_close = [similarity >= threshold for similarity in assured]
+            yield chunk.select(["doc_id", "home", "copies"]).filter(is_close)
+
+    crowds = materialise(crowds.select("doc_id", "home", "copies"))
+    voters = first_rows(crowds, ["home"], [F.xxhash64("doc_id")], VOTERS)
+    ballots = join_by_id(texts, voters, "doc_id", "inner").groupBy("home")
+    centres = ballots.applyInArrow(elect, "home long, centre binary")
+    centred = join_counted(join_by_id(texts, crowds, "doc_id", "inner"), centres, ["home"])
+    close = materialise(centred.mapInArrow(keep_close, "doc_id long, home long, copies long"))
+    teams = close.groupBy("home").agg(
+        F.min("doc_id").alias("root"), F.sum("copies").alias("size"), F.count("*").alias("count")
+    )
+    return join_counted(close, teams, ["home"], sized=True).selectExpr(
+        "doc_id AS original", "root", "size - copies AS links"
+    )
+
+
+def _ngram_sets(texts: pa.Array, ngram: int) -> list[np.ndarray]:
+    grams = ngram_hashes(word_hashes(texts), ngram)
+    return [np.unique(own) for own in np.split(grams.values, grams.bounds[1:-1])]
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, ngram: int, threshold: float) -> DataFrame:

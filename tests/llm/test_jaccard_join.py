@@ -2,9 +2,13 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from sensorlake.llm.jaccard_join import Banding, choose_banding, jaccard_join
+from sensorlake.llm import jaccard_join as module
+from sensorlake.llm.jaccard_join import Banding, assured_similarity, choose_banding, jaccard_join
 from tests.llm.corpus import by_id, edited, frame, prose, with_clashing_columns, words
 
 
@@ -57,6 +61,32 @@ def test_crowds_get_the_same_classes_when_links_are_not_counted(spark):
     assert dict(classes.collect()) == {key: first for key, (first, _) in brute_force(rows).items()}
 
 
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=3, max_size=3))
+def test_two_sets_are_at_least_as_similar_as_any_centre_assures(sets):
+    a, b, _ = sets
+    *pair, centre = (np.array(list(values)) for values in sets)
+    assert len(a & b) / len(a | b) >= min(assured_similarity(own, centre) for own in pair)
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch, count_links):
+    base = prose(200, 1)
+    close = [edited(base, at) for at in range(200)]
+    loose = [edited(base, at, at + 50, at + 100, at + 150) for at in range(0, 50, 10)]
+    rows = list(enumerate([*close, close[0], *loose]))
+    compare, compared = module._compare, []
+
+    def counting(tiles, **options):
+        compared.append(tiles.count())
+        return compare(tiles, **options)
+
+    monkeypatch.setattr(module, "_compare", counting)
+    found = jaccard_join(frame(spark, rows), count_links=count_links, block_ngrams=10_000)
+    expected = {(key, *known)[: len(found.columns)] for key, known in brute_force(rows).items()}
+    assert set(map(tuple, found.collect())) == expected
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(frame(spark, [])).collect() == []
 
