@@ -1,8 +1,8 @@
 """Judging URLs by rules and, where no rule fits, by the words in their hosts and paths.
 
 Names that run words together, like ``bestcasinobonus``, are split by Viterbi's algorithm under a
-unigram model. A multinomial naive Bayes model then scores the tokens. It learns to tell the hosts
-with a listed word from the others, and so finds the tokens that go along with those words.
+unigram model. A multinomial naive Bayes model then scores the tokens. It learns from labelled hosts
+and from those with a listed word, and so finds the tokens that go along with spam.
 """
 
 from collections.abc import Mapping, Sequence
@@ -109,6 +109,7 @@ def judge_urls(
     word_counts: DataFrame,
     spam_words: Sequence[str] = SPAM_WORDS,
     threshold: float = 0.5,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each ``url`` its ``host``, ``path``, ``host_words``, ``rule`` and ``verdict``.
 
@@ -116,7 +117,9 @@ def judge_urls(
     rule's. The longest decides, and of two equal ones the block. Without one, the URL is blocked if
     its ``block_chance`` is above the threshold. The model learns "block" from the hosts with
     ``spam_words`` and "allow" from all others that no rule blocks: rules state policy, which
-    shouldn't spread to hosts they don't name. With nothing to learn a block from, it allows all.
+    shouldn't spread to hosts they don't name. ``labels``, as ``(host, verdict)``, take the place of
+    those guesses for the hosts they name; a host with both verdicts counts as blocked, and other
+    verdicts are ignored. With nothing to learn a block from, the model allows all.
 
     A URL that is null or lacks ``://`` has an empty host and path. Every row is kept, repeats too,
     and so is every column but those of the added names.
@@ -135,6 +138,9 @@ def judge_urls(
 
     is_spam = F.arrays_overlap("host_words", _texts(spam_words))
     label = F.when(is_spam, True).when(~F.col("verdict").eqNullSafe(BLOCK), False)
+    if labels is not None:
+        described = join_counted(described, _host_labels(labels), ["host"], "left")
+        label = F.coalesce("label", label)
     scored = _naive_bayes(described.withColumn("label", label))
     by_model = F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW)
     judged = scored.select(
@@ -158,6 +164,13 @@ def _letter_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def _host_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per host: whether it is one to block."""
+    host = F.translate("host", ascii_uppercase, ascii_lowercase).alias("host")
+    known = labels.where(F.col("verdict").isin(ALLOW, BLOCK))
+    return known.groupBy(host).agg(F.bool_or(F.col("verdict") == BLOCK).alias("label"))
+
+
 def _with_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the deciding ``rule`` and its ``verdict``, by a join on the domains above each host."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
@@ -189,7 +202,7 @@ def _naive_bayes(places: DataFrame) -> DataFrame:
     by_label = F.count_if("label").alias("blocked"), F.count_if(~F.col("label")).alias("allowed")
     counts = materialise(uses.where("label IS NOT NULL").groupBy("token").agg(*by_label))
     blocked, allowed = places.agg(*by_label).first()
-    if not blocked:
+    if not blocked or counts.isEmpty():
         return places.withColumn("block_chance", F.lit(0.0))
 
     totals = counts.agg(F.sum(F.col("blocked") + 1), F.sum(F.col("allowed") + 1)).first()

@@ -91,6 +91,23 @@ def test_words_that_go_with_spam_block_hosts_that_no_list_names(spark, no_broadc
     assert {url for url, row in judged.items() if row.verdict == "block"} == {*spam, probes[0]}
 
 
+def test_labels_teach_the_model_and_overrule_the_listed_words(spark):
+    spam = ["cheapwatches.net", "cheapreplica.net", "replicawatches.net"]
+    sound = ["casinomuseum.net", "citymuseum.net", "citygarden.net"]
+    unlabelled = ["watchesreplica.net", "gardenmuseum.net"]
+    labels = [(host.upper(), "block") for host in spam] + [(host, "allow") for host in sound]
+    labels += [(spam[0], "allow"), (sound[1], None), (None, "block")]
+    counts = [(word, 50) for word in "cheap replica watches city garden museum net".split()]
+    judged = judge_urls(
+        frame(spark, [(f"http://{host}/",) for host in spam + sound + unlabelled], PAGES),
+        frame(spark, [], RULES),
+        frame(spark, counts, COUNTS),
+        labels=frame(spark, labels, "host string, verdict string"),
+    )
+    blocked = {host for host, row in by_id(judged, "host").items() if row.verdict == "block"}
+    assert blocked == {*spam, unlabelled[0]}
+
+
 def test_no_pages_give_no_rows(spark):
     pages, rules, counts = (frame(spark, [], schema) for schema in (PAGES, RULES, COUNTS))
     assert judge_urls(pages, rules, counts).collect() == []
