@@ -6,7 +6,10 @@ line in a seeded order, once per epoch, and each source takes the next stretch o
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby
+from math import inf
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +27,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 
 _PLAN_SCHEMA = """pattern string, pattern_size long, slices long, stretches
     array<struct<source string, source_size long, target double, start long, end long>>"""
+_OFFSETS = pa.schema({"pattern": pa.string(), "slice": pa.int64(), "offset": pa.int64()})
 
 
 def plan_mix(
@@ -56,7 +60,11 @@ def plan_mix(
     plan = docs.sparkSession.createDataFrame(planned, _PLAN_SCHEMA)
 
     slices = F.broadcast(plan.select("pattern", "slices"))
-    lined_up = _line_up(members.join(slices, "pattern"), seed)
+    cuts = {
+        pattern: {end % max(size, 1) for *_, end in stretches}
+        for pattern, size, _, stretches in planned
+    }
+    lined_up = _line_up(members.join(slices, "pattern"), cuts, seed)
     uses = F.transform("stretches", lambda stretch: _use(stretch, epochs))
     return lined_up.join(F.broadcast(plan), "pattern").withColumn("uses", uses).selectExpr(
         "doc_id",
@@ -74,6 +82,24 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def pack_slices(sizes: Sequence[int], cuts: Iterable[int]) -> list[int]:
+    """Where each slice starts on a line, which different sources take between the ``cuts``.
+
+    A slice that would lie across a cut lets those later ones pass that still fit before it, so one
+    long document doesn't carry a source far past its target.
+    """
+    starts, filled, waiting = [0] * len(sizes), 0, range(len(sizes))
+    for cut in [*sorted(cuts), inf]:
+        passed_over = []
+        for number in waiting:
+            if filled + sizes[number] <= cut:
+                starts[number], filled = filled, filled + sizes[number]
+            else:
+                passed_over.append(number)
+        waiting = passed_over
+    return starts
+
+
 def _members(docs: DataFrame) -> DataFrame:
     """Each document's ``size``, and its sources as a JSON array, the ``pattern``."""
     docs = one_row_per_id(docs.select("doc_id", "text", "source"), "doc_id", "text")
@@ -116,25 +142,27 @@ def _plan(totals: Mapping[str, int], weights: Weights, budget: float, epochs: in
     return rows
 
 
-def _line_up(members: DataFrame, seed: int) -> DataFrame:
+def _line_up(members: DataFrame, cuts: Mapping[str, set[int]], seed: int) -> DataFrame:
     """Put each pattern's documents in a seeded order, and find the ``middle`` word of each."""
     ordered = members.withColumn("order", F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")))
     sliced = ordered.withColumn("slice", F.pmod("order", "slices"))
     reach = F.sum("size").over(Window.partitionBy("pattern", "slice").orderBy("order", "doc_id"))
     return (
         sliced.withColumn("reach", reach)
-        .join(F.broadcast(_offsets(sliced)), ["pattern", "slice"])
+        .join(F.broadcast(_offsets(sliced, cuts)), ["pattern", "slice"])
         .selectExpr("doc_id", "pattern", "size", "offset + reach - size + size DIV 2 AS middle")
     )
 
 
-def _offsets(sliced: DataFrame) -> DataFrame:
+def _offsets(sliced: DataFrame, cuts: Mapping[str, set[int]]) -> DataFrame:
     """The words before each slice on its line. ``SLICES`` and the patterns bound their number."""
-    totals = sliced.groupBy("pattern", "slice").agg(F.sum("size").alias("offset"))
-    slices = totals.toArrow().to_pandas().sort_values("slice")
-    slices["offset"] = slices.groupby("pattern")["offset"].cumsum() - slices["offset"]
-    table = pa.Table.from_pandas(slices, preserve_index=False)
-    return sliced.sparkSession.createDataFrame(table, totals.schema)
+    totals = sliced.groupBy("pattern", "slice").sum("size")
+    offsets = []
+    for pattern, rows in groupby(sorted(totals.collect()), itemgetter("pattern")):
+        _, slices, sizes = zip(*rows)
+        for number, start in zip(slices, pack_slices(sizes, cuts[pattern])):
+            offsets.append({"pattern": pattern, "slice": number, "offset": start})
+    return sliced.sparkSession.createDataFrame(pa.Table.from_pylist(offsets, _OFFSETS))
 
 
 def _use(stretch: Column, epochs: int) -> Column:

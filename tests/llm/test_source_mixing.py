@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlake.llm.source_flow import capped_targets, route_words
-from sensorlake.llm.source_mixing import mix_sources, plan_mix
+from sensorlake.llm.source_mixing import mix_sources, pack_slices, plan_mix
 from tests.llm.corpus import by_id, frame, prose, with_clashing_columns
 
 ONE_SOURCE = "doc_id long, text string, source string"
@@ -73,6 +73,20 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
     )
 
 
+@given(st.lists(st.integers(0, 9), max_size=8), st.sets(st.integers(0, 40), max_size=3))
+def test_packed_slices_fill_the_line_without_gaps_or_overlaps(sizes, cuts):
+    spans = zip(pack_slices(sizes, cuts), sizes)
+    places = [place for start, size in spans for place in range(start, start + size)]
+    assert sorted(places) == list(range(sum(sizes)))
+
+
+def test_short_documents_make_up_what_long_ones_would_overshoot(spark):
+    sizes = [1000] * 10 + [10] * 100
+    docs = frame(spark, [(n, prose(size, n), "a") for n, size in enumerate(sizes)], ONE_SOURCE)
+    plan = plan_mix(docs, {"a": 1}, budget=0.32).collect()
+    assert sum(row.size * row.copies for row in plan) == 3520
+
+
 def test_shared_documents_serve_the_source_that_would_otherwise_repeat(spark):
     sources = [["web"], ["web"], ["web", "news", "web"], ["news"]]
     docs = frame(
