@@ -58,6 +58,17 @@ def overlaps(intervals: Intervals, disjoint: Intervals) -> tuple[np.ndarray, Int
     return own, (starts, np.minimum(intervals[1][own], disjoint[1][other]))
 
 
+def overlapping_pairs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of every two intervals that overlap.
+
+    The windows of one hash function don't overlap, so they make fewer pairs than there are windows
+    times hash functions.
+    """
+    order, following = np.argsort(starts), np.arange(1, len(starts) + 1)
+    counts = np.searchsorted(starts[order], ends[order]) - following
+    return np.repeat(order, counts), order[ranges(following, counts)]
+
+
 def _contenders(values: np.ndarray, width: int) -> np.ndarray:
     """The few positions that may hold the minimum of ``width`` consecutive values.
 

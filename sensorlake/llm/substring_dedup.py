@@ -6,9 +6,10 @@ that has its min-hash, so a passage in a million documents makes a million match
 square. An interval join keeps the passages for which enough hash functions name the same source,
 and these are verified against the source's tokens.
 
-The first holder of a min-hash may have only a fragment of the passage. Passages that fail although
-their min-hashes are known therefore meet again by their own fingerprints, so that no exact repeat
-is ever missed. An inexact one is found only if its source is that first holder.
+The first holder of a min-hash may have only a fragment of the passage. Two overlapping windows that
+lead to different places are therefore also matched with the first document that has both together.
+Passages that still fail although their min-hashes are known meet again by their own fingerprints,
+so that no exact repeat is ever missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,10 +21,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlaps
+from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlapping_pairs, overlaps
 from sensorlake.llm.tables import (
     document_texts,
     join_by_id,
@@ -52,6 +54,10 @@ DOCUMENTS_AT_ONCE = 256
 # Many documents' positions share one number line, this far apart.
 LANE = 1 << 32
 
+# A run of passage starts has a source and a shift, or a signature and a centre, or neither.
+_RUN_COLUMNS = "doc_id", "start", "end", "source", "shift", "signature", "centre"
+_RUNS = pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64()))
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -59,7 +65,8 @@ class Matching:
 
     ``words`` consecutive words repeat a source if the Jaccard similarity of their ``ngram``-word
     tokens to as many of the source's is ``threshold`` or more, and their first and last tokens
-    occur there. They are compared if ``votes`` of the ``hashes`` min-hashes lead to that source.
+    occur there. They are compared if ``votes`` of the ``hashes`` min-hashes lead to that source, or
+    if it is the first to have two of them in one passage.
     """
 
     words: int = 50
@@ -104,7 +111,9 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     )
     exact = join_counted(unsettled, firsts.where("count > 1"), ["fingerprint"], sized=True)
     starts = verdicts.unionByName(exact.drop("count")).where("source < doc_id")
-    return _stretches(starts.withColumn("end", F.col("end") + matching.words - 1))
+    spans = starts.withColumn("end", F.col("end") + matching.words - 1)
+    passages = _united(spans, ["doc_id"], F.min("source").alias("source_id"))
+    return passages.withColumnsRenamed({"start": "start_word", "end": "end_word"})
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -154,10 +163,9 @@ def _first_centres(
     for chunk in chunks(batches):
         ids, tokens = chunk["doc_id"].to_numpy(), _tokens(chunk["text"], matching)
         for (_, centre, _), min_hash, owner in _trees(tokens, matching):
-            columns = {
-                "min_hash": min_hash, "doc_id": ids[owner], "centre": centre - tokens.bounds[owner]
-            }
-            yield pa.record_batch(columns).take(_firsts(min_hash, owner))
+            place = centre - tokens.bounds[owner]
+            centres = pa.record_batch({"min_hash": min_hash, "doc_id": ids[owner], "centre": place})
+            yield centres.take(_firsts(min_hash, owner))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -179,7 +187,7 @@ def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[
 
 
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The windows whose min-hash first occurs elsewhere: ``shift`` tokens on in the ``source``."""
+    """The windows with a shared min-hash, which first occurs ``shift`` tokens on in ``source``."""
     schema = "min_hash long, doc_id long, centre long"
     centres = texts.mapInArrow(partial(_first_centres, matching=matching), schema)
     holders = centres.groupBy("min_hash").agg(
@@ -188,49 +196,93 @@ def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
         F.count("*").alias("count"),
     )
     shared = materialise(holders.where("count > 1"))
-    windows = texts.mapInArrow(
-        partial(_windows, matching=matching), f"{schema}, start long, end long"
-    )
+    cut = partial(_windows, matching=matching)
+    windows = texts.mapInArrow(cut, f"{schema}, start long, end long")
     matched = salted_join(windows, shared, ["min_hash"], "inner", sizes=shared)
-    return matched.where("source < doc_id OR source_centre < centre").selectExpr(
-        "doc_id", "source", "source_centre - centre AS shift", "start", "end"
-    )
+    return matched.selectExpr(*windows.columns, "source", "source_centre - centre AS shift")
 
 
 def _candidates(matches: DataFrame, matching: Matching) -> DataFrame:
+    """The runs of starts to verify against an earlier ``source``, and the ``_suspect_runs``."""
+
+    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _whole_documents(batches):
+            yield _signed_runs(windows, matching)
+            ids, source, shift = _arrays(windows, "doc_id", "source", "shift")
+            if len(repeats := windows.filter((source < ids) | (shift < 0))):
+                yield _voted_runs(repeats, matching)
+                yield _suspect_runs(repeats, matching)
+
     ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source", "shift")
-    runs = ordered.mapInArrow(partial(_join_intervals, matching=matching), matches.schema)
-    return runs.where("source IS NULL OR source < doc_id")
+    runs = materialise(ordered.mapInArrow(join_intervals, from_arrow_schema(_RUNS)))
+    by_signature = _first_holders(runs.where("signature IS NOT NULL"))
+    unsigned = runs.where("signature IS NULL").select(*by_signature.columns)
+    sourced = unsigned.union(by_signature).where("source < doc_id")
+    suspects = unsigned.where("source IS NULL")
+    return _united(sourced, ["doc_id", "source", "shift"]).unionByName(suspects)
+
+
+def _first_holders(signed: DataFrame) -> DataFrame:
+    """Give each run the first document with its signature as its ``source``."""
+    signed = signed.drop("source", "shift")
+    holders = signed.groupBy("signature").agg(
+        F.min(F.struct("doc_id", "centre")).alias("first"), F.count("*").alias("count")
+    )
+    shared = holders.where("count > 1").selectExpr(
+        "signature", "first.doc_id AS source", "first.centre AS source_centre", "count"
+    )
+    return join_counted(signed, shared, ["signature"], sized=True).selectExpr(
+        "doc_id", "start", "end", "source", "source_centre - centre AS shift"
+    )
 
 
-def _join_intervals(
-    batches: Iterator[pa.RecordBatch], matching: Matching
-) -> Iterator[pa.RecordBatch]:
-    """The runs of passage starts that enough hash functions match with one source.
+def _voted_runs(windows: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
+    """The runs of starts that enough hash functions match with one source, for each shift."""
+    start, end = _arrays(windows, "start", "end")
+    pair, _ = _lanes(windows, ["doc_id", "source"])
+    voted = covered(pair + start, pair + end, matching.votes)
+
+    alignment, first_rows = _lanes(windows, ["doc_id", "source", "shift"])
+    starts, ends = covered(alignment + start, alignment + end, 1)
+    row = first_rows[starts // LANE]
+    run, (starts, ends) = overlaps((pair[row] + starts % LANE, pair[row] + ends % LANE), voted)
+    ids, source, shift = _arrays(windows.take(row[run]), "doc_id", "source", "shift")
+    return _runs(doc_id=ids, start=starts % LANE, end=ends % LANE, source=source, shift=shift)
+
+
+def _signed_runs(windows: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
+    """Where two windows overlap but lead to different places, with a signature of both."""
+    ids, start, end, source, shift, min_hash, centre = _arrays(
+        windows, "doc_id", "start", "end", "source", "shift", "min_hash", "centre"
+    )
+    document, _ = _lanes(windows, ["doc_id"])
+    one, other = overlapping_pairs(document + start, document + end)
+    disagree = (source[one] != source[other]) | (abs(shift[one] - shift[other]) > matching.drift)
+    one, other = one[disagree], other[disagree]
+    return _runs(
+        doc_id=ids[one],
+        start=np.maximum(start[one], start[other]),
+        end=np.minimum(end[one], end[other]),
+        signature=min_hash[one] + min_hash[other],
+        centre=np.where(min_hash[one] < min_hash[other], centre[one], centre[other]),
+    )
 
-    Runs without a source follow: passages with so few min-hashes of their own that they couldn't
-    gather the votes of their later copies.
-    """
-    for rows in _whole_documents(batches):
-        start, end = rows["start"].to_numpy(), rows["end"].to_numpy()
-        document, document_rows = _lanes(rows, ["doc_id"])
-        pair, _ = _lanes(rows, ["doc_id", "source"])
-        alignment, alignment_rows = _lanes(rows, ["doc_id", "source", "shift"])
-
-        starts, ends = covered(alignment + start, alignment + end, 1)
-        row = alignment_rows[starts // LANE]
-        voted = covered(pair + start, pair + end, matching.votes)
-        run, (starts, ends) = overlaps((pair[row] + starts % LANE, pair[row] + ends % LANE), voted)
-        keys = rows.take(row[run]).columns[:3]
-        yield pa.record_batch([*keys, starts % LANE, ends % LANE], rows.schema.names)
-
-        starts, ends = covered(
-            document + start, document + end, matching.hashes - matching.votes + 1
-        )
-        ids, none = rows["doc_id"].take(document_rows[starts // LANE]), pa.nulls(
-            len(starts), pa.int64()
-        )
-        yield pa.record_batch([ids, none, none, starts % LANE, ends % LANE], rows.schema.names)
+
+def _suspect_runs(windows: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
+    """Passages with so few min-hashes of their own that later copies couldn't vote for them."""
+    ids, start, end = _arrays(windows, "doc_id", "start", "end")
+    document, first_rows = _lanes(windows, ["doc_id"])
+    starts, ends = covered(document + start, document + end, matching.hashes - matching.votes + 1)
+    return _runs(doc_id=ids[first_rows[starts // LANE]], start=starts % LANE, end=ends % LANE)
+
+
+def _runs(**columns: np.ndarray) -> pa.RecordBatch:
+    missing = pa.nulls(len(columns["doc_id"]), pa.int64())
+    return pa.record_batch([columns.get(name, missing) for name in _RUN_COLUMNS], _RUNS)
+
+
+def _arrays(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [rows[name].to_numpy() for name in names]
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +300,7 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _lanes(rows: pa.RecordBatch, key: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For rows sorted by the key: where each one's group lies on the line, and the first rows."""
-    values = np.stack([rows[name].to_numpy() for name in key])
+    values = np.stack(_arrays(rows, *key))
     opens = np.concatenate([[True], (values[:, 1:] != values[:, :-1]).any(axis=0)])
     return (np.cumsum(opens) - 1) * LANE, np.flatnonzero(opens)
 
@@ -364,19 +416,15 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
 
 
-def _stretches(spans: DataFrame) -> DataFrame:
-    """Unite each document's overlapping spans of words."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
+def _united(spans: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
+    """Unite the overlapping spans of each key, which lies within one document."""
+    in_order = Window.partitionBy(*key).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("start") >= reach)
         .withColumn("stretch", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "stretch")
-        .agg(
-            F.min("start").alias("start_word"),
-            F.max("end").alias("end_word"),
-            F.min("source").alias("source_id"),
-        )
+        .groupBy(*key, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
         .drop("stretch")
     )
 
@@ -389,11 +437,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remains = []
         for number, passages in enumerate(chunk["passages"].to_pylist()):
             start, end = texts.bounds[number : number + 2]
-            words = [
-                passage[edge] for passage in passages or () for edge in ("start_word", "end_word")
-            ]
-            edges = [
-                start, *(min(word_starts[first_words[number] + word], end) for word in words), end
-            ]
+            words = (cut[edge] for cut in passages or () for edge in ("start_word", "end_word"))
+            own_starts = word_starts[first_words[number] :]
+            edges = [start, *(min(own_starts[word], end) for word in words), end]
             remains.append(b"".join(texts.values[a:b] for a, b in zip(edges[::2], edges[1::2])))
         yield chunk.set_column(1, "text", pa.array(remains, chunk["text"].type))

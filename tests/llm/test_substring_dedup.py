@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorlake.llm.compact_windows import cartesian_nodes, covered
+from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlapping_pairs
 from sensorlake.llm.substring_dedup import Matching, remove_repeated_passages, repeated_passages
 from sensorlake.llm.words import Ragged, bounds_of
 from tests.llm.corpus import by_id, edited, frame, prose, with_clashing_columns, words
@@ -39,6 +40,15 @@ def test_covered_finds_the_points_in_enough_intervals(intervals, depth):
     assert found == [p for p in range(40) if ((starts <= p) & (p < starts + sizes)).sum() >= depth]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 8)), max_size=10))
+def test_every_two_overlapping_intervals_are_paired_once(intervals):
+    starts, sizes = np.array(intervals, np.int64).reshape(-1, 2).T
+    ends, pairs = starts + sizes, combinations(range(len(starts)), 2)
+    expected = [[a, b] for a, b in pairs if starts[a] < ends[b] and starts[b] < ends[a]]
+    assert sorted(map(sorted, zip(*overlapping_pairs(starts, ends)))) == expected
+
+
 def exact_repeats(rows, length):
     seen, repeated = set(), set()
     for doc_id, text in sorted(rows):
@@ -88,6 +98,23 @@ def test_a_passage_is_found_although_its_source_has_all_its_tokens_before(spark)
     assert list(map(tuple, repeated_passages(frame(spark, rows)).collect())) == [(2, 0, 60, 1)]
 
 
+def test_edited_repeats_are_found_although_earlier_documents_hold_all_their_tokens(spark):
+    rows = []
+    for number in range(20):
+        passage = words(90, number)
+        for at in range(0, 90, 5):
+            seed = 100 * (number + 1) + at
+            fragment = [*words(40, seed), *passage[at : at + 10], *words(40, seed + 1)]
+            rows.append((seed, " ".join(fragment)))
+        rows.append((5000 + number, " ".join(passage)))
+        rows.append((6000 + number, edited(" ".join(passage), 45)))
+    found = repeated_passages(frame(spark, rows)).collect()
+    assert {(row.doc_id, row.source_id) for row in found} == {
+        (6000 + number, 5000 + number) for number in range(20)
+    }
+    assert sum(row.end_word - row.start_word for row in found) >= 0.95 * 20 * 90
+
+
 def test_later_occurrences_are_cut_and_all_else_is_left_alone(spark):
     passage, long = prose(120, 1), prose(40_000, 2)
     shortened = " ".join(word for at, word in enumerate(passage.split()) if at != 40)
