@@ -20,7 +20,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,6 +35,7 @@ from sensorlake.llm.tables import (
 from sensorlake.llm.words import (
     GOLDEN,
     Ragged,
+    bounds_of,
     chunks,
     mix,
     ngram_hashes,
@@ -325,9 +325,10 @@ def _verdicts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> Da
         .unionByName(candidates.where("source IS NULL").drop("shift"), allowMissingColumns=True)
         .unionByName(texts_of("doc_id"), allowMissingColumns=True)
     )
-    text_first = rows.repartition("doc_id").sortWithinPartitions("doc_id", F.isnull("text"))
+    text_first = "doc_id", F.isnull("text"), "source"
+    ordered = rows.repartition("doc_id").sortWithinPartitions(*text_first)
     schema = "doc_id long, source long, start long, end long, fingerprint long"
-    return text_first.mapInArrow(partial(_verify, matching=matching), schema)
+    return ordered.mapInArrow(partial(_verify, matching=matching), schema)
 
 
 def _padded_tokens(
@@ -376,11 +377,11 @@ def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -
         start, end = run["start"], run["end"]
         if run["source"] is None:
             suspect[passage[start:end]] = True
-        else:
+        elif len(undecided := np.flatnonzero(source[passage[start:end]] > run["source"])):
             own = document["tokens"][start : end + matching.width - 1]
             excerpt = np.frombuffer(run["excerpt"], np.uint64)
-            similar = passage[start + _similar_passages(own, excerpt, matching)]
-            source[similar] = np.minimum(source[similar], run["source"])
+            similar = undecided[_are_similar(own, excerpt, undecided, matching)]
+            source[passage[start + similar]] = run["source"]
 
     source = source[passage]
     repeats = np.concatenate([[False], source < doc_id, [False]])
@@ -392,23 +393,28 @@ def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -
     return np.array([np.full(len(starts), doc_id), sources, starts, ends, fingerprints[starts]])
 
 
-def _similar_passages(tokens: np.ndarray, excerpt: np.ndarray, matching: Matching) -> np.ndarray:
-    """The starts of passages that repeat the excerpt, which reaches ``drift`` further each way."""
+def _are_similar(
+    tokens: np.ndarray, excerpt: np.ndarray, starts: np.ndarray, matching: Matching
+) -> np.ndarray:
+    """Whether the passages at these starts repeat the excerpt, which has ``drift`` more each way.
+
+    Most passages equal their counterparts or don't begin and end in them, and need no sorting.
+    """
     width, drift = matching.width, matching.drift
-    if np.array_equal(tokens, excerpt[drift : drift + len(tokens)]):
-        return np.arange(len(tokens) - width + 1)
-    ours = sliding_window_view(tokens, width)
-    around = sliding_window_view(excerpt, width + 2 * drift)
-    opens = (around[:, : 2 * drift + 1] == ours[:, :1]).any(axis=1)
-    closes = (around[:, width - 1 :] == ours[:, -1:]).any(axis=1)
-    anchored = np.flatnonzero(opens & closes)
-    similarity = np.empty(len(anchored))
-    for first in range(0, len(anchored), PASSAGES_AT_ONCE):
-        part = slice(first, first + PASSAGES_AT_ONCE)
-        own, other = ours[anchored[part]], around[anchored[part], drift : drift + width]
+    aligned, nearby = excerpt[drift : drift + len(tokens)], np.arange(2 * drift + 1)
+    differences = bounds_of(tokens != aligned)
+    similar = differences[starts + width] == differences[starts]
+    inexact = np.flatnonzero(~similar)
+    for first in range(0, len(inexact), PASSAGES_AT_ONCE):
+        some = inexact[first : first + PASSAGES_AT_ONCE]
+        ends = starts[some, None, None] + [[0], [width - 1]]
+        anchored = some[(excerpt[ends + nearby] == tokens[ends]).any(axis=2).all(axis=1)]
+        places = starts[anchored, None] + np.arange(width)
+        own, other = tokens[places], aligned[places]
         either = _distinct(np.hstack([own, other]))
-        similarity[part] = (_distinct(own) + _distinct(other) - either) / either
-    return anchored[similarity >= matching.threshold]
+        both = _distinct(own) + _distinct(other) - either
+        similar[anchored] = both / either >= matching.threshold
+    return similar
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
