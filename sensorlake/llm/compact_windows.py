@@ -49,15 +49,6 @@ def covered(starts: np.ndarray, ends: np.ndarray, depth: int) -> Intervals:
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def overlaps(intervals: Intervals, disjoint: Intervals) -> tuple[np.ndarray, Intervals]:
-    """The parts of ``intervals`` inside ordered ``disjoint`` ones, and each part's interval."""
-    first = np.searchsorted(disjoint[1], intervals[0], "right")
-    counts = np.searchsorted(disjoint[0], intervals[1]) - first
-    own, other = np.repeat(np.arange(len(first)), counts), ranges(first, counts)
-    starts = np.maximum(intervals[0][own], disjoint[0][other])
-    return own, (starts, np.minimum(intervals[1][own], disjoint[1][other]))
-
-
 def overlapping_pairs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of every two intervals that overlap.
 

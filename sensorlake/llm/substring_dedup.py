@@ -1,37 +1,26 @@
 """Finding and cutting out passages that repeat, exactly or nearly, those of an earlier document.
 
 A token is a word n-gram. For each of several hash functions, a Cartesian tree groups a document's
-passages into compact windows that share a min-hash. Each window is matched with the first document
-that has its min-hash, so a passage in a million documents makes a million matches, not their
-square. An interval join keeps the passages for which enough hash functions name the same source,
-and these are verified against the source's tokens.
-
-The first holder of a min-hash may have only a fragment of the passage. Two overlapping windows that
-lead to different places are therefore also matched with the first document that has both together.
-Passages that still fail although their min-hashes are known meet again by their own fingerprints,
-so that no exact repeat is ever missed.
+passages, of any length, into compact windows that share a min-hash. Identical windows repeat the
+first of them, so a text in a million documents makes a million matches, not their square.
+
+Every other window meets all distinct earlier windows with its min-hash, in tiles of bounded size,
+and is verified against them until none of its tokens is left that could be part of a repeat. Whole
+texts meet first, which settles most near copies before their many smaller windows are tried.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlapping_pairs, overlaps
-from sensorlake.llm.tables import (
-    document_texts,
-    join_by_id,
-    join_counted,
-    materialise,
-    may_broadcast,
-)
+
+from sensorlake.llm.compact_windows import cartesian_nodes, covered
+from sensorlake.llm.stretches import possible_stretches, promising, similar_stretches
+from sensorlake.llm.tables import document_texts, join_counted, materialise, may_broadcast
 from sensorlake.llm.words import (
     GOLDEN,
     Ragged,
@@ -39,58 +28,43 @@ from sensorlake.llm.words import (
     chunks,
     mix,
     ngram_hashes,
+    ranges,
     span_hasher,
     split_words,
     text_bytes,
     word_hashes,
 )
-from sensorlake.operators.joins import salted_join
 from sensorlake.session import counted
 
-TOKEN_BYTES = 8
-PASSAGES_AT_ONCE = 4096
-DOCUMENTS_AT_ONCE = 256
-
-# Many documents' positions share one number line, this far apart.
-LANE = 1 << 32
-
-# A run of passage starts has a source and a shift, or a signature and a centre, or neither.
-_RUN_COLUMNS = "doc_id", "start", "end", "source", "shift", "signature", "centre"
-_RUNS = pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64()))
+# The windows of one min-hash are dealt to blocks of about so many tokens; two blocks make a tile.
+BLOCK_TOKENS = 1 << 19
+TOKENS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a repeat, and how hard to look for inexact ones.
 
-    ``words`` consecutive words repeat a source if the Jaccard similarity of their ``ngram``-word
-    tokens to as many of the source's is ``threshold`` or more, and their first and last tokens
-    occur there. They are compared if ``votes`` of the ``hashes`` min-hashes lead to that source, or
-    if it is the first to have two of them in one passage.
+    A stretch of ``words`` words repeats a stretch of a source if both begin and end with
+    the same ``ngram``-word tokens, and both the Jaccard similarity of their tokens and the ratio of
+    their lengths are ``threshold`` or more. They are compared if any of their ``hashes`` min-hashes
+    agree, which at similarity ``s`` fails with a chance of ``(1 - s) ** hashes``.
     """
 
     words: int = 50
     ngram: int = 5
     threshold: float = 0.8
     hashes: int = 4
-    votes: int = 2
 
     def __post_init__(self) -> None:
-        if not (0 < self.ngram < self.words and 0 < self.votes <= self.hashes):
-            raise ValueError(
-                "a passage needs more words than a token, and no more votes than hashes"
-            )
+        if not (0 < self.ngram < self.words and self.hashes > 0):
+            raise ValueError("a passage needs more words than a token, and at least one hash")
 
     @property
     def width(self) -> int:
-        """The tokens in a passage."""
+        """The tokens in the shortest passage."""
         return self.words - self.ngram + 1
 
-    @property
-    def drift(self) -> int:
-        """How far inserted or deleted words may move a passage's ends."""
-        return int(self.width * (1 - self.threshold))
-
 
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The maximal stretches of each document that repeat documents with smaller ids.
@@ -102,16 +76,23 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     other columns are ignored.
     """
     texts = document_texts(docs)
-    candidates = materialise(_candidates(_matches(texts, matching), matching))
-    verdicts = materialise(_verdicts(candidates, texts, matching))
-
-    unsettled = verdicts.where("source = doc_id").drop("source")
-    firsts = unsettled.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("source"), F.count("*").alias("count")
+    windows = materialise(_shared_windows(texts, matching))
+    distinct = materialise(
+        windows.groupBy("min_hash", "content", "size").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("start", "doc_id").alias("start"),
+            F.max("whole").alias("whole"),
+            F.count("*").alias("count"),
+        )
     )
-    exact = join_counted(unsettled, firsts.where("count > 1"), ["fingerprint"], sized=True)
-    starts = verdicts.unionByName(exact.drop("count")).where("source < doc_id")
-    spans = starts.withColumn("end", F.col("end") + matching.words - 1)
+    firsts = distinct.where("count > 1").selectExpr("content", "doc_id AS source", "count")
+    copies = join_counted(windows, firsts, ["content"], sized=True).where("source < doc_id")
+    found = copies.selectExpr("doc_id", "start", "start + size AS end", "source")
+    for rivals in (distinct.where("whole"), distinct):
+        found = materialise(_united(found, ["doc_id"], F.min("source").alias("source")))
+        excerpts = _excerpts(_contested(rivals.drop("count")), found, texts, matching)
+        found = found.unionByName(_verified(excerpts, matching))
+    spans = found.withColumn("end", F.col("end") + matching.ngram - 1)
     passages = _united(spans, ["doc_id"], F.min("source").alias("source_id"))
     return passages.withColumnsRenamed({"start": "start_word", "end": "end_word"})
 
@@ -143,283 +124,239 @@ def _tokens(texts: pa.Array, matching: Matching) -> Ragged:
 
 
 def _trees(tokens: Ragged, matching: Matching) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per hash function, its nodes in the order of the text, their min-hashes and their texts."""
+    """Per hash function, the extents of its nodes, their min-hashes and their texts.
+
+    Of a chain of equal minima only the head is given, since it contains the others.
+    """
     for _ in range(matching.hashes):
         tokens = Ragged(mix(tokens.values + GOLDEN), tokens.bounds)
-        nodes = cartesian_nodes(tokens, matching.width)
-        nodes = nodes[:, np.argsort(nodes[1])]
-        owner = np.searchsorted(tokens.bounds, nodes[1], "right") - 1
-        yield nodes, tokens.values[nodes[1]].view(np.int64), owner
-
+        left, centre, right = cartesian_nodes(tokens, matching.width)
+        owner = np.searchsorted(tokens.bounds, centre, "right") - 1
+        head = (left == tokens.bounds[owner]) | (tokens.values[left - 1] != tokens.values[centre])
+        yield left[head], right[head], tokens.values[centre[head]].view(np.int64), owner[head]
 
-def _firsts(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Where each text has each of its hashes for the first time."""
-    return np.sort(np.unique(hashes.view(np.int64) + owner, return_index=True)[1])
 
-
-def _first_centres(
-    batches: Iterator[pa.RecordBatch], matching: Matching
-) -> Iterator[pa.RecordBatch]:
+def _min_hashes(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct min-hashes."""
     for chunk in chunks(batches):
-        ids, tokens = chunk["doc_id"].to_numpy(), _tokens(chunk["text"], matching)
-        for (_, centre, _), min_hash, owner in _trees(tokens, matching):
-            place = centre - tokens.bounds[owner]
-            centres = pa.record_batch({"min_hash": min_hash, "doc_id": ids[owner], "centre": place})
-            yield centres.take(_firsts(min_hash, owner))
+        for _, _, min_hash, owner in _trees(_tokens(chunk["text"], matching), matching):
+            firsts = np.unique(min_hash + owner, return_index=True)[1]
+            yield pa.record_batch({"min_hash": min_hash[firsts]})
 
 
 def _windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """The compact windows, each with the starts of the passages that it stands for.
-
-    A window that repeats an earlier one of its text is left out, and inherits that one's verdicts.
-    """
-    width = matching.width
+    """The compact windows at their full extent, each with a hash of its ``content``."""
     for chunk in chunks(batches):
         ids, tokens = chunk["doc_id"].to_numpy(), _tokens(chunk["text"], matching)
         content = span_hasher(tokens.values)
-        for (left, centre, right), min_hash, owner in _trees(tokens, matching):
-            start, end = np.maximum(left, centre - width + 1), np.minimum(centre, right - width) + 1
-            places = np.stack([centre, start, end]) - tokens.bounds[owner]
-            windows = pa.record_batch(
-                [min_hash, ids[owner], *places], ["min_hash", "doc_id", "centre", "start", "end"]
+        for left, right, min_hash, owner in _trees(tokens, matching):
+            yield pa.record_batch(
+                {
+                    "min_hash": min_hash,
+                    "content": content(left, right).view(np.int64) + min_hash,
+                    "doc_id": ids[owner],
+                    "start": left - tokens.bounds[owner],
+                    "size": right - left,
+                    "whole": right - left == tokens.sizes()[owner],
+                }
             )
-            yield windows.take(_firsts(content(start, end + width - 1), owner))
-
 
-def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The windows with a shared min-hash, which first occurs ``shift`` tokens on in ``source``."""
-    schema = "min_hash long, doc_id long, centre long"
-    centres = texts.mapInArrow(partial(_first_centres, matching=matching), schema)
-    holders = centres.groupBy("min_hash").agg(
-        F.min("doc_id").alias("source"),
-        F.min_by("centre", "doc_id").alias("source_centre"),
-        F.count("*").alias("count"),
-    )
-    shared = materialise(holders.where("count > 1"))
-    cut = partial(_windows, matching=matching)
-    windows = texts.mapInArrow(cut, f"{schema}, start long, end long")
-    matched = salted_join(windows, shared, ["min_hash"], "inner", sizes=shared)
-    return matched.selectExpr(*windows.columns, "source", "source_centre - centre AS shift")
-
-
-def _candidates(matches: DataFrame, matching: Matching) -> DataFrame:
-    """The runs of starts to verify against an earlier ``source``, and the ``_suspect_runs``."""
-
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _whole_documents(batches):
-            yield _signed_runs(windows, matching)
-            ids, source, shift = _arrays(windows, "doc_id", "source", "shift")
-            if len(repeats := windows.filter((source < ids) | (shift < 0))):
-                yield _voted_runs(repeats, matching)
-                yield _suspect_runs(repeats, matching)
-
-    ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source", "shift")
-    runs = materialise(ordered.mapInArrow(join_intervals, from_arrow_schema(_RUNS)))
-    by_signature = _first_holders(runs.where("signature IS NOT NULL"))
-    unsigned = runs.where("signature IS NULL").select(*by_signature.columns)
-    sourced = unsigned.union(by_signature).where("source < doc_id")
-    suspects = unsigned.where("source IS NULL")
-    return _united(sourced, ["doc_id", "source", "shift"]).unionByName(suspects)
-
-
-def _first_holders(signed: DataFrame) -> DataFrame:
-    """Give each run the first document with its signature as its ``source``."""
-    signed = signed.drop("source", "shift")
-    holders = signed.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "centre")).alias("first"), F.count("*").alias("count")
-    )
-    shared = holders.where("count > 1").selectExpr(
-        "signature", "first.doc_id AS source", "first.centre AS source_centre", "count"
-    )
-    return join_counted(signed, shared, ["signature"], sized=True).selectExpr(
-        "doc_id", "start", "end", "source", "source_centre - centre AS shift"
-    )
 
+def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The windows whose min-hash occurs in another document too."""
+    held = texts.mapInArrow(partial(_min_hashes, matching=matching), "min_hash long")
+    shared = held.groupBy("min_hash").count().where("count > 1")
+    schema = "min_hash long, content long, doc_id long, start long, size long, whole boolean"
+    windows = texts.mapInArrow(partial(_windows, matching=matching), schema)
+    return join_counted(windows, shared, ["min_hash"], sized=True).drop("count")
 
-def _voted_runs(windows: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
-    """The runs of starts that enough hash functions match with one source, for each shift."""
-    start, end = _arrays(windows, "start", "end")
-    pair, _ = _lanes(windows, ["doc_id", "source"])
-    voted = covered(pair + start, pair + end, matching.votes)
 
-    alignment, first_rows = _lanes(windows, ["doc_id", "source", "shift"])
-    starts, ends = covered(alignment + start, alignment + end, 1)
-    row = first_rows[starts // LANE]
-    run, (starts, ends) = overlaps((pair[row] + starts % LANE, pair[row] + ends % LANE), voted)
-    ids, source, shift = _arrays(windows.take(row[run]), "doc_id", "source", "shift")
-    return _runs(doc_id=ids, start=starts % LANE, end=ends % LANE, source=source, shift=shift)
+def _contested(windows: DataFrame) -> DataFrame:
+    """The windows that have others to meet, with the number of ``blocks`` of their min-hash."""
+    groups = windows.groupBy("min_hash").agg(
+        F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"), F.count("*").alias("count")
+    )
+    return join_counted(windows, groups.where("count > 1"), ["min_hash"], sized=True)
+
+
+def _excerpts(
+    windows: DataFrame, found: DataFrame, texts: DataFrame, matching: Matching
+) -> DataFrame:
+    """The windows with their hashed ``words``, and which tokens are ``settled`` as repeats."""
+    listed = F.collect_list(F.struct("min_hash", "blocks", "start", "size")).alias("windows")
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_document = materialise(windows.groupBy("doc_id").agg(listed).join(spans, "doc_id", "left"))
+    entries = F.size("windows") + F.coalesce(F.array_size("spans"), F.lit(0)) + 1
+    if may_broadcast(texts.sparkSession, 48 * (per_document.agg(F.sum(entries)).first()[0] or 0)):
+        per_document = F.broadcast(per_document)
+    schema = "min_hash long, blocks long, doc_id long, start long, words binary, settled binary"
+    marked = texts.join(per_document, "doc_id")
+    return marked.mapInArrow(partial(_excerpt, matching=matching), schema)
 
 
-def _signed_runs(windows: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
-    """Where two windows overlap but lead to different places, with a signature of both."""
-    ids, start, end, source, shift, min_hash, centre = _arrays(
-        windows, "doc_id", "start", "end", "source", "shift", "min_hash", "centre"
-    )
-    document, _ = _lanes(windows, ["doc_id"])
-    one, other = overlapping_pairs(document + start, document + end)
-    disagree = (source[one] != source[other]) | (abs(shift[one] - shift[other]) > matching.drift)
-    one, other = one[disagree], other[disagree]
-    return _runs(
-        doc_id=ids[one],
-        start=np.maximum(start[one], start[other]),
-        end=np.minimum(end[one], end[other]),
-        signature=min_hash[one] + min_hash[other],
-        centre=np.where(min_hash[one] < min_hash[other], centre[one], centre[other]),
-    )
+def _excerpt(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        words, bounds = word_hashes(chunk["text"])
+        spans, owner = _entries(chunk["spans"])
+        start, end = _arrays(spans, "start", "end")
+        settled = np.zeros(len(words), bool)
+        settled[ranges(bounds[owner] + start, end - start)] = True
+
+        windows, owner = _entries(chunk["windows"])
+        start, size = _arrays(windows, "start", "size")
+        first = bounds[owner] + start
+        yield pa.record_batch(
+            {
+                "min_hash": windows["min_hash"],
+                "blocks": windows["blocks"],
+                "doc_id": chunk["doc_id"].take(owner),
+                "start": start,
+                "words": _slices(words.astype(np.uint32), first, size + matching.ngram - 1),
+                "settled": _slices(settled, first, size),
+            }
+        )
 
 
-def _suspect_runs(windows: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
-    """Passages with so few min-hashes of their own that later copies couldn't vote for them."""
-    ids, start, end = _arrays(windows, "doc_id", "start", "end")
-    document, first_rows = _lanes(windows, ["doc_id"])
-    starts, ends = covered(document + start, document + end, matching.hashes - matching.votes + 1)
-    return _runs(doc_id=ids[first_rows[starts // LANE]], start=starts % LANE, end=ends % LANE)
+def _entries(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The structs of all lists, and the number of each one's list."""
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return pa.RecordBatch.from_struct_array(lists.flatten()), owner
 
 
-def _runs(**columns: np.ndarray) -> pa.RecordBatch:
-    missing = pa.nulls(len(columns["doc_id"]), pa.int64())
-    return pa.record_batch([columns.get(name, missing) for name in _RUN_COLUMNS], _RUNS)
+def _slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    pieces = (values[start:end].tobytes() for start, end in zip(starts, starts + sizes))
+    return pa.array(pieces, pa.binary())
 
 
 def _arrays(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy() for name in names]
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches sorted by ``doc_id`` anew, so that no document's rows are parted."""
-    held = []
-    for batch in filter(len, batches):
-        ids = batch["doc_id"].to_numpy()
-        if last := np.searchsorted(ids, ids[-1]):
-            yield pa.concat_batches([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _lanes(rows: pa.RecordBatch, key: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by the key: where each one's group lies on the line, and the first rows."""
-    values = np.stack(_arrays(rows, *key))
-    opens = np.concatenate([[True], (values[:, 1:] != values[:, :-1]).any(axis=0)])
-    return (np.cumsum(opens) - 1) * LANE, np.flatnonzero(opens)
-
-
-def _verdicts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Verified runs of starts with their ``source``; an unsettled start is its own source."""
-
-    def texts_of(column: str) -> DataFrame:
-        ids = candidates.select(F.col(column).alias("doc_id")).distinct()
-        return join_by_id(texts, ids, "doc_id", "semi")
+def _verified(excerpts: DataFrame, matching: Matching) -> DataFrame:
+    """The stretches of tokens that repeat a ``source``.
 
-    pad = partial(_padded_tokens, matching=matching)
-    sources = texts_of("source").mapInArrow(pad, "source long, tokens binary")
-    first = F.col("start") + F.col("shift") + matching.width
-    count = F.col("end") - F.col("start") + matching.width - 1 + 2 * matching.drift
-    excerpt = F.col("tokens").substr(
-        (first * TOKEN_BYTES + 1).cast("int"), (count * TOKEN_BYTES).cast("int")
-    )
-    sourced = salted_join(candidates.where("source IS NOT NULL"), sources, ["source"], "inner")
-    rows = (
-        sourced.select("doc_id", "source", "start", "end", excerpt.alias("excerpt"))
-        .unionByName(candidates.where("source IS NULL").drop("shift"), allowMissingColumns=True)
-        .unionByName(texts_of("doc_id"), allowMissingColumns=True)
+    A window goes to one tile for each block of its min-hash. There it ``offers`` itself to that
+    block's windows and ``seeks`` its sources among them.
+    """
+    sides = excerpts.selectExpr(
+        "*",
+        "pmod(xxhash64(doc_id, words), blocks) AS block",
+        "explode(sequence(0L, blocks - 1)) AS other",
+    ).selectExpr(
+        "doc_id",
+        "start",
+        "words",
+        "settled",
+        "xxhash64(min_hash, least(block, other), greatest(block, other)) AS tile",
+        "block < other AS offers",
+        "block > other AS seeks",
     )
-    text_first = "doc_id", F.isnull("text"), "source"
-    ordered = rows.repartition("doc_id").sortWithinPartitions(*text_first)
-    schema = "doc_id long, source long, start long, end long, fingerprint long"
-    return ordered.mapInArrow(partial(_verify, matching=matching), schema)
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _whole_tiles(batches):
+            if spans := list(_Tiles(windows, matching).repeats()):
+                yield pa.record_batch(list(np.array(spans).T), ["doc_id", "start", "end", "source"])
 
-def _padded_tokens(
-    batches: Iterator[pa.RecordBatch], matching: Matching
-) -> Iterator[pa.RecordBatch]:
-    """Each text's tokens, with margins for the passages that overhang its ends."""
-    margin = bytes(TOKEN_BYTES * (matching.width + matching.drift))
-    for chunk in chunks(batches):
-        tokens = _tokens(chunk["text"], matching)
-        padded = [
-            margin + own.tobytes() + margin for own in np.split(tokens.values, tokens.bounds[1:-1])
-        ]
-        yield pa.record_batch({"source": chunk["doc_id"], "tokens": padded})
+    ordered = sides.repartition("tile").sortWithinPartitions("tile", "offers", "doc_id")
+    return ordered.mapInArrow(verify, "doc_id long, start long, end long, source long")
 
 
-def _verify(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    documents = groupby(_tokenised_rows(batches, matching), itemgetter("doc_id"))
-    verdicts = (_verify_document(next(own), own, matching) for _, own in documents)
-    while some := list(islice(verdicts, DOCUMENTS_AT_ONCE)):
-        yield pa.record_batch(
-            list(np.hstack(some)), ["doc_id", "source", "start", "end", "fingerprint"]
-        )
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches sorted by ``tile`` into small ones, so that no tile's rows are parted."""
+    held = []
+    for batch in filter(len, batches):
+        piece = text_bytes(batch["settled"]).bounds[:-1] // TOKENS_AT_ONCE
+        tiles, done = batch["tile"].to_numpy(), 0
+        last_rows = np.flatnonzero(np.diff(piece, append=-1))
+        for cut in filter(None, np.unique(tiles.searchsorted(tiles[last_rows]))):
+            yield pa.concat_batches([*held, batch.slice(done, cut - done)])
+            held, done = [], cut
+        held.append(batch.slice(done))
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _tokenised_rows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
-    """The rows, with the ``tokens`` of a text and the ``fingerprints`` of its passages."""
-    for chunk in chunks(batches):
-        tokens, bounds = _tokens(chunk["text"].fill_null(""), matching)
-        starts = np.arange(len(tokens) - matching.width + 1)
-        fingerprints = span_hasher(tokens)(starts, starts + matching.width).view(np.int64)
-        for row, start, end in zip(chunk.drop_columns("text").to_pylist(), bounds, bounds[1:]):
-            if start < end:
-                row.update(
-                    tokens=tokens[start:end],
-                    fingerprints=fingerprints[start : end - matching.width + 1],
-                )
-            yield row
-
-
-def _verify_document(document: dict, runs: Iterable[dict], matching: Matching) -> np.ndarray:
-    """Verdicts are kept per distinct passage, so that they reach all its places in the text."""
-    doc_id, fingerprints = document["doc_id"], document["fingerprints"]
-    distinct, passage = np.unique(fingerprints, return_inverse=True)
-    suspect, source = np.zeros(len(distinct), bool), np.full(len(distinct), doc_id)
-    for run in runs:
-        start, end = run["start"], run["end"]
-        if run["source"] is None:
-            suspect[passage[start:end]] = True
-        elif len(undecided := np.flatnonzero(source[passage[start:end]] > run["source"])):
-            own = document["tokens"][start : end + matching.width - 1]
-            excerpt = np.frombuffer(run["excerpt"], np.uint64)
-            similar = undecided[_are_similar(own, excerpt, undecided, matching)]
-            source[passage[start + similar]] = run["source"]
-
-    source = source[passage]
-    repeats = np.concatenate([[False], source < doc_id, [False]])
-    edges = np.flatnonzero(repeats[1:] != repeats[:-1])
-    unsettled = np.flatnonzero(suspect[passage] & (source == doc_id))
-    starts = np.concatenate([edges[::2], unsettled])
-    ends = np.concatenate([edges[1::2], unsettled + 1])
-    sources = np.concatenate([np.minimum.reduceat(source, edges[::2]), source[unsettled]])
-    return np.array([np.full(len(starts), doc_id), sources, starts, ends, fingerprints[starts]])
-
-
-def _are_similar(
-    tokens: np.ndarray, excerpt: np.ndarray, starts: np.ndarray, matching: Matching
-) -> np.ndarray:
-    """Whether the passages at these starts repeat the excerpt, which has ``drift`` more each way.
-
-    Most passages equal their counterparts or don't begin and end in them, and need no sorting.
-    """
-    width, drift = matching.width, matching.drift
-    aligned, nearby = excerpt[drift : drift + len(tokens)], np.arange(2 * drift + 1)
-    differences = bounds_of(tokens != aligned)
-    similar = differences[starts + width] == differences[starts]
-    inexact = np.flatnonzero(~similar)
-    for first in range(0, len(inexact), PASSAGES_AT_ONCE):
-        some = inexact[first : first + PASSAGES_AT_ONCE]
-        ends = starts[some, None, None] + [[0], [width - 1]]
-        anchored = some[(excerpt[ends + nearby] == tokens[ends]).any(axis=2).all(axis=1)]
-        places = starts[anchored, None] + np.arange(width)
-        own, other = tokens[places], aligned[places]
-        either = _distinct(np.hstack([own, other]))
-        both = _distinct(own) + _distinct(other) - either
-        similar[anchored] = both / either >= matching.threshold
-    return similar
-
-
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
+class _Tiles:
+    """The windows of some whole tiles, with an index of which ones hold each token."""
+
+    def __init__(self, windows: pa.RecordBatch, matching: Matching):
+        self.rule = matching.width, matching.threshold
+        self.ids, self.starts, tile = _arrays(windows, "doc_id", "start", "tile")
+        data, bounds = text_bytes(windows["words"])
+        words = Ragged(mix(data.view(np.uint32).astype(np.uint64)), bounds // 4)
+        self.tokens = ngram_hashes(words, matching.ngram)
+        self.settled = text_bytes(windows["settled"]).values.view(bool)
+        self.owner = self.tokens.owners()
+
+        tile = 2 * tile.searchsorted(tile)
+        offers, seeks = (tile + np.asarray(windows[side]) for side in ("offers", "seeks"))
+        self.rivals = offers.searchsorted([seeks, seeks + 1]).T
+        keys = self.tokens.values.view(np.int64) + offers[self.owner]
+        order = np.argsort(keys, kind="stable")
+        keys, self.holders = keys[order], self.owner[order]
+        self.is_new = np.ones(len(keys), bool)
+        self.is_new[order[1:]] = (keys[1:] != keys[:-1]) | (np.diff(self.holders) != 0)
+        sought = keys + (seeks - offers)[self.holders]
+        self.first, self.last = np.empty((2, len(keys)), np.int64)
+        self.first[order] = keys.searchsorted(sought)
+        self.last[order] = keys.searchsorted(sought, "right")
+
+    def repeats(self) -> Iterator[tuple[int, int, int, int]]:
+        """The document, start, end and source of the stretches that settle more tokens."""
+        possible, bounds = self._possible(), self.tokens.bounds
+        for row in np.unique(self.owner[possible & ~self.settled]):
+            own = slice(bounds[row], bounds[row + 1])
+            wanted, offset = possible[own] & ~self.settled[own], self.starts[row]
+            for rival in self._candidates(row, own, possible[own], wanted):
+                other = self.tokens.values[bounds[rival] : bounds[rival + 1]]
+                for start, end in similar_stretches(self.tokens.values[own], other, *self.rule):
+                    if wanted[start:end].any():
+                        wanted[start:end] = False
+                        yield self.ids[row], offset + start, offset + end, self.ids[rival]
+
+    def _possible(self) -> np.ndarray:
+        """The tokens that could be part of a repeat if one source had all that the rivals have."""
+        earliest = self.ids[self.holders.take(self.first, mode="clip")]
+        known = (self.first < self.last) & (earliest < self.ids[self.owner])
+        misses = np.cumsum(self.is_new & ~known)[known]
+        hits = self.owner[known], np.flatnonzero(known)
+        starts, ends = covered(*possible_stretches(*hits, misses, misses, *self.rule)[1:], 1)
+        possible = np.zeros(len(known), bool)
+        possible[ranges(starts, ends - starts)] = True
+        return possible
+
+    def _candidates(
+        self, row: int, own: slice, possible: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[int]:
+        """All earlier rivals that may settle a token that is still ``wanted``, oldest first."""
+        first, last = self.rivals[row]
+        rivals = np.arange(first, first + self.ids[first:last].searchsorted(self.ids[row]))
+        (values, bounds), step = self.tokens, 1
+        while len(rivals) and wanted.any():
+            rivals = self._narrowed(rivals, own, possible, wanted)
+            some, rivals = rivals[:step], rivals[step:]
+            step = min(8 * step, max(BLOCK_TOKENS // len(wanted), 1))
+            if len(some) < 2:
+                yield from some
+                continue
+            sizes = bounds[some + 1] - bounds[some]
+            places = ranges(bounds[some], sizes)
+            others = Ragged(values[places], bounds_of(sizes))
+            for number in promising(values[own], wanted, others, self.is_new[places], *self.rule):
+                yield some[number]
+
+    def _narrowed(
+        self, rivals: np.ndarray, own: slice, possible: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """Unless there is a gap to bridge, a stretch must begin or end with a wanted token."""
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], wanted, [False]])))
+        around = np.concatenate([[False], possible, [False]])
+        first = self.first[own][wanted]
+        counts = self.last[own][wanted] - first
+        if (around[edges[::2]] & around[edges[1::2] + 1]).any() or counts.sum() > 8 * len(rivals):
+            return rivals
+        holders = np.unique(self.holders[ranges(first, counts)])
+        return holders[(rivals[0] <= holders) & (holders <= rivals[-1])]
 
 
 def _united(spans: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:

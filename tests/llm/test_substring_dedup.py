@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorlake.llm import substring_dedup
 from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlapping_pairs
 from sensorlake.llm.substring_dedup import Matching, remove_repeated_passages, repeated_passages
 from sensorlake.llm.words import Ragged, bounds_of
@@ -115,6 +117,17 @@ def test_edited_repeats_are_found_although_earlier_documents_hold_all_their_toke
     assert sum(row.end_word - row.start_word for row in found) >= 0.95 * 20 * 90
 
 
+@pytest.mark.parametrize("block_tokens", [1 << 19, 60])
+def test_an_older_and_looser_variant_does_not_hide_the_source(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(substring_dedup, "BLOCK_TOKENS", block_tokens)
+    rows = []
+    for number in range(20):
+        edits = [(), (20, 21, 22), (20, 21, 22, 35)]
+        rows += [(3 * number + n, edited(prose(60, number), *at)) for n, at in enumerate(edits)]
+    found = sorted(map(tuple, repeated_passages(frame(spark, rows)).collect()))
+    assert found == [(3 * number + 2, 0, 60, 3 * number + 1) for number in range(20)]
+
+
 def test_later_occurrences_are_cut_and_all_else_is_left_alone(spark):
     passage, long = prose(120, 1), prose(40_000, 2)
     shortened = " ".join(word for at, word in enumerate(passage.split()) if at != 40)
