@@ -4,13 +4,11 @@ The bounds here only spare work: they never rule out a stretch that would pass.
 exclude their end.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 
-from sensorlake.llm.words import Ragged, bounds_of
+from sensorlake.llm.words import Ragged, bounds_of, ranges
 
 # Keeps rounding from deciding a similarity that equals the threshold.
 SLACK = 1e-6
@@ -19,18 +17,48 @@ SLACK = 1e-6
 def similar_stretches(
     own: np.ndarray, other: np.ndarray, width: int, threshold: float
 ) -> Iterator[tuple[int, int]]:
-    """The stretches of ``width`` tokens that repeat ``other``."""
-    own, other, places = own.tolist(), other.tolist(), defaultdict(list)
-    for place, token in enumerate(other):
-        places[token].append(place)
-    for start in range(len(own) - width + 1):
-        one = set(own[start : start + width])
-        for first, last in product(places[own[start]], places[own[start + width - 1]]):
-            if threshold * width - SLACK <= last + 1 - first <= width / threshold + SLACK:
-                two = set(other[first : last + 1])
-                if len(one & two) / len(one | two) >= threshold:
-                    yield start, start + width
-                    break
+    """Intervals that cover all stretches of ``width`` tokens or more that repeat ``other``.
+
+    Adding a token to both sides never lowers their similarity, so it is enough to try the stretches
+    from the start of one common run to the end of another. Of the starts in the part covered so
+    far, the one that may reach furthest goes first.
+    """
+    tokens, coded = np.unique(np.concatenate([own, other]), return_inverse=True)
+    own, other = coded[: len(own)], coded[len(own) :]
+    own_before, other_before = previous_places(own), previous_places(other)
+    ends, other_ends = _run_starts(own[::-1], other[::-1])
+    ends, other_ends, reach = len(own) - ends, len(other) - other_ends, 0
+    starts, other_starts = _run_starts(own, other)
+
+    held, foreign = np.isin(own, other), ~np.isin(other, own) & (other_before < 0)
+    gains = (1 - threshold) * bounds_of(held) - threshold * bounds_of(~held & (own_before < 0))
+    losses = threshold * bounds_of(foreign)
+    opening = gains[starts] - losses[other_starts] - SLACK
+    closing = gains[ends] - losses[other_ends]
+    furthest = np.append(ends, 0)[np.maximum.accumulate(closing).searchsorted(opening)]
+    untried = np.flatnonzero(furthest - starts >= width)
+    while len(untried := untried[furthest[untried] > reach]):
+        run = untried[np.argmax(furthest[untried] * (starts[untried] <= reach))]
+        start, other_start, furthest[run] = starts[run], other_starts[run], 0
+        hopeful = (closing >= opening[run]) & (ends >= max(reach + 1, start + width))
+        sizes = np.array([ends[hopeful] - start, other_ends[hopeful] - other_start])
+        size, other_size = sizes[:, sizes.min(axis=0) + SLACK >= threshold * sizes.max(axis=0)]
+        if not len(size):
+            continue
+        new = np.flatnonzero(own_before[start:][: size.max()] < start)
+        other_new = np.flatnonzero(other_before[other_start:][: other_size.max()] < other_start)
+        places = np.full(len(tokens), -1)
+        places[other[other_start + other_new]] = other_new
+        there = places[own[start + new]]
+        here, there = new[there >= 0], there[there >= 0]
+        distinct = new.searchsorted(size) + other_new.searchsorted(other_size)
+        needed, held = distinct * threshold / (1 + threshold) - SLACK, here.searchsorted(size)
+        most = np.minimum(held, np.sort(there).searchsorted(other_size))
+        for at in np.flatnonzero(most >= needed):
+            if np.count_nonzero(there[: held[at]] < other_size[at]) >= needed[at]:
+                reach = start + size[at]
+                yield start, reach
+                break
 
 
 def promising(
@@ -92,3 +120,24 @@ def possible_stretches(
     end = place[len(row) - 1 - best_ahead.searchsorted(opening)] + 1
     wide = end - place >= width
     return row[wide], place[wide], end[wide]
+
+
+def previous_places(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    order, places = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    again = values[order[1:]] == values[order[:-1]]
+    places[order[1:][again]] = order[:-1][again]
+    return places
+
+
+def _run_starts(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in both, ordered by the first, with equal token numbers after unequal ones."""
+    base = len(own) + len(other) + 2
+    keys, other_keys = own * base, other * base
+    keys[1:] += own[:-1] + 2
+    other_keys[1:] += other[:-1] + 2
+    other_keys[0] += 1
+    order = np.argsort(other_keys)
+    limits = np.stack([own * base, keys, keys + 1, (own + 1) * base], axis=1)
+    first, last = other_keys[order].searchsorted(limits).reshape(-1, 2).T
+    return np.repeat(np.arange(len(first)) // 2, last - first), order[ranges(first, last - first)]

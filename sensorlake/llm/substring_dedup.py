@@ -45,7 +45,7 @@ TOKENS_AT_ONCE = 1 << 16
 class Matching:
     """What counts as a repeat, and how hard to look for inexact ones.
 
-    A stretch of ``words`` words repeats a stretch of a source if both begin and end with
+    A stretch of ``words`` words or more repeats a stretch of a source if both begin and end with
     the same ``ngram``-word tokens, and both the Jaccard similarity of their tokens and the ratio of
     their lengths are ``threshold`` or more. They are compared if any of their ``hashes`` min-hashes
     agree, which at similarity ``s`` fails with a chance of ``(1 - s) ** hashes``.

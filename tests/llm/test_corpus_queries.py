@@ -11,7 +11,7 @@ import pytest
 from sensorlake.llm import queries, statements
 from tests.llm.corpus import by_id
 from tests.llm.test_jaccard_join import brute_force, classes_of
-from tests.llm.test_substring_dedup import exact_repeats, possible_repeats
+from tests.llm.test_substring_dedup import exact_repeats, similar_repeats
 from tests.support import assert_same_rows, data_dir, physical_plan, recorded_plans, rows_of
 
 
@@ -108,7 +108,9 @@ def test_every_repeated_passage_goes_and_no_unrepeated_one(spark, folder):
         for start, end, _ in row.passages
         for at in range(start, end)
     }
-    assert exact_repeats(texts, 50) < removed <= possible_repeats(texts, 50)
+    similar = similar_repeats(texts, 50)
+    assert exact_repeats(texts, 50) < removed <= similar
+    assert len(removed) >= 0.99 * len(similar)
 
 
 def test_held_out_documents_compress_almost_like_the_others(spark, folder):

@@ -1,7 +1,7 @@
 """Compact windows against their definition, and repeats against a set of all passages."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -63,21 +63,32 @@ def exact_repeats(rows, length):
     return repeated
 
 
-def possible_repeats(rows, length):
-    """The words of all passages with four fifths of its five-grams in one earlier document."""
-    holders, possible = defaultdict(list), set()
+def similar_repeats(rows, length):
+    """The words of all stretches of ``length`` or more with Jaccard 0.8 to an earlier one."""
+    places, texts, repeated = defaultdict(list), {}, set()
     for doc_id, text in sorted(rows):
-        own = text.lower().split()
-        grams = [tuple(own[at : at + 5]) for at in range(len(own) - 4)]
-        for at in range(len(own) - length + 1):
-            if grams[at] in holders:
-                passage = set(grams[at : at + length - 4])
-                shared = Counter(holder for gram in passage for holder in holders.get(gram, ()))
-                if max(shared.values()) >= 0.8 * len(passage):
-                    possible.update((doc_id, at + n) for n in range(length))
-        for gram in set(grams):
-            holders[gram].append(doc_id)
-    return possible
+        own = text.encode().lower().split()
+        grams = texts[doc_id] = [tuple(own[at : at + 5]) for at in range(len(own) - 4)]
+        starts, ends, reach = [], defaultdict(list), 0
+        for at, gram in enumerate(grams):
+            for source, there in places.get(gram, ()):
+                other = texts[source]
+                if not (at and there and grams[at - 1] == other[there - 1]):
+                    starts.append((at, source, there))
+                if at + 1 == len(grams) or [grams[at + 1]] != other[there + 1 : there + 2]:
+                    ends[source].append((at + 1, there + 1))
+        for start, source, first in starts:
+            for end, last in reversed(ends[source]):
+                if end <= reach or end - start < length - 4:
+                    break
+                one, two = grams[start:end], texts[source][first:last]
+                shorter, longer = sorted([len(one), len(two)])
+                if min(shorter / longer, len(set(one) & set(two)) / len({*one, *two})) >= 0.8:
+                    repeated.update((doc_id, at) for at in range(start, end + 4))
+                    reach = end
+        for at, gram in enumerate(grams):
+            places[gram].append((doc_id, at))
+    return repeated
 
 
 def test_no_exact_repeat_is_missed_when_its_fragments_are_everywhere(spark, no_broadcasts):
@@ -128,6 +139,16 @@ def test_an_older_and_looser_variant_does_not_hide_the_source(spark, monkeypatch
     assert found == [(3 * number + 2, 0, 60, 3 * number + 1) for number in range(20)]
 
 
+def test_a_long_repeat_is_found_although_no_fifty_words_of_it_are_similar_enough(spark):
+    cases = [(80, (39, 40)), (200, (20, 21, 22, 170, 175)), (58, (28, 29)), (57, (28, 29))]
+    rows = []
+    for number, (length, edits) in enumerate(cases):
+        passage = prose(length, number)
+        rows += [(number, passage), (10 + number, edited(passage, *edits))]
+    found = sorted(map(tuple, repeated_passages(frame(spark, rows)).collect()))
+    assert found == [(10, 0, 80, 0), (11, 0, 200, 1), (12, 0, 58, 2)]
+
+
 def test_later_occurrences_are_cut_and_all_else_is_left_alone(spark):
     passage, long = prose(120, 1), prose(40_000, 2)
     shortened = " ".join(word for at, word in enumerate(passage.split()) if at != 40)
