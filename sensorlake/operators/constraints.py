@@ -10,6 +10,7 @@ from sensorlake.functions.exact import finite
 from sensorlake.functions.numbers import is_absent, parse_number
 from sensorlake.model import TableSpec
 from sensorlake.operators.joins import fits_broadcast, join_lookup
+from sensorlake.operators.skew import partitions_for
 
 # A struct with the text, as it was handed in, of every column that had to be cast.
 GIVEN = "given"
@@ -86,7 +87,8 @@ def rejected(checked: DataFrame, table: str) -> DataFrame:
 
 def repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that occurs more than once, with its ``n_rows``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    groups = rows.repartition(partitions_for(rows), *key).groupBy(*key)
+    return groups.agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
 def _with_unknown_flag(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:

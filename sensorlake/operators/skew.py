@@ -9,6 +9,18 @@ from sensorlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.session import ROWS_PER_TASK, counted
 
+ROWS_PER_PARTITION = 500_000
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """How many partitions keep a task's hash tables and sorts of these rows at a bounded size.
+
+    Spark never takes more than the session's number, and merges those by their compressed bytes,
+    which are a small part of what narrow rows take in memory.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, sum(rows.count() for rows in tables) // ROWS_PER_PARTITION + 1)
+
 
 def heavy_groups(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """Every group above ``rows_per_task`` with its ``count``, ready to join; or None."""

@@ -18,6 +18,7 @@ from sensorlake.model import (
     TableSpec,
 )
 from sensorlake.operators.ranking import first_rows
+from sensorlake.operators.skew import partitions_for
 from sensorlake.plans.ingest import DISPLAY_NAME
 from sensorlake.plans.loading import with_finite_measures
 
@@ -106,7 +107,7 @@ def duplicate_keys(facts: DataFrame, batch: DataFrame) -> DataFrame:
         facts.selectExpr(*FACT_COLUMNS, "1 AS n_stored", "0 AS n_batch")
         .unionByName(offered.groupBy(*FACT_COLUMNS).agg(*totals), allowMissingColumns=True)
         .dropna(subset=FACT_KEY)
-        .repartition(*FACT_KEY)
+        .repartition(partitions_for(facts, batch), *FACT_KEY)
         .groupBy(*FACT_COLUMNS)
         .agg(*totals)
         .groupBy(*FACT_KEY)

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from sensorlake.operators import skew
+from sensorlake.operators.constraints import repeated
 from sensorlake.plans.integrity import duplicate_keys
 from sensorlake.queries.catalogue import all_queries
 from sensorlake.sources.snapshot import Snapshot
@@ -89,3 +91,22 @@ def test_the_large_table_is_shuffled_once(spark):
     # The second shuffle carries only the runs that were found.
     stuck = physical_plan(all_queries()["stuck_sensors"](spark, snapshot.path))
     assert re.findall(r"hashpartitioning\(sensor_id\S+ ([a-z_]+)", stuck) == ["_inner", "slice"]
+
+
+def fixed_partitions(rows):
+    return list(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(rows))))
+
+
+@pytest.mark.parametrize("partitions", [500, 5000])
+def test_more_facts_are_audited_by_more_tasks(spark, monkeypatch, partitions):
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
+    facts = spark.range(10 * partitions - 5).selectExpr(
+        "id",
+        "id AS seq",
+        "TIMESTAMP_NTZ '2025-03-01' AS datetime",
+        "id AS location_id",
+        "2L AS pollutant_id",
+        *(f"1D AS {name}" for name in ("value", "min_val", "max_val", "sd")),
+    )
+    assert fixed_partitions(duplicate_keys(facts, facts.where("id < 2"))) == [partitions]
+    assert fixed_partitions(repeated(facts, ["id"])) == [partitions]
