@@ -8,13 +8,19 @@ from pyspark.sql.window import WindowSpec
 
 
 def equal_runs(
-    rows: DataFrame, key: Sequence[str], order: str, value: str, min_length: int = 1
+    rows: DataFrame,
+    key: Sequence[str],
+    order: str,
+    value: str,
+    min_length: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per maximal stretch of a key's consecutive rows with the same ``value``.
 
     ``first`` and ``last`` are its ``order`` at either end and ``length`` counts its rows. The input
     needs a ``slice`` column that cuts each key's rows into consecutive stretches. Runs are found
-    slice by slice; only the two at the ends of a slice are then compared with its neighbours'.
+    slice by slice; only the two at the ends of a slice are then compared with its neighbours', in
+    so many ``partitions`` if that is given.
     """
     in_slice = Window.partitionBy(*key, "slice").orderBy(order)
     marks = {
@@ -40,6 +46,8 @@ def equal_runs(
         # An inner run is complete, so it forms a group of its own in the second step.
         .withColumn("_inner", F.expr("IF(_outer, NULL, first)"))
     )
+    if partitions:
+        pieces = pieces.repartition(partitions, *key, "_inner")
     across_slices = Window.partitionBy(*key, "_inner").orderBy("first")
     starts = _differs(value, across_slices) | ~_differs("slice", across_slices)
     return (

@@ -9,7 +9,7 @@ from sensorlake.model import FACT_KEY, PM10_ID, PM25_ID, SERIES_KEY, STATION_DAY
 from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.medians import with_median_deviation
 from sensorlake.operators.runs import equal_runs
-from sensorlake.operators.skew import with_time_slices
+from sensorlake.operators.skew import partitions_for, with_time_slices
 from sensorlake.plans.rollup import settled_readings
 from sensorlake.plans.stored import high_water_mark
 
@@ -64,9 +64,9 @@ def reporting_gaps(facts: DataFrame) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches in which a sensor reports one value at least ``min_readings`` times."""
     timed = readings.select("sensor_id", "ts", "seq", "value").dropna(subset=["sensor_id", "ts"])
-    sliced = with_time_slices(timed, ["sensor_id"], "ts").repartition("sensor_id", "slice")
-    settled = settled_readings(sliced, ["slice"])
-    return equal_runs(settled, ["sensor_id"], "ts", "value", min_readings).selectExpr(
+    sliced, partitions = with_time_slices(timed, ["sensor_id"], "ts"), partitions_for(readings)
+    settled = settled_readings(sliced.repartition(partitions, "sensor_id", "slice"), ["slice"])
+    return equal_runs(settled, ["sensor_id"], "ts", "value", min_readings, partitions).selectExpr(
         "sensor_id", "first AS started_at", "last AS ended_at", "value", "length AS n_readings"
     )
 

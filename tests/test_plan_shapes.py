@@ -7,6 +7,7 @@ import pytest
 from sensorlake.operators import skew
 from sensorlake.operators.constraints import repeated
 from sensorlake.plans.integrity import duplicate_keys
+from sensorlake.plans.quality import stuck_runs
 from sensorlake.queries.catalogue import all_queries
 from sensorlake.sources.snapshot import Snapshot
 from tests.builders import PM25, fact, write_snapshot
@@ -110,3 +111,12 @@ def test_more_facts_are_audited_by_more_tasks(spark, monkeypatch, partitions):
     )
     assert fixed_partitions(duplicate_keys(facts, facts.where("id < 2"))) == [partitions]
     assert fixed_partitions(repeated(facts, ["id"])) == [partitions]
+
+
+@pytest.mark.parametrize("partitions", [500, 5000])
+def test_more_readings_are_searched_for_runs_by_more_tasks(spark, monkeypatch, partitions):
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
+    readings = spark.range(10 * partitions - 5).selectExpr(
+        "id AS seq", "id AS sensor_id", "make_timestamp_ntz(2025, 3, 1, id % 24, 0, 0) AS ts"
+    )
+    assert fixed_partitions(stuck_runs(readings.selectExpr("*", "1D AS value"))) == [partitions] * 2
