@@ -51,3 +51,10 @@ def test_no_source_of_a_wanted_token_is_ruled_out(threshold):
             for at in start, end - 1:
                 wanted = np.arange(len(own)) == at
                 assert list(promising(own, wanted, twice, is_new, 10, threshold)) == [0, 1]
+
+
+def test_a_word_said_over_and_over_is_covered_by_a_few_long_stretches():
+    own, other = np.zeros(2000, int), np.array([*[0] * 200, *[1, 2, 3] * 300])
+    spans = list(similar_stretches(own, other, 46, 0.8))
+    assert {at for span in spans for at in range(*span)} == set(range(2000))
+    assert len(spans) < 20

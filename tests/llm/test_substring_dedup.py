@@ -5,12 +5,14 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlake.llm import substring_dedup
 from sensorlake.llm.compact_windows import cartesian_nodes, covered, overlapping_pairs
+from sensorlake.llm.shared_regions import shared_regions
 from sensorlake.llm.substring_dedup import Matching, remove_repeated_passages, repeated_passages
 from sensorlake.llm.words import Ragged, bounds_of
 from tests.llm.corpus import by_id, edited, frame, prose, with_clashing_columns, words
@@ -186,3 +188,53 @@ def test_later_occurrences_are_cut_and_all_else_is_left_alone(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
+
+
+def test_regions_hold_the_shared_passages_but_not_a_line_that_all_texts_have(spark):
+    line, passage = prose(12, 0), prose(100, 1)
+    rows = [(doc_id, f"{line} {prose(200, doc_id)}") for doc_id in range(10, 40)]
+    rows += [(-(2**63), passage), (2**63 - 1, f"{prose(70_000, 2)} {edited(passage, 50)}"), (0, "")]
+    found = sorted(map(tuple, shared_regions(frame(spark, rows), 5, 37, 0.8).collect()))
+    assert found == [(-(2**63), 0, 96), (2**63 - 1, 70_000, 70_096)]
+
+
+def test_only_shared_words_are_shuffled_and_not_once_for_each_window(spark, monkeypatch):
+    sent, excerpt = spark.sparkContext.accumulator(0), substring_dedup._excerpt
+
+    def counting(batches, matching):
+        for batch in excerpt(batches, matching):
+            sent.add(sum(map(len, batch["settled"].to_pylist())))
+            yield batch
+
+    monkeypatch.setattr(substring_dedup, "_excerpt", counting)
+    line, passage = prose(20, 0), prose(2000, 1)
+    rows = [(doc_id, f"{line} {prose(200, doc_id)}") for doc_id in range(10, 60)]
+    rows += [(1, passage), (2, edited(passage, *range(50, 2000, 100)))]
+    assert list(map(tuple, repeated_passages(frame(spark, rows)).collect())) == [(2, 0, 2000, 1)]
+    assert 0 < sent.value <= 2 * 2000
+
+
+@pytest.mark.parametrize("seed", range(12))
+@pytest.mark.parametrize("many_runs", [0, 1 << 30])
+def test_a_tile_finds_all_repeats_among_texts_of_recurring_lines(monkeypatch, many_runs, seed):
+    monkeypatch.setattr(substring_dedup, "MANY_RUNS", many_runs)
+    draw = random.Random(seed)
+    lines = [draw.choices(range(1000), k=draw.choice([1, 2, 7, 15, 40])) for _ in range(4 + seed)]
+    texts = [
+        [word for line in draw.choices(lines, k=7) for word in line * draw.choice([1, 1, 1, 12])]
+        for _ in range(8)
+    ]
+    texts = [(text * 5)[:120] for text in texts]
+    excerpts = pa.record_batch(
+        {
+            "doc_id": range(8),
+            "words": [np.array(text, np.uint32).tobytes() for text in texts],
+            "settled": [bytes(len(text) - 4) for text in texts],
+            **dict.fromkeys(["start", "tile"], [0] * 8),
+            **dict.fromkeys(["offers", "seeks"], [False] * 8),
+        }
+    )
+    spans = substring_dedup._Tiles(excerpts, Matching(words=25)).repeats()
+    removed = {(doc_id, at) for doc_id, start, end, _ in spans for at in range(start, end + 4)}
+    rows = [(doc_id, " ".join(map(str, text))) for doc_id, text in enumerate(texts)]
+    assert removed == similar_repeats(rows, 25)
